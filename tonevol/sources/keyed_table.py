@@ -1,0 +1,82 @@
+"""A Parquet table, partitioned by month, whose rows can be inserted or replaced by key."""
+
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+from tonevol.sources.storage import Location
+
+_PENDING, _APPLIED = "_PENDING", "_APPLIED"
+
+
+def _month() -> Column:
+    return F.year("date") * 100 + F.month("date")
+
+
+def months_of(rows: DataFrame) -> list[int]:
+    """The months, as yyyymm, in which the rows are dated."""
+    return [month for (month,) in rows.select(_month()).distinct().collect()]
+
+
+class KeyedTable:
+    """One row per key, where the key includes ``date``. The table allows one writer at a time.
+
+    An upsert rewrites only the months that it touches. Spark swaps partitions one by one, so the
+    new months are staged in full first; if the swap is cut short, the next access repeats it.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str]
+    ) -> None:
+        self._spark = spark
+        self._columns = schema.names
+        self._stored_schema = StructType([*schema, StructField("month", IntegerType())])
+        self._keys = list(keys)
+        self._rows = Location(spark, f"{folder}/rows")
+        self._staging = Location(spark, f"{folder}/staging")
+
+    def read(self, months: Sequence[int] | None = None) -> DataFrame:
+        """The stored rows, optionally of some months only. Valid until the next upsert."""
+        self._finish_interrupted_upsert()
+        if not self._rows.exists():
+            return self._spark.createDataFrame([], self._stored_schema).limit(0).drop("month")
+        rows = self._load(self._rows)
+        return (rows if months is None else rows.where(F.col("month").isin(months))).drop("month")
+
+    def upsert(self, changes: DataFrame) -> None:
+        """Store rows that are unique by key, replacing those that the table has for these keys."""
+        self._finish_interrupted_upsert()
+        changes = changes.select(*self._columns).persist()
+        try:
+            months = months_of(changes)
+            if months:
+                self._replace_months(changes, months)
+        finally:
+            changes.unpersist()
+
+    def _replace_months(self, changes: DataFrame, months: Sequence[int]) -> None:
+        kept = self.read(months).join(changes.select(*self._keys), self._keys, "left_anti")
+        merged = changes.unionByName(kept).withColumn("month", _month())
+        staged = self._staging / uuid.uuid4().hex
+        # Ranges keep a month in few files, yet split one that is too large for a task.
+        ranged = merged.repartitionByRange("month", *self._keys)
+        ranged.sortWithinPartitions("month", *self._keys).write.parquet(staged.path)
+        (staged / _PENDING).touch()
+        self._apply(staged)
+        staged.remove()
+
+    def _apply(self, staged: Location) -> None:
+        writer = self._load(staged).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self._rows.path, "overwrite", partitionBy="month")
+        (staged / _PENDING).rename(_APPLIED)
+
+    def _finish_interrupted_upsert(self) -> None:
+        for name in self._staging.names():
+            if (self._staging / name / _PENDING).exists():
+                self._apply(self._staging / name)
+
+    def _load(self, location: Location) -> DataFrame:
+        return self._spark.read.schema(self._stored_schema).parquet(location.path)
