@@ -25,6 +25,11 @@ def log_ratio(numerator: Column, denominator: Column) -> Column:
     return F.ln(ratio(numerator, denominator))
 
 
+def rounded(value: Column, decimals: int) -> Column:
+    """The value to that many decimals. Unlike ``round``, this makes no decimal object per row."""
+    return F.rint(value * 10**decimals) / 10**decimals + 0.0
+
+
 def percent(part: Column, whole: Column) -> Column:
     """``part`` as a percentage of ``whole``; 0 if there is nothing to count."""
     return F.coalesce(F.try_divide(part * 100.0, whole), F.lit(0.0))

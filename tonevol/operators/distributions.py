@@ -1,7 +1,8 @@
 """Quantiles, fences, histograms and densities.
 
 The exact figures work on a *distribution*: one row per group and distinct ``value``, with its
-count ``n``. Market-wide columns repeat for every ticker, so theirs is tiny at any panel size.
+count ``n``. Market-wide columns repeat for every ticker, so theirs is tiny at any panel size. A
+distribution has a handful of groups, such as variables or splits, but each may be of any size.
 """
 
 import math
@@ -11,9 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonevol.functions.moments import sample_std, varies
-from tonevol.functions.numeric import evenly_spaced
+from tonevol.functions.numeric import evenly_spaced, rounded
 from tonevol.operators.frames import attach, step_numbers
-from tonevol.operators.ranking import running_totals
+from tonevol.operators.ranking import exact_quantiles
 from tonevol.runtime import materialize
 
 MEDIAN = {"median": 0.5}
@@ -29,38 +30,14 @@ def distribution(df: DataFrame, by: Sequence[str], column: str = "value") -> Dat
     return materialize(values.groupBy(*by, "value").agg(F.count("*").alias("n")))
 
 
-def _interpolated(probability: float) -> Column:
-    def value_at(index: Column) -> Column:
-        return F.max(F.when(F.col("n_before") <= index, F.col("value")))
-
-    position = (F.col("n_total") - 1) * probability
-    below, above = value_at(F.floor(position)), value_at(F.ceil(position))
-    return below + (above - below) * F.max(position % 1)
-
-
-def summarize(counts: DataFrame, by: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
-    """Per group of a distribution: ``size``, ``mean``, the extremes and exact named quantiles.
-
-    A quantile p is interpolated linearly at position p * (size - 1), counted from 0.
-    """
-    value = F.col("value")
-    mean = F.when(varies(value), F.sum(value * F.col("n")) / F.sum("n")).otherwise(F.min(value))
-    return (
-        running_totals(counts, by, "value", ["n"], materialized=True)
-        .groupBy(*by)
-        .agg(
-            F.sum("n").alias("size"),
-            mean.alias("mean"),
-            F.min(value).alias("minimum"),
-            F.max(value).alias("maximum"),
-            *[_interpolated(p).alias(name) for name, p in quantiles.items()],
-        )
-    )
+def exact_median(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
+    """The exact ``median`` of a column, overall or in a handful of groups."""
+    return exact_quantiles(distribution(df, by, column), by, MEDIAN)
 
 
-def exact_median(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
-    """The exact ``median`` of a column in groups of any size."""
-    return summarize(distribution(df, by, column), by, MEDIAN).select(*by, "median")
+def with_quartiles(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add its group's exact quartiles to every row of a distribution."""
+    return attach(counts, F.broadcast(exact_quantiles(counts, by, QUARTILES)), by)
 
 
 def with_group_quantiles(
@@ -74,16 +51,20 @@ def with_group_quantiles(
 
 def describe(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group of a distribution: ``n``, mean, sample deviation, extremes and quartiles."""
-    figures = summarize(counts, by, QUARTILES)
-    squares = F.sum(F.col("n") * F.pow(F.col("value") - F.col("mean"), 2))
+    # The median lies within one deviation of the mean, so sums taken around it lose no precision.
+    size, offset = F.sum("n"), F.col("value") - F.col("median")
+    shift = F.sum(F.col("n") * offset) / size
+    squares = F.sum(F.col("n") * offset * offset) - size * shift * shift
     return (
-        attach(counts, figures, by)
+        with_quartiles(counts, by)
         .groupBy(*by)
         .agg(
-            F.sum("n").alias("n"),
-            F.first("mean").alias("mean"),
-            F.sqrt(F.try_divide(squares, F.sum("n") - 1)).alias("std"),
-            *[F.first(name).alias(name) for name in ("minimum", *QUARTILES, "maximum")],
+            size.alias("n"),
+            (F.first("median") + shift).alias("mean"),
+            F.sqrt(F.try_divide(squares, size - 1)).alias("std"),
+            F.min("value").alias("minimum"),
+            *[F.first(name).alias(name) for name in QUARTILES],
+            F.max("value").alias("maximum"),
         )
     )
 
@@ -95,8 +76,8 @@ def fence_figures(values: DataFrame, by: Sequence[str], reach: float) -> DataFra
     """
     margin = (F.col("q3") - F.col("q1")) * reach
     fences = {
-        "lower_fence": F.rint((F.col("q1") - margin) * 10**FENCE_DECIMALS) / 10**FENCE_DECIMALS,
-        "upper_fence": F.rint((F.col("q3") + margin) * 10**FENCE_DECIMALS) / 10**FENCE_DECIMALS,
+        "lower_fence": rounded(F.col("q1") - margin, FENCE_DECIMALS),
+        "upper_fence": rounded(F.col("q3") + margin, FENCE_DECIMALS),
     }
     value = F.col("value")
     inside = value.between(F.col("lower_fence"), F.col("upper_fence"))
@@ -113,29 +94,28 @@ def fence_figures(values: DataFrame, by: Sequence[str], reach: float) -> DataFra
     )
 
 
-def box_figures(counts: DataFrame, by: Sequence[str], reach: float) -> DataFrame:
-    """The ``fence_figures`` of each group of a distribution."""
-    quartiles = summarize(counts, by, QUARTILES).select(*by, *QUARTILES)
-    return fence_figures(attach(counts, quartiles, by), by, reach)
-
-
 def histogram(counts: DataFrame, by: Sequence[str], bins: int) -> DataFrame:
     """Equal-width bins from each group's minimum to its maximum, empty ones included.
 
     The last bin includes its upper edge. A constant gets a range of 1 around its value.
     """
-    padding = F.when(F.col("minimum") == F.col("maximum"), 0.5).otherwise(0.0)
-    edges = {"low": F.col("minimum") - padding, "high": F.col("maximum") + padding}
-    ranges = materialize(summarize(counts, by, MEDIAN).withColumns(edges))
+    value = F.col("value")
+    padding = F.when(varies(value), 0.0).otherwise(0.5)
+    ranges = counts.groupBy(*by).agg(
+        (F.min(value) - padding).alias("low"),
+        (F.max(value) + padding).alias("high"),
+        (F.sum(value * F.col("n")) / F.sum("n")).alias("mean"),
+    )
     low, high, bin_no = F.col("low"), F.col("high"), F.col("bin_no")
-    place = F.least(F.floor(bins * (F.col("value") - low) / (high - low)), F.lit(bins - 1))
+    place = F.least(F.floor(bins * (value - low) / (high - low)), F.lit(bins - 1))
     filled = (
-        attach(counts, ranges, by)
+        attach(counts, F.broadcast(ranges), by)
         .groupBy(*by, place.cast("int").alias("bin_no"))
         .agg(F.sum("n").alias("n"))
     )
     return (
-        ranges.withColumn("bin_no", step_numbers(0, bins - 1))
+        attach(ranges, exact_quantiles(counts, by, MEDIAN), by)
+        .withColumn("bin_no", step_numbers(0, bins - 1))
         .join(filled, [*by, "bin_no"], "left")
         .select(
             *by,
@@ -174,9 +154,7 @@ def kde(
         "z": (evenly_spaced(low, high, first_point, points - 1) - value) / width,
         "dz": (high - low) / (points - 1) / width,
     }
-    kernels = [
-        F.expr(f"sum(exp(-0.5D * (z + {k} * dz) * (z + {k} * dz)))") for k in range(POINTS_PER_BLOCK)
-    ]
+    kernels = [F.expr(f"sum(exp(-0.5D * pow(z + {k} * dz, 2)))") for k in range(POINTS_PER_BLOCK)]
     blocks = (
         attach(df.dropna(subset=[column]), grids, by)
         .withColumn("block", step_numbers(0, (points - 1) // POINTS_PER_BLOCK))

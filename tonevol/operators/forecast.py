@@ -24,8 +24,8 @@ SENTIMENT_MARKS = ("sentiment", "fear", "poly", "neg", "pos")
 
 
 def with_regime(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``regime``, splitting each group at its own exact median of the volatility index."""
-    marked = attach(rows, exact_median(rows, "vix", by), by)
+    """Add ``regime``, splitting each of a handful of groups at its own exact median ``vix``."""
+    marked = attach(rows, F.broadcast(exact_median(rows, "vix", by)), by)
     return marked.withColumn("regime", market_regime(F.col("vix"), F.col("median"))).drop("median")
 
 

@@ -8,7 +8,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonevol.functions.moments import sample_std
+from tonevol.functions.moments import varies
 from tonevol.operators.direction import LABEL, model_features, split_sizes
 from tonevol.operators.frames import melt
 from tonevol.operators.roc import roc_auc
@@ -16,7 +16,8 @@ from tonevol.runtime import concurrently
 
 # Weight of the sum of squared coefficients beside the mean log loss.
 PENALTY = 0.0005
-TOLERANCE, MAX_ITERATIONS = 1e-10, 500
+# The penalty keeps the coefficients within TOLERANCE / (2 * PENALTY) of the optimum.
+TOLERANCE, MAX_ITERATIONS = 2e-7, 500
 
 SCHEMA = (
     "model string, n_train bigint, n_test bigint, coefficients array<double>, "
@@ -26,7 +27,9 @@ SCHEMA = (
 
 def standardize(table: DataFrame, features: Sequence[str]) -> DataFrame:
     """Scale features by their training mean and deviation; those constant in training become 0."""
-    moments = [F.array(F.avg(name), sample_std(F.col(name))) for name in features]
+    moments = [
+        F.array(F.avg(name), F.when(varies(F.col(name)), F.stddev_samp(name))) for name in features
+    ]
     training = table.where(F.col("split") == "train").agg(*moments).first()
     return table.withColumns(
         {

@@ -73,18 +73,16 @@ def price_features(bars: DataFrame) -> DataFrame:
     return add_price_features(first_bars(bars)).select(*PRICE_COLUMNS)
 
 
-def revised_price_features(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The feature rows that newly arrived bars add to ``stored`` or change in it, with ``bar_id``.
+def merge_bars(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Stored feature rows with newly arrived bars merged in, each with its ``bar_id``.
 
-    A bar that takes a place affects its own row and one volatility window after it.
+    ``revised`` marks the rows that may have changed: a bar that takes a place affects its own row
+    and one volatility window after it. Only tickers with arrivals are shuffled and recomputed.
     """
-    affected = stored.join(arrivals.select("ticker").distinct(), "ticker", "left_semi")
-    known = affected.select(*arrivals.columns, F.lit(False).alias("_arrived"))
-    merged = known.unionByName(arrivals.withColumn("_arrived", F.lit(True)))
-    bars = dedup_first(merged, KEY, ["bar_id", "_arrived"])
-    return (
-        add_price_features(bars)
-        .withColumn("_revised", F.max("_arrived").over(trailing(VOLATILITY_WINDOW + 1)))
-        .where("_revised")
-        .select(*PRICE_COLUMNS, "bar_id")
-    )
+    columns, tickers = [*PRICE_COLUMNS, "bar_id"], arrivals.select("ticker").distinct()
+    unrevised = stored.select(*columns, F.lit(False).alias("revised"))
+    known = unrevised.join(tickers, "ticker", "left_semi").select(*arrivals.columns, "revised")
+    bars = first_bars(known.unionByName(arrivals.withColumn("revised", F.lit(True))))
+    reached = F.max("revised").over(trailing(VOLATILITY_WINDOW + 1))
+    recomputed = add_price_features(bars).select(*columns, reached.alias("revised"))
+    return recomputed.unionByName(unrevised.join(tickers, "ticker", "left_anti"))

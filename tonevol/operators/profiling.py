@@ -27,27 +27,29 @@ def _per_column(df: DataFrame, by: Sequence[str], figures: dict[str, Column]) ->
 
 
 def presence(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Per group and column: its ``position`` from 1, ``n_rows``, ``present_n`` and ``missing_n``.
+    """Per group and column: its ``position`` from 1, and how many values are present and missing.
 
     Null and NaN are missing. All columns are counted in one pass.
     """
     floating = columns_of_type(df, "double", "float")
     values = {name: f"nanvl({name}, NULL)" if name in floating else name for name in columns}
     counts = {name: F.expr(f"struct(count({value}) AS present_n)") for name, value in values.items()}
-    return _per_column(df, by, counts).withColumn("missing_n", F.expr("n_rows - present_n"))
-
-
-def gaps(df: DataFrame) -> DataFrame:
-    """The ``presence`` of the columns that lack a value somewhere, with ``missing_pct``."""
-    incomplete = presence(df, df.columns).where("missing_n > 0")
-    return incomplete.withColumn("missing_pct", percent(F.col("missing_n"), F.col("n_rows")))
+    rows, there = F.col("n_rows"), F.col("present_n")
+    return _per_column(df, by, counts).withColumns(
+        {
+            "present_pct": percent(there, rows),
+            "missing_n": rows - there,
+            "missing_pct": percent(rows - there, rows),
+        }
+    )
 
 
 def missing_profile(df: DataFrame) -> DataFrame:
     """The columns with gaps, graded and numbered from the most incomplete."""
     severity = threshold_band(F.col("missing_pct"), SEVERITY_CUTS, ("low", "medium", "high"))
     position = F.row_number().over(Window.orderBy(F.desc("missing_n"), "column_name"))
-    return gaps(df).select(
+    incomplete = presence(df, df.columns).where("missing_n > 0")
+    return incomplete.select(
         "column_name",
         "missing_n",
         "missing_pct",
@@ -62,10 +64,9 @@ def source_coverage(panel: DataFrame, columns: Sequence[str]) -> DataFrame:
     overall = per_ticker.groupBy("column_name").agg(
         percent(F.sum("present_n"), F.sum("n_rows")).alias("panel_pct")
     )
-    share = percent(F.col("present_n"), F.col("n_rows"))
     # The broadcast side has one row per listed column.
     return per_ticker.join(F.broadcast(overall), "column_name").select(
-        "ticker", "column_name", "n_rows", "present_n", share.alias("present_pct"), "panel_pct"
+        "ticker", "column_name", "n_rows", "present_n", "present_pct", "panel_pct"
     )
 
 

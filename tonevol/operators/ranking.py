@@ -5,7 +5,9 @@ own, and a row's running total is its total within the slice plus that of the sl
 """
 
 import math
-from collections.abc import Sequence
+import operator
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -57,6 +59,31 @@ def _totals(
     return df.withColumns({**before, **total})
 
 
+def _slice_totals(
+    sliced: DataFrame, by: Sequence[str], weights: Sequence[str], descending: bool = False
+) -> DataFrame:
+    """Running totals over each group's slices, as if every slice were one row."""
+    sizes = sliced.groupBy("_slice", *by).agg(*[F.sum(name).alias(name) for name in weights])
+    return _totals(sizes, by, [F.desc("_slice") if descending else F.asc("_slice")], weights)
+
+
+def _continue_totals(
+    sliced: DataFrame,
+    slice_totals: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column],
+    weights: Sequence[str],
+) -> DataFrame:
+    """Carry the totals before each slice on through the slice's own rows."""
+    keys = ["_slice", *by]
+    within = so_far(Window.partitionBy(*keys).orderBy(*order))
+    before = {
+        f"{name}_before": F.col(f"{name}_before") + F.sum(name).over(within) - F.col(name)
+        for name in weights
+    }
+    return sliced.join(slice_totals.drop(*weights), keys).withColumns(before).drop("_slice")
+
+
 def running_totals(
     df: DataFrame,
     by: Sequence[str],
@@ -66,32 +93,51 @@ def running_totals(
     descending: bool = False,
     ties: Sequence[str] = (),
     small_groups: bool = False,
-    materialized: bool = False,
 ) -> DataFrame:
     """For each weight ``w``, add ``w_before`` (over the group's earlier rows) and ``w_total``.
 
     Rows are ordered by the numeric column ``value``, then by ``ties``. None of these may be null,
     and together they must tell a group's rows apart, so aggregate repeated values first. Set
-    ``small_groups`` if something, such as the calendar, bounds every group; nothing is sliced then.
-    Slicing reads ``df`` several times and checkpoints it first, unless it is ``materialized``.
+    ``small_groups`` if something, such as the calendar, bounds every group; ``df`` is then neither
+    checkpointed nor sliced.
     """
-    direction = F.desc if descending else F.asc
-    order = [direction(value), *map(F.asc, ties)]
-    rows = df if small_groups or materialized else materialize(df)
+    order = [F.desc(value) if descending else F.asc(value), *map(F.asc, ties)]
+    rows = df if small_groups else materialize(df)
     cuts = [] if small_groups else slice_cuts(rows, value)
     if not cuts:
         return _totals(rows, by, order, weights)
-
-    keys = ["_slice", *by]
     sliced = with_slice(rows, value, cuts)
-    sizes = sliced.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in weights])
-    offsets = _totals(sizes, by, [direction("_slice")], weights).drop(*weights)
-    within = so_far(Window.partitionBy(*keys).orderBy(*order))
-    before = {
-        f"{name}_before": F.col(f"{name}_before") + F.sum(name).over(within) - F.col(name)
-        for name in weights
-    }
-    return sliced.join(offsets, keys).withColumns(before).drop("_slice")
+    slice_totals = _slice_totals(sliced, by, weights, descending)
+    return _continue_totals(sliced, slice_totals, by, order, weights)
+
+
+def exact_quantiles(
+    counts: DataFrame, by: Sequence[str], quantiles: Mapping[str, float]
+) -> DataFrame:
+    """The named quantiles of a handful of groups, from checkpointed counts ``n`` of each ``value``.
+
+    Quantile p is interpolated linearly at position p * (size - 1), counted from 0. Only the
+    slices that hold such a position are shuffled and sorted.
+    """
+    before, order = F.col("n_before"), [F.asc("value")]
+    positions = {name: (F.col("n_total") - 1) * p for name, p in quantiles.items()}
+    if cuts := slice_cuts(counts, "value"):
+        sliced = with_slice(counts, "value", cuts)
+        holds = [(before - 1 < at) & (at < before + F.col("n")) for at in positions.values()]
+        # At most two slices remain for each group and quantile.
+        needed = F.broadcast(_slice_totals(sliced, by, ["n"]).where(reduce(operator.or_, holds)))
+        ranked = _continue_totals(sliced, needed, by, order, ["n"])
+    else:
+        ranked = _totals(counts, by, order, ["n"])
+
+    def interpolated(position: Column) -> Column:
+        below, above = (
+            F.max(F.when(before <= index, F.col("value")))
+            for index in (F.floor(position), F.ceil(position))
+        )
+        return below + (above - below) * F.max(position % 1)
+
+    return ranked.groupBy(*by).agg(*[interpolated(at).alias(name) for name, at in positions.items()])
 
 
 def with_position(

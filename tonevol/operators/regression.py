@@ -5,8 +5,8 @@ one summary row. A second aggregation sums the leverage-scaled residuals. No row
 so a group may be one ticker or the whole panel.
 """
 
-from collections.abc import Sequence
-from itertools import combinations_with_replacement
+from collections.abc import Iterable, Sequence
+from itertools import combinations, combinations_with_replacement
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,67 +26,79 @@ def _cell(i: int, j: int) -> str:
     return f"s_{min(i, j)}_{max(i, j)}"
 
 
-def _solve(centred: DataFrame, by: Sequence[str], k: int) -> DataFrame:
-    """Sweep the covariance matrix of ``k`` terms and the outcome on every term (Goodnight 1979).
+def _total(terms: Iterable[str]) -> str:
+    return f"({' + '.join(terms)})"
 
-    Afterwards the terms' block is minus the inverse of their covariance matrix, and the last
-    column holds the slopes. A dependent term makes everything null.
-    """
-    cells = list(combinations_with_replacement(range(k + 1), 2))
+
+def _covariances(rows: DataFrame, by: Sequence[str], k: int) -> DataFrame:
+    """Per group, the means and covariance matrix of the terms ``v_0`` to the outcome ``v_k``."""
+    variables = range(k + 1)
     aggregates = [
         "count(*) AS n",
-        *[f"avg(v_{i}) AS mean_{i}" for i in range(k + 1)],
-        *[f"if(min(v_{i}) < max(v_{i}), var_pop(v_{i}), NULL) AS var_{i}" for i in range(k + 1)],
-        *[f"covar_pop(v_{i}, v_{j}) AS {_cell(i, j)}" for i, j in cells if i < j],
+        *[f"avg(v_{i}) AS mean_{i}" for i in variables],
+        *[f"if(min(v_{i}) < max(v_{i}), var_pop(v_{i}), NULL) AS var_{i}" for i in variables],
+        *[f"covar_pop(v_{i}, v_{j}) AS {_cell(i, j)}" for i, j in combinations(variables, 2)],
     ]
-    matrix = centred.groupBy(*by).agg(*map(F.expr, aggregates))
-    matrix = matrix.withColumns({_cell(i, i): F.col(f"var_{i}") for i in range(k + 1)})
+    diagonal = [f"var_{i} AS {_cell(i, i)}" for i in variables]
+    return rows.groupBy(*by).agg(*map(F.expr, aggregates)).selectExpr("*", *diagonal)
+
+
+def _solve(matrix: DataFrame, by: Sequence[str], k: int) -> DataFrame:
+    """From ``_covariances``: the slopes, and the inverse of the centred terms' cross products.
+
+    Sweeping the matrix on every term (Goodnight 1979) leaves the negated inverse in the terms'
+    block and the slopes in the outcome's column. A dependent term makes all of them NaN.
+    """
+    cells = list(combinations_with_replacement(range(k + 1), 2))
     for p in range(k):
         pivot = f"if({_cell(p, p)} > {UNEXPLAINED_TOLERANCE} * var_{p}, {_cell(p, p)}, NULL)"
         swept = {
-            _cell(i, j): f"{_cell(i, j)} - {_cell(i, p)} * {_cell(p, j)} / pivot" for i, j in cells
+            _cell(i, j): f"{_cell(i, j)} - {_cell(i, p)} * {_cell(p, j)} * scale" for i, j in cells
         }
-        swept.update({_cell(i, p): f"{_cell(i, p)} / pivot" for i in range(k + 1)})
-        swept[_cell(p, p)] = "-1 / pivot"
-        matrix = matrix.withColumn("pivot", F.expr(pivot))
+        swept.update({_cell(i, p): f"{_cell(i, p)} * scale" for i in range(k + 1)})
+        swept[_cell(p, p)] = "-scale"
+        matrix = matrix.withColumn("scale", F.expr(f"1 / {pivot}"))
         matrix = matrix.withColumns({name: F.expr(formula) for name, formula in swept.items()})
-    return matrix
+    solution = {
+        "share": "1 / n",
+        "variance": f"var_{k}",
+        **{f"mean_{i}": f"mean_{i}" for i in range(k + 1)},
+        **{f"slope_{j}": _cell(j, k) for j in range(k)},
+        **{_cell(i, j): f"-{_cell(i, j)} / n" for i, j in cells if j < k},
+    }
+    # Without null checks, the code generated for the second pass is short enough to be compiled.
+    return matrix.selectExpr(
+        *by, *[f"coalesce({value}, double('nan')) AS {name}" for name, value in solution.items()]
+    )
 
 
 def _robust_sums(rows: DataFrame, by: Sequence[str], k: int) -> DataFrame:
-    """Per group of rows that carry their ``_solve`` result: coefficients, variances and fit.
+    """Per group of rows that carry their ``_solve`` result: the estimates and the fit's quality.
 
     A row moves each coefficient by its ``pull`` times its residual. The HC3 variance is the sum
     of those moves squared, with residuals scaled by 1 / (1 - leverage).
     """
+    terms = range(k)
 
-    def total(term: str) -> str:
-        return f"({' + '.join(term.format(j=j) for j in range(k))})"
+    def dot(left: str, right: str) -> str:
+        return _total(f"{left}_{j} * {right}_{j}" for j in terms)
 
-    slopes = [f"{_cell(j, k)} AS slope_{j}" for j in range(k)]
-    deviations = [f"v_{i} - mean_{i} AS d_{i}" for i in range(k + 1)]
-    pulls = [
-        f"-({' + '.join(f'{_cell(i, j)} * d_{j}' for j in range(k))}) / n AS pull_{i}"
-        for i in range(k)
-    ]
+    pulls = [_total(f"{_cell(i, j)} * d_{j}" for j in terms) + f" AS pull_{i}" for i in terms]
     scaled = (
-        rows.selectExpr("*", *slopes, *deviations)
-        .selectExpr("*", *pulls, f"d_{k} - {total('slope_{j} * d_{j}')} AS residual")
-        .selectExpr("*", f"1 / n + {total('pull_{j} * d_{j}')} AS leverage")
+        rows.selectExpr("*", *[f"v_{i} - mean_{i} AS d_{i}" for i in range(k + 1)])
+        .selectExpr("*", *pulls, f"d_{k} - {dot('slope', 'd')} AS residual")
+        .selectExpr("*", f"share + {dot('pull', 'd')} AS leverage")
         .selectExpr("*", "try_divide(residual, 1 - leverage) AS scaled")
     )
-    intercept = (
-        f"mean_{k} - {total('slope_{j} * mean_{j}')}",
-        f"1 / n - {total('pull_{j} * mean_{j}')}",
-    )
+    intercept = (f"mean_{k} - {dot('slope', 'mean')}", f"share - {dot('pull', 'mean')}")
     estimates = ", ".join(
-        f"struct(first({coef}) AS coef, sqrt(sum(pow(({pull}) * scaled, 2))) AS std_err)"
-        for coef, pull in [intercept, *[(f"slope_{j}", f"pull_{j}") for j in range(k)]]
+        f"struct(max({coef}) AS coef, sqrt(sum(pow(({pull}) * scaled, 2))) AS std_err)"
+        for coef, pull in [intercept, *[(f"slope_{j}", f"pull_{j}") for j in terms]]
     )
     return scaled.groupBy(*by).agg(
         F.count("*").alias("n"),
         F.expr(f"array({estimates}) AS estimates"),
-        F.expr(f"try_divide(avg(residual * residual), first(var_{k})) AS unexplained"),
+        F.expr("try_divide(avg(residual * residual), max(variance)) AS unexplained"),
         F.max("leverage").alias("leverage"),
     )
 
@@ -104,12 +116,13 @@ def ols_hc3(
     ``min_rows``, its terms are dependent, its fit is perfect or a row has full leverage.
     ``df`` is read twice, so checkpoint it if it is costly.
     """
-    variables = [f"double({name}) AS v_{i}" for i, name in enumerate([*terms, outcome])]
-    rows = df.dropna(subset=[*terms, outcome]).selectExpr(*by, *variables)
-    solved = attach(rows, _solve(rows, by, len(terms)), by)
+    k, names = len(terms), [*terms, outcome]
+    variables = [f"coalesce(double({name}), 0D) AS v_{i}" for i, name in enumerate(names)]
+    rows = df.dropna(subset=names).selectExpr(*by, *variables)
+    solved = attach(rows, _solve(_covariances(rows, by, k), by, k), by)
 
     n, unexplained = F.col("n"), F.col("unexplained")
-    fits = _robust_sums(solved, by, len(terms)).where(
+    fits = _robust_sums(solved, by, k).where(
         (n >= min_rows)
         & (unexplained > UNEXPLAINED_TOLERANCE)
         & (F.col("leverage") < 1 - LEVERAGE_TOLERANCE)
@@ -127,5 +140,5 @@ def ols_hc3(
         (coef + Z_95 * std_err).alias("ci_high"),
         n,
         (1 - unexplained).alias("r2"),
-        (1 - unexplained * F.try_divide(n - 1, n - 1 - len(terms))).alias("adj_r2"),
+        (1 - unexplained * F.try_divide(n - 1, n - 1 - k)).alias("adj_r2"),
     )

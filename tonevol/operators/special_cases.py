@@ -47,7 +47,7 @@ AMPLIFIER_FACTOR = 1.25
 JOINER = "\N{WORD JOINER}"
 # A symbol with any presentation selectors and skin tones that follow it.
 EMOJI = r"(\p{So})[\x{FE0F}\x{1F3FB}-\x{1F3FF}]*+"
-CONTRACTED_NEGATION = r"(?i)(?<![\p{L}'])\p{L}++(?<=n)['’]t\b"
+CONTRACTED_NEGATION = r"(?i)\b[a-z]+(n)['’](t)\b"
 
 
 def emoji_lexicon(lexicon: DataFrame) -> DataFrame:
@@ -65,14 +65,21 @@ def emoji_lexicon(lexicon: DataFrame) -> DataFrame:
 
 
 def _gaps_in_phrases() -> str:
-    """A pattern for the spaces inside any known phrase."""
+    """A pattern for the white space inside any known phrase."""
     gaps = [
-        rf"(?<=\b{phrase[: gap + 1]})(?={phrase[gap + 1 :]}\b)"
+        rf"(?={phrase[gap + 1 :]}\b)(?<=\b{phrase[: gap + 1]})"
         for phrase in (*IDIOMS, *SPECIAL_MODIFIERS)
         for gap, character in enumerate(phrase)
         if character == " "
     ]
-    return f"(?i) (?:{'|'.join(gaps)})"
+    later_words = {word for phrase in (*IDIOMS, *SPECIAL_MODIFIERS) for word in phrase.split()[1:]}
+    pattern = rf"(?i) (?=(?:{'|'.join(sorted(later_words))})\b)(?:{'|'.join(gaps)})"
+    return pattern.replace(" ", r"\p{IsWhite_Space}")
+
+
+def _replaced_if(condition: Column, text: Column, pattern: str, replacement: str) -> Column:
+    """A replacement that is only searched for in the texts that pass a cheap test."""
+    return F.when(condition, F.regexp_replace(text, pattern, replacement)).otherwise(text)
 
 
 def _first_listed(*lists: DataFrame) -> DataFrame:
@@ -105,9 +112,10 @@ class CompleteToneScorer(ToneScorer):
         )
 
     def _prepared(self, text: Column) -> Column:
-        text = F.regexp_replace(text, EMOJI, " $1 ")
-        text = F.regexp_replace(text, CONTRACTED_NEGATION, "n't")
-        text = F.regexp_replace(text, r"\p{IsWhite_Space}+", " ")
+        is_ascii = F.octet_length(text) == F.length(text)
+        may_contract = ~is_ascii | text.contains("'")
+        text = _replaced_if(~is_ascii, text, EMOJI, " $1 ")
+        text = _replaced_if(may_contract, text, CONTRACTED_NEGATION, "$1'$2")
         return F.regexp_replace(text, _gaps_in_phrases(), JOINER)
 
     def _own_value(self, valence: Column, position: Column) -> Column:

@@ -13,7 +13,7 @@ from tonevol.functions.numeric import percent
 from tonevol.functions.significance import stars
 from tonevol.operators import distributions
 from tonevol.operators.correlation import pairwise_correlations, with_correlation_p
-from tonevol.operators.frames import attach, melt, padded, present, with_every_label
+from tonevol.operators.frames import melt, padded, present, with_every_label
 from tonevol.operators.ranking import with_position
 from tonevol.operators.series import tag_periods
 from tonevol.settings import TRADING_DAYS
@@ -37,12 +37,17 @@ def variable_distributions(panel: DataFrame, variables: tuple[str, ...]) -> Data
     return distributions.distribution(melt(panel, present(panel, variables)), ["variable"])
 
 
+def _fenced(counts: DataFrame, reach: float) -> DataFrame:
+    placed = distributions.with_quartiles(counts, ["variable"])
+    return distributions.fence_figures(placed, ["variable"], reach)
+
+
 def iqr_outliers(panel: DataFrame, reach: float = OUTLIER_REACH) -> DataFrame:
     """Per key variable, the values beyond the fences, also as a percentage of all panel rows."""
     counts = variable_distributions(panel, KEY_VARIABLES)
     # Every clean row has a volatility, so its values count the rows.
     rows = counts.where(F.col("variable") == "volatility_21d").agg(F.sum("n")).scalar()
-    outliers = distributions.box_figures(counts, ["variable"], reach).select(
+    outliers = _fenced(counts, reach).select(
         *("variable", "q1", "q3", "lower_fence", "upper_fence"),
         F.col("n_beyond").alias("outlier_n"),
         percent(F.col("n_beyond"), rows).alias("outlier_pct"),
@@ -60,7 +65,7 @@ def describe_columns(panel: DataFrame) -> DataFrame:
 def box_stats(panel: DataFrame, reach: float = WHISKER_REACH) -> DataFrame:
     """Box-plot figures of each key variable that has values."""
     counts = variable_distributions(panel, KEY_VARIABLES)
-    return distributions.box_figures(counts, ["variable"], reach).select("variable", *BOX_FIGURES)
+    return _fenced(counts, reach).select("variable", *BOX_FIGURES)
 
 
 def histograms(panel: DataFrame, bins: int = 60) -> DataFrame:

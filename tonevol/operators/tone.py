@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonevol.functions.labels import POLARITY_THRESHOLD, label_score
+from tonevol.functions.numeric import rounded
 from tonevol.operators.frames import union_blocks
 from tonevol.operators.vocabulary import MAX_INLINE_WORDS, Vocabulary
 
@@ -34,10 +35,6 @@ _EDGE = r"[^\p{Punct}\p{IsWhite_Space}]"
 TOKEN = rf"(?:\p{{Punct}}++(?={_ANY}{{2,}}{_EDGE}))?({_EDGE}{_ANY}+{_EDGE}|{_ANY}+)\p{{Punct}}*+"
 
 
-def _rounded(value: Column, decimals: int) -> Column:
-    return F.rint(value * 10**decimals) / 10**decimals + 0.0
-
-
 def _occurrences(text: Column, mark: str) -> Column:
     return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(mark)))
 
@@ -83,11 +80,11 @@ class ToneScorer:
         values = F.transform("_entries.valence", lambda value, at: self._word_value(value, at))
         total = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
         strength = F.col("_strength")
-        score = _rounded(strength / F.sqrt(strength * strength + NORMALISER), SCORE_DECIMALS)
+        score = rounded(strength / F.sqrt(strength * strength + NORMALISER), SCORE_DECIMALS)
         return (
             self._vocabulary.look_up(split, "_tokens", "_entries")
             .withColumns(context)
-            .withColumn("_sum", _rounded(total, SUM_DECIMALS))
+            .withColumn("_sum", rounded(total, SUM_DECIMALS))
             .withColumn("_strength", grown(F.col("_sum"), _punctuation_boost(F.col("_text"))))
             .select(*df.columns, F.coalesce(score, F.lit(0.0)).alias(name))
         )

@@ -4,11 +4,11 @@ import logging
 from collections.abc import Collection, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tonevol.columns import KEY, SOURCE_INDICATORS
-from tonevol.functions.numeric import percent
 from tonevol.operators import profiling
 from tonevol.operators.frames import union_blocks
 from tonevol.operators.panel import assemble_panel, market_days
@@ -50,59 +50,54 @@ def assemble(feeds: RawFeeds) -> DataFrame:
 
 def report_quality(panel: DataFrame, period: Period, folder: str) -> DataFrame:
     """Write the panel's quality report as text, and return the figures of its columns."""
-    tickers = panel.select("ticker").distinct()
-    figures = materialize(
-        profiling.presence(panel, panel.columns).withColumns(
-            {
-                "missing_pct": percent(F.col("missing_n"), F.col("n_rows")),
-                "n_tickers": tickers.agg(F.count("*")).scalar(),
-            }
-        )
+    spark, tickers = panel.sparkSession, panel.select("ticker").distinct()
+    figures = (
+        profiling.presence(panel, panel.columns)
+        .withColumn("n_tickers", tickers.agg(F.count("*")).scalar())
+        .toArrow()
     )
-    path = write_report(_report_lines(panel, tickers, figures, period), folder, REPORT_NAME)
-    logger.info("wrote the quality report to %s", path)
-    return figures
-
-
-def _report_lines(
-    panel: DataFrame, tickers: DataFrame, figures: DataFrame, period: Period
-) -> DataFrame:
-    """The report in reading order. It lists every ticker, so Spark composes it too."""
-
-    def entries(rows: DataFrame, order: Column, template: str, *values: str | Column) -> DataFrame:
-        line = F.format_string(f"  {template}", *values)
-        return rows.select(order.cast("string").alias("order"), line.alias("line"))
-
-    once, place = figures.where("position = 1"), F.format_string("%04d", "position")
     spot_check = (
         panel.where((F.col("ticker") == BENCHMARK) & F.isnotnull("volatility_21d"))
         .orderBy("date")
-        .limit(SPOT_CHECK_ROWS)
+        .select(*SPOT_CHECK_COLUMNS)
+        .take(SPOT_CHECK_ROWS)
+    )
+    summary = _report_summary(period, figures.to_pylist(), spot_check)
+    # The list of tickers grows with the data, so Spark appends it.
+    lines = union_blocks(
+        [
+            spark.createDataFrame(pa.table({"line": [summary]})),
+            tickers.withColumn("line", F.concat(F.lit("  "), "ticker")),
+        ]
     )
+    path = write_report(lines.orderBy("ticker").select("line"), folder, REPORT_NAME)
+    logger.info("wrote the quality report to %s", path)
+    return spark.createDataFrame(figures)
+
+
+def _report_summary(period: Period, columns: Sequence[dict], spot_check: Sequence[Row]) -> str:
+    """The report up to the heading of its list of tickers."""
+    shape = "{n_rows:,} rows x {width} columns, {n_tickers:,} tickers"
     sections = {
-        "Period": entries(once, place, f"{period.start} up to {period.end}"),
-        "Shape": entries(
-            once, place, f"%,d rows x {len(panel.columns)} columns, %,d tickers", "n_rows", "n_tickers"
-        ),
-        "Sources": entries(once, place, "\n  ".join(SOURCE_NOTES)),
-        "Missing values": entries(
-            figures.where("missing_n > 0"), place, "%-26s %5.1f%%", "column_name", "missing_pct"
-        ),
-        "Source coverage": entries(
-            figures.where(F.col("column_name").isin(*SOURCE_INDICATORS)),
-            place,
-            "%-26s %5.1f%%",
-            "column_name",
-            percent(F.col("present_n"), F.col("n_rows")),
-        ),
-        f"First {BENCHMARK} rows with a volatility": entries(
-            spot_check, F.col("date"), "%s", F.to_json(F.struct(*SPOT_CHECK_COLUMNS))
-        ),
-        "Tickers": entries(tickers, F.col("ticker"), "%s", "ticker"),
+        "Period": [f"{period.start} up to {period.end}"],
+        "Shape": [shape.format(width=len(columns), **columns[0])],
+        "Sources": SOURCE_NOTES,
+        "Missing values": [
+            "{column_name:<26} {missing_pct:5.1f}%".format(**column)
+            for column in columns
+            if column["missing_n"]
+        ],
+        "Source coverage": [
+            "{column_name:<26} {present_pct:5.1f}%".format(**column)
+            for column in columns
+            if column["column_name"] in SOURCE_INDICATORS
+        ],
+        f"First {BENCHMARK} rows with a volatility": [
+            " ".join(f"{name}={value}" for name, value in row.asDict().items()) for row in spot_check
+        ],
+        "Tickers": [],
     }
-    headings = once.select(F.posexplode(F.lit(list(sections))).alias("section", "line"))
-    bodies = [rows.withColumn("section", F.lit(n)) for n, rows in enumerate(sections.values())]
-    return union_blocks([headings, *bodies]).orderBy("section", "order").select("line")
+    return "\n\n".join("\n  ".join([heading, *lines]) for heading, lines in sections.items())
 
 
 def build_panel(

@@ -10,20 +10,18 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tonevol.columns import BAR, KEY, PRICES
 from tonevol.operators import daily_tone
 from tonevol.operators.frames import nullify_non_finite
-from tonevol.operators.panel import assemble_panel, market_days, outdated_rows
-from tonevol.operators.prices import revised_price_features
+from tonevol.operators.panel import market_days, panel_changes
 from tonevol.plans.inputs import RawFeeds, raw_feeds
 from tonevol.runtime import concurrently, materialize, output_folder
 from tonevol.sources import market, schemas
 from tonevol.sources.catalog import ArrivalWindow
-from tonevol.sources.keyed_table import KeyedTable, months_of
 from tonevol.sources.posts import FEEDS, MIN_POSTS
 from tonevol.sources.storage import Location
+from tonevol.sources.stored_tables import KeyedTable, MonthlyTable, months_of
 
 # The UTC days on which one delivery ends and the next begins.
 DELIVERY_CUTS = (date(2021, 1, 1), date(2025, 7, 1))
@@ -38,7 +36,7 @@ class StoredPanel:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        schema = StructType.fromDDL(schemas.ddl({**schemas.PANEL, "bar_id": "bigint"}))
+        schema = {**schemas.PANEL, "bar_id": "bigint"}
         self._spark = spark
         self._table = KeyedTable(spark, f"{folder}/panel", schema, KEY)
         self._daily = Location(spark, f"{folder}/daily")
@@ -50,11 +48,7 @@ class StoredPanel:
     def merge(self, delivery: str, feeds: RawFeeds) -> None:
         """Merge a delivery in. Its name identifies it: texts count once for each name."""
         days = materialize(self._market_days(delivery, feeds))
-        stored = self._table.read()
-        repriced = revised_price_features(stored, feeds.bars())
-        outdated = outdated_rows(stored, days).select(*repriced.columns)
-        changed = repriced.unionByName(outdated.join(repriced, list(KEY), "left_anti"))
-        self._table.upsert(assemble_panel(changed, days))
+        self._table.upsert(panel_changes(self._table.read(), feeds.bars(), days))
 
     def _market_days(self, delivery: str, feeds: RawFeeds) -> DataFrame:
         arrived = {}
@@ -99,27 +93,23 @@ class RestatedBars:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         received = schemas.TABLES["price_bars"]
         newest = {**{name: received[name] for name in (*KEY, "bar_id", *BAR)}, "versions": "bigint"}
-        self._received = KeyedTable(
-            spark, f"{folder}/received", StructType.fromDDL(schemas.ddl(received)), [*KEY, "bar_id"]
-        )
-        self._newest = KeyedTable(
-            spark, f"{folder}/newest", StructType.fromDDL(schemas.ddl(newest)), KEY
-        )
+        self._received = MonthlyTable(spark, f"{folder}/received", received, [*KEY, "bar_id"])
+        self._newest = KeyedTable(spark, f"{folder}/newest", newest, KEY)
 
     def read(self) -> DataFrame:
         """One row per ticker and date."""
         return self._newest.read()
 
     def merge(self, bars: DataFrame) -> None:
-        """Merge bars in. They are recorded by id, so deliveries may overlap or come in any order."""
-        self._received.upsert(nullify_non_finite(bars, PRICES))
-        touched = bars.select(*KEY).distinct()
-        arrival = F.struct("fetched_at", "bar_id")
+        """Merge bars in. A bar received again counts once, so deliveries may overlap."""
+        self._received.append(nullify_non_finite(bars, PRICES))
+        latest = F.max_by(F.struct("bar_id", *BAR), F.struct("fetched_at", "bar_id"))
         newest = (
             self._received.read(months_of(bars))
+            .distinct()
             .groupBy(*KEY)
-            .agg(F.max_by(F.struct("bar_id", *BAR), arrival).alias("bar"), F.count("*").alias("versions"))
-            .join(touched, list(KEY), "left_semi")
+            .agg(latest.alias("bar"), F.count("*").alias("versions"))
+            .join(bars.select(*KEY).distinct(), list(KEY), "left_semi")
         )
         self._newest.upsert(newest.select(*KEY, "bar.*", "versions"))
 

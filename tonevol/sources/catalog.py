@@ -13,7 +13,7 @@ from tonevol.sources.storage import Location
 READ_OPTIONS = {"parquet": {}, "csv": CSV_READ_OPTIONS, "json": {}}
 
 # Below this many stored bytes per core, a table has too few row groups to keep the cores busy.
-SPREAD_BYTES_PER_CORE = 2 * 1024 * 1024
+SPREAD_BYTES_PER_CORE = 16 * 1024 * 1024
 
 
 class Catalog:

@@ -10,7 +10,6 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tonevol.columns import KEY, PRICE_COLUMNS, VOLATILITIES
 from tonevol.operators import direction, prices, tone
@@ -30,8 +29,8 @@ from tonevol.runtime import materialize, output_folder
 from tonevol.settings import STUDY_PERIOD, Period
 from tonevol.sources import market, news, posts, schemas
 from tonevol.sources.catalog import Catalog
-from tonevol.sources.keyed_table import KeyedTable
 from tonevol.sources.storage import Location
+from tonevol.sources.stored_tables import KeyedTable
 from tonevol.streaming.runner import CATCH_UP, Pace, for_each_batch, keep_current, run
 
 # Posts that are equal in these columns are one post delivered again.
@@ -92,10 +91,10 @@ def stream_price_features(
     """Keep returns and volatilities current as bars arrive, correcting rows after late bars."""
     folder = output_folder(spark, output_dir, "price-stream")
     fields = {**schemas.panel_fields(PRICE_COLUMNS), "bar_id": "bigint"}
-    table = KeyedTable(spark, folder, StructType.fromDDL(schemas.ddl(fields)), KEY)
+    table = KeyedTable(spark, folder, fields, KEY)
 
     def merge(bars: DataFrame) -> None:
-        table.upsert(prices.revised_price_features(table.read(), bars))
+        table.upsert(prices.merge_bars(table.read(), bars).where("revised"))
 
     for_each_batch(_bars(Catalog(spark, data_dir), pace, period), merge, folder, pace)
     return table.read().select(*KEY, "close", "returns", *VOLATILITIES)

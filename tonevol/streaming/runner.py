@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from tonevol.sources.keyed_table import KeyedTable
+from tonevol.sources.stored_tables import KeyedTable
 
 
 @dataclass(frozen=True)
@@ -47,6 +47,6 @@ def keep_current(aggregate: DataFrame, keys: Sequence[str], folder: str, pace: P
 
     The stream emits each changed group's complete figures, so a replayed batch does no harm.
     """
-    table = KeyedTable(aggregate.sparkSession, folder, aggregate.schema, keys)
+    table = KeyedTable(aggregate.sparkSession, folder, dict(aggregate.dtypes), keys)
     for_each_batch(aggregate, table.upsert, folder, pace)
     return table.read()
