@@ -1,15 +1,16 @@
 """The shared Spark session and the folders of sample tables."""
 
 import os
+import random
 from pathlib import Path
 
 import pytest
 
+from tests import made_up
+from tests.support import TABLES, store
 from tonevol.operators.ranking import ROWS_PER_SLICE_SETTING
 from tonevol.runtime import create_session
 
-pytest.register_assert_rewrite("tests.support")
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -40,6 +41,36 @@ def data_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("odd")
+    made_up.write_all_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture(params=["data_dir", "odd_dir"])
+def any_dir(request):
+    """The sample tables, and then the odd rows."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for table in TABLES:
+        store(folder, table, [])
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def planted_dir(tmp_path_factory):
+    """A panel in which all three hypotheses hold."""
+    folder = tmp_path_factory.mktemp("planted")
+    sessions = dict.fromkeys(("SPY", "AAA", "BBB"), 450)
+    store(folder, "saved_panel", made_up.panel_rows(random.Random(3), sessions, tone_effect=0.15))
+    return str(folder)
+
+
 @pytest.fixture
 def thin_slices(spark):
     """Make the ranking operators slice even a few rows, as they would a large table."""

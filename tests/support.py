@@ -12,8 +12,12 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tonevol import definitions
+from tonevol.operators.boosting import Boosting
 from tonevol.sources import schemas
 
+# Enough to learn a planted effect in seconds.
+FEW_TREES = Boosting(trees=8, learning_rate=0.2)
+
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -56,6 +60,24 @@ def store(folder: Path, table: str, rows: Iterable) -> None:
     pq.write_table(arrow_table(rows, TABLES[table]), files / f"part-{number}.parquet")
 
 
+def read_text(folder: Path) -> str:
+    """The text that Spark has written to a folder."""
+    return "".join(file.read_text(encoding="utf-8") for file in sorted(folder.glob("part-*")))
+
+
+def fail_once(monkeypatch, owner: type, method: str, after_running: bool = False) -> None:
+    """Make a method's next call stop the job, as a lost machine would."""
+    original = getattr(owner, method)
+
+    def failing(*arguments):
+        monkeypatch.setattr(owner, method, original)
+        if after_running:
+            original(*arguments)
+        raise InterruptedError("stopped by the test")
+
+    monkeypatch.setattr(owner, method, failing)
+
+
 def defined(name: str, folder: str | Path) -> pa.Table:
     """The result of a SQL definition over the folder's tables."""
     with duckdb.connect() as connection:
@@ -103,12 +125,12 @@ def _close(actual, expected, tolerance: float) -> bool:
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     """Both results have the same columns and rows, in any row order, with doubles nearly equal."""
     actual, expected = (sorted(records(result), key=_sort_key) for result in (actual, expected))
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     for got, wanted in zip(actual, expected):
-        assert list(got) == list(wanted)
+        assert list(got) == list(wanted), f"columns {list(got)}, expected {list(wanted)}"
         wrong = {
             name: (got[name], value)
             for name, value in wanted.items()
             if not _close(got[name], value, tolerance)
         }
-        assert not wrong, f"(actual, expected) in the row {wanted}"
+        assert not wrong, f"(actual, expected) {wrong} in the row {wanted}"

@@ -29,8 +29,3 @@ def epoch_to_date(seconds: Column) -> Column:
 def utc_date(instant: Column) -> Column:
     """The UTC day of a timestamp."""
     return epoch_to_date(F.unix_seconds(instant))
-
-
-def normalize_date(text: Column) -> Column:
-    """The UTC day of a time text, or null if the text is not a valid time."""
-    return utc_date(parse_instant(text))

@@ -6,7 +6,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tonevol.columns import KEY
 from tonevol.operators.direction import LABEL
-from tonevol.runtime import application_folder
+from tonevol.runtime import application_folder, materialize
 from tonevol.settings import SEED
 from tonevol.sources.storage import Location
 
@@ -53,8 +53,8 @@ def train_classifier(
     cores = train.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(math.ceil(rows / MIN_ROWS_PER_TASK), cores), math.ceil(rows / MAX_ROWS_PER_TASK))
     laid_out = train.repartition(tasks, *KEY).sortWithinPartitions(*KEY)
-    # MLlib cuts the lineage every ten trees, provided that a checkpoint folder is set.
-    application_folder(train.sparkSession)
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    vectors = materialize(assembler.transform(laid_out).select("features", LABEL))
     trees = GBTClassifier(
         labelCol=LABEL,
         maxIter=settings.trees,
@@ -64,8 +64,7 @@ def train_classifier(
         featureSubsetStrategy=str(float(settings.feature_share)),
         seed=settings.seed,
     )
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    return Pipeline(stages=[assembler, trees]).fit(laid_out)
+    return PipelineModel([assembler, trees.fit(vectors)])
 
 
 def _trees(model: PipelineModel) -> GBTClassificationModel | None:

@@ -5,7 +5,7 @@ Scores have four decimals and are totalled as whole numbers, so a day's mean is
 last bit however its texts were ordered or split. Later steps rank and group days by that mean.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,21 @@ from tonevol.settings import Period
 TOTALS = ("n", "ticks", "squared_ticks", "positives", "negatives")
 TICKS_PER_UNIT = 10**SCORE_DECIMALS
 
+# The panel's name for each daily figure.
+NEWS_COLUMNS = {
+    "sentiment_mean": "polygon_sentiment_mean",
+    "positive_pct": "polygon_positive_pct",
+    "negative_pct": "polygon_negative_pct",
+    "n": "polygon_article_count",
+}
+POST_COLUMNS = {
+    "sentiment_mean": "twitter_sentiment_mean",
+    "sentiment_std": "twitter_sentiment_std",
+    "positive_pct": "twitter_positive_pct",
+    "negative_pct": "twitter_negative_pct",
+    "n": "twitter_tweet_count",
+}
+
 
 def tone_totals(scored: DataFrame, by: Sequence[str], *extra: Column) -> DataFrame:
     """The additive totals of scored and flagged texts for each group, and any ``extra`` aggregates."""
@@ -52,21 +67,21 @@ def tone_measures(totals: DataFrame) -> DataFrame:
 
 
 def _gapless(
-    totals: DataFrame, period: Period, prefix: str, measures: Sequence[str], count: str
+    totals: DataFrame, names: Mapping[str, str], period: Period, max_fill_days: int | None
 ) -> DataFrame:
-    names = [f"{prefix}_{measure}" for measure in measures]
-    daily = tone_measures(totals).select("date", *measures, "n").toDF("date", *names, count)
-    return densify_daily(daily, period, carry=names, zero=[count])
+    daily = tone_measures(totals).select("date", *names).withColumnsRenamed(names)
+    measures = [name for figure, name in names.items() if figure != "n"]
+    return densify_daily(daily, period, carry=measures, zero=[names["n"]], limit=max_fill_days)
 
 
-def news_series(totals: DataFrame, period: Period) -> DataFrame:
+def news_series(totals: DataFrame, period: Period, max_fill_days: int | None = None) -> DataFrame:
     """The panel's news columns for every calendar day, from article totals by date."""
-    measures = ("sentiment_mean", "positive_pct", "negative_pct")
-    return _gapless(totals, period, "polygon", measures, "polygon_article_count")
+    return _gapless(totals, NEWS_COLUMNS, period, max_fill_days)
 
 
-def post_series(totals: DataFrame, period: Period, feed: str) -> DataFrame:
+def post_series(
+    totals: DataFrame, period: Period, feed: str, max_fill_days: int | None = None
+) -> DataFrame:
     """The panel's post columns for every calendar day, from one feed's totals by date."""
-    measures = ("sentiment_mean", "sentiment_std", "positive_pct", "negative_pct")
-    series = _gapless(totals, period, "twitter", measures, "twitter_tweet_count")
+    series = _gapless(totals, POST_COLUMNS, period, max_fill_days)
     return series.withColumn("twitter_source", F.lit(feed))

@@ -55,7 +55,9 @@ class DirectionForecast:
     @cached_property
     def models(self) -> dict[str, PipelineModel]:
         """Both models, trained side by side."""
-        return concurrently(self._spark, {name: partial(self.model, name) for name in self.features})
+        if self.features["A"] == self.features["B"]:
+            return dict.fromkeys(self.features, self.model("A"))
+        return concurrently(self._spark, {name: partial(self.model, name) for name in "AB"})
 
     @cached_property
     def predictions(self) -> DataFrame:

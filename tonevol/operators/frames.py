@@ -46,15 +46,17 @@ def filter_tickers(
     return kept.where(~ticker.isin(list(exclude))) if exclude else kept
 
 
-def dedup_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep the first row of each key, nulls and all.
+def dedup_first(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], *extra: Column
+) -> DataFrame:
+    """Keep the first row of each key, nulls and all, with ``extra`` aggregates over its rows.
 
     Rows that tie in ``order`` must be copies. As an aggregation, this thins out a heavily
     repeated key before the shuffle.
     """
     rank = F.struct(*order) if len(order) > 1 else F.col(order[0])
     values = [F.min_by(name, rank).alias(name) for name in df.columns if name not in keys]
-    return df.groupBy(*keys).agg(*values)
+    return df.groupBy(*keys).agg(*values, *extra)
 
 
 def union_blocks(blocks: Iterable[DataFrame]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tonevol.columns import KEY, PRICE_COLUMNS
 from tonevol.functions.numeric import log_ratio, ratio
-from tonevol.operators.frames import dedup_first
+from tonevol.operators.frames import dedup_first, union_blocks
 from tonevol.operators.series import timeline, trailing
 from tonevol.settings import TRADING_DAYS, VOLATILITY_WINDOW
 
@@ -63,9 +63,9 @@ def add_price_features(bars: DataFrame) -> DataFrame:
     return daily.withColumns(rolling).drop("_log_range")
 
 
-def first_bars(bars: DataFrame) -> DataFrame:
+def first_bars(bars: DataFrame, *extra: Column) -> DataFrame:
     """The bar that counts for each ticker and date: the one with the lowest ``bar_id``."""
-    return dedup_first(bars, KEY, ["bar_id"])
+    return dedup_first(bars, KEY, ["bar_id"], *extra)
 
 
 def price_features(bars: DataFrame) -> DataFrame:
@@ -80,9 +80,12 @@ def merge_bars(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     and one volatility window after it. Only tickers with arrivals are shuffled and recomputed.
     """
     columns, tickers = [*PRICE_COLUMNS, "bar_id"], arrivals.select("ticker").distinct()
-    unrevised = stored.select(*columns, F.lit(False).alias("revised"))
-    known = unrevised.join(tickers, "ticker", "left_semi").select(*arrivals.columns, "revised")
-    bars = first_bars(known.unionByName(arrivals.withColumn("revised", F.lit(True))))
-    reached = F.max("revised").over(trailing(VOLATILITY_WINDOW + 1))
-    recomputed = add_price_features(bars).select(*columns, reached.alias("revised"))
-    return recomputed.unionByName(unrevised.join(tickers, "ticker", "left_anti"))
+    known = stored.join(tickers, "ticker", "left_semi").select(
+        *arrivals.columns, F.col("bar_id").alias("_stored_id")
+    )
+    is_new = ~F.min("bar_id").eqNullSafe(F.min("_stored_id"))
+    bars = first_bars(union_blocks([known, arrivals]), is_new.alias("_is_new"))
+    revised = F.max("_is_new").over(trailing(VOLATILITY_WINDOW + 1))
+    recomputed = add_price_features(bars).select(*columns, revised.alias("revised"))
+    untouched = stored.join(tickers, "ticker", "left_anti").select(*columns)
+    return recomputed.unionByName(untouched.withColumn("revised", F.lit(False)))

@@ -11,6 +11,7 @@ from itertools import combinations, combinations_with_replacement
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tonevol.functions.numeric import finite
 from tonevol.functions.significance import normal_two_sided
 from tonevol.operators.frames import attach
 
@@ -60,11 +61,11 @@ def _solve(matrix: DataFrame, by: Sequence[str], k: int) -> DataFrame:
         matrix = matrix.withColumn("scale", F.expr(f"1 / {pivot}"))
         matrix = matrix.withColumns({name: F.expr(formula) for name, formula in swept.items()})
     solution = {
-        "share": "1 / n",
+        "share": "try_divide(1, n)",
         "variance": f"var_{k}",
         **{f"mean_{i}": f"mean_{i}" for i in range(k + 1)},
         **{f"slope_{j}": _cell(j, k) for j in range(k)},
-        **{_cell(i, j): f"-{_cell(i, j)} / n" for i, j in cells if j < k},
+        **{_cell(i, j): f"try_divide(-{_cell(i, j)}, n)" for i, j in cells if j < k},
     }
     # Without null checks, the code generated for the second pass is short enough to be compiled.
     return matrix.selectExpr(
@@ -124,7 +125,7 @@ def ols_hc3(
     n, unexplained = F.col("n"), F.col("unexplained")
     fits = _robust_sums(solved, by, k).where(
         (n >= min_rows)
-        & (unexplained > UNEXPLAINED_TOLERANCE)
+        & (finite(unexplained) > UNEXPLAINED_TOLERANCE)
         & (F.col("leverage") < 1 - LEVERAGE_TOLERANCE)
     )
     coef, std_err = F.col("estimate.coef"), F.col("estimate.std_err")

@@ -1,7 +1,7 @@
 """The build: from the raw feeds to the saved ticker-day panel and its quality report."""
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 import pyarrow as pa
@@ -12,8 +12,7 @@ from tonevol.columns import KEY, SOURCE_INDICATORS
 from tonevol.operators import profiling
 from tonevol.operators.frames import union_blocks
 from tonevol.operators.panel import assemble_panel, market_days
-from tonevol.operators.tone import ToneScorer
-from tonevol.plans.inputs import RawFeeds
+from tonevol.plans.inputs import STUDY_OPTIONS, FeedOptions, RawFeeds
 from tonevol.runtime import concurrently, materialize, output_folder
 from tonevol.settings import BENCHMARK, STUDY_PERIOD, Period
 from tonevol.sources.catalog import Catalog
@@ -106,8 +105,7 @@ def build_panel(
     output_dir: str | None = None,
     period: Period = STUDY_PERIOD,
     tickers: Sequence[str] | None = None,
-    unavailable: Collection[str] = (),
-    rules: type[ToneScorer] = ToneScorer,
+    options: FeedOptions = STUDY_OPTIONS,
     fmt: str = "csv",
 ) -> DataFrame:
     """Build the daily ticker panel from the raw feeds, save it with its report, and return it.
@@ -116,7 +114,7 @@ def build_panel(
     ``quality_report``; a rerun replaces both. The analysis jobs accept that folder as their input.
     """
     folder = output_folder(spark, output_dir, "panel")
-    panel = assemble(RawFeeds(Catalog(spark, data_dir), period, tickers, unavailable, rules))
+    panel = assemble(RawFeeds(Catalog(spark, data_dir), period, tickers, options))
     outputs = {
         "panel": partial(write_panel, panel.orderBy(*KEY), folder, fmt),
         "report": partial(report_quality, panel, period, folder),
@@ -129,7 +127,7 @@ def panel_with_absent_sources(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The build from prices and index closes alone, for when all optional sources have failed."""
-    return build_panel(spark, data_dir, output_dir, unavailable=OPTIONAL_SOURCES)
+    return build_panel(spark, data_dir, output_dir, options=FeedOptions(OPTIONAL_SOURCES))
 
 
 def panel_quality_report(

@@ -7,6 +7,7 @@ from collections.abc import Iterator, Sequence
 from datetime import date
 from functools import partial
 from itertools import pairwise
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,7 +67,7 @@ class StoredPanel:
         series = [feeds.macro_series(), feeds.trend_series(), self._post_series(feeds)]
         if (news := self._recorded("news")) is not None:
             totals = daily_tone.merge_totals(news, ["date"])
-            series.append(daily_tone.news_series(totals, feeds.period))
+            series.append(daily_tone.news_series(totals, feeds.period, feeds.options.max_fill_days))
         if (mood := self._recorded("mood")) is not None:
             series.append(market.mood_readings(mood))
         return market_days(series, feeds.period)
@@ -77,10 +78,11 @@ class StoredPanel:
         if live is None or (live.agg(F.sum("n")).first()[0] or 0) < MIN_POSTS:
             return feeds.post_series(ARCHIVED_FEEDS)
         totals = daily_tone.merge_totals(live, ["date"])
-        return daily_tone.post_series(totals, feeds.period, LIVE_FEED)
+        return daily_tone.post_series(totals, feeds.period, LIVE_FEED, feeds.options.max_fill_days)
 
     def _record(self, source: str, delivery: str, rows: DataFrame) -> None:
-        rows.write.parquet(f"{self._daily.path}/{source}/delivery={delivery}", "overwrite")
+        own_folder = self._daily / source / f"delivery={quote(delivery, safe='')}"
+        rows.write.parquet(own_folder.path, "overwrite")
 
     def _recorded(self, source: str) -> DataFrame | None:
         location = self._daily / source

@@ -2,12 +2,14 @@
 
 import logging
 from collections.abc import Collection, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonevol.operators import cleaning, daily_tone, prices, tone
+from tonevol.columns import FEATURES
+from tonevol.operators import cleaning, daily_tone, direction, prices, tone
 from tonevol.operators.frames import select_present, union_blocks
 from tonevol.operators.panel import MARKET_COLUMNS, NO_FEED
 from tonevol.operators.series import null_series
@@ -24,11 +26,27 @@ PANEL_TABLE = "saved_panel"
 SMALL_PANEL_BYTES = 4 * 1024 * 1024
 
 
+@dataclass(frozen=True)
+class FeedOptions:
+    """Departures from the study's way of reading its feeds.
+
+    ``unavailable`` names optional tables to do without, ``rules`` is the text scorer, and
+    ``max_fill_days`` stops tone from being carried over longer gaps.
+    """
+
+    unavailable: Collection[str] = ()
+    rules: type[tone.ToneScorer] = tone.ToneScorer
+    max_fill_days: int | None = None
+
+
+STUDY_OPTIONS = FeedOptions()
+
+
 class RawFeeds:
     """The raw tables of a catalog, parsed, scored and reduced to daily series on demand.
 
     ``tickers`` restricts the price bars; the market-wide series always cover all texts. An
-    optional table that is missing or declared ``unavailable`` gives null columns and a warning.
+    optional table that is missing or declared unavailable gives null columns and a warning.
     """
 
     def __init__(
@@ -36,30 +54,28 @@ class RawFeeds:
         catalog: Catalog,
         period: Period = STUDY_PERIOD,
         tickers: Sequence[str] | None = None,
-        unavailable: Collection[str] = (),
-        rules: type[tone.ToneScorer] = tone.ToneScorer,
+        options: FeedOptions = STUDY_OPTIONS,
     ) -> None:
         self.catalog = catalog
         self.period = period
+        self.options = options
         self._tickers = tickers
-        self._unavailable = unavailable
-        self._rules = rules
 
     def available(self, table: str) -> bool:
         """Whether an optional table can be read. Warns if not."""
-        found = table not in self._unavailable and self.catalog.has(table)
+        found = table not in self.options.unavailable and self.catalog.has(table)
         if not found:
             logger.warning("source %s is unavailable; going on without it", table)
         return found
 
-    def _stand_in(self, prefix: str) -> DataFrame:
-        names = [name for name in MARKET_COLUMNS if name.startswith(prefix)]
+    def _stand_in(self, *prefixes: str) -> DataFrame:
+        names = [name for name in MARKET_COLUMNS if name.startswith(prefixes)]
         return null_series(self.catalog.spark, self.period, schemas.panel_fields(names))
 
     @cached_property
     def scorer(self) -> tone.ToneScorer:
         """The text scorer with the catalog's word lists."""
-        return self._rules(self.catalog.read("lexicon"), self.catalog.read("modifier_words"))
+        return self.options.rules(self.catalog.read("lexicon"), self.catalog.read("modifier_words"))
 
     def bars(self) -> DataFrame:
         """The period's bars, repeats included."""
@@ -105,8 +121,7 @@ class RawFeeds:
     def macro_series(self) -> DataFrame:
         """The volatility index and the 10-year yield by date."""
         if not self.available("index_closes"):
-            fields = schemas.panel_fields(market.MACRO_SYMBOLS)
-            return null_series(self.catalog.spark, self.period, fields)
+            return self._stand_in(*market.MACRO_SYMBOLS)
         return market.join_macro(self.catalog.read("index_closes"), self.period)
 
     def trend_series(self) -> DataFrame:
@@ -125,7 +140,7 @@ class RawFeeds:
         """Market-wide news tone for every calendar day."""
         if not self.available("news_pages"):
             return self._stand_in("polygon_")
-        return daily_tone.news_series(self.news_totals(), self.period)
+        return daily_tone.news_series(self.news_totals(), self.period, self.options.max_fill_days)
 
     def post_series(self, candidates: Iterable[str] = FEEDS) -> DataFrame:
         """Market-wide post tone for every calendar day, from the first usable feed."""
@@ -133,7 +148,8 @@ class RawFeeds:
         if chosen is None:
             return self._stand_in("twitter_").withColumn("twitter_source", F.lit(NO_FEED))
         name, feed = chosen
-        return daily_tone.post_series(self.post_totals(name, feed), self.period, name)
+        totals = self.post_totals(name, feed)
+        return daily_tone.post_series(totals, self.period, name, self.options.max_fill_days)
 
 
 def raw_feeds(spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD) -> RawFeeds:
@@ -156,3 +172,8 @@ def cleaned_panel(
     if Catalog(spark, data_dir).is_smaller_than(PANEL_TABLE, SMALL_PANEL_BYTES):
         return cleaning.clean_panel(panel, max_rows_per_ticker=None)
     return cleaning.clean_panel(panel)
+
+
+def labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table of the folder's panel, not yet split."""
+    return direction.feature_table(cleaned_panel(spark, data_dir, FEATURES))

@@ -13,7 +13,7 @@ from tonevol.operators.boosting import STUDY_BOOSTING, Boosting, ModelStore
 from tonevol.operators.direction import LABEL
 from tonevol.operators.forecast import MIN_REGIME_ROWS, DirectionForecast, with_regime
 from tonevol.operators.frames import attach, melt, padded, present, union_blocks, with_every_label
-from tonevol.plans.inputs import cleaned_panel
+from tonevol.plans.inputs import labelled_rows
 from tonevol.runtime import concurrently, materialize, output_folder
 from tonevol.sources.panel_files import write_tables
 
@@ -22,11 +22,6 @@ AUC_ERROR = 0.004
 TEST_YEARS = (2023, 2024, 2025)
 
 
-def labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table of the folder's panel, not yet split."""
-    return direction.feature_table(cleaned_panel(spark, data_dir, FEATURES))
-
-
 def direction_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled feature table, split by date so that every test day follows all training."""
     return direction.split_by_date(labelled_rows(spark, data_dir))

@@ -9,7 +9,7 @@ from tonevol.operators import series, tone
 from tonevol.operators.daily_tone import merge_totals, tone_measures, tone_totals
 from tonevol.operators.frames import union_blocks
 from tonevol.operators.special_cases import CompleteToneScorer
-from tonevol.plans.inputs import RawFeeds, raw_feeds
+from tonevol.plans.inputs import FeedOptions, RawFeeds, raw_feeds
 from tonevol.settings import STUDY_PERIOD, Period
 from tonevol.sources.catalog import Catalog
 
@@ -34,7 +34,7 @@ def score_texts_with_special_cases(spark: SparkSession, data_dir: str) -> DataFr
 
     ``source`` is the table and ``text_id`` the page or post; only articles have an ``item_no``.
     """
-    feeds = RawFeeds(Catalog(spark, data_dir), rules=CompleteToneScorer)
+    feeds = RawFeeds(Catalog(spark, data_dir), options=FeedOptions(rules=CompleteToneScorer))
     articles = feeds.articles().select(
         F.lit("news_pages").alias("source"),
         F.col("page_id").alias("text_id"),

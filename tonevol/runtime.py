@@ -24,6 +24,10 @@ def create_session(
     defaults = {
         "spark.sql.session.timeZone": "UTC",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # The streams keep state without expiry, which belongs on disk rather than on the heap.
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
         # Recording the call site of every column expression doubles the time to build a plan.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Iterable, Mapping, Sequence
+from types import UnionType
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,10 +39,10 @@ def _instant(feed: DataFrame) -> Column:
     return parse_instant(F.col(time).cast("string"))
 
 
-def _label(feed: DataFrame, kind: type, data_type: str) -> Column:
-    label = _find(feed, LABEL_NAMES)
-    applies = label is not None and isinstance(feed.schema[label].dataType, kind)
-    return (F.col(label) if applies else F.lit(None)).try_cast(data_type)
+def _typed(feed: DataFrame, name: str | None, kind: type | UnionType, data_type: str) -> Column:
+    """The named column as ``data_type`` if there is one and it is of that kind, else null."""
+    applies = name is not None and isinstance(feed.schema[name].dataType, kind)
+    return (F.col(name) if applies else F.lit(None)).try_cast(data_type)
 
 
 def normalize_feed(feed: DataFrame, name: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -49,15 +50,15 @@ def normalize_feed(feed: DataFrame, name: str, keep: Sequence[str] = ()) -> Data
 
     Posts without a valid time are dropped.
     """
-    text = _find(feed, TEXT_NAMES)
+    text, label = _find(feed, TEXT_NAMES), _find(feed, LABEL_NAMES)
     return (
         feed.select(
             F.lit(name).alias("feed"),
-            F.col(feed.columns[0]).cast("string").try_cast("bigint").alias("post_id"),
+            _typed(feed, feed.columns[0], IntegralType | StringType, "bigint").alias("post_id"),
             evaluated_once(_instant(feed)).alias("date"),
             (F.col(text) if text else F.lit(None)).cast("string").alias("text"),
-            _label(feed, StringType, "string").alias("label_word"),
-            _label(feed, IntegralType, "int").alias("label_code"),
+            _typed(feed, label, StringType, "string").alias("label_word"),
+            _typed(feed, label, IntegralType, "int").alias("label_code"),
             *keep,
         )
         .withColumn("date", utc_date(F.col("date")))

@@ -23,8 +23,7 @@ from tonevol.operators.boosting import (
 )
 from tonevol.operators.daily_tone import tone_measures, tone_totals
 from tonevol.operators.frames import union_blocks
-from tonevol.plans.inputs import PANEL_TABLE, RawFeeds
-from tonevol.plans.prediction import labelled_rows
+from tonevol.plans.inputs import PANEL_TABLE, RawFeeds, labelled_rows
 from tonevol.runtime import materialize, output_folder
 from tonevol.settings import STUDY_PERIOD, Period
 from tonevol.sources import market, news, posts, schemas
