@@ -48,7 +48,9 @@ def null_series(spark: SparkSession, period: Period, schema: Mapping[str, str])
     return calendar_spine(spark, period).withColumns(nulls)
 
 
-def forward_fill(df: DataFrame, columns: Sequence[str], order: WindowSpec, limit: int | None = None) -> DataFrame:
+def forward_fill(
+    df: DataFrame, columns: Sequence[str], order: WindowSpec, limit: int | None = None
+) -> DataFrame:
     """Replace nulls by the column's latest earlier value, at most ``limit`` rows back."""
     frame = so_far(order) if limit is None else order.rowsBetween(-limit, Window.currentRow)
     return df.withColumns({name: F.last(name, ignorenulls=True).over(frame) for name in columns})
