@@ -10,6 +10,7 @@ from tonevol.columns import CALM, FEATURES, NEWS_TONE, SENTIMENT_FEATURES, STRES
 from tonevol.operators import boosting
 from tonevol.operators.forecast import DirectionForecast
 from tonevol.plans import prediction
+from tonevol.sources.models import ModelStore
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +39,7 @@ def test_models_see_neither_test_rows_nor_foreign_features(spark, planted_dir, p
     rows = prediction.direction_features(spark, planted_dir).repartition(3)
     flipped = F.when(F.col("split") == "test", 1 - F.col("vol_up")).otherwise(F.col("vol_up"))
     altered = rows.withColumns({"vol_up": flipped, NEWS_TONE: F.lit(0.0)})
-    again = DirectionForecast(altered, boosting.ModelStore(spark, tmp_path), FEW_TREES).predictions
+    again = DirectionForecast(altered, ModelStore(spark, FEW_TREES, tmp_path).model).predictions
     columns = ["ticker", "date", "prob_a"]
     assert_same_rows(again.select(columns), predicted[columns].to_dict("records"))
 
@@ -60,8 +61,8 @@ def test_a_model_is_reused_only_for_the_same_training(spark, planted_dir, tmp_pa
         (rows, ["returns"], FEW_TREES, 3),
         (rows, ["vix"], boosting.STUDY_BOOSTING, 4),
     ]
-    for *request, fits_so_far in requests:
-        boosting.ModelStore(spark, tmp_path).model(*request)
+    for train, features, settings, fits_so_far in requests:
+        ModelStore(spark, settings, tmp_path).model(train, features)
         assert len(fits) == fits_so_far
 
 
@@ -124,10 +125,10 @@ def test_walking_forward_trains_on_earlier_years_only(spark, planted_dir, table)
     assert tuple(untested) == (2030, len(table), 0, None, None, None, None)
 
 
-def test_training_on_one_class_predicts_that_class(spark, tmp_path):
+def test_training_on_one_class_predicts_that_class(spark):
     rows = [("A", day(n), float(n), int(n != 3), "train" if n < 2 else "test") for n in range(4)]
     table = frame(spark, rows, "ticker string, date date, vix double, vol_up int, split string")
-    forecast = DirectionForecast(table, boosting.ModelStore(spark, tmp_path))
+    forecast = DirectionForecast(table)
     assert {(row["prob_a"], row["pred_b"]) for row in records(forecast.predictions)} == {(1.0, 1)}
     assert tuple(forecast.importance().first()) == ("vix", 0.0, 1, False)
     assert forecast.loss_curves().isEmpty()

@@ -98,6 +98,15 @@ def test_regressions_per_ticker(spark, any_dir, days, job, terms):
     assert_same_rows(job(spark, any_dir), expected, TOLERANCE)
 
 
+def test_a_regression_can_be_limited_to_complete_panel_rows(spark, data_dir):
+    complete = to_pandas(defined("clean_panel", data_dir)).dropna()[["ticker", "date"]]
+    own = to_pandas(defined("sentiment_days", data_dir)).merge(complete).query("ticker == 'SPY'")
+    fit = tone_effects.asymmetry_regression(spark, data_dir, complete_rows=True)
+    expected = brute_force.robust_regression(own, "vol_next", ASYMMETRY_TERMS)
+    assert expected
+    assert_same_rows(fit.where("ticker = 'SPY'").drop("ticker"), expected, TOLERANCE)
+
+
 def test_pooled_regression(spark, any_dir, days):
     expected = brute_force.robust_regression(days, "vol_next", INTERACTION_TERMS)
     assert_same_rows(tone_effects.pooled_interaction_regression(spark, any_dir), expected, TOLERANCE)

@@ -1,4 +1,41 @@
-"""Named groups of panel columns, and the labels that the analyses give to rows."""
+"""The panel's columns, named groups of them, and the labels that the analyses give to rows."""
+
+# In their order, with their types. The _pct columns are shares from 0 to 1.
+PANEL = {
+    "date": "date",
+    "ticker": "string",
+    "open": "double",
+    "high": "double",
+    "low": "double",
+    "close": "double",
+    "volume": "bigint",
+    "returns": "double",
+    "volatility_21d": "double",
+    "parkinson_vol": "double",
+    "volume_change": "double",
+    "intraday_range": "double",
+    "vix": "double",
+    "treasury_yield": "double",
+    "covid_trend": "double",
+    "fear_greed_value": "int",
+    "fear_greed_label": "string",
+    "fear_greed_numeric": "double",
+    "twitter_sentiment_mean": "double",
+    "twitter_sentiment_std": "double",
+    "twitter_positive_pct": "double",
+    "twitter_negative_pct": "double",
+    "twitter_tweet_count": "bigint",
+    "twitter_source": "string",
+    "polygon_sentiment_mean": "double",
+    "polygon_positive_pct": "double",
+    "polygon_negative_pct": "double",
+    "polygon_article_count": "bigint",
+    "news_sentiment_mean": "double",
+    "news_positive_pct": "double",
+    "news_negative_pct": "double",
+    "news_count": "bigint",
+    "missing_flags": "string",
+}
 
 KEY = ("ticker", "date")
 PRICES = ("open", "high", "low", "close")

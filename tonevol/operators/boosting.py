@@ -1,7 +1,5 @@
 """Gradient-boosted trees for the direction of volatility, on MLlib."""
 
-import hashlib
-import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -10,16 +8,13 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonevol.columns import KEY
 from tonevol.operators.direction import LABEL
-from tonevol.runtime import application_folder, materialize
+from tonevol.runtime import materialize
 from tonevol.settings import SEED
-from tonevol.sources.storage import Location
-
-logger = logging.getLogger(__name__)
 
 # Training runs four jobs per tree, so tasks must be neither too small to pay off nor too large.
 MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 15_000, 1_000_000
@@ -51,7 +46,8 @@ def train_classifier(
 
     # Rows are sampled by their place in a partition, so a fixed layout makes the fit repeatable.
     cores = train.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(math.ceil(rows / MIN_ROWS_PER_TASK), cores), math.ceil(rows / MAX_ROWS_PER_TASK))
+    worthwhile, needed = math.ceil(rows / MIN_ROWS_PER_TASK), math.ceil(rows / MAX_ROWS_PER_TASK)
+    tasks = max(min(worthwhile, cores), needed)
     laid_out = train.repartition(tasks, *KEY).sortWithinPartitions(*KEY)
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     vectors = materialize(assembler.transform(laid_out).select("features", LABEL))
@@ -91,39 +87,3 @@ def losses_by_tree(model: PipelineModel, df: DataFrame) -> list[float]:
     assembler, trees = model.stages
     # MLlib's logistic loss is the deviance, which is twice the log loss.
     return [loss / 2 for loss in trees.evaluateEachIteration(assembler.transform(df))]
-
-
-def is_saved(location: Location) -> bool:
-    """Whether ``save_model`` has finished writing here."""
-    return (location / "_COMPLETE").exists()
-
-
-def save_model(model: PipelineModel, location: Location) -> None:
-    """Save a model, replacing what an interrupted attempt has left."""
-    model.write().overwrite().save(location.path)
-    (location / "_COMPLETE").touch()
-
-
-class ModelStore:
-    """Saved models, each named by a digest of its training rows, features and settings.
-
-    A fit costs far more than any report on it, so the reports on one panel share their models,
-    and a restarted study picks them up again. Without a ``folder``, models are kept in the
-    application's own folder and no other application finds them.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
-        self._folder = Location(spark, folder or f"{application_folder(spark)}/models")
-
-    def model(self, train: DataFrame, features: Sequence[str], settings: Boosting) -> PipelineModel:
-        """Load the model of exactly these rows, after training and saving it if need be."""
-        row_hash = F.xxhash64(*KEY, *features, LABEL).cast("decimal(28,0)")
-        rows, checksum = train.agg(F.count("*"), F.sum(row_hash)).first()
-        identity = repr((rows, checksum, list(features), settings))
-        saved = self._folder / hashlib.sha256(identity.encode()).hexdigest()[:32]
-        if is_saved(saved):
-            logger.info("reusing the model in %s", saved.path)
-        else:
-            logger.info("training %d trees on %d rows of %d features", settings.trees, rows, len(features))
-            save_model(train_classifier(train, features, settings), saved)
-        return PipelineModel.load(saved.path)

@@ -94,10 +94,13 @@ def resampled_aucs(
     cuts = slice_cuts(rows, "value")
     edges = sorted({edge for cut in cuts for edge in (cut, math.nextafter(cut, math.inf))})
     hand = F.when(F.col("value").isin(cuts), F.pmod("stream", F.lit(len(cuts) + 1)))
+    parts = ("variable", "_slice", "hand")
     slices = (
         with_slice(rows, "value", edges)
         .withColumn("hand", hand)
-        .groupBy("variable", "_slice", "hand")
+        # The rows are few bytes but much work, so their tasks must not be coalesced by size.
+        .repartition(len(cuts) + 1, *parts)
+        .groupBy(*parts)
         .applyInArrow(
             _slice_summariser(resamples),
             "variable string, _slice double, resample bigint, up double, down double, net double",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tonevol.columns import BAR, CARRIED, KEY, VOLATILITIES
 from tonevol.functions.numeric import parse_decimal
 from tonevol.operators.frames import nullify_non_finite, present, union_blocks
-from tonevol.operators.series import forward_fill, whole_ticker
+from tonevol.operators.series import forward_filled, whole_ticker
 
 REQUIRED_COLUMNS = (*KEY, *VOLATILITIES)
 
@@ -43,9 +43,9 @@ def clean_panel(
     delivered = whole_ticker().orderBy("date", "row_id")
     usable_date = F.when(_has_volatility(), F.col("date"))
     earlier_rows = delivered.rowsBetween(Window.unboundedPreceding, -1)
+    filled = forward_filled(present(rows, CARRIED), delivered)
     kept = (
-        forward_fill(rows, present(rows, CARRIED), delivered)
-        .withColumn("_taken", F.max(usable_date).over(earlier_rows))
+        rows.withColumns({**filled, "_taken": F.max(usable_date).over(earlier_rows)})
         .where(_has_volatility() & F.expr("NOT date <=> _taken"))
         .drop("row_id", "_taken")
     )

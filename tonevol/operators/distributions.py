@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tonevol.functions.moments import sample_std, varies
+from tonevol.functions.moments import varies
 from tonevol.functions.numeric import evenly_spaced, rounded
 from tonevol.operators.frames import attach, step_numbers
 from tonevol.operators.ranking import exact_quantiles
@@ -135,20 +135,16 @@ def kde(
     """Each group's Gaussian kernel density on a grid reaching three bandwidths past its values.
 
     The bandwidth follows Scott's rule. Constant groups and those below ``min_rows`` are left out.
-    Every row adds its kernel to running sums, a block of grid points at a time, so only the sums
-    are shuffled.
+    For groups that the calendar bounds. Every row adds its kernel to running sums, a block of
+    grid points at a time.
     """
-    value, width = F.col(column), F.col("bandwidth")
-    scott = sample_std(value) * F.pow(F.count(value), -0.2)
-    grids = (
-        df.groupBy(*by)
-        .agg(
-            F.when(F.count(value) >= min_rows, scott).alias("bandwidth"),
-            (F.min(value) - 3 * scott).alias("low"),
-            (F.max(value) + 3 * scott).alias("high"),
-        )
-        .where(width > 0)
-    )
+    value, width, group = F.col(column), F.col("bandwidth"), Window.partitionBy(*by)
+    size = F.count(value).over(group)
+    figures = {
+        "bandwidth": F.when(size >= min_rows, F.stddev_samp(value).over(group) * F.pow(size, -0.2)),
+        "low": F.min(value).over(group),
+        "high": F.max(value).over(group),
+    }
     low, high, first_point = F.col("low"), F.col("high"), F.col("block") * POINTS_PER_BLOCK
     distances = {
         "z": (evenly_spaced(low, high, first_point, points - 1) - value) / width,
@@ -156,7 +152,10 @@ def kde(
     }
     kernels = [F.expr(f"sum(exp(-0.5D * pow(z + {k} * dz, 2)))") for k in range(POINTS_PER_BLOCK)]
     blocks = (
-        attach(df.dropna(subset=[column]), grids, by)
+        df.dropna(subset=[column])
+        .withColumns(figures)
+        .where((low < high) & (width > 0))
+        .withColumns({"low": low - 3 * width, "high": high + 3 * width})
         .withColumn("block", step_numbers(0, (points - 1) // POINTS_PER_BLOCK))
         .withColumns(distances)
         .groupBy(*by, "block")

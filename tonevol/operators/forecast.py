@@ -1,6 +1,6 @@
 """The third hypothesis: do sentiment features improve a forecast of volatility's direction?"""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property, partial
 
 import pyarrow as pa
@@ -32,31 +32,33 @@ def with_regime(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 class DirectionForecast:
     """The market-only model A and the full model B of a feature table that has a ``split``.
 
-    Both are trained on the train rows when first needed. Every report concerns the test rows.
+    ``fit`` gives the model of some train rows and features, and is called when a report first needs
+    that model. Predictions and their measures concern the test rows.
     """
 
     def __init__(
         self,
         table: DataFrame,
-        store: boosting.ModelStore,
-        settings: boosting.Boosting = boosting.STUDY_BOOSTING,
+        fit: Callable[[DataFrame, Sequence[str]], PipelineModel] = boosting.train_classifier,
     ) -> None:
         self._spark = table.sparkSession
-        self._store = store
-        self._settings = settings
+        self._fit = fit
+        self._fitted: dict[str, PipelineModel] = {}
         self._splits = {name: table.where(F.col("split") == name) for name in ("train", "test")}
         self.features = model_features(table)
         self.sizes = split_sizes(table)
 
     def model(self, name: str) -> PipelineModel:
         """Model 'A' or 'B'."""
-        return self._store.model(self._splits["train"], self.features[name], self._settings)
+        if name not in self._fitted:
+            self._fitted[name] = self._fit(self._splits["train"], self.features[name])
+        return self._fitted[name]
 
     @cached_property
     def models(self) -> dict[str, PipelineModel]:
         """Both models, trained side by side."""
         if self.features["A"] == self.features["B"]:
-            return dict.fromkeys(self.features, self.model("A"))
+            return dict.fromkeys(self.features, self.model("B"))
         return concurrently(self._spark, {name: partial(self.model, name) for name in "AB"})
 
     @cached_property

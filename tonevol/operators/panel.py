@@ -5,12 +5,11 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonevol.columns import CORE, NEWS_ALIASES, PRICE_COLUMNS
+from tonevol.columns import CORE, NEWS_ALIASES, PANEL, PRICE_COLUMNS
 from tonevol.functions.labels import missing_flags
 from tonevol.operators.frames import union_blocks
 from tonevol.operators.prices import merge_bars
 from tonevol.settings import Period
-from tonevol.sources.schemas import PANEL
 
 NO_FEED = "none"
 MARKET_COLUMNS = tuple(

@@ -1,6 +1,7 @@
 """Returns and volatility measures from daily bars."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,16 +23,18 @@ def intraday_range(high: Column, low: Column, close: Column) -> Column:
     return ratio(high - low, close)
 
 
-def _over_full_window(measure: Column, value: Column, rows: int) -> Column:
-    frame = trailing(rows)
-    return F.when(F.count(value).over(frame) == rows, measure.over(frame))
+def _over_full_window(aggregate: Callable[[Column], Column], value: Column, rows: int) -> Column:
+    """The aggregate of the last ``rows`` values, or null unless all of them exist."""
+    # A NaN spoils the aggregate by itself, which spares a second sliding aggregate for the count.
+    spoilable = aggregate(F.coalesce(value, F.lit(math.nan))).over(trailing(rows))
+    return F.when(F.row_number().over(timeline()) >= rows, F.nanvl(spoilable, F.lit(None)))
 
 
 def realized_volatility(
     returns: Column, rows: int = VOLATILITY_WINDOW, periods: int = TRADING_DAYS
 ) -> Column:
     """The annualised deviation of the last ``rows`` returns; null unless all of them exist."""
-    return _over_full_window(F.stddev_samp(returns), returns, rows) * math.sqrt(periods)
+    return _over_full_window(F.stddev_samp, returns, rows) * math.sqrt(periods)
 
 
 def parkinson_volatility(
@@ -42,7 +45,7 @@ def parkinson_volatility(
     The study averages the daily deviations, where Parkinson (1980) averages their squares.
     """
     scale = math.sqrt(periods / (4 * math.log(2)))
-    return _over_full_window(F.avg(F.abs(log_range)), log_range, rows) * scale
+    return _over_full_window(F.avg, F.abs(log_range), rows) * scale
 
 
 def add_price_features(bars: DataFrame) -> DataFrame:

@@ -107,7 +107,8 @@ def running_totals(
     if not cuts:
         return _totals(rows, by, order, weights)
     sliced = with_slice(rows, value, cuts)
-    slice_totals = _slice_totals(sliced, by, weights, descending)
+    # The window needs the rows shuffled by the join's keys anyway; hashing spares a second sort.
+    slice_totals = _slice_totals(sliced, by, weights, descending).hint("shuffle_hash")
     return _continue_totals(sliced, slice_totals, by, order, weights)
 
 

@@ -120,7 +120,9 @@ def ols_hc3(
     k, names = len(terms), [*terms, outcome]
     variables = [f"coalesce(double({name}), 0D) AS v_{i}" for i, name in enumerate(names)]
     rows = df.dropna(subset=names).selectExpr(*by, *variables)
-    solved = attach(rows, _solve(_covariances(rows, by, k), by, k), by)
+    solutions = _solve(_covariances(rows, by, k), by, k)
+    # Spark takes the wide summaries for the larger side, and would otherwise broadcast the rows.
+    solved = attach(rows, solutions.hint("shuffle_hash") if by else solutions, by)
 
     n, unexplained = F.col("n"), F.col("unexplained")
     fits = _robust_sums(solved, by, k).where(

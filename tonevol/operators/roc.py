@@ -1,8 +1,8 @@
 """How well a score ranks the rows with label 1 above those with label 0."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonevol.operators.distributions import approx_quantiles
@@ -18,6 +18,34 @@ def roc_auc(
     return wins.selectExpr(*by, "n_a + n_b AS n", "n_a AS n_up", "u / n_a / n_b AS auc")
 
 
+def subset_aucs(
+    df: DataFrame, label: str, score: str, by: Sequence[str], subsets: Mapping[str, Column]
+) -> DataFrame:
+    """``roc_auc`` for each named ``subset`` of every group. They may overlap, and share one sort."""
+    counts = {
+        f"{side}_{index}": F.count_if(member & (F.col(label) == value))
+        for index, member in enumerate(subsets.values())
+        for side, value in (("up", 1), ("down", 0))
+    }
+    tallies = (
+        df.dropna(subset=[score])
+        .groupBy(*by, score)
+        .agg(*[count.alias(name) for name, count in counts.items()])
+    )
+    ranked = running_totals(tallies, by, score, [f"down_{i}" for i in range(len(subsets))])
+    figures = [
+        F.struct(
+            F.lit(name).alias("subset"),
+            F.expr(f"sum(up_{i} + down_{i}) AS n"),
+            F.expr(f"sum(up_{i}) AS n_up"),
+            F.expr(f"sum(up_{i} * (down_{i}_before + down_{i} / 2)) AS wins"),
+        )
+        for i, name in enumerate(subsets)
+    ]
+    totals = ranked.groupBy(*by).agg(F.array(*figures).alias("figures")).select(*by, F.inline("figures"))
+    return totals.selectExpr(*by, "subset", "n", "n_up", "try_divide(wins, double(n_up) * (n - n_up)) AS auc")
+
+
 def roc_curve(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
     """Per group, the origin and then one point for every distinct score, highest first.
 

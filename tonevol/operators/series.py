@@ -4,7 +4,7 @@ A series has at most one row per date and ticker, so the calendar bounds every w
 here, however large or skewed the feed that the series was aggregated from.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -48,12 +48,12 @@ def null_series(spark: SparkSession, period: Period, schema: Mapping[str, str])
     return calendar_spine(spark, period).withColumns(nulls)
 
 
-def forward_fill(
-    df: DataFrame, columns: Sequence[str], order: WindowSpec, limit: int | None = None
-) -> DataFrame:
-    """Replace nulls by the column's latest earlier value, at most ``limit`` rows back."""
+def forward_filled(
+    columns: Iterable[str], order: WindowSpec, limit: int | None = None
+) -> dict[str, Column]:
+    """Each column with its nulls replaced by the latest earlier value, at most ``limit`` rows back."""
     frame = so_far(order) if limit is None else order.rowsBetween(-limit, Window.currentRow)
-    return df.withColumns({name: F.last(name, ignorenulls=True).over(frame) for name in columns})
+    return {name: F.last(name, ignorenulls=True).over(frame) for name in columns}
 
 
 def densify_daily(
@@ -76,7 +76,7 @@ def densify_daily(
         .withColumn("_observed", has_rows)
         .where(period.on_calendar())
     )
-    filled = forward_fill(days, carry, Window.orderBy("date"), limit)
+    filled = days.withColumns(forward_filled(carry, Window.orderBy("date"), limit))
     zeroed = {name: F.coalesce(name, F.when(F.col("_observed"), 0)) for name in zero}
     return filled.withColumns(zeroed).drop("_observed")
 
@@ -112,7 +112,7 @@ def asof_join(rows: DataFrame, sides: Mapping[str, DataFrame], max_age_days: int
         name: F.when(F.datediff("date", f"{name}.date") <= max_age_days, F.col(name))
         for name in sides
     }
-    filled = forward_fill(merged, list(sides), sides_first)
+    filled = merged.withColumns(forward_filled(sides, sides_first))
     return filled.where("_is_row").withColumns(fresh).drop("_is_row")
 
 

@@ -47,7 +47,8 @@ AMPLIFIER_FACTOR = 1.25
 JOINER = "\N{WORD JOINER}"
 # A symbol with any presentation selectors and skin tones that follow it.
 EMOJI = r"(\p{So})[\x{FE0F}\x{1F3FB}-\x{1F3FF}]*+"
-CONTRACTED_NEGATION = r"(?i)\b[a-z]+(n)['’](t)\b"
+# A word that ends in n't, with either apostrophe.
+CONTRACTED_NEGATION = r"(?i)\b[a-z]+(n)['\x{2019}](t)\b"
 
 
 def emoji_lexicon(lexicon: DataFrame) -> DataFrame:
@@ -72,6 +73,7 @@ def _gaps_in_phrases() -> str:
         for gap, character in enumerate(phrase)
         if character == " "
     ]
+    # Checking the next word first spares most gaps the look behind.
     later_words = {word for phrase in (*IDIOMS, *SPECIAL_MODIFIERS) for word in phrase.split()[1:]}
     pattern = rf"(?i) (?=(?:{'|'.join(sorted(later_words))})\b)(?:{'|'.join(gaps)})"
     return pattern.replace(" ", r"\p{IsWhite_Space}")

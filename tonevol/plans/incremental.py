@@ -12,7 +12,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonevol.columns import BAR, KEY, PRICES
+from tonevol.columns import BAR, KEY, PANEL, PRICES
 from tonevol.operators import daily_tone
 from tonevol.operators.frames import nullify_non_finite
 from tonevol.operators.panel import market_days, panel_changes
@@ -37,7 +37,7 @@ class StoredPanel:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        schema = {**schemas.PANEL, "bar_id": "bigint"}
+        schema = {**PANEL, "bar_id": "bigint"}
         self._spark = spark
         self._table = KeyedTable(spark, f"{folder}/panel", schema, KEY)
         self._daily = Location(spark, f"{folder}/daily")

@@ -8,13 +8,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonevol.columns import FEATURES
+from tonevol.columns import FEATURES, PANEL
 from tonevol.operators import cleaning, daily_tone, direction, prices, tone
 from tonevol.operators.frames import select_present, union_blocks
-from tonevol.operators.panel import MARKET_COLUMNS, NO_FEED
+from tonevol.operators.panel import NO_FEED
 from tonevol.operators.series import null_series
 from tonevol.settings import STUDY_PERIOD, Period
-from tonevol.sources import market, news, schemas
+from tonevol.sources import market, news
 from tonevol.sources.catalog import Catalog
 from tonevol.sources.panel_files import read_panel
 from tonevol.sources.posts import FEEDS, first_usable_feed, normalize_feed
@@ -69,8 +69,8 @@ class RawFeeds:
         return found
 
     def _stand_in(self, *prefixes: str) -> DataFrame:
-        names = [name for name in MARKET_COLUMNS if name.startswith(prefixes)]
-        return null_series(self.catalog.spark, self.period, schemas.panel_fields(names))
+        columns = {name: kind for name, kind in PANEL.items() if name.startswith(prefixes)}
+        return null_series(self.catalog.spark, self.period, columns)
 
     @cached_property
     def scorer(self) -> tone.ToneScorer:

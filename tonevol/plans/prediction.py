@@ -7,14 +7,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonevol.columns import FEATURES, KEY
+from tonevol.columns import CALM, FEATURES, KEY, STRESS
 from tonevol.operators import bootstrap, direction, logistic, roc
-from tonevol.operators.boosting import STUDY_BOOSTING, Boosting, ModelStore
+from tonevol.operators.boosting import STUDY_BOOSTING, Boosting
 from tonevol.operators.direction import LABEL
 from tonevol.operators.forecast import MIN_REGIME_ROWS, DirectionForecast, with_regime
 from tonevol.operators.frames import attach, melt, padded, present, union_blocks, with_every_label
 from tonevol.plans.inputs import labelled_rows
 from tonevol.runtime import concurrently, materialize, output_folder
+from tonevol.sources.models import ModelStore
 from tonevol.sources.panel_files import write_tables
 
 MARKET_SIGNAL, SENTIMENT_SIGNAL = "intraday_range", "polygon_negative_pct"
@@ -48,10 +49,11 @@ def time_split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_auc_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact AUC of every single feature, per split: on all rows and in each market regime."""
     rows = with_regime(direction_features(spark, data_dir), ["split"])
-    scoped = rows.withColumn("regime", F.explode(F.array(F.lit("all"), "regime")))
-    scores = melt(scoped, present(rows, FEATURES), ["split", "regime", LABEL], "feature")
-    aucs = roc.roc_auc(scores, LABEL, "value", ["split", "regime", "feature"])
-    return aucs.where(F.col("n") >= MIN_REGIME_ROWS)
+    scores = melt(rows, present(rows, FEATURES), ["split", "regime", LABEL], "feature")
+    regimes = {"all": F.lit(True), **{name: F.col("regime") == name for name in (STRESS, CALM)}}
+    aucs = roc.subset_aucs(scores, LABEL, "value", ["split", "feature"], regimes)
+    large_enough = aucs.where(F.col("n") >= MIN_REGIME_ROWS)
+    return large_enough.selectExpr("split", "subset AS regime", "feature", "n", "n_up", "auc")
 
 
 def feature_roc_curves(
@@ -89,7 +91,7 @@ def _forecast(
     spark: SparkSession, data_dir: str, boosting: Boosting, model_dir: str | None
 ) -> DirectionForecast:
     table = direction_features(spark, data_dir)
-    return DirectionForecast(table, ModelStore(spark, model_dir), boosting)
+    return DirectionForecast(table, ModelStore(spark, boosting, model_dir).model)
 
 
 def direction_predictions(
@@ -170,13 +172,14 @@ def walk_forward_validation(
     model_dir: str | None = None,
 ) -> DataFrame:
     """Both models retrained for each test year on all earlier years, to see if the gain holds."""
-    rows, store = materialize(labelled_rows(spark, data_dir)), ModelStore(spark, model_dir)
+    rows = materialize(labelled_rows(spark, data_dir))
+    store = ModelStore(spark, boosting, model_dir)
     auc_columns = ["auc_a", "auc_b", "auc_gain"]
 
     def validate(test_year: int) -> DataFrame:
         known = rows.where(F.year("date") <= test_year)
         table = direction.time_split(known, cutoff=date(test_year - 1, 12, 31))
-        forecast = DirectionForecast(table, store, boosting)
+        forecast = DirectionForecast(table, store.model)
         summary = table.where(F.col("split") == "test").agg(
             F.lit(test_year).alias("test_year"),
             *forecast.sizes.columns(),

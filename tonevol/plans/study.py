@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonevol.operators import cleaning, direction, hypotheses, market_model, profiling, summaries
-from tonevol.operators.boosting import STUDY_BOOSTING, Boosting, ModelStore
+from tonevol.operators.boosting import STUDY_BOOSTING, Boosting
 from tonevol.operators.forecast import DirectionForecast
 from tonevol.operators.frames import union_blocks, with_every_label
 from tonevol.operators.panel import assemble_panel, market_days
@@ -18,6 +18,7 @@ from tonevol.plans.tone_effects import amplification_tables, asymmetry_tables
 from tonevol.runtime import concurrently, materialize, output_folder
 from tonevol.settings import BENCHMARK, STUDY_PERIOD, Period
 from tonevol.sources.catalog import Catalog
+from tonevol.sources.models import ModelStore
 from tonevol.sources.panel_files import write_report, write_table, write_tables
 
 logger = logging.getLogger(__name__)
@@ -60,9 +61,9 @@ def _tone_tables(panel: DataFrame) -> Tables:
     return {**asymmetry_tables(days), **amplification_tables(days)}
 
 
-def _forecast_tables(panel: DataFrame, store: ModelStore, boosting: Boosting) -> Tables:
+def _forecast_tables(panel: DataFrame, store: ModelStore) -> Tables:
     table = direction.split_by_date(direction.feature_table(panel))
-    forecast = DirectionForecast(table, store, boosting)
+    forecast = DirectionForecast(table, store.model)
     return {
         "sentiment_predictive_value": forecast.comparison(),
         "direction_predictions": forecast.predictions.drop("vix"),
@@ -138,7 +139,7 @@ def study_results_summary(
     chapters = {
         "description": partial(_descriptive_tables, delivered_panel(spark, data_dir), panel, benchmark),
         "tone": partial(_tone_tables, panel),
-        "forecast": partial(_forecast_tables, panel, ModelStore(spark, model_dir), boosting),
+        "forecast": partial(_forecast_tables, panel, ModelStore(spark, boosting, model_dir)),
     }
     stored = concurrently(spark, {name: partial(deliver, make) for name, make in chapters.items()})
     verdicts = results_summary({**stored["tone"], **stored["forecast"]}, benchmark)

@@ -75,14 +75,31 @@ def volatility_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.withColumn("density", F.when(density < SMALLEST_DENSITY, 0.0).otherwise(density))
 
 
-def asymmetry_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per ticker, a robust regression of next-day volatility on the two sides of tone."""
-    return hypotheses.asymmetry_regression(sentiment_days(spark, data_dir))
+def _regression_days(spark: SparkSession, data_dir: str, complete_rows: bool) -> DataFrame:
+    days = sentiment_days(spark, data_dir)
+    if not complete_rows:
+        return days
+    return days.join(cleaned_panel(spark, data_dir).dropna(), list(KEY), "left_semi")
 
 
-def interaction_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per ticker, a robust regression of next-day volatility on tone, regime and their product."""
-    return hypotheses.interaction_regression(sentiment_days(spark, data_dir))
+def asymmetry_regression(
+    spark: SparkSession, data_dir: str, complete_rows: bool = False
+) -> DataFrame:
+    """Per ticker, a robust regression of next-day volatility on the two sides of tone.
+
+    With ``complete_rows``, a gap in any panel column drops a day, even outside the model.
+    """
+    return hypotheses.asymmetry_regression(_regression_days(spark, data_dir, complete_rows))
+
+
+def interaction_regression(
+    spark: SparkSession, data_dir: str, complete_rows: bool = False
+) -> DataFrame:
+    """Per ticker, a robust regression of next-day volatility on tone, regime and their product.
+
+    With ``complete_rows``, a gap in any panel column drops a day, even outside the model.
+    """
+    return hypotheses.interaction_regression(_regression_days(spark, data_dir, complete_rows))
 
 
 def regime_slopes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,44 +1,8 @@
-"""Declared schemas of the input tables and of the panel."""
+"""Declared schemas of the input tables."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
-from tonevol.columns import BAR
-
-PANEL = {
-    "date": "date",
-    "ticker": "string",
-    "open": "double",
-    "high": "double",
-    "low": "double",
-    "close": "double",
-    "volume": "bigint",
-    "returns": "double",
-    "volatility_21d": "double",
-    "parkinson_vol": "double",
-    "volume_change": "double",
-    "intraday_range": "double",
-    "vix": "double",
-    "treasury_yield": "double",
-    "covid_trend": "double",
-    "fear_greed_value": "int",
-    "fear_greed_label": "string",
-    "fear_greed_numeric": "double",
-    "twitter_sentiment_mean": "double",
-    "twitter_sentiment_std": "double",
-    "twitter_positive_pct": "double",
-    "twitter_negative_pct": "double",
-    "twitter_tweet_count": "bigint",
-    "twitter_source": "string",
-    "polygon_sentiment_mean": "double",
-    "polygon_positive_pct": "double",
-    "polygon_negative_pct": "double",
-    "polygon_article_count": "bigint",
-    "news_sentiment_mean": "double",
-    "news_positive_pct": "double",
-    "news_negative_pct": "double",
-    "news_count": "bigint",
-    "missing_flags": "string",
-}
+from tonevol.columns import BAR, PANEL
 
 # A panel delivered from elsewhere numbers its lines and leaves the bar as unparsed text.
 DELIVERED_PANEL = {"row_id": "bigint", **PANEL, **dict.fromkeys(BAR, "string")}
@@ -82,8 +46,3 @@ MOOD_ENTRY = "timestamp: string, value: string, value_classification: string"
 def ddl(schema: Mapping[str, str]) -> str:
     """A schema in the text form that Spark's readers accept."""
     return ", ".join(f"`{name}` {data_type}" for name, data_type in schema.items())
-
-
-def panel_fields(names: Iterable[str]) -> dict[str, str]:
-    """The named panel columns with their types."""
-    return {name: PANEL[name] for name in names}

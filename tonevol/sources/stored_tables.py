@@ -35,20 +35,25 @@ class MonthlyTable:
     def read(self, months: Sequence[int] | None = None) -> DataFrame:
         """The stored rows, optionally of some months only. Valid until the next write."""
         if not self._rows.exists():
-            return self._spark.createDataFrame([], ddl(self._schema)).limit(0)
+            return self._no_rows()
         rows = self._load(self._rows)
         return (rows if months is None else rows.where(F.col("month").isin(months))).drop("month")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
-        writer = self._clustered(rows.select(*self._schema)).write
-        writer.parquet(self._rows.path, "append", partitionBy="month")
+        self._clustered(rows).write.parquet(self._rows.path, "append", partitionBy="month")
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Arrange rows so that a month takes few files, yet a large one is shared among tasks."""
-        balanced = rows.withColumn("month", _month()).hint("rebalance", "month")
+        # Rebalancing needs adaptive execution, which a stream's own session turns off. Appended
+        # to an empty frame, the rows are planned in the table's session instead.
+        adopted = self._no_rows().unionByName(rows.select(*self._schema))
+        balanced = adopted.withColumn("month", _month()).hint("rebalance", "month")
         return balanced.sortWithinPartitions("month", *self._keys)
 
+    def _no_rows(self) -> DataFrame:
+        return self._spark.createDataFrame([], ddl(self._schema)).limit(0)
+
     def _load(self, location: Location) -> DataFrame:
         return self._spark.read.schema(ddl({**self._schema, "month": "int"})).parquet(location.path)
 
@@ -76,7 +81,7 @@ class KeyedTable(MonthlyTable):
         changes = changes.select(*self._schema)
         if not self._rows.exists():
             # An empty table has nothing to lose, so its first rows need no staging.
-            self._swap_in(self._clustered(self.read().unionByName(changes)))
+            self._swap_in(self._clustered(changes))
             return
         changes.persist()
         try:

@@ -11,23 +11,17 @@ from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonevol.columns import KEY, PRICE_COLUMNS, VOLATILITIES
+from tonevol.columns import KEY, PANEL, PRICE_COLUMNS, VOLATILITIES
 from tonevol.operators import direction, prices, tone
-from tonevol.operators.boosting import (
-    STUDY_BOOSTING,
-    Boosting,
-    ModelStore,
-    is_saved,
-    predict_direction,
-    save_model,
-)
+from tonevol.operators.boosting import STUDY_BOOSTING, Boosting, predict_direction
 from tonevol.operators.daily_tone import tone_measures, tone_totals
 from tonevol.operators.frames import union_blocks
 from tonevol.plans.inputs import PANEL_TABLE, RawFeeds, labelled_rows
 from tonevol.runtime import materialize, output_folder
 from tonevol.settings import STUDY_PERIOD, Period
-from tonevol.sources import market, news, posts, schemas
+from tonevol.sources import market, news, posts
 from tonevol.sources.catalog import Catalog
+from tonevol.sources.models import ModelStore, load_or_train
 from tonevol.sources.storage import Location
 from tonevol.sources.stored_tables import KeyedTable
 from tonevol.streaming.runner import CATCH_UP, Pace, for_each_batch, keep_current, run
@@ -89,7 +83,7 @@ def stream_price_features(
 ) -> DataFrame:
     """Keep returns and volatilities current as bars arrive, correcting rows after late bars."""
     folder = output_folder(spark, output_dir, "price-stream")
-    fields = {**schemas.panel_fields(PRICE_COLUMNS), "bar_id": "bigint"}
+    fields = {name: PANEL[name] for name in PRICE_COLUMNS} | {"bar_id": "bigint"}
     table = KeyedTable(spark, folder, fields, KEY)
 
     def merge(bars: DataFrame) -> None:
@@ -143,23 +137,22 @@ def stream_direction_scores(
     runs load that model, so it stays the same however the panel grows.
     """
     folder = output_folder(spark, output_dir, "score-stream")
-    saved = Location(spark, f"{folder}/model")
-    if not is_saved(saved):
-        rows = materialize(labelled_rows(spark, data_dir))
-        save_model(_scoring_pipeline(rows, ModelStore(spark, model_dir), boosting), saved)
-
+    store = ModelStore(spark, boosting, model_dir)
+    model = load_or_train(
+        Location(spark, f"{folder}/model"),
+        lambda: _scoring_pipeline(materialize(labelled_rows(spark, data_dir)), store),
+    )
     arrivals = Catalog(spark, data_dir).read_stream(PANEL_TABLE, pace.files_per_batch)
-    scored = predict_direction(PipelineModel.load(saved.path), arrivals)
-    scores = scored.select("row_id", *KEY, "prob", "pred")
+    scores = predict_direction(model, arrivals).select("row_id", *KEY, "prob", "pred")
     run(scores.writeStream.format("parquet").option("path", f"{folder}/rows"), folder, pace)
     return spark.read.schema(scores.schema).parquet(f"{folder}/rows")
 
 
-def _scoring_pipeline(rows: DataFrame, store: ModelStore, boosting: Boosting) -> PipelineModel:
+def _scoring_pipeline(rows: DataFrame, store: ModelStore) -> PipelineModel:
     """The full model behind a filter for the rows that it may score."""
     cutoff = direction.training_cutoff(rows) or date.max
     features = direction.model_features(rows)["B"]
-    model = store.model(rows.where(F.col("date") <= cutoff), features, boosting)
+    model = store.model(rows.where(F.col("date") <= cutoff), features)
     conditions = [f"date > DATE '{cutoff}'", *[f"abs({name}) < double('inf')" for name in features]]
     gate = SQLTransformer(statement=f"SELECT * FROM __THIS__ WHERE {' AND '.join(conditions)}")
     return PipelineModel([gate, *model.stages])
