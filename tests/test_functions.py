@@ -35,9 +35,21 @@ def test_time_texts_are_read_as_utc(spark):
 
 def test_anything_but_a_whole_valid_time_is_null(spark):
     bad = [
-        *(None, "", "junk", "2020", "2020-3-1", "2021-02-29", "0000-01-01", "2020-03-01Z"),
-        *("2020-03-01T10:00", "2020-03-01T24:00:00", "2020-03-01T10:00:60", "2020-03-01\n"),
-        *(" 2020-03-01", "2020-03-01T10:00:00+0100", "2020-03-01T10:00:00 UTC"),
+        None,
+        "",
+        "junk",
+        "2020",
+        "2020-3-1",
+        "2021-02-29",
+        "0000-01-01",
+        "2020-03-01Z",
+        "2020-03-01T10:00",
+        "2020-03-01T24:00:00",
+        "2020-03-01T10:00:60",
+        "2020-03-01\n",
+        " 2020-03-01",
+        "2020-03-01T10:00:00+0100",
+        "2020-03-01T10:00:00 UTC",
     ]
     assert evaluate(spark, times.parse_instant, bad, "string") == [None] * len(bad)
 

@@ -53,6 +53,11 @@ def test_each_text_is_parsed_and_scored_once(plan_of):
     assert [plan.count(call) for call in ("from_json(", "RLIKE(", "regexp_extract_all(")] == [1, 1, 1]
 
 
+def test_filtering_on_a_score_does_not_score_again(spark, tiny_dir, capsys):
+    JOBS["score_articles"](spark, tiny_dir).where("score BETWEEN 0.1 AND 0.5").explain("formatted")
+    assert capsys.readouterr().out.count("regexp_extract_all(") == 1
+
+
 def test_repeats_are_reduced_before_the_shuffle(plan_of):
     assert "partial_min_by" in plan_of("price_features")
     assert "row_number(), 3, Partial" in plan_of("first_volatility_rows")

@@ -65,6 +65,13 @@ def test_a_missing_table_is_named(spark, tmp_path):
         Catalog(spark, tmp_path).read("price_bars")
 
 
+def test_a_table_in_two_formats_is_refused(spark, tmp_path):
+    store(tmp_path, "lexicon", [])
+    (tmp_path / "lexicon.csv").write_text("token,valence\n")
+    with pytest.raises(ValueError, match="as parquet and as csv"):
+        Catalog(spark, tmp_path).read("lexicon")
+
+
 def without_blanks(rows):
     def is_blank(value):
         return value == "" or (isinstance(value, float) and math.isnan(value))

@@ -9,9 +9,17 @@ from tonevol.columns import BAR, HIGH_TONE, LOW_TONE
 from tonevol.plans import study
 
 DELIVERED = (
-    *("clean_panel", "missing_profile", "iqr_outliers", "describe_columns", "ticker_stats"),
-    *("correlation_matrix", "volatility_correlations", "capm_fit"),
-    *("asymmetry_regression", "interaction_regression", "direction_predictions"),
+    "clean_panel",
+    "missing_profile",
+    "iqr_outliers",
+    "describe_columns",
+    "ticker_stats",
+    "correlation_matrix",
+    "volatility_correlations",
+    "capm_fit",
+    "asymmetry_regression",
+    "interaction_regression",
+    "direction_predictions",
 )
 
 

@@ -21,11 +21,3 @@ def json_records(body: Column, field: str, record: str) -> Column:
     # only sees the bodies on which that happened.
     salvaged = F.try_variant_get(F.try_parse_json(enclosed), f"$[0].body.{field}", records)
     return F.coalesce(F.get(parsed, 0)["body"][field], salvaged)
-
-
-def evaluated_once(costly: Column) -> Column:
-    """Keep later filters from being pushed below a costly column, which would parse it again.
-
-    Like any generator, this must be a whole column of a ``select``.
-    """
-    return F.explode(F.array(costly))

@@ -80,8 +80,13 @@ class DirectionForecast:
         return attach(interval, accuracies, by=()).select(
             *self.sizes.columns(),
             *accuracies.columns,
-            *("auc_a", "auc_b", F.expr("auc_b - auc_a AS auc_gain")),
-            *("gain_mean", "ci_low", "ci_high", "supported"),
+            "auc_a",
+            "auc_b",
+            F.expr("auc_b - auc_a AS auc_gain"),
+            "gain_mean",
+            "ci_low",
+            "ci_high",
+            "supported",
         )
 
     def aucs(self) -> DataFrame:

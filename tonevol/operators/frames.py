@@ -97,3 +97,8 @@ def attach(df: DataFrame, figures: DataFrame, by: Sequence[str]) -> DataFrame:
 def step_numbers(first: int, last: int) -> Column:
     """A generator that repeats each row once for every whole number from ``first`` to ``last``."""
     return F.explode(F.sequence(F.lit(first), F.lit(last)))
+
+
+def evaluated_once(costly: Column) -> Column:
+    """A generator of just this value. Spark would repeat a costly column in every filter on it."""
+    return F.explode(F.array(costly))

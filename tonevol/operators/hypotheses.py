@@ -93,7 +93,13 @@ def asymmetry_test(days: DataFrame, by: Sequence[str] = ("ticker",)) -> DataFram
         F.col("n_b").alias("n_pos"),
         F.col("mean_a").alias("mean_neg"),
         F.col("mean_b").alias("mean_pos"),
-        *("mean_diff", "t", "dof", "p_welch", "cohens_d", "u", "p_rank"),
+        "mean_diff",
+        "t",
+        "dof",
+        "p_welch",
+        "cohens_d",
+        "u",
+        "p_rank",
         is_true(F.col("p_welch") < SIGNIFICANCE).alias("supported"),
     )
 

@@ -22,8 +22,14 @@ KEY_VARIABLES = (*VOLATILITIES, "returns", "vix", NEWS_TONE, "fear_greed_value")
 DESCRIBED = (*VOLATILITIES, "returns", "vix", "fear_greed_value", *NEWS_MEASURES)
 CORRELATED = (
     *VOLATILITIES,
-    *("returns", "intraday_range", "vix", "treasury_yield", "covid_trend"),
-    *("fear_greed_value", "fear_greed_numeric", *NEWS_MEASURES),
+    "returns",
+    "intraday_range",
+    "vix",
+    "treasury_yield",
+    "covid_trend",
+    "fear_greed_value",
+    "fear_greed_numeric",
+    *NEWS_MEASURES,
 )
 INFLUENCES = (*NEWS_MEASURES, "fear_greed_value", "fear_greed_numeric", "vix", "covid_trend")
 
@@ -48,7 +54,11 @@ def iqr_outliers(panel: DataFrame, reach: float = OUTLIER_REACH) -> DataFrame:
     # Every clean row has a volatility, so its values count the rows.
     rows = counts.where(F.col("variable") == "volatility_21d").agg(F.sum("n")).scalar()
     outliers = _fenced(counts, reach).select(
-        *("variable", "q1", "q3", "lower_fence", "upper_fence"),
+        "variable",
+        "q1",
+        "q3",
+        "lower_fence",
+        "upper_fence",
         F.col("n_beyond").alias("outlier_n"),
         percent(F.col("n_beyond"), rows).alias("outlier_pct"),
     )
@@ -138,7 +148,9 @@ def volatility_correlations(panel: DataFrame) -> DataFrame:
         F.col("x").alias("driver"),
         F.col("y").alias("target"),
         display_name(F.col("x")).alias("driver_label"),
-        *("n", "r", "p"),
+        "n",
+        "r",
+        "p",
         stars(F.col("p")).alias("stars"),
     )
 

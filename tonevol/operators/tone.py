@@ -5,13 +5,14 @@ Python worker, and applies unchanged to a stream.
 """
 
 from collections.abc import Iterable
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonevol.functions.labels import POLARITY_THRESHOLD, label_score
 from tonevol.functions.numeric import rounded
-from tonevol.operators.frames import union_blocks
+from tonevol.operators.frames import evaluated_once, union_blocks
 from tonevol.operators.vocabulary import MAX_INLINE_WORDS, Vocabulary
 
 # The method's empirical constants, in units of valence.
@@ -50,7 +51,7 @@ def _in_capitals(token: Column) -> Column:
     return (token == F.upper(token)) & (token != F.lower(token))
 
 
-def grown(value: Column, amount: Column | float) -> Column:
+def _grown(value: Column, amount: Column | float) -> Column:
     """The value moved away from zero by ``amount``."""
     return value + F.signum(value) * amount
 
@@ -70,24 +71,30 @@ class ToneScorer:
 
     def score(self, df: DataFrame, text: Column, name: str = "score") -> DataFrame:
         """Add the score of ``text``. A null text, or one without listed words, scores 0."""
-        split = df.withColumn("_text", text).withColumn(
-            "_tokens", F.regexp_extract_all(self._prepared(F.col("_text")), F.lit(TOKEN), 1)
-        )
+        tokens = F.regexp_extract_all(self._prepared(F.col("_text")), F.lit(TOKEN), 1)
+        split = df.withColumn("_text", text).withColumn("_tokens", tokens)
+        rows = self._vocabulary.look_up(split, "_tokens", "_entries")
+        for step in self._steps:
+            rows = rows.withColumns(step)
+        return rows.select(*df.columns, evaluated_once(F.col("_score")).alias(name))
+
+    @cached_property
+    def _steps(self) -> list[dict[str, Column]]:
+        """The working columns that lead from a text's ``_tokens`` and ``_entries`` to its score."""
         context = {
             "_contrast_at": F.array_position("_entries.is_contrast", True) - 1,
             "_mixed_case": F.exists("_tokens", lambda token: ~_in_capitals(token)),
         }
-        values = F.transform("_entries.valence", lambda value, at: self._word_value(value, at))
+        values = F.transform("_entries.valence", self._word_value)
         total = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
         strength = F.col("_strength")
         score = rounded(strength / F.sqrt(strength * strength + NORMALISER), SCORE_DECIMALS)
-        return (
-            self._vocabulary.look_up(split, "_tokens", "_entries")
-            .withColumns(context)
-            .withColumn("_sum", rounded(total, SUM_DECIMALS))
-            .withColumn("_strength", grown(F.col("_sum"), _punctuation_boost(F.col("_text"))))
-            .select(*df.columns, F.coalesce(score, F.lit(0.0)).alias(name))
-        )
+        return [
+            context,
+            {"_sum": rounded(total, SUM_DECIMALS)},
+            {"_strength": _grown(F.col("_sum"), _punctuation_boost(F.col("_text")))},
+            {"_score": F.coalesce(score, F.lit(0.0))},
+        ]
 
     def _word_lists(self, lexicon: DataFrame, modifiers: DataFrame) -> Iterable[DataFrame]:
         contrast = lexicon.sparkSession.range(1, numPartitions=1).select(
@@ -111,7 +118,7 @@ class ToneScorer:
 
     def _own_value(self, valence: Column, position: Column) -> Column:
         """A lexicon word's value before the words ahead of it modify it."""
-        return grown(valence, self._capitals_boost(position))
+        return _grown(valence, self._capitals_boost(position))
 
     def _modifier_boost(self, position: Column) -> Column:
         """How much the booster or dampener at ``position`` moves the word next to it."""
@@ -125,8 +132,8 @@ class ToneScorer:
         return (
             F.when(kind.isNull(), value)
             .when(kind == "negator", value * NEGATION_FACTOR)
-            .when(kind == "booster", grown(value, shift))
-            .when(kind == "dampener", grown(value, -shift))
+            .when(kind == "booster", _grown(value, shift))
+            .when(kind == "dampener", _grown(value, -shift))
             .otherwise(value)
         )
 

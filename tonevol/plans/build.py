@@ -65,17 +65,17 @@ def report_quality(panel: DataFrame, period: Period, folder: str) -> DataFrame:
     # The list of tickers grows with the data, so Spark appends it.
     lines = union_blocks(
         [
-            spark.createDataFrame(pa.table({"line": [summary]})),
+            spark.createDataFrame(pa.table({"line": [f"{summary}\n\nTickers"]})),
             tickers.withColumn("line", F.concat(F.lit("  "), "ticker")),
         ]
     )
     path = write_report(lines.orderBy("ticker").select("line"), folder, REPORT_NAME)
-    logger.info("wrote the quality report to %s", path)
+    logger.info("wrote the quality report to %s\n%s", path, summary)
     return spark.createDataFrame(figures)
 
 
 def _report_summary(period: Period, columns: Sequence[dict], spot_check: Sequence[Row]) -> str:
-    """The report up to the heading of its list of tickers."""
+    """The report without its list of tickers."""
     shape = "{n_rows:,} rows x {width} columns, {n_tickers:,} tickers"
     sections = {
         "Period": [f"{period.start} up to {period.end}"],
@@ -94,7 +94,6 @@ def _report_summary(period: Period, columns: Sequence[dict], spot_check: Sequenc
         f"First {BENCHMARK} rows with a volatility": [
             " ".join(f"{name}={value}" for name, value in row.asDict().items()) for row in spot_check
         ],
-        "Tickers": [],
     }
     return "\n\n".join("\n  ".join([heading, *lines]) for heading, lines in sections.items())
 
@@ -115,6 +114,10 @@ def build_panel(
     """
     folder = output_folder(spark, output_dir, "panel")
     panel = assemble(RawFeeds(Catalog(spark, data_dir), period, tickers, options))
+    if tickers is not None:
+        found = {row["ticker"] for row in panel.select("ticker").distinct().collect()}
+        for ticker in sorted(set(tickers) - found):
+            logger.warning("ticker %s has no bars in the period and is skipped", ticker)
     outputs = {
         "panel": partial(write_panel, panel.orderBy(*KEY), folder, fmt),
         "report": partial(report_quality, panel, period, folder),

@@ -24,8 +24,14 @@ from tonevol.sources.panel_files import read_panel, write_panel
 logger = logging.getLogger(__name__)
 
 SANITY_COLUMNS = (
-    *("date", "volatility_21d", "vix", "fear_greed_value"),
-    *("news_sentiment_mean", "twitter_sentiment_mean", "polygon_sentiment_mean", "missing_flags"),
+    "date",
+    "volatility_21d",
+    "vix",
+    "fear_greed_value",
+    "news_sentiment_mean",
+    "twitter_sentiment_mean",
+    "polygon_sentiment_mean",
+    "missing_flags",
 )
 
 

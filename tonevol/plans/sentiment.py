@@ -70,7 +70,10 @@ def ticker_news_sentiment(
     return series.repeat_until_next(daily, period).select(
         *KEY,
         count.alias("article_count"),
-        *("sentiment_mean", "positive_pct", "negative_pct", "age_days"),
+        "sentiment_mean",
+        "positive_pct",
+        "negative_pct",
+        "age_days",
     )
 
 

@@ -79,14 +79,21 @@ def results_summary(tables: Tables, benchmark: str = BENCHMARK) -> DataFrame:
         tables["sentiment_asymmetry_test"]
         .where(is_benchmark)
         .selectExpr(
-            *("'H1' AS hypothesis", "n_neg + n_pos AS n", "t AS statistic"),
-            *("p_welch AS p_value", "cohens_d", "supported"),
+            "'H1' AS hypothesis",
+            "n_neg + n_pos AS n",
+            "t AS statistic",
+            "p_welch AS p_value",
+            "cohens_d",
+            "supported",
         ),
         tables["crisis_amplification_test"]
         .where(is_benchmark)
         .selectExpr(
-            *("'H2' AS hypothesis", "n_stress + n_calm AS n", "interaction_coef AS statistic"),
-            *("interaction_p AS p_value", "supported"),
+            "'H2' AS hypothesis",
+            "n_stress + n_calm AS n",
+            "interaction_coef AS statistic",
+            "interaction_p AS p_value",
+            "supported",
         ),
         tables["sentiment_predictive_value"].selectExpr(
             "'H3' AS hypothesis", "n_test AS n", "auc_a", "auc_b", "ci_low", "ci_high", "supported"

@@ -1,7 +1,6 @@
-"""A folder of input tables, each stored as ``<name>.parquet``, ``<name>.csv`` or ``<name>.json``."""
+"""A folder of input tables, each named ``<table>.parquet``, ``.csv`` or ``.json``."""
 
 from datetime import UTC, date, datetime, time
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,25 +21,26 @@ class Catalog:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._formats: dict[str, list[str]] = {}
 
-    @cached_property
-    def _location(self) -> Location:
-        return Location(self.spark, self.folder)
-
-    def _format(self, name: str) -> str | None:
-        stored = (fmt for fmt in READ_OPTIONS if (self._location / f"{name}.{fmt}").exists())
-        return next(stored, None)
+    def _stored_formats(self, name: str) -> list[str]:
+        if name not in self._formats:
+            files = {fmt: Location(self.spark, f"{self.folder}/{name}.{fmt}") for fmt in READ_OPTIONS}
+            self._formats[name] = [fmt for fmt, location in files.items() if location.exists()]
+        return self._formats[name]
 
     def has(self, name: str) -> bool:
-        """Whether the folder holds the table."""
-        return self._format(name) is not None
+        """Whether the folder holds the table. An empty file or folder does not count."""
+        return bool(self._stored_formats(name)) and not self.is_smaller_than(name, 1)
 
     def locate(self, name: str) -> tuple[str, str]:
         """The table's path and file format."""
-        fmt = self._format(name)
-        if fmt is None:
+        formats = self._stored_formats(name)
+        if not formats:
             raise FileNotFoundError(f"{self.folder} holds no table named {name}")
-        return f"{self.folder}/{name}.{fmt}", fmt
+        if len(formats) > 1:
+            raise ValueError(f"{self.folder} holds {name} as {' and as '.join(formats)}")
+        return f"{self.folder}/{name}.{formats[0]}", formats[0]
 
     def is_smaller_than(self, name: str, limit: int) -> bool:
         """Whether the table takes up fewer than ``limit`` bytes."""

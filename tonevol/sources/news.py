@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonevol.functions.payloads import evaluated_once, json_records
+from tonevol.functions.payloads import json_records
 from tonevol.functions.times import parse_instant, utc_date
+from tonevol.operators.frames import evaluated_once
 from tonevol.sources import schemas
 
 

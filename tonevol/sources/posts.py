@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, TimestampType
 
-from tonevol.functions.payloads import evaluated_once
 from tonevol.functions.times import parse_instant, utc_date
-from tonevol.operators.frames import present, union_blocks
+from tonevol.operators.frames import evaluated_once, present, union_blocks
 from tonevol.settings import Period
 
 logger = logging.getLogger(__name__)
