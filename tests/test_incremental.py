@@ -4,10 +4,11 @@ import shutil
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, day, defined, fail_once, frame
-from tonevol.plans.incremental import RestatedBars, StoredPanel
-from tonevol.plans.inputs import RawFeeds
+from tonevol.plans.incremental import PRICE_TABLE, RestatedBars, StoredPanel, revised_prices
+from tonevol.plans.inputs import RawFeeds, raw_feeds
 from tonevol.sources.catalog import ArrivalWindow
 from tonevol.sources.stored_tables import KeyedTable
 
@@ -53,6 +54,17 @@ def test_a_month_lost_in_a_failed_swap_is_restored(spark, tmp_path, monkeypatch)
     assert contents(open_table(spark, tmp_path)) == [("A", day(0), 5), ("B", day(0), 2)]
 
 
+def test_a_single_late_bar_is_merged_from_the_months_around_it(spark, tiny_dir, tmp_path):
+    bars = raw_feeds(spark, tiny_dir).bars()
+    is_late = (F.col("ticker") == "SPY") & (F.col("date") == date(2020, 7, 1))
+    table = KeyedTable(spark, tmp_path, PRICE_TABLE, ["ticker", "date"])
+    table.upsert(revised_prices(table, bars.where(~is_late)))
+    revised = revised_prices(table, bars.where(is_late))
+    assert revised.count() == 22
+    table.upsert(revised)
+    assert_same_rows(table.read().drop("bar_id"), defined("price_features", tiny_dir))
+
+
 def test_restated_bars_ignore_order_repeats_and_stops(spark, odd_dir, tmp_path, monkeypatch):
     early = ArrivalWindow(spark, odd_dir, None, CUT).read("price_bars")
     late = ArrivalWindow(spark, odd_dir, CUT, None).read("price_bars")

@@ -36,9 +36,14 @@ def test_a_late_bar_revises_only_the_window_after_it(spark):
     known = [*steady_bars(n for n in range(60) if n != 10), ("B", day(0), 99, 1.0, 1.0, 1.0, 1.0, 1)]
     stored = prices.add_price_features(frame(spark, known, BARS))
     outranked = ("A", day(50), 500, 1.0, 1.0, 1.0, 1.0, 1)
-    merged = prices.merge_bars(stored, frame(spark, [*steady_bars([10]), outranked], BARS))
-    assert merged.count() == 61
-    assert column(merged.where("revised"), "date") == [day(n) for n in range(10, 32)]
+    revised = prices.revised_features(stored, frame(spark, [*steady_bars([10]), outranked], BARS))
+    assert column(revised, "date") == [day(n) for n in range(10, 32)]
+
+
+def test_an_arrival_reaches_across_a_halt_but_no_further(spark):
+    stored = frame(spark, steady_bars([*range(70), *range(200, 400)]), BARS)
+    reached = prices.months_in_reach(stored, frame(spark, steady_bars([190]), BARS))
+    assert [first_day.month for first_day in column(reached, "date")] == [2, 3, 7, 8]
 
 
 def test_each_measure_is_carried_forward_on_its_own(spark):

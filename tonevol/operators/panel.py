@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tonevol.columns import CORE, NEWS_ALIASES, PANEL, PRICE_COLUMNS
 from tonevol.functions.labels import missing_flags
 from tonevol.operators.frames import union_blocks
-from tonevol.operators.prices import merge_bars
 from tonevol.settings import Period
 
 NO_FEED = "none"
@@ -45,17 +44,3 @@ def assemble_panel(prices: DataFrame, market: DataFrame) -> DataFrame:
         .withColumn("missing_flags", missing_flags(CORE))
         .select(*PANEL, *extra)
     )
-
-
-def panel_changes(stored: DataFrame, bars: DataFrame, market: DataFrame) -> DataFrame:
-    """The rows to insert or replace in a stored panel, given new bars and all ``market_days``."""
-    current = market.toDF("date", *[f"_{name}" for name in MARKET_COLUMNS])
-    unchanged = " AND ".join(f"{name} <=> _{name}" for name in MARKET_COLUMNS)
-    outdated_days = (
-        stored.join(F.broadcast(current), "date", "left")
-        .where(f"NOT ({unchanged})")
-        .select("date", F.lit(True).alias("outdated"))
-        .distinct()
-    )
-    rows = merge_bars(stored, bars).join(F.broadcast(outdated_days), "date", "left")
-    return assemble_panel(rows.where("revised OR outdated").drop("revised", "outdated"), market)

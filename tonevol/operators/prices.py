@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tonevol.columns import KEY, PRICE_COLUMNS
 from tonevol.functions.numeric import log_ratio, ratio
 from tonevol.operators.frames import dedup_first, union_blocks
-from tonevol.operators.series import timeline, trailing
+from tonevol.operators.series import so_far, timeline, trailing, whole_ticker
 from tonevol.settings import TRADING_DAYS, VOLATILITY_WINDOW
 
 
@@ -76,19 +76,42 @@ def price_features(bars: DataFrame) -> DataFrame:
     return add_price_features(first_bars(bars)).select(*PRICE_COLUMNS)
 
 
-def merge_bars(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Stored feature rows with newly arrived bars merged in, each with its ``bar_id``.
+def months_in_reach(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Per ticker, the months whose stored rows matter to its arrivals, each as its first ``date``.
 
-    ``revised`` marks the rows that may have changed: a bar that takes a place affects its own row
-    and one volatility window after it. Only tickers with arrivals are shuffled and recomputed.
+    They span one volatility window before the first arrival to one after the last. That is counted
+    in rows, not days, since a ticker may have been halted for any length of time.
     """
-    columns, tickers = [*PRICE_COLUMNS, "bar_id"], arrivals.select("ticker").distinct()
-    known = stored.join(tickers, "ticker", "left_semi").select(
+    marked = [stored.select(*KEY, F.lit(1).alias("n")), arrivals.select(*KEY, F.lit(0).alias("n"))]
+    months = (
+        union_blocks(marked)
+        .groupBy("ticker", F.trunc("date", "month").alias("date"))
+        .agg(F.sum("n").alias("n"), (F.min("n") == 0).alias("has_arrivals"))
+        .withColumn("end", F.sum("n").over(so_far(timeline())))
+    )
+    start, end, has_arrivals = F.col("end") - F.col("n"), F.col("end"), F.col("has_arrivals")
+    span = {
+        "first": F.min(F.when(has_arrivals, start)).over(whole_ticker()) - VOLATILITY_WINDOW,
+        "last": F.max(F.when(has_arrivals, end)).over(whole_ticker()) + VOLATILITY_WINDOW,
+    }
+    overlaps = (end > F.col("first")) & (start < F.col("last"))
+    return months.withColumns(span).where(overlaps).select(*KEY)
+
+
+def revised_features(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The feature rows, with ``bar_id``, that newly arrived bars add to the stored ones or change.
+
+    A bar that takes a place affects its own row and one volatility window after it. ``stored``
+    need only cover the ``months_in_reach``.
+    """
+    known = stored.join(arrivals.select("ticker").distinct(), "ticker", "left_semi").select(
         *arrivals.columns, F.col("bar_id").alias("_stored_id")
     )
     is_new = ~F.min("bar_id").eqNullSafe(F.min("_stored_id"))
     bars = first_bars(union_blocks([known, arrivals]), is_new.alias("_is_new"))
-    revised = F.max("_is_new").over(trailing(VOLATILITY_WINDOW + 1))
-    recomputed = add_price_features(bars).select(*columns, revised.alias("revised"))
-    untouched = stored.join(tickers, "ticker", "left_anti").select(*columns)
-    return recomputed.unionByName(untouched.withColumn("revised", F.lit(False)))
+    return (
+        add_price_features(bars)
+        .withColumn("_revised", F.max("_is_new").over(trailing(VOLATILITY_WINDOW + 1)))
+        .where("_revised")
+        .select(*PRICE_COLUMNS, "bar_id")
+    )

@@ -12,10 +12,10 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonevol.columns import BAR, KEY, PANEL, PRICES
-from tonevol.operators import daily_tone
+from tonevol.columns import BAR, KEY, PANEL, PRICE_COLUMNS, PRICES
+from tonevol.operators import daily_tone, prices
 from tonevol.operators.frames import nullify_non_finite
-from tonevol.operators.panel import market_days, panel_changes
+from tonevol.operators.panel import assemble_panel, market_days
 from tonevol.plans.inputs import RawFeeds, raw_feeds
 from tonevol.runtime import concurrently, materialize, output_folder
 from tonevol.sources import market, schemas
@@ -27,6 +27,16 @@ from tonevol.sources.stored_tables import KeyedTable, MonthlyTable, months_of
 # The UTC days on which one delivery ends and the next begins.
 DELIVERY_CUTS = (date(2021, 1, 1), date(2025, 7, 1))
 LIVE_FEED, *ARCHIVED_FEEDS = FEEDS
+# Stored rows remember which bar they hold, since a bar with a lower id may still replace it.
+PRICE_TABLE = {name: PANEL[name] for name in PRICE_COLUMNS} | {"bar_id": "bigint"}
+
+
+def revised_prices(table: KeyedTable, bars: DataFrame) -> DataFrame:
+    """The price rows that new bars add to a table or change, from just the months around them."""
+    stored = table.read()
+    if table.exists():
+        stored = table.read(months_of(prices.months_in_reach(stored, bars)))
+    return prices.revised_features(stored, bars)
 
 
 class StoredPanel:
@@ -37,10 +47,10 @@ class StoredPanel:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        schema = {**PANEL, "bar_id": "bigint"}
         self._spark = spark
-        self._table = KeyedTable(spark, f"{folder}/panel", schema, KEY)
+        self._table = KeyedTable(spark, f"{folder}/panel", PANEL | PRICE_TABLE, KEY)
         self._daily = Location(spark, f"{folder}/daily")
+        self._applied_days = Location(spark, f"{folder}/applied_days")
 
     def read(self) -> DataFrame:
         """The panel as it stands."""
@@ -49,7 +59,18 @@ class StoredPanel:
     def merge(self, delivery: str, feeds: RawFeeds) -> None:
         """Merge a delivery in. Its name identifies it: texts count once for each name."""
         days = materialize(self._market_days(delivery, feeds))
-        self._table.upsert(panel_changes(self._table.read(), feeds.bars(), days))
+        repriced = materialize(revised_prices(self._table, feeds.bars()))
+        outdated = self._outdated_rows(days).join(repriced, list(KEY), "left_anti")
+        changed = repriced.unionByName(outdated.select(*repriced.columns))
+        self._table.upsert(assemble_panel(changed, days))
+        days.write.parquet(self._applied_days.path, "overwrite")
+
+    def _outdated_rows(self, days: DataFrame) -> DataFrame:
+        """The stored rows of the days whose market-wide values changed since the last finished merge."""
+        if self._applied_days.exists():
+            days = days.subtract(self._spark.read.schema(days.schema).parquet(self._applied_days.path))
+        dates = days.select("date")
+        return self._table.read(months_of(dates)).join(F.broadcast(dates), "date", "left_semi")
 
     def _market_days(self, delivery: str, feeds: RawFeeds) -> DataFrame:
         arrived = {}

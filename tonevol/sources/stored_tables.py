@@ -32,9 +32,13 @@ class MonthlyTable:
         self._keys = list(keys)
         self._rows = Location(spark, f"{folder}/rows")
 
+    def exists(self) -> bool:
+        """Whether the table has ever been written."""
+        return self._rows.exists()
+
     def read(self, months: Sequence[int] | None = None) -> DataFrame:
         """The stored rows, optionally of some months only. Valid until the next write."""
-        if not self._rows.exists():
+        if not self.exists():
             return self._no_rows()
         rows = self._load(self._rows)
         return (rows if months is None else rows.where(F.col("month").isin(months))).drop("month")
@@ -79,7 +83,7 @@ class KeyedTable(MonthlyTable):
         """Store rows that are unique by key, replacing those that the table has for these keys."""
         self._finish_interrupted_upsert()
         changes = changes.select(*self._schema)
-        if not self._rows.exists():
+        if not self.exists():
             # An empty table has nothing to lose, so its first rows need no staging.
             self._swap_in(self._clustered(changes))
             return

@@ -11,11 +11,12 @@ from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonevol.columns import KEY, PANEL, PRICE_COLUMNS, VOLATILITIES
+from tonevol.columns import KEY, VOLATILITIES
 from tonevol.operators import direction, prices, tone
 from tonevol.operators.boosting import STUDY_BOOSTING, Boosting, predict_direction
 from tonevol.operators.daily_tone import tone_measures, tone_totals
 from tonevol.operators.frames import union_blocks
+from tonevol.plans.incremental import PRICE_TABLE, revised_prices
 from tonevol.plans.inputs import PANEL_TABLE, RawFeeds, labelled_rows
 from tonevol.runtime import materialize, output_folder
 from tonevol.settings import STUDY_PERIOD, Period
@@ -83,11 +84,10 @@ def stream_price_features(
 ) -> DataFrame:
     """Keep returns and volatilities current as bars arrive, correcting rows after late bars."""
     folder = output_folder(spark, output_dir, "price-stream")
-    fields = {name: PANEL[name] for name in PRICE_COLUMNS} | {"bar_id": "bigint"}
-    table = KeyedTable(spark, folder, fields, KEY)
+    table = KeyedTable(spark, folder, PRICE_TABLE, KEY)
 
     def merge(bars: DataFrame) -> None:
-        table.upsert(prices.merge_bars(table.read(), bars).where("revised"))
+        table.upsert(revised_prices(table, bars))
 
     for_each_batch(_bars(Catalog(spark, data_dir), pace, period), merge, folder, pace)
     return table.read().select(*KEY, "close", "returns", *VOLATILITIES)
