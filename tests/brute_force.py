@@ -111,3 +111,27 @@ def ridge_logistic(design: np.ndarray, labels: np.ndarray, penalty: float) -> np
 def log_loss(labels, probabilities) -> float:
     """The mean of minus the logarithm of the true class's probability."""
     return float(-np.log(np.where(labels == 1, probabilities, 1 - probabilities)).mean())
+
+
+def boosted_scores(train, test, features: list[str], settings) -> np.ndarray:
+    """The test rows' log odds from second-order boosting on 256 bins (Chen and Guestrin 2016)."""
+    rng, labels, n = np.random.default_rng(settings.seed), train.vol_up.to_numpy(), len(train)
+    values = np.vstack([train[features], test[features]])
+    edges = np.quantile(values[:n], np.arange(1, 256) / 256, axis=0)
+    bins = np.array([np.searchsorted(cuts, column) for cuts, column in zip(edges.T, values.T)])
+    odds, rows = np.zeros(len(values)), np.arange(len(values))
+    for _ in range(settings.trees):
+        p, drawn = 1 / (1 + np.exp(-odds[:n])), rng.random(n) < settings.row_share
+        derivatives = ((p - labels) * drawn, p * (1 - p) * drawn)
+        usable = rng.permutation(bins)[: round(settings.feature_share * len(features))]
+        node = np.zeros(len(values), int)
+        for level in range(settings.depth):
+            cells = node[:n] * 256 + usable[:, :n]
+            sums = np.array([[np.bincount(c, d, 256 << level) for c in cells] for d in derivatives])
+            g, h = sums.reshape(2, len(usable), -1, 256).swapaxes(1, 2).cumsum(axis=3)
+            gains = g**2 / (h + 1) + (g[..., -1:] - g) ** 2 / (h[..., -1:] - h + 1)
+            feature, cut = np.divmod(gains.reshape(1 << level, -1).argmax(axis=1), 256)
+            node = 2 * node + (usable[feature[node], rows] > cut[node])
+        g, h = (np.bincount(node[:n], d, 1 << settings.depth) for d in derivatives)
+        odds -= settings.learning_rate * (g / (h + 1))[node]
+    return odds[n:]

@@ -35,6 +35,17 @@ def test_the_full_model_finds_the_effect_on_held_out_rows(table, predicted):
     assert 0.7 < auc_a < auc_b - 0.05
 
 
+def test_a_full_size_fit_ranks_as_well_as_second_order_boosting(spark, data_dir):
+    rows = prediction.direction_features(spark, data_dir)
+    train, test = (rows.where(F.col("split") == split) for split in ("train", "test"))
+    scored = to_pandas(boosting.predict_direction(boosting.train_classifier(train, FEATURES), test))
+    rival = brute_force.boosted_scores(
+        to_pandas(train.orderBy("ticker", "date")), scored, list(FEATURES), boosting.STUDY_BOOSTING
+    )
+    expected = brute_force.auc(scored.vol_up, rival)
+    assert brute_force.auc(scored.vol_up, scored.prob) == pytest.approx(expected, abs=0.03)
+
+
 def test_models_see_neither_test_rows_nor_foreign_features(spark, planted_dir, predicted, tmp_path):
     rows = prediction.direction_features(spark, planted_dir).repartition(3)
     flipped = F.when(F.col("split") == "test", 1 - F.col("vol_up")).otherwise(F.col("vol_up"))

@@ -18,17 +18,20 @@ from tonevol.settings import SEED
 
 # Training runs four jobs per tree, so tasks must be neither too small to pay off nor too large.
 MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 15_000, 1_000_000
+# MLlib boosts the deviance, which is twice the log loss: its gradients and losses are both doubled.
+DEVIANCE_FACTOR = 2
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """The settings of a boosted-tree fit."""
+    """The settings of a boosted-tree fit. The learning rate applies to the log loss."""
 
     trees: int = 300
     depth: int = 4
     learning_rate: float = 0.05
     row_share: float = 0.8
     feature_share: float = 0.8
+    min_leaf_rows: int = 4
     seed: int = SEED
 
 
@@ -55,7 +58,8 @@ def train_classifier(
         labelCol=LABEL,
         maxIter=settings.trees,
         maxDepth=settings.depth,
-        stepSize=settings.learning_rate,
+        stepSize=settings.learning_rate / DEVIANCE_FACTOR,
+        minInstancesPerNode=settings.min_leaf_rows,
         subsamplingRate=settings.row_share,
         featureSubsetStrategy=str(float(settings.feature_share)),
         seed=settings.seed,
@@ -85,5 +89,5 @@ def importances(model: PipelineModel, features: Sequence[str]) -> list[float]:
 def losses_by_tree(model: PipelineModel, df: DataFrame) -> list[float]:
     """The mean log loss on ``df`` after each tree, from a single pass."""
     assembler, trees = model.stages
-    # MLlib's logistic loss is the deviance, which is twice the log loss.
-    return [loss / 2 for loss in trees.evaluateEachIteration(assembler.transform(df))]
+    deviances = trees.evaluateEachIteration(assembler.transform(df))
+    return [deviance / DEVIANCE_FACTOR for deviance in deviances]

@@ -17,8 +17,8 @@ from tonevol.operators.frames import attach
 
 MIN_ROWS = 50
 Z_95 = 1.959963985
-# A term is dependent, or the fit perfect, when less than this share of a variance is unexplained.
-UNEXPLAINED_TOLERANCE = 1e-12
+# A term is dependent, and a fit is perfect, when less than this share of its variance is unexplained.
+DEPENDENCE_TOLERANCE, PERFECTION_TOLERANCE = 1e-10, 1e-12
 LEVERAGE_TOLERANCE = 1e-9
 
 
@@ -52,7 +52,7 @@ def _solve(matrix: DataFrame, by: Sequence[str], k: int) -> DataFrame:
     """
     cells = list(combinations_with_replacement(range(k + 1), 2))
     for p in range(k):
-        pivot = f"if({_cell(p, p)} > {UNEXPLAINED_TOLERANCE} * var_{p}, {_cell(p, p)}, NULL)"
+        pivot = f"if({_cell(p, p)} > {DEPENDENCE_TOLERANCE} * var_{p}, {_cell(p, p)}, NULL)"
         swept = {
             _cell(i, j): f"{_cell(i, j)} - {_cell(i, p)} * {_cell(p, j)} * scale" for i, j in cells
         }
@@ -127,7 +127,7 @@ def ols_hc3(
     n, unexplained = F.col("n"), F.col("unexplained")
     fits = _robust_sums(solved, by, k).where(
         (n >= min_rows)
-        & (finite(unexplained) > UNEXPLAINED_TOLERANCE)
+        & (finite(unexplained) > PERFECTION_TOLERANCE)
         & (F.col("leverage") < 1 - LEVERAGE_TOLERANCE)
     )
     coef, std_err = F.col("estimate.coef"), F.col("estimate.std_err")

@@ -58,8 +58,11 @@ class StoredPanel:
 
     def merge(self, delivery: str, feeds: RawFeeds) -> None:
         """Merge a delivery in. Its name identifies it: texts count once for each name."""
-        days = materialize(self._market_days(delivery, feeds))
-        repriced = materialize(revised_prices(self._table, feeds.bars()))
+        halves = {
+            "days": lambda: materialize(self._market_days(delivery, feeds)),
+            "prices": lambda: materialize(revised_prices(self._table, feeds.bars())),
+        }
+        days, repriced = concurrently(self._spark, halves).values()
         outdated = self._outdated_rows(days).join(repriced, list(KEY), "left_anti")
         changed = repriced.unionByName(outdated.select(*repriced.columns))
         self._table.upsert(assemble_panel(changed, days))

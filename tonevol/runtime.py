@@ -24,6 +24,8 @@ def create_session(
     defaults = {
         "spark.sql.session.timeZone": "UTC",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # A build generates about 200 classes, twice as many as Spark keeps compiled by default.
+        "spark.sql.codegen.cache.maxEntries": "1000",
         # The streams keep state without expiry, which belongs on disk rather than on the heap.
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
