@@ -1,6 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+import shutil
 from collections.abc import Iterable, Mapping
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
@@ -60,6 +61,12 @@ def store(folder: Path, table: str, rows: Iterable) -> None:
     pq.write_table(arrow_table(rows, TABLES[table]), files / f"part-{number}.parquet")
 
 
+def copy_without(source: str, target: Path, *tables: str) -> Path:
+    """A copy of a folder of tables, inside ``target``, that lacks the named ones."""
+    left_out = shutil.ignore_patterns(*[f"{table}.parquet" for table in tables])
+    return shutil.copytree(source, target / "input", ignore=left_out)
+
+
 def read_text(folder: Path) -> str:
     """The text that Spark has written to a folder."""
     return "".join(file.read_text(encoding="utf-8") for file in sorted(folder.glob("part-*")))

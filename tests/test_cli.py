@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import day, defined
+from tests.support import TABLES, assert_same_rows, copy_without, day, defined
 from tonevol.cli import main
 from tonevol.runtime import application_folder
 
@@ -24,11 +24,20 @@ def test_options_reach_the_job_and_the_result_is_saved(odd_dir, tmp_path):
     assert saved["date"].to_pylist() == [day(2), day(3), day(4)]
 
 
-def test_a_delivery_needs_a_name_and_a_table_to_merge_into(odd_dir, tmp_path):
+def test_a_delivery_needs_a_name_and_a_table_to_merge_into(odd_dir):
     with pytest.raises(SystemExit):
         main(["merge_delivery", odd_dir])
-    main(["merge_delivery", odd_dir, "--output", str(tmp_path), "--delivery", "first"])
-    assert pq.read_table(tmp_path / "panel/rows").num_rows == defined("build_panel", odd_dir).num_rows
+
+
+def test_deliveries_may_each_bring_only_some_tables(odd_dir, tmp_path):
+    deliveries = {
+        "no-bars": copy_without(odd_dir, tmp_path / "first", "price_bars"),
+        "only-bars": copy_without(odd_dir, tmp_path / "second", *TABLES.keys() - {"price_bars"}),
+    }
+    for name, folder in deliveries.items():
+        main(["merge_delivery", str(folder), "--output", str(tmp_path), "--delivery", name])
+    stored = pq.read_table(tmp_path / "panel/rows").drop_columns(["bar_id", "month"])
+    assert_same_rows(stored, defined("build_panel", odd_dir))
 
 
 def test_a_cluster_must_name_a_shared_folder():

@@ -16,17 +16,22 @@ def pairwise_correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> Da
 
     One pass serves all pairs, and only one partial aggregate per pair and task is shuffled.
     """
-    values = ", ".join(f"struct(double({x}) AS x, double({y}) AS y)" for x, y in pairs)
-    names = ", ".join(f"struct('{x}' AS x, '{y}' AS y)" for x, y in pairs)
+    columns = list(dict.fromkeys(name for pair in pairs for name in pair))
+    places = {
+        side: F.expr(f"array({', '.join(str(columns.index(name)) for name in names)})[pair]")
+        for side, names in zip("xy", zip(*pairs))
+    }
     measured = (
-        df.selectExpr(f"posexplode(array({values})) AS (pair, values)")
-        .select("pair", "values.*")
-        .dropna()
+        df.select(F.array(*columns).cast("array<double>").alias("values"))
+        .withColumn("pair", step_numbers(0, len(pairs) - 1))
+        .withColumns({side: F.get("values", place) for side, place in places.items()})
+        .dropna(subset=["x", "y"])
         .groupBy("pair")
         .agg(F.count("*").alias("n"), pearson(F.col("x"), F.col("y")).alias("r"))
     )
     complete = with_every_label(measured, "pair", range(len(pairs))).fillna(0, ["n"])
-    return complete.selectExpr(f"array({names})[pair] AS names", "n", "r").select("names.*", "n", "r")
+    names = [F.get(F.lit(columns), place).alias(side) for side, place in places.items()]
+    return complete.select(*names, "n", "r")
 
 
 def with_correlation_p(correlations: DataFrame) -> DataFrame:

@@ -122,7 +122,8 @@ def build_panel(
         "panel": partial(write_panel, panel.orderBy(*KEY), folder, fmt),
         "report": partial(report_quality, panel, period, folder),
     }
-    logger.info("wrote the panel to %s", concurrently(spark, outputs)["panel"])
+    written = concurrently(spark, outputs)
+    logger.info("wrote the panel to %s", written["panel"])
     return panel
 
 

@@ -16,8 +16,10 @@ from tonevol.columns import BAR, KEY, PANEL, PRICE_COLUMNS, PRICES
 from tonevol.operators import daily_tone, prices
 from tonevol.operators.frames import nullify_non_finite
 from tonevol.operators.panel import assemble_panel, market_days
+from tonevol.operators.series import calendar_spine
 from tonevol.plans.inputs import RawFeeds, raw_feeds
 from tonevol.runtime import concurrently, materialize, output_folder
+from tonevol.settings import Period
 from tonevol.sources import market, schemas
 from tonevol.sources.catalog import ArrivalWindow
 from tonevol.sources.posts import FEEDS, MIN_POSTS
@@ -39,17 +41,66 @@ def revised_prices(table: KeyedTable, bars: DataFrame) -> DataFrame:
     return prices.revised_features(stored, bars)
 
 
-class StoredPanel:
-    """A panel that always equals a full build over everything delivered so far.
+class MarketLedger:
+    """The daily figures of everything delivered so far, from which the market-wide columns follow.
 
-    Bars, news pages, live posts and mood payloads come in deliveries; the other tables are read
-    whole. Each delivery's texts are scored once, and only their daily totals are kept.
+    A delivery's texts are scored once, and only their daily totals are kept, under its name. Index
+    closes, search trends and archived posts come whole, so the latest to be delivered count.
     """
 
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark = spark
+        self._folder = Location(spark, folder)
+
+    def record(self, delivery: str, feeds: RawFeeds) -> None:
+        """Record those sources that the delivery has, replacing what the same name brought before."""
+        own = f"delivery={quote(delivery, safe='')}"
+        entries = {}
+        if feeds.available("index_closes"):
+            entries["macro"] = feeds.macro_series()
+        if feeds.available("search_trends"):
+            entries["trend"] = feeds.trend_series()
+        if feeds.available("fear_greed_payloads"):
+            entries[f"mood/{own}"] = market.first_mood_entries(feeds.mood_entries())
+        if feeds.available("news_pages"):
+            entries[f"news/{own}"] = feeds.news_totals()
+        for name, feed in feeds.post_feeds([LIVE_FEED]):
+            entries[f"live_posts/{own}"] = feeds.post_totals(name, feed)
+        concurrently(self._spark, {name: partial(self._write, name, entries[name]) for name in entries})
+
+        live = self._read("live_posts")
+        if live is not None and (live.agg(F.sum("n")).first()[0] or 0) >= MIN_POSTS:
+            totals = daily_tone.merge_totals(live, ["date"])
+            fill = feeds.options.max_fill_days
+            self._write("posts", daily_tone.post_series(totals, feeds.period, LIVE_FEED, fill))
+        elif any(map(feeds.available, ARCHIVED_FEEDS)):
+            self._write("posts", feeds.post_series(ARCHIVED_FEEDS))
+
+    def days(self, period: Period, max_fill_days: int | None = None) -> DataFrame:
+        """All market-wide columns for every calendar day."""
+        series = [rows for rows in map(self._read, ("macro", "trend", "posts")) if rows is not None]
+        if (news := self._read("news")) is not None:
+            totals = daily_tone.merge_totals(news, ["date"])
+            series.append(daily_tone.news_series(totals, period, max_fill_days))
+        if (mood := self._read("mood")) is not None:
+            series.append(market.mood_readings(mood))
+        return market_days([calendar_spine(self._spark, period), *series], period)
+
+    def _write(self, name: str, rows: DataFrame) -> None:
+        rows.write.parquet((self._folder / name).path, "overwrite")
+
+    def _read(self, name: str) -> DataFrame | None:
+        location = self._folder / name
+        return self._spark.read.parquet(location.path) if location.exists() else None
+
+
+class StoredPanel:
+    """A panel that always equals a full build over everything delivered so far."""
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._table = KeyedTable(spark, f"{folder}/panel", PANEL | PRICE_TABLE, KEY)
-        self._daily = Location(spark, f"{folder}/daily")
+        self._ledger = MarketLedger(spark, f"{folder}/ledger")
         self._applied_days = Location(spark, f"{folder}/applied_days")
 
     def read(self) -> DataFrame:
@@ -57,17 +108,26 @@ class StoredPanel:
         return self._table.read().drop("bar_id")
 
     def merge(self, delivery: str, feeds: RawFeeds) -> None:
-        """Merge a delivery in. Its name identifies it: texts count once for each name."""
+        """Merge a delivery of any of the tables. Its name identifies it: texts count once per name."""
         halves = {
-            "days": lambda: materialize(self._market_days(delivery, feeds)),
-            "prices": lambda: materialize(revised_prices(self._table, feeds.bars())),
+            "days": partial(self._current_days, delivery, feeds),
+            "prices": partial(self._repriced_rows, feeds),
         }
         days, repriced = concurrently(self._spark, halves).values()
         outdated = self._outdated_rows(days).join(repriced, list(KEY), "left_anti")
-        changed = repriced.unionByName(outdated.select(*repriced.columns))
+        changed = repriced.unionByName(outdated.select(*PRICE_TABLE))
         self._table.upsert(assemble_panel(changed, days))
         days.write.parquet(self._applied_days.path, "overwrite")
 
+    def _current_days(self, delivery: str, feeds: RawFeeds) -> DataFrame:
+        self._ledger.record(delivery, feeds)
+        return materialize(self._ledger.days(feeds.period, feeds.options.max_fill_days))
+
+    def _repriced_rows(self, feeds: RawFeeds) -> DataFrame:
+        if not feeds.available("price_bars"):
+            return self._table.read(months=[]).select(*PRICE_TABLE)
+        return materialize(revised_prices(self._table, feeds.bars()))
+
     def _outdated_rows(self, days: DataFrame) -> DataFrame:
         """The stored rows of the days whose market-wide values changed since the last finished merge."""
         if self._applied_days.exists():
@@ -75,43 +135,6 @@ class StoredPanel:
         dates = days.select("date")
         return self._table.read(months_of(dates)).join(F.broadcast(dates), "date", "left_semi")
 
-    def _market_days(self, delivery: str, feeds: RawFeeds) -> DataFrame:
-        arrived = {}
-        if feeds.available("news_pages"):
-            arrived["news"] = feeds.news_totals()
-        if feeds.available("fear_greed_payloads"):
-            arrived["mood"] = market.first_mood_entries(feeds.mood_entries())
-        for name, feed in feeds.post_feeds([LIVE_FEED]):
-            arrived["posts"] = feeds.post_totals(name, feed)
-        records = {
-            source: partial(self._record, source, delivery, rows) for source, rows in arrived.items()
-        }
-        concurrently(self._spark, records)
-
-        series = [feeds.macro_series(), feeds.trend_series(), self._post_series(feeds)]
-        if (news := self._recorded("news")) is not None:
-            totals = daily_tone.merge_totals(news, ["date"])
-            series.append(daily_tone.news_series(totals, feeds.period, feeds.options.max_fill_days))
-        if (mood := self._recorded("mood")) is not None:
-            series.append(market.mood_readings(mood))
-        return market_days(series, feeds.period)
-
-    def _post_series(self, feeds: RawFeeds) -> DataFrame:
-        """Post tone from the live feed once that has enough posts, and until then from the others."""
-        live = self._recorded("posts")
-        if live is None or (live.agg(F.sum("n")).first()[0] or 0) < MIN_POSTS:
-            return feeds.post_series(ARCHIVED_FEEDS)
-        totals = daily_tone.merge_totals(live, ["date"])
-        return daily_tone.post_series(totals, feeds.period, LIVE_FEED, feeds.options.max_fill_days)
-
-    def _record(self, source: str, delivery: str, rows: DataFrame) -> None:
-        own_folder = self._daily / source / f"delivery={quote(delivery, safe='')}"
-        rows.write.parquet(own_folder.path, "overwrite")
-
-    def _recorded(self, source: str) -> DataFrame | None:
-        location = self._daily / source
-        return self._spark.read.parquet(location.path).drop("delivery") if location.exists() else None
-
 
 class RestatedBars:
     """The newest version of every bar, and how many versions have been received."""
@@ -150,7 +173,10 @@ def panel_incremental_upsert(
     output_dir: str | None = None,
     cuts: Sequence[date] = DELIVERY_CUTS,
 ) -> DataFrame:
-    """Load the feeds into a stored panel, one delivery after another as they were fetched."""
+    """Load the feeds into a stored panel, one delivery after another as they were fetched.
+
+    The deliveries are named after the ``cuts``, so a rerun into one folder must keep them.
+    """
     panel = StoredPanel(spark, output_folder(spark, output_dir, "stored-panel"))
     for window in _deliveries(spark, data_dir, cuts):
         panel.merge(f"from-{window.start or 'the-start'}", RawFeeds(window))
