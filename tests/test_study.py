@@ -6,6 +6,7 @@ import pytest
 from tests import brute_force
 from tests.support import FEW_TREES, assert_same_rows, defined, read_text, records, store, to_pandas
 from tonevol.columns import BAR, HIGH_TONE, LOW_TONE
+from tonevol.operators.cleaning import REQUIRED_COLUMNS
 from tonevol.plans import study
 
 DELIVERED = (
@@ -58,6 +59,14 @@ def test_absent_columns_are_left_out_of_tables_and_models(spark, planted_dir, tm
     assert terms == {"intercept", "sent_neg", "sent_pos", "vix"}
 
 
+def test_a_panel_of_nothing_but_volatilities_supports_nothing(spark, planted_dir, tmp_path):
+    panel = pq.read_table(f"{planted_dir}/saved_panel.parquet", columns=list(REQUIRED_COLUMNS))
+    pq.write_table(panel, tmp_path / "saved_panel.parquet")
+    summary = study.study_results_summary(spark, tmp_path, tmp_path, boosting=FEW_TREES)
+    assert [row.verdict for row in summary.collect()] == ["Not supported"] * 3
+    assert values(spark, tmp_path, "model_auc_by_regime", "regime") == set()
+
+
 def test_the_study_runs_from_raw_feeds_and_restarts_from_its_panel(spark, tiny_dir, built_dir, tmp_path):
     summary = study.study_from_raw_sources(spark, tiny_dir, tmp_path, boosting=FEW_TREES)
     first, second, third = rows = records(summary.orderBy("hypothesis"))

@@ -16,6 +16,8 @@ def pairwise_correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> Da
 
     One pass serves all pairs, and only one partial aggregate per pair and task is shuffled.
     """
+    if not pairs:
+        return df.sparkSession.createDataFrame([], "x string, y string, n bigint, r double")
     columns = list(dict.fromkeys(name for pair in pairs for name in pair))
     places = {
         side: F.expr(f"array({', '.join(str(columns.index(name)) for name in names)})[pair]")

@@ -195,8 +195,8 @@ def approx_quantiles(
     accuracy = math.ceil(1 / rank_error)
     sketches = [
         F.expr(
-            f"named_struct('variable', '{name}', 'n', count({name}), "
-            f"'estimates', percentile_approx(double({name}) + 0D, {wanted}, {accuracy}))"
+            f"named_struct('variable', '{name}', 'n', count(`{name}`), "
+            f"'estimates', percentile_approx(double(`{name}`) + 0D, {wanted}, {accuracy}))"
         )
         for name in columns
     ]

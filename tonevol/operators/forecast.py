@@ -14,7 +14,7 @@ from tonevol.operators import boosting
 from tonevol.operators.bootstrap import bootstrap_auc_difference
 from tonevol.operators.direction import LABEL, majority_accuracy, model_features, split_sizes
 from tonevol.operators.distributions import exact_median
-from tonevol.operators.frames import attach, melt, padded
+from tonevol.operators.frames import attach, melt, select_present
 from tonevol.operators.roc import roc_auc, roc_curve
 from tonevol.runtime import concurrently, materialize
 
@@ -24,7 +24,12 @@ SENTIMENT_MARKS = ("sentiment", "fear", "poly", "neg", "pos")
 
 
 def with_regime(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``regime``, splitting each of a handful of groups at its own exact median ``vix``."""
+    """Add ``regime``, splitting each of a handful of groups at its own exact median ``vix``.
+
+    Without that column the regime is unknown, and null.
+    """
+    if "vix" not in rows.columns:
+        return rows.withColumn("regime", F.lit(None).cast("string"))
     marked = attach(rows, F.broadcast(exact_median(rows, "vix", by)), by)
     return marked.withColumn("regime", market_regime(F.col("vix"), F.col("median"))).drop("median")
 
@@ -63,11 +68,12 @@ class DirectionForecast:
 
     @cached_property
     def predictions(self) -> DataFrame:
-        """The test rows' key, ``vix`` and label, with both models' probabilities and classes."""
-        rows = padded(self._splits["test"], ["vix"])
+        """The test rows' key, any ``vix`` and label, with both models' probabilities and classes."""
+        rows = self._splits["test"]
         for name, model in self.models.items():
             rows = boosting.predict_direction(model, rows, f"_{name.lower()}")
-        return materialize(rows.select(*KEY, "vix", LABEL, "prob_a", "prob_b", "pred_a", "pred_b"))
+        outcomes = ("prob_a", "prob_b", "pred_a", "pred_b")
+        return materialize(select_present(rows, [*KEY, "vix", LABEL, *outcomes]))
 
     def comparison(self) -> DataFrame:
         """One row with both models' accuracy and AUC, and a bootstrap interval on B's gain."""
@@ -95,7 +101,8 @@ class DirectionForecast:
 
     def aucs_by_regime(self, min_rows: int = MIN_REGIME_ROWS) -> DataFrame:
         """Both models' exact AUC and B's gain in each market regime that has ``min_rows``."""
-        return _paired_aucs(with_regime(self.predictions), ["regime"]).where(F.col("n") >= min_rows)
+        rows = with_regime(self.predictions).dropna(subset=["regime"])
+        return _paired_aucs(rows, ["regime"]).where(F.col("n") >= min_rows)
 
     def roc_curves(self) -> DataFrame:
         """The ROC curve of each ``model``."""

@@ -32,7 +32,7 @@ def presence(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> D
     Null and NaN are missing. All columns are counted in one pass.
     """
     floating = columns_of_type(df, "double", "float")
-    values = {name: f"nanvl({name}, NULL)" if name in floating else name for name in columns}
+    values = {name: f"nanvl(`{name}`, NULL)" if name in floating else f"`{name}`" for name in columns}
     counts = {name: F.expr(f"struct(count({value}) AS present_n)") for name, value in values.items()}
     rows, there = F.col("n_rows"), F.col("present_n")
     return _per_column(df, by, counts).withColumns(
@@ -97,7 +97,7 @@ def approx_distinct_profile(df: DataFrame, columns: Sequence[str], by: Sequence[
     """Per group and column: the exact count ``n`` of finite values and a ``distinct_estimate``."""
 
     def sketched(name: str) -> Column:
-        digest = f"if(abs(double({name})) < double('inf'), xxhash64(double({name}) + 0D), NULL)"
+        digest = f"if(abs(double(`{name}`)) < double('inf'), xxhash64(double(`{name}`) + 0D), NULL)"
         estimate = f"hll_sketch_estimate(hll_sketch_agg({digest}, {SKETCH_BITS}))"
         return F.expr(f"struct(count({digest}) AS n, {estimate} AS distinct_estimate)")
 

@@ -118,7 +118,7 @@ def ols_hc3(
     ``df`` is read twice, so checkpoint it if it is costly.
     """
     k, names = len(terms), [*terms, outcome]
-    variables = [f"coalesce(double({name}), 0D) AS v_{i}" for i, name in enumerate(names)]
+    variables = [f"coalesce(double(`{name}`), 0D) AS v_{i}" for i, name in enumerate(names)]
     rows = df.dropna(subset=names).selectExpr(*by, *variables)
     solutions = _solve(_covariances(rows, by, k), by, k)
     # Spark takes the wide summaries for the larger side, and would otherwise broadcast the rows.

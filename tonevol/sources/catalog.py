@@ -43,7 +43,7 @@ class Catalog:
         return f"{self.folder}/{name}.{formats[0]}", formats[0]
 
     def is_smaller_than(self, name: str, limit: int) -> bool:
-        """Whether the table takes up fewer than ``limit`` bytes."""
+        """Whether the table is known to take up fewer than ``limit`` bytes."""
         return Location(self.spark, self.locate(name)[0]).is_smaller_than(limit)
 
     def read(self, name: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+MAX_LISTED_FILES = 1_000
+
 
 class Location:
     """A file or folder."""
@@ -25,11 +27,13 @@ class Location:
         return sorted(entry.getPath().getName() for entry in entries)
 
     def is_smaller_than(self, limit: int) -> bool:
-        """Whether fewer than ``limit`` bytes are stored here. Stops listing at the limit."""
+        """Whether a short listing proves that fewer than ``limit`` bytes are stored here."""
         files, total = self._files.listFiles(self._path, True), 0
-        while total < limit and files.hasNext():
+        for _ in range(MAX_LISTED_FILES):
+            if total >= limit or not files.hasNext():
+                return total < limit
             total += files.next().getLen()
-        return total < limit
+        return False
 
     def touch(self) -> None:
         """Create an empty file."""

@@ -25,7 +25,7 @@ from tonevol.sources.catalog import Catalog
 from tonevol.sources.models import ModelStore, load_or_train
 from tonevol.sources.storage import Location
 from tonevol.sources.stored_tables import KeyedTable
-from tonevol.streaming.runner import CATCH_UP, Pace, for_each_batch, keep_current, run
+from tonevol.streaming.runner import CATCH_UP, Pace, distinct_rows, for_each_batch, keep_current, run
 
 # Posts that are equal in these columns are one post delivered again.
 POST_IDENTITY = ("post_id", "ticker", "created_at", "text", "label")
@@ -64,11 +64,8 @@ def stream_post_sentiment(
     arrived = _texts(catalog, "posts", pace).where(F.isnotnull("ticker")).withColumn("digest", digest)
     normalized = posts.normalize_feed(arrived, "posts", keep=["ticker", "digest"])
     # Scoring comes first, so that the texts stay out of the shuffle that finds the repeats.
-    distinct = (
-        tone.score_posts(normalized, RawFeeds(catalog).scorer)
-        .select("digest", *KEY, "score", "is_pos", "is_neg")
-        .dropDuplicates(["digest"])
-    )
+    scored = tone.score_posts(normalized, RawFeeds(catalog).scorer)
+    distinct = distinct_rows(scored.select("digest", *KEY, "score", "is_pos", "is_neg"), "digest")
     daily = tone_measures(tone_totals(distinct, KEY)).selectExpr(
         *KEY, "n AS post_count", "sentiment_mean", "sentiment_std", "positive_pct", "negative_pct"
     )

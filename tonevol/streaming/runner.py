@@ -1,8 +1,10 @@
 """Running a stream into a stored table, resumably."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -24,6 +26,20 @@ class Pace:
 CATCH_UP = Pace()
 
 
+def distinct_rows(stream: DataFrame, identity: str) -> DataFrame:
+    """Each row of a stream once, however far apart its copies arrive. Copies share ``identity``.
+
+    A stream's de-duplication does not combine rows before its shuffle, so all copies of a viral
+    row would meet in one task. Each task therefore first drops the copies within its own batches.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[identity].unique(), batch[identity]))
+
+    return stream.mapInArrow(thinned, stream.schema).dropDuplicates([identity])
+
+
 def run(writer: DataStreamWriter, folder: str, pace: Pace) -> None:
     """Run a stream until it stops, keeping its progress and state under ``folder``."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
