@@ -18,7 +18,7 @@ from tonevol.runtime import materialize
 from tonevol.settings import SEED
 
 ROWS_PER_SLICE_SETTING = "spark.tonevol.rowsPerSlice"
-DEFAULT_ROWS_PER_SLICE = 50_000
+DEFAULT_ROWS_PER_SLICE = 100_000
 # Beyond this many slices they grow instead, which bounds the sample that places the cuts.
 MAX_SLICES = 20_000
 SAMPLES_PER_SLICE = 30
