@@ -1,5 +1,6 @@
 """Sessions, working folders and the few execution controls that the jobs share."""
 
+import logging
 import tempfile
 import threading
 import uuid
@@ -13,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 K = TypeVar("K")
 V = TypeVar("V")
 
+logger = logging.getLogger(__name__)
+
+OUTPUT_DIR_SETTING = "spark.tonevol.outputDir"
 MAX_CONCURRENT_JOBS = 8
 _checkpoint_setup = threading.Lock()
 
@@ -37,6 +41,10 @@ def create_session(
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def application_folder(spark: SparkSession) -> str:
     """This application's own folder under ``spark.checkpoint.dir``.
 
@@ -46,15 +54,28 @@ def application_folder(spark: SparkSession) -> str:
     with _checkpoint_setup:
         if context.getCheckpointDir() is None:
             shared = spark.conf.get("spark.checkpoint.dir", None)
-            if not shared and context.master.split("[")[0] != "local":
+            if not shared and not _is_local(spark):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
             context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="tonevol-"))
     return context.getCheckpointDir()
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder for intermediate files, inside the application's folder."""
+    return f"{application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
 def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> str:
-    """The folder that the caller chose, or else a new one inside the application's folder."""
-    return chosen or f"{application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """Where a job delivers its files, which is also logged.
+
+    Unless the caller chose one, it is a new folder under ``spark.tonevol.outputDir``. That defaults
+    to the warehouse on a cluster, and to the temporary folder in a local session.
+    """
+    default_root = tempfile.gettempdir() if _is_local(spark) else spark.conf.get("spark.sql.warehouse.dir")
+    root = spark.conf.get(OUTPUT_DIR_SETTING, default_root)
+    folder = chosen or f"{root}/tonevol-{purpose}-{uuid.uuid4().hex}"
+    logger.info("Writing the %s output to %s", purpose, folder)
+    return folder
 
 
 def materialize(df: DataFrame) -> DataFrame:
