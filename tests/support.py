@@ -2,8 +2,10 @@
 
 import math
 import shutil
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -31,6 +33,7 @@ ARROW_TYPES = {
 TABLES = {
     **schemas.TABLES,
     "post_archive": {"archive_id": "bigint", "created": "string", "body": "string", "sentiment": "int"},
+    "forum_posts": {"message_id": "bigint", "ticker": "string", "post_date": "string", "message": "string"},
 }
 
 
@@ -72,11 +75,13 @@ def read_text(folder: Path) -> str:
     return "".join(file.read_text(encoding="utf-8") for file in sorted(folder.glob("part-*")))
 
 
-def fail_once(monkeypatch, owner: type, method: str, after_running: bool = False) -> None:
-    """Make a method's next call stop the job, as a lost machine would."""
-    original = getattr(owner, method)
+def fail_once(monkeypatch, owner: type, method: str, after_running: bool = False, call: int = 1) -> None:
+    """Make one of a method's next calls stop the job, as a lost machine would."""
+    original, calls = getattr(owner, method), count(1)
 
     def failing(*arguments):
+        if next(calls) < call:
+            return original(*arguments)
         monkeypatch.setattr(owner, method, original)
         if after_running:
             original(*arguments)
@@ -85,6 +90,37 @@ def fail_once(monkeypatch, owner: type, method: str, after_running: bool = False
     monkeypatch.setattr(owner, method, failing)
 
 
+@contextmanager
+def settings(spark: SparkSession, changes: Mapping[str, object]) -> Iterator[None]:
+    """Change some of the session's settings for a while; None unsets one."""
+
+    def apply(values: Mapping[str, object]) -> None:
+        for name, value in values.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+    before = {name: spark.conf.get(name, None) for name in changes}
+    apply(changes)
+    try:
+        yield
+    finally:
+        apply(before)
+
+
+def shuffled_bytes(collected: DataFrame) -> list[list[int]]:
+    """For each shuffle of a DataFrame that has been collected, the size of every partition."""
+    sizes, nodes = [], [collected._jdf.queryExecution().executedPlan().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "ShuffleQueryStage":
+            sizes.append(list(node.mapStats().get().bytesByPartitionId()))
+        children = [node.children().apply(index) for index in range(node.children().size())]
+        nodes += [node.plan()] if node.nodeName().endswith("QueryStage") else children
+    return sizes
+
+
 def defined(name: str, folder: str | Path) -> pa.Table:
     """The result of a SQL definition over the folder's tables."""
     with duckdb.connect() as connection:
