@@ -2,10 +2,10 @@
 
 A *window* is a fixed number of consecutive words. The job has three steps.
 
-1. Find the windows that occurred before. A window's *anchor* is the least hash among its shorter
-   word sequences, and neighbouring windows with one anchor form a *stretch*. Equal windows have
-   equal anchors, so stretches are compared first, and single windows only where stretches share
-   an anchor but differ. No text is shuffled for this.
+1. Find the windows that occurred before. A window's *anchor* is the one of its shorter word
+   sequences that has the least hash, and the windows around one anchor form a *stretch*. Equal
+   windows lie in different stretches with equal anchors, so stretches are compared first, and
+   single windows only where stretches have equal anchors but differ. No text is shuffled for this.
 2. Cover the repeated passages with a few of their windows, and read these *phrases* from the
    earlier occurrences.
 3. Deal the documents into shards of bounded size. Each shard compiles the phrases that it needs
@@ -53,17 +53,18 @@ class WindowHasher:
         self._anchor_width = math.ceil(width * ANCHOR_SHARE)
         self._multipliers = np.random.default_rng(SEED).integers(2**64, size=width, dtype=np.uint64) | 1
 
-    def _hashes(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The hash and the anchor of each window, of which there must be at least one."""
+    def _hashes(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each window's hash, and its anchor's hash and start. There must be at least one window."""
         codes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
         hashes = np.correlate(codes, self._multipliers).view(np.int64)
         shorter = np.correlate(codes, self._multipliers[: self._anchor_width]).view(np.int64)
-        return hashes, sliding_window_view(shorter, len(hashes)).min(axis=0)
+        anchored_at = sliding_window_view(shorter, len(hashes)).argmin(axis=0) + np.arange(len(hashes))
+        return hashes, shorter[anchored_at], anchored_at
 
     def stretches(self, words: list[bytes]) -> np.ndarray:
         """All stretches, keyed by their anchors."""
-        hashes, anchors = self._hashes(words)
-        bounds = np.flatnonzero(np.concatenate(([True], anchors[1:] != anchors[:-1], [True])))
+        hashes, anchors, anchored_at = self._hashes(words)
+        bounds = np.flatnonzero(np.concatenate(([True], anchored_at[1:] != anchored_at[:-1], [True])))
         starts, lengths = bounds[:-1], bounds[1:] - bounds[:-1]
         places = np.arange(len(hashes)) - starts.repeat(lengths)
         fingerprints = np.add.reduceat(hashes * (2 * places + 1), starts)
@@ -71,7 +72,7 @@ class WindowHasher:
 
     def windows(self, words: list[bytes], ranges: Iterable[tuple[int, int]]) -> np.ndarray:
         """The windows in some (start, count) ranges, keyed by their own hashes."""
-        hashes, anchors = self._hashes(words)
+        hashes, anchors, _ = self._hashes(words)
         wanted = np.zeros(len(hashes), bool)
         for start, count in ranges:
             wanted[start : start + count] = True
