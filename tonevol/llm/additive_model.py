@@ -73,20 +73,35 @@ def _empty_terms(rows: np.ndarray, order: int, bins: int) -> list[Term]:
     ]
 
 
-def _tree(gradient: np.ndarray, hessian: np.ndarray, depth: int, ridge: float) -> np.ndarray:
-    """The Newton steps of a greedy tree on histograms, as a table of the same shape."""
-    total, weight = gradient.sum(), hessian.sum()
-    best_fit, best_cut = total**2 / (weight + ridge), None
-    for axis in range(gradient.ndim if depth else 0):
-        others = tuple(other for other in range(gradient.ndim) if other != axis)
-        left, left_weight = (sums.sum(axis=others).cumsum()[:-1] for sums in (gradient, hessian))
-        fits = left**2 / (left_weight + ridge) + (total - left) ** 2 / (weight - left_weight + ridge)
-        if len(fits) and fits.max() > best_fit:
-            best_fit, best_cut = fits.max(), ([fits.argmax() + 1], axis)
-    if best_cut is None:
-        return np.full(gradient.shape, total / (weight + ridge))
-    sides = zip(np.split(gradient, *best_cut), np.split(hessian, *best_cut))
-    return np.concatenate([_tree(*side, depth - 1, ridge) for side in sides], axis=best_cut[1])
+def _interval_tree(gradient: np.ndarray, hessian: np.ndarray, depth: int, ridge: float) -> np.ndarray:
+    """The Newton step for each bin of one feature, from a greedy tree on its histograms."""
+    left, left_weight = gradient.cumsum(), hessian.cumsum()
+    total, weight = left[-1], left_weight[-1]
+    fits = left**2 / (left_weight + ridge) + (total - left) ** 2 / (weight - left_weight + ridge)
+    cut = fits.argmax() + 1
+    if depth == 0 or cut == len(gradient):
+        return np.full(len(gradient), total / (weight + ridge))
+    sides = slice(cut), slice(cut, None)
+    return np.concatenate([_interval_tree(gradient[side], hessian[side], depth - 1, ridge) for side in sides])
+
+
+def _quadrant_sums(histogram: np.ndarray) -> np.ndarray:
+    """For a cut after each bin of both features, the sums of the four quadrants."""
+    corner = histogram.cumsum(axis=0).cumsum(axis=1)
+    top, left = corner[:, -1:], corner[-1:]
+    return np.array([[corner, top - corner], [left - corner, corner[-1, -1] - top - left + corner]])
+
+
+def _quadrant_tree(gradient: np.ndarray, hessian: np.ndarray, ridge: float) -> np.ndarray:
+    """The Newton step for each cell of a pair, from the best tree that cuts each feature once.
+
+    Both cuts are searched together, as an interaction need not show in either feature alone.
+    """
+    sums = _quadrant_sums(gradient)
+    steps = sums / (_quadrant_sums(hessian) + ridge)
+    row, column = np.unravel_index((steps * sums).sum(axis=(0, 1)).argmax(), gradient.shape)
+    rows, columns = np.indices(gradient.shape)
+    return steps[1 * (rows > row), 1 * (columns > column), row, column]
 
 
 def fit_additive_model(
@@ -105,7 +120,10 @@ def fit_additive_model(
             np.bincount(cells, values, term.table.size).reshape(term.table.shape)
             for values in (labels - predicted, predicted * (1 - predicted))
         )
-        tree = _tree(gradient, hessian, settings.depth, settings.ridge)
+        if len(term.features) == 1:
+            tree = _interval_tree(gradient, hessian, settings.depth, settings.ridge)
+        else:
+            tree = _quadrant_tree(gradient, hessian, settings.ridge)
         return tree, (tree * gradient).sum()
 
     def boosted(terms: list[Term], cycles: int) -> list[Term]:
