@@ -1,13 +1,13 @@
 """The text scorer. All texts are made up for the tests."""
 
 import math
-import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests import made_up
 from tests.support import TABLES, column, defined, frame, to_pandas
+from tonevol.operators import vocabulary
 from tonevol.operators.special_cases import CompleteToneScorer
 from tonevol.operators.tone import ToneScorer
 from tonevol.plans import sentiment
@@ -93,19 +93,17 @@ def test_special_cases_add_to_the_basic_rules(spark):
     assert scores(spark, CompleteToneScorer(*word_lists(spark)), cases) == squeezed(cases)
 
 
-def test_a_list_too_long_to_inline_gives_the_same_scores(spark):
-    rng = random.Random(1)
-    texts = [*BASIC_CASES, *[made_up.text(rng) for _ in range(300)]]
-    joined = ToneScorer(*word_lists(spark), max_inline_words=3)
-    assert scores(spark, joined, texts) == scores(spark, ToneScorer(*word_lists(spark)), texts)
+def test_an_oversized_word_list_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(vocabulary, "MAX_WORDS", 3)
+    with pytest.raises(ValueError, match="at most 3"):
+        scores(spark, ToneScorer(*word_lists(spark)), ["good"])
 
 
-@pytest.mark.parametrize("max_inline_words", [1, 100])
-def test_a_word_may_be_on_several_lists(spark, max_inline_words):
+def test_a_word_may_be_on_several_lists(spark):
     lexicon = frame(spark, [("good", 2.0), ("not", -1.0), ("but", 0.5)], TABLES["lexicon"])
     modifiers = frame(spark, [("not", "negator")], TABLES["modifier_words"])
     cases = {"not good": -1 + 2 * -0.74, "good but good": 1 + 0.5 + 3}
-    assert scores(spark, ToneScorer(lexicon, modifiers, max_inline_words), cases) == squeezed(cases)
+    assert scores(spark, ToneScorer(lexicon, modifiers), cases) == squeezed(cases)
 
 
 def test_complete_rules_cover_every_text_and_agree_where_nothing_is_special(spark, odd_dir):

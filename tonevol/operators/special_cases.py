@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tonevol.operators.frames import dedup_first, union_blocks
 from tonevol.operators.tone import MODIFIER_BOOST, NEGATION_FACTOR, ToneScorer
 
-# Phrases that mean something else than their words, with their valence.
+# Phrases that mean something else than their words, with their valence. They are the special cases
+# of the VADER method (Hutto and Gilbert 2014).
 IDIOMS = {
     "bad ass": 1.5,
     "beating heart": 3.1,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tonevol.functions.labels import POLARITY_THRESHOLD, label_score
 from tonevol.functions.numeric import rounded
 from tonevol.operators.frames import evaluated_once, union_blocks
-from tonevol.operators.vocabulary import MAX_INLINE_WORDS, Vocabulary
+from tonevol.operators.vocabulary import Vocabulary
 
 # The method's empirical constants, in units of valence.
 CAPITALS_BOOST = 0.733
@@ -63,17 +63,15 @@ class ToneScorer:
     booster, dampener or negator. Subclasses refine the rules through the underscored methods.
     """
 
-    def __init__(
-        self, lexicon: DataFrame, modifiers: DataFrame, max_inline_words: int = MAX_INLINE_WORDS
-    ) -> None:
+    def __init__(self, lexicon: DataFrame, modifiers: DataFrame) -> None:
         lists = self._word_lists(lexicon.select("token", "valence"), modifiers.select("token", "kind"))
-        self._vocabulary = Vocabulary(union_blocks(lists), max_inline_words)
+        self._vocabulary = Vocabulary(union_blocks(lists))
 
     def score(self, df: DataFrame, text: Column, name: str = "score") -> DataFrame:
         """Add the score of ``text``. A null text, or one without listed words, scores 0."""
         tokens = F.regexp_extract_all(self._prepared(F.col("_text")), F.lit(TOKEN), 1)
         split = df.withColumn("_text", text).withColumn("_tokens", tokens)
-        rows = self._vocabulary.look_up(split, "_tokens", "_entries")
+        rows = split.withColumn("_entries", self._vocabulary.entries("_tokens"))
         for step in self._steps:
             rows = rows.withColumns(step)
         return rows.select(*df.columns, evaluated_once(F.col("_score")).alias(name))

@@ -1,4 +1,4 @@
-"""Looking every token of every text up in a word list, keeping the tokens' order."""
+"""Looking tokens up in a word list that travels to the tasks inside the plan."""
 
 import json
 from collections import defaultdict
@@ -7,8 +7,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Word lists up to this many rows travel to the tasks inside the plan; longer ones are joined.
-MAX_INLINE_WORDS = 100_000
+# Curated lists have thousands of words. This bound keeps a wrong table from being collected.
+MAX_WORDS = 1_000_000
 SLOTS_PER_WORD = 2
 
 
@@ -18,33 +18,30 @@ class Vocabulary:
     A token may be listed in several rows, as long as each of its attributes is set in only one.
     """
 
-    def __init__(self, words: DataFrame, max_inline_words: int = MAX_INLINE_WORDS) -> None:
+    def __init__(self, words: DataFrame) -> None:
         self._words = words
         self._attributes = words.drop("token").schema
-        self._max_inline_words = max_inline_words
 
-    def look_up(self, df: DataFrame, tokens: str, entries: str) -> DataFrame:
-        """Add the array ``entries``: the attributes of each of ``tokens``, or null if unlisted."""
-        if self._slots is None:
-            return self._join(df, tokens, entries)
+    def entries(self, tokens: Column | str) -> Column:
+        """The attributes of each of an array of tokens, or null for an unlisted one."""
         slots, size = self._slots
 
         def entry(token: Column) -> Column:
             word = F.lower(token)
             return F.get(slots, F.pmod(F.hash(word), F.lit(size)))[word]
 
-        return df.withColumn(entries, F.transform(tokens, entry))
+        return F.transform(tokens, entry)
 
     @cached_property
-    def _slots(self) -> tuple[Column, int] | None:
-        """The list as a constant array of tiny maps and its size, or None if it is too long.
+    def _slots(self) -> tuple[Column, int]:
+        """The list as a constant array of tiny maps, and that array's size.
 
         Spark scans a map to find a key, so one map of all words would cost a scan per token.
         """
         hashed = self._words.select(F.hash("token"), "token", *self._attributes.names)
-        rows = hashed.coalesce(1).take(self._max_inline_words + 1)
-        if len(rows) > self._max_inline_words:
-            return None
+        rows = hashed.coalesce(1).take(MAX_WORDS + 1)
+        if len(rows) > MAX_WORDS:
+            raise ValueError(f"the word lists may have at most {MAX_WORDS:,} entries")
         size = SLOTS_PER_WORD * len(rows) + 1
         slots = defaultdict(lambda: defaultdict(dict))
         for code, token, *values in rows:
@@ -53,19 +50,3 @@ class Vocabulary:
         text = json.dumps([slots.get(slot) for slot in range(size)])
         schema = f"array<map<string, {self._attributes.simpleString()}>>"
         return F.from_json(F.lit(text), schema), size
-
-    def _join(self, df: DataFrame, tokens: str, entries: str) -> DataFrame:
-        """Give each text a map of just its own listed words. This shuffles, so it is batch only."""
-        merged = F.struct(*[F.max(name).alias(name) for name in self._attributes.names])
-        listed = self._words.groupBy("token").agg(merged.alias("entry"))
-        keyed = df.withColumn("_digest", F.sha2(F.array_join(tokens, " "), 256))
-        used = keyed.select("_digest", F.explode(tokens).alias("token"))
-        own_words = (
-            used.withColumn("token", F.lower("token"))
-            .join(listed, "token")
-            .groupBy("_digest")
-            .agg(F.map_from_entries(F.collect_set(F.struct("token", "entry"))).alias("_words"))
-        )
-        found = F.transform(tokens, lambda token: F.col("_words")[F.lower(token)])
-        matched = keyed.join(own_words, "_digest", "left")
-        return matched.withColumn(entries, found).drop("_digest", "_words")
