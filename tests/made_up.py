@@ -16,6 +16,8 @@ FILLERS = ("but", "the", "results", "4.5%", "東区", "--", "a")
 SEPARATORS = (" ", " ", " ", "  ", "\n", "\t", "\N{NO-BREAK SPACE}", "\N{IDEOGRAPHIC SPACE}")
 BAD_TIMES = (None, "", "n/a", "2021-02-30", "2020-01-05T25:00:00", " 2020-01-05", "2020-01-05\n")
 BAD_BODIES = (None, "", "<html>gone</html>", '{"error":"later"}', '{"results":[{"id":"a', "[1]")
+# Endings that make a body invalid on its own, but not inside some larger JSON text.
+TRAILING_JUNK = (',"x":1', "}]", "}]junk", '},{"a":1', "]", ',{"a":1}', ',{"_seal":1}]')
 
 
 def text(rng: random.Random) -> str:
@@ -77,7 +79,8 @@ def news_pages(rng: random.Random) -> list[tuple]:
     bodies += [*bodies[:8], *BAD_BODIES, bodies[9] + " junk", bodies[9][:-1]]
     tickers = rng.choices(("SPY", "SPY", "AAA", "NEW", "UNLISTED"), k=len(bodies))
     pages = [(n, tickers[n], _fetched(rng), body) for n, body in enumerate(bodies)]
-    return [*pages, (len(pages), "BROKEN", _fetched(rng), None)]
+    broken, fetched = [None, *[bodies[9] + junk for junk in TRAILING_JUNK]], _fetched(rng)
+    return [*pages, *[(n, "BROKEN", fetched, body) for n, body in enumerate(broken, len(pages))]]
 
 
 def posts(rng: random.Random, count: int = 190) -> list[tuple]:
@@ -109,7 +112,9 @@ def mood_payloads(rng: random.Random) -> list[tuple]:
 
     spans = (range(120, -5, -1), range(220, 90, -1))
     bodies = [json.dumps({"data": [entry(number) for number in span]}) for span in spans]
-    return [(n, _fetched(rng), body) for n, body in enumerate([*BAD_BODIES, *bodies])]
+    payloads = [(n, _fetched(rng), body) for n, body in enumerate([*BAD_BODIES, *bodies])]
+    broken = [(-n, payloads[0][1], bodies[1] + junk) for n, junk in enumerate(TRAILING_JUNK, 1)]
+    return [*broken, *payloads]
 
 
 def panel_rows(

@@ -12,12 +12,18 @@ def json_records(body: Column, field: str, record: str) -> Column:
     The result is null if the body is not valid JSON or has no such array. An element that is
     not an object becomes null and keeps its place.
     """
-    records = f"array<struct<{record}>>"
-    # Spark stops reading after the first complete value. Inside an envelope, trailing junk is
-    # the syntax error that it should be.
-    enclosed = F.concat(F.lit('[{"body":'), body, F.lit("}]"))
-    parsed = F.from_json(enclosed, f"array<struct<body: struct<{field}: {records}>>>", _STRICT)
+    # Spark stops reading after the first complete value. So the body is put in an array before a
+    # seal, which comes second only if the body is exactly one value. No body can forge the seal,
+    # as that is its own hash.
+    seal = F.xxhash64(body)
+    enclosed = F.concat(F.lit("["), body, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
+    layout = f"array<struct<{field}: array<struct<{record}>>, _seal: bigint>>"
+
+    def unsealed(parsed: Column) -> Column:
+        intact = F.filter(F.array(parsed), lambda values: F.get(values, 1)["_seal"] == seal)
+        return F.get(F.get(intact, 0), 0)[field]
+
     # One stray element makes the typed parser give up on the array; the slower variant parser
     # only sees the bodies on which that happened.
-    salvaged = F.try_variant_get(F.try_parse_json(enclosed), f"$[0].body.{field}", records)
-    return F.coalesce(F.get(parsed, 0)["body"][field], salvaged)
+    salvaged = F.try_variant_get(F.try_parse_json(enclosed), "$", layout)
+    return F.coalesce(unsealed(F.from_json(enclosed, layout, _STRICT)), unsealed(salvaged))
