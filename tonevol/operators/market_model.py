@@ -4,7 +4,7 @@ Only the benchmark's daily row is moved between tasks. Everything else happens w
 panel already holds each ticker's timeline.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonevol.columns import KEY
@@ -81,25 +81,28 @@ def rolling_beta(
 ) -> DataFrame:
     """Each ticker's ``beta`` and ``alpha`` over its last ``n`` pairs, at most ``span`` of them.
 
-    Spark recomputes a sliding frame for every row. Differences of running sums give the same
-    sums at a cost that does not depend on the span.
+    Spark recomputes a sliding frame for every row. Here the timeline is cut into blocks of one span,
+    so that every span is the tail of one block and the head of the next. That costs the same for
+    any span, and no sum ever holds a value from outside it.
     """
     x, y, order = F.col("excess_market"), F.col("excess_return"), timeline()
     terms = {"sx": x, "sy": y, "sxx": x * x, "sxy": x * y}
     row, n = F.col("row"), F.col("n")
-    running = pairs.withColumns(
-        {
-            "row": F.row_number().over(order),
-            "moved": x != F.lag(x).over(order),
-            **{name: F.sum(term).over(so_far(order)) for name, term in terms.items()},
-        }
-    )
-    spans = running.withColumns(
-        {
-            "n": F.least(row, F.lit(span)),
-            "last_move": F.max(F.when(F.col("moved"), row)).over(so_far(order)),
-            **{name: F.col(name) - F.lag(name, span, 0.0).over(order) for name in terms},
-        }
+    block = Window.partitionBy("ticker", "block")
+    ends = {"tail": so_far(block.orderBy(F.desc("date"))), "head": so_far(block.orderBy("date"))}
+    earlier = {name: F.lag(f"{name}_tail", span - 1, 0.0).over(order) for name in terms}
+    sums = {
+        name: F.col(f"{name}_head") + F.when(row % span > 0, tail).otherwise(0.0)
+        for name, tail in earlier.items()
+    }
+    last_move = F.max(F.when(F.col("moved"), row)).over(so_far(order))
+    spans = (
+        pairs.withColumns({"row": F.row_number().over(order), "moved": x != F.lag(x).over(order)})
+        .withColumn("block", F.ceil(row / span))
+        .withColumns(
+            {f"{name}_{end}": F.sum(term).over(ends[end]) for end in ends for name, term in terms.items()}
+        )
+        .withColumns({"n": F.least(row, F.lit(span)), "last_move": last_move, **sums})
     )
     market_varies = F.col("last_move") > row - n + 1
     beta = F.when(market_varies, F.expr("try_divide(n * sxy - sx * sy, n * sxx - sx * sx)"))
