@@ -1,13 +1,19 @@
 """The boosted-tree models and the reports on them, on a panel with a planted effect of tone."""
 
+import subprocess
+import sys
+from pathlib import Path
+
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import FEW_TREES, assert_same_rows, day, defined, frame, records, to_pandas
-from tonevol.columns import CALM, FEATURES, NEWS_TONE, SENTIMENT_FEATURES, STRESS
+from tonevol.columns import CALM, FEATURES, MARKET_FEATURES, NEWS_TONE, SENTIMENT_FEATURES, STRESS
 from tonevol.operators import boosting
+from tonevol.operators.boosting import STUDY_BOOSTING
 from tonevol.operators.forecast import DirectionForecast
 from tonevol.plans import prediction
 from tonevol.sources.models import ModelStore
@@ -35,15 +41,40 @@ def test_the_full_model_finds_the_effect_on_held_out_rows(table, predicted):
     assert 0.7 < auc_a < auc_b - 0.05
 
 
-def test_a_full_size_fit_ranks_as_well_as_second_order_boosting(spark, data_dir):
-    rows = prediction.direction_features(spark, data_dir)
-    train, test = (rows.where(F.col("split") == split) for split in ("train", "test"))
-    scored = to_pandas(boosting.predict_direction(boosting.train_classifier(train, FEATURES), test))
-    rival = brute_force.boosted_scores(
-        to_pandas(train.orderBy("ticker", "date")), scored, list(FEATURES), boosting.STUDY_BOOSTING
-    )
-    expected = brute_force.auc(scored.vol_up, rival)
-    assert brute_force.auc(scored.vol_up, scored.prob) == pytest.approx(expected, abs=0.03)
+def rival_aucs(train, test):
+    """The AUCs of both models by second-order boosting with the study's settings."""
+    return [
+        brute_force.auc(test.vol_up, brute_force.boosted_scores(train, test, list(names), STUDY_BOOSTING))
+        for names in (MARKET_FEATURES, FEATURES)
+    ]
+
+
+@pytest.fixture(scope="module")
+def sample_rows(data_dir):
+    return to_pandas(defined("direction_features", data_dir)).sort_values(["ticker", "date"])
+
+
+def test_full_size_fits_rank_as_well_as_second_order_boosting(spark, data_dir, sample_rows):
+    expected = rival_aucs(*(sample_rows[sample_rows.split == split] for split in ("train", "test")))
+    auc_a, auc_b = aucs(to_pandas(prediction.direction_predictions(spark, data_dir)))
+    assert auc_a == pytest.approx(expected[0], abs=0.05)
+    assert auc_b == pytest.approx(expected[1], abs=0.03)
+
+
+def test_a_full_size_fold_ranks_as_well_as_second_order_boosting(spark, data_dir, sample_rows):
+    years = np.array([date.year for date in sample_rows.date])
+    expected = rival_aucs(sample_rows[years < 2024], sample_rows[years == 2024])
+    fold = prediction.walk_forward_validation(spark, data_dir, [2024]).first()
+    assert [fold.auc_a, fold.auc_b] == pytest.approx(expected, abs=0.05)
+
+
+def test_a_model_does_not_depend_on_the_number_of_cores(tmp_path):
+    def probabilities(cores):
+        command = [sys.executable, "-m", "tests.fit_on_cores", str(cores), str(tmp_path / str(cores))]
+        subprocess.run(command, cwd=Path(__file__).parents[1], check=True, timeout=600)
+        return pq.read_table(tmp_path / str(cores)).sort_by("id")["prob"].to_pylist()
+
+    assert probabilities(1) == pytest.approx(probabilities(4), abs=1e-12)
 
 
 def test_models_see_neither_test_rows_nor_foreign_features(spark, planted_dir, predicted, tmp_path):

@@ -8,7 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonevol.columns import KEY
@@ -16,8 +16,9 @@ from tonevol.operators.direction import LABEL
 from tonevol.runtime import materialize
 from tonevol.settings import SEED
 
-# Training runs four jobs per tree, so tasks must be neither too small to pay off nor too large.
-MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 15_000, 1_000_000
+# Training runs four jobs per tree, so tasks must be neither too small to pay off nor too many. They
+# start at this size and grow slowly with the table, to 240,000 rows each at a billion rows.
+FIRST_TASK_ROWS, TASK_GROWTH = 15_000, 0.75
 # MLlib boosts the deviance, which is twice the log loss: its gradients and losses are both doubled.
 DEVIANCE_FACTOR = 2
 
@@ -38,19 +39,29 @@ class Boosting:
 STUDY_BOOSTING = Boosting()
 
 
+def class_counts() -> list[Column]:
+    """Aggregates for the number of rows and the number of rises."""
+    return [F.count("*"), F.count_if(F.col(LABEL) == 1)]
+
+
 def train_classifier(
-    train: DataFrame, features: Sequence[str], settings: Boosting = STUDY_BOOSTING
+    train: DataFrame,
+    features: Sequence[str],
+    settings: Boosting = STUDY_BOOSTING,
+    counts: Sequence[int] | None = None,
 ) -> PipelineModel:
-    """Fit the label on the features. With only one class in training, the model predicts that."""
-    rows, rises = train.agg(F.count("*"), F.count_if(F.col(LABEL) == 1)).first()
+    """Fit the label on the features. With only one class in training, the model predicts that.
+
+    The model depends on the rows and settings alone, not on the machines that fit it. ``counts``
+    are the rows' ``class_counts``, if the caller has them already.
+    """
+    rows, rises = counts or train.agg(*class_counts()).first()
     if rises in (0, rows):
         certain = f"SELECT *, {min(rises, 1)}D AS probability FROM __THIS__"
         return PipelineModel([SQLTransformer(statement=certain)])
 
     # Rows are sampled by their place in a partition, so a fixed layout makes the fit repeatable.
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    worthwhile, needed = math.ceil(rows / MIN_ROWS_PER_TASK), math.ceil(rows / MAX_ROWS_PER_TASK)
-    tasks = max(min(worthwhile, cores), needed)
+    tasks = math.ceil((rows / FIRST_TASK_ROWS) ** TASK_GROWTH)
     laid_out = train.repartition(tasks, *KEY).sortWithinPartitions(*KEY)
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     vectors = materialize(assembler.transform(laid_out).select("features", LABEL))

@@ -46,9 +46,9 @@ class ModelStore:
     def model(self, train: DataFrame, features: Sequence[str]) -> PipelineModel:
         """The model of exactly these rows and features."""
         row_hash = F.xxhash64(*KEY, *features, LABEL).cast("decimal(28,0)")
-        rows, checksum = train.agg(F.count("*"), F.sum(row_hash)).first()
-        identity = repr((rows, checksum, list(features), self._settings))
+        *counts, checksum = train.agg(*boosting.class_counts(), F.sum(row_hash)).first()
+        identity = repr((counts, checksum, list(features), self._settings))
         location = self._folder / hashlib.sha256(identity.encode()).hexdigest()[:32]
         return load_or_train(
-            location, lambda: boosting.train_classifier(train, features, self._settings)
+            location, lambda: boosting.train_classifier(train, features, self._settings, counts)
         )
