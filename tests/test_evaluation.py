@@ -2,11 +2,13 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import assert_same_rows, column, day, defined, frame, records, to_pandas
+from tests.support import assert_same_rows, column, day, defined, frame, records, settings, to_pandas
 from tonevol.columns import FEATURES, MARKET_FEATURES
 from tonevol.operators import bootstrap, direction, logistic, roc
+from tonevol.operators.ranking import ROWS_PER_SLICE_SETTING
 from tonevol.plans import prediction
 
 SCORED = "key int, label int, a double, b double"
@@ -78,6 +80,14 @@ def test_slicing_changes_no_resample(spark, scored_rows, request):
     assert_same_rows(resampled(table.repartition(5)), whole, tolerance=0)
 
 
+def test_five_distinct_scores_still_make_small_groups_and_many_tasks(spark):
+    rows = spark.range(100_000).selectExpr("'a' AS variable", "double(id % 5) AS value", "xxhash64(id) AS stream")
+    with settings(spark, {ROWS_PER_SLICE_SETTING: 2_000}):
+        dealt = bootstrap.deal_scores(rows)
+    assert dealt.groupBy(*bootstrap.GROUP).count().agg(F.max("count")).first()[0] < 2_500
+    assert dealt.select(F.spark_partition_id()).distinct().count() > 25
+
+
 def test_both_scores_share_their_resamples(spark, scored_rows):
     table = frame(spark, scored_rows, SCORED).selectExpr("key", "label", "a", "exp(a) AS b")
     result = bootstrap.bootstrap_auc_difference(table, ["key"], "label", "a", "b").first()

@@ -7,6 +7,7 @@ each slice reports three sums per resample, from which the exact weighted AUCs f
 """
 
 import math
+from collections import Counter
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tonevol.functions.significance import is_true
 from tonevol.operators.frames import melt
-from tonevol.operators.ranking import running_totals, slice_cuts, with_slice
+from tonevol.operators.ranking import running_totals, slice_marks, with_slice
 from tonevol.runtime import materialize
 from tonevol.settings import SEED
 
@@ -24,6 +25,9 @@ RESAMPLES = 500
 # Resample 0 weighs every row once, which gives the AUCs of the data as they are.
 ORIGINAL = 0
 
+# The columns that name the rows which one call of the task holds in memory.
+GROUP = ("variable", "_slice", "hand")
+
 # Increment and (shift, multiplier) pairs of the SplitMix64 generator (Steele et al. 2014).
 _GOLDEN_GAMMA = 0x9E3779B97F4A7C15
 _MIXING_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB))
@@ -74,6 +78,20 @@ def _slice_summariser(resamples: int) -> Callable[[pa.Table], pa.Table]:
     return summarise
 
 
+def deal_scores(rows: DataFrame) -> DataFrame:
+    """Partition scores by ``GROUP``, so that neither a group nor a task is much over one slice.
+
+    A score that many rows share is among the marks once for every slice that it fills. It gets a
+    slice of its own, and as no row there beats another, that is dealt out into as many hands.
+    """
+    marks = Counter(slice_marks(rows, "value"))
+    edges = sorted({edge for mark in marks for edge in (mark, math.nextafter(mark, math.inf))})
+    hands = F.from_json(F.lit(str([1, *(marks[edge] + 1 for edge in edges)])), "array<int>")
+    hand = F.pmod("stream", F.get(hands, F.col("_slice").cast("int")))
+    # The rows are few bytes but much work, so their tasks must not be coalesced by size.
+    return with_slice(rows, "value", edges).withColumn("hand", hand).repartition(marks.total() + 1, *GROUP)
+
+
 def resampled_aucs(
     df: DataFrame,
     keys: Sequence[str],
@@ -88,19 +106,9 @@ def resampled_aucs(
     """
     marked = df.withColumns({"is_up": F.col(label) == 1, "stream": F.xxhash64(F.lit(seed), *keys)})
     rows = materialize(melt(marked, scores, keep=["is_up", "stream"]))
-
-    # A score that many rows share is always among the cuts. It gets a slice of its own, and as
-    # no row there beats another, that slice can be dealt out to any number of tasks.
-    cuts = slice_cuts(rows, "value")
-    edges = sorted({edge for cut in cuts for edge in (cut, math.nextafter(cut, math.inf))})
-    hand = F.when(F.col("value").isin(cuts), F.pmod("stream", F.lit(len(cuts) + 1)))
-    parts = ("variable", "_slice", "hand")
     slices = (
-        with_slice(rows, "value", edges)
-        .withColumn("hand", hand)
-        # The rows are few bytes but much work, so their tasks must not be coalesced by size.
-        .repartition(len(cuts) + 1, *parts)
-        .groupBy(*parts)
+        deal_scores(rows)
+        .groupBy(*GROUP)
         .applyInArrow(
             _slice_summariser(resamples),
             "variable string, _slice double, resample bigint, up double, down double, net double",

@@ -24,10 +24,11 @@ MAX_SLICES = 20_000
 SAMPLES_PER_SLICE = 30
 
 
-def slice_cuts(df: DataFrame, column: str) -> list[float]:
-    """Ascending values that cut a column into about equal slices; none if one slice will do.
+def slice_marks(df: DataFrame, column: str) -> list[float]:
+    """A column's values at about equal numbers of rows apart; none if one slice will do.
 
-    The cuts come from a sample and affect only the balance of the work, never a result.
+    A value that fills several slices is listed as often. The marks come from a sample and affect
+    only the balance of the work, never a result.
     """
     rows = df.count()
     size = int(df.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
@@ -37,7 +38,12 @@ def slice_cuts(df: DataFrame, column: str) -> list[float]:
     fraction = min(1.0, slices * SAMPLES_PER_SLICE / rows)
     sample = sorted(row[0] + 0.0 for row in df.select(column).sample(fraction, SEED).collect())
     step = max(1, len(sample) // slices)
-    return sorted({value for value in sample[step::step] if math.isfinite(value)})
+    return [value for value in sample[step::step] if math.isfinite(value)]
+
+
+def slice_cuts(df: DataFrame, column: str) -> list[float]:
+    """Ascending, distinct values that cut a column into slices."""
+    return sorted(set(slice_marks(df, column)))
 
 
 def with_slice(df: DataFrame, column: str, cuts: Sequence[float]) -> DataFrame:
