@@ -6,7 +6,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests import brute_force
+from tests import brute_force, made_up
 from tests.support import column, frame
 from tonevol.functions import labels, numeric, significance, times
 from tonevol.functions.moments import pearson, sample_std
@@ -21,6 +21,27 @@ def evaluate(spark, function, inputs, *types):
     return column(table.withColumn("result", function(*map(F.col, names))), "result", "n")
 
 
+def test_further_time_forms_are_read_only_on_request(spark):
+    valid = {
+        "03/01/2020": datetime(2020, 3, 1),
+        "3/1/2020 23:30": datetime(2020, 3, 1, 23, 30),
+        "12/31/2020 3:04:05": datetime(2020, 12, 31, 3, 4, 5),
+        "Fri Mar 1 23:30:00 -0500 2020": datetime(2020, 3, 2, 4, 30),
+        "SUN, 01 MAR 2020 3:30:00 +0530": datetime(2020, 2, 29, 22),
+        "sun, 1 mar 2020 23:30:00 gmt": datetime(2020, 3, 1, 23, 30),
+        "Sep 09, 2020": datetime(2020, 9, 9),
+        "Mar 1, 2020 12:05 am": datetime(2020, 3, 1, 0, 5),
+        "Mar 1, 2020 12:05 PM": datetime(2020, 3, 1, 12, 5),
+    }
+    invalid = ["02/30/2020", "13/01/2020", "3/1/20", "3/1/2020 24:00", " 3/1/2020", "3/1/2020\n", "3/1/0000"]
+    invalid += ["Mar 1, 2020 0:30 AM", "Mar 1, 2020 11:30", "March 1, 2020", "Mär 1, 2020", "Mar  1, 2020"]
+    invalid += ["Xyz, 1 Mar 2020 23:30:00 GMT", "Sun, 1 Mar 2020 23:30:60 GMT", "Sun Mar 1 3:30:00 GMT 2020", None]
+    texts = [*valid, *invalid]
+    parsed = evaluate(spark, lambda text: times.parse_instant(text, list(times.TIME_FORMS)), texts, "string")
+    assert parsed == [valid.get(text) for text in texts]
+    assert set(evaluate(spark, times.parse_instant, texts, "string")) == {None}
+
+
 def test_time_texts_are_read_as_utc(spark):
     cases = {
         "2020-03-01": datetime(2020, 3, 1),
@@ -101,6 +122,8 @@ def test_only_valid_json_with_the_array_gives_records(spark):
         "{'data': [{'id': 'a'}]}": None,
         '[{"data": [{"id": "a"}]}]': None,
         '{"data": {"id": "a"}}': None,
+        **{'{"data": [{"id": "a"}]}' + junk: None for junk in made_up.TRAILING_JUNK},
+        **{'{"data": [{"id": "a"}, 5]}' + junk: None for junk in made_up.TRAILING_JUNK},
     }
     ids = evaluate(spark, lambda body: json_records(body, "data", "id: string").id, cases, "string")
     assert ids == list(cases.values())

@@ -1,5 +1,8 @@
 """Strict parsing of the feeds' time texts into UTC instants and days."""
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,11 +16,57 @@ _OFFSET = r"Z|[+-]\d\d:\d\d"
 TIME_TEXT = rf"^{_DAY}(?:[T ]{_CLOCK}(?:{_OFFSET})?)?\z"
 
 
-def parse_instant(text: Column) -> Column:
-    """The instant that an ISO 8601 day or time names, or null. No offset means UTC."""
+class TimeForm(NamedTuple):
+    """A way of writing times: the ``shape`` of the whole text, and Spark's ``pattern`` for its group.
+
+    The pattern must read an offset. For a form that has none, ``suffix`` supplies it.
+    """
+
+    shape: str
+    pattern: str
+    suffix: str = ""
+
+    def parse(self, text: Column) -> Column:
+        """The instant that a text of this form names, in any case of letters, or null."""
+        group = F.regexp_extract(text, rf"(?i)^{self.shape}\z", 1)
+        parsed = F.try_to_timestamp(F.concat(group, F.lit(self.suffix)), F.lit(self.pattern))
+        return F.when(group != "", parsed)
+
+
+_WEEKDAY, _MONTH, _YEAR = "(?:mon|tue|wed|thu|fri|sat|sun)", "[a-z]{3}", r"(?!0000)\d{4}"
+_MINUTE = r"(?:[01]?\d|2[0-3]):\d\d"
+_MAIL_TIME = rf"\d\d? {_MONTH} {_YEAR} {_MINUTE}:\d\d"
+_UTC = " +0000"
+# The forms besides ISO 8601 that can be switched on, each under an example.
+TIME_FORMS = {
+    # 3/1/2020 23:30
+    "month-first": TimeForm(
+        rf"(\d\d?/\d\d?/{_YEAR}(?: {_MINUTE}(?::\d\d)?)?)", "M/d/yyyy[ H:mm[:ss]] xx", _UTC
+    ),
+    # Sun Mar 01 23:30:00 -0500 2020
+    "year-last": TimeForm(
+        rf"{_WEEKDAY} ({_MONTH} \d\d? {_MINUTE}:\d\d [+-]\d{{4}} {_YEAR})", "MMM d H:mm:ss xx yyyy"
+    ),
+    # Sun, 1 Mar 2020 23:30:00 +0530
+    "mail": TimeForm(rf"{_WEEKDAY}, ({_MAIL_TIME} [+-]\d{{4}})", "d MMM yyyy H:mm:ss xx"),
+    # Sun, 01 Mar 2020 23:30:00 GMT
+    "http": TimeForm(rf"{_WEEKDAY}, ({_MAIL_TIME}) GMT", "d MMM yyyy H:mm:ss xx", _UTC),
+    # Mar 1, 2020 11:30 PM
+    "month-name": TimeForm(
+        rf"({_MONTH} \d\d?, {_YEAR}(?: (?:0?[1-9]|1[0-2]):\d\d [ap]m)?)", "MMM d, yyyy[ h:mm a] xx", _UTC
+    ),
+}
+
+
+def parse_instant(text: Column, forms: Sequence[str] = ()) -> Column:
+    """The instant that a text names in ISO 8601 or one of the named ``TIME_FORMS``, or null.
+
+    No offset means UTC, and no clock means midnight.
+    """
     has_offset = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
     suffix = F.when(F.octet_length(text) == 10, "T00:00:00Z").when(has_offset, "").otherwise("Z")
-    return F.when(text.rlike(TIME_TEXT), F.concat(text, suffix).try_cast("timestamp"))
+    iso = F.when(text.rlike(TIME_TEXT), F.concat(text, suffix).try_cast("timestamp"))
+    return F.coalesce(iso, *[TIME_FORMS[name].parse(text) for name in forms])
 
 
 def epoch_to_date(seconds: Column) -> Column:

@@ -28,14 +28,14 @@ def _find(feed: DataFrame, names: Sequence[str]) -> str | None:
     return next(iter(present(feed, names)), None)
 
 
-def _instant(feed: DataFrame) -> Column:
+def _instant(feed: DataFrame, time_forms: Sequence[str] = ()) -> Column:
     """Each post's time; null throughout for a feed that lacks a time or a text column."""
     time = _find(feed, TIME_NAMES)
     if time is None or _find(feed, TEXT_NAMES) is None:
         return F.lit(None).cast("timestamp")
     if isinstance(feed.schema[time].dataType, TimestampType):
         return F.col(time)
-    return parse_instant(F.col(time).cast("string"))
+    return parse_instant(F.col(time).cast("string"), time_forms)
 
 
 def _typed(feed: DataFrame, name: str | None, kind: type | UnionType, data_type: str) -> Column:
@@ -44,33 +44,41 @@ def _typed(feed: DataFrame, name: str | None, kind: type | UnionType, data_type:
     return (F.col(name) if applies else F.lit(None)).try_cast(data_type)
 
 
-def normalize_feed(feed: DataFrame, name: str, keep: Sequence[str] = ()) -> DataFrame:
-    """Map a feed to ``feed, post_id, date, text, label_word, label_code``, then ``keep``.
+def date_feed(
+    feed: DataFrame, name: str, keep: Sequence[str] = (), time_forms: Sequence[str] = ()
+) -> DataFrame:
+    """Map a feed to ``feed, post_id, date, text, label_word, label_code``, ``keep`` and ``posted_at``.
 
-    Posts without a valid time are dropped.
+    Times are ISO 8601 or in one of the named ``time_forms``; any other gives a null date.
     """
     text, label = _find(feed, TEXT_NAMES), _find(feed, LABEL_NAMES)
-    return (
-        feed.select(
-            F.lit(name).alias("feed"),
-            _typed(feed, feed.columns[0], IntegralType | StringType, "bigint").alias("post_id"),
-            evaluated_once(_instant(feed)).alias("date"),
-            (F.col(text) if text else F.lit(None)).cast("string").alias("text"),
-            _typed(feed, label, StringType, "string").alias("label_word"),
-            _typed(feed, label, IntegralType, "int").alias("label_code"),
-            *keep,
-        )
-        .withColumn("date", utc_date(F.col("date")))
-        .where(F.isnotnull("date"))
-    )
+    return feed.select(
+        F.lit(name).alias("feed"),
+        _typed(feed, feed.columns[0], IntegralType | StringType, "bigint").alias("post_id"),
+        evaluated_once(_instant(feed, time_forms)).alias("date"),
+        (F.col(text) if text else F.lit(None)).cast("string").alias("text"),
+        _typed(feed, label, StringType, "string").alias("label_word"),
+        _typed(feed, label, IntegralType, "int").alias("label_code"),
+        *keep,
+    ).withColumns({"date": utc_date(F.col("date")), "posted_at": F.col("date")})
+
+
+def normalize_feed(
+    feed: DataFrame, name: str, keep: Sequence[str] = (), time_forms: Sequence[str] = ()
+) -> DataFrame:
+    """The posts of ``date_feed`` that have a valid time, without ``posted_at``."""
+    return date_feed(feed, name, keep, time_forms).where(F.isnotnull("date")).drop("posted_at")
 
 
 def first_usable_feed(
-    feeds: Iterable[tuple[str, DataFrame]], period: Period, min_posts: int = MIN_POSTS
+    feeds: Iterable[tuple[str, DataFrame]],
+    period: Period,
+    min_posts: int = MIN_POSTS,
+    time_forms: Sequence[str] = (),
 ) -> tuple[str, DataFrame] | None:
     """The first named feed with ``min_posts`` posts in the period. Reads no further than that."""
     for name, feed in feeds:
-        dates = normalize_feed(feed, name).where(period.contains()).select("date")
+        dates = normalize_feed(feed, name, time_forms=time_forms).where(period.contains()).select("date")
         if len(dates.take(min_posts)) == min_posts:
             return name, feed
         logger.warning("feed %s has fewer than %d usable posts in the period", name, min_posts)
