@@ -33,6 +33,7 @@ TABLES = {
         "fetched_at": "timestamp",
     },
     "lexicon": {"token": "string", "valence": "double"},
+    "lexicon_lines": {"line_id": "bigint", "line": "string"},
     "modifier_words": {"token": "string", "kind": "string"},
     "crisis_periods": {"period_name": "string", "start_date": "date", "end_date": "date"},
     "saved_panel": DELIVERED_PANEL,
