@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonevol.sources import schemas
-from tonevol.sources.panel_files import CSV_READ_OPTIONS
+from tonevol.sources.panel_files import READ_OPTIONS
 from tonevol.sources.storage import Location
 
-READ_OPTIONS = {"parquet": {}, "csv": CSV_READ_OPTIONS, "json": {}}
-
 # Below this many stored bytes per core, a table has too few row groups to keep the cores busy.
 SPREAD_BYTES_PER_CORE = 16 * 1024 * 1024
 
@@ -57,14 +55,14 @@ class Catalog:
         path, fmt = self.locate(name)
         return self.spark.read.load(path, fmt, inferSchema=True, **READ_OPTIONS[fmt])
 
-    def read_stream(self, name: str, files_per_batch: int) -> DataFrame:
-        """The table's present and future files as a stream, with the declared schema."""
+    def read_stream(self, name: str, files_per_batch: int, schema: str | None = None) -> DataFrame:
+        """The table's present and future files as a stream, by default with the declared schema."""
         _, fmt = self.locate(name)
         # A file stream accepts a folder or a pattern, and a pattern also matches a single file.
         return self.spark.readStream.load(
             f"{self.folder}/{{{name}.{fmt}}}",
             fmt,
-            schemas.ddl(schemas.TABLES[name]),
+            schema or schemas.ddl(schemas.TABLES[name]),
             maxFilesPerTrigger=files_per_batch,
             **READ_OPTIONS[fmt],
         )

@@ -23,6 +23,7 @@ _CSV_DIALECT = {
 }
 CSV_WRITE_OPTIONS = {**_CSV_DIALECT, "lineSep": "\n", "nullValue": "", "emptyValue": ""}
 CSV_READ_OPTIONS = {**_CSV_DIALECT, "multiLine": True, "enforceSchema": False}
+READ_OPTIONS = {"parquet": {}, "csv": CSV_READ_OPTIONS, "json": {}}
 
 # Quoted line breaks make a CSV file unsplittable, so no file may outgrow one task.
 ROWS_PER_CSV_FILE = 500_000
@@ -54,10 +55,14 @@ def read_panel(
     Parquet files carry their own types. In the text formats a value that does not fit its
     declared type becomes null.
     """
-    if fmt == "csv":
-        stored = _read_csv(spark, path, schema)
-    else:
-        stored = spark.read.load(path, fmt)
+    stored = spark.read.load(path, fmt, stored_schema(spark, path, fmt, schema), **READ_OPTIONS[fmt])
+    return declared_columns(stored, fmt, schema)
+
+
+def declared_columns(
+    stored: DataFrame, fmt: str, schema: Mapping[str, str] = schemas.DELIVERED_PANEL
+) -> DataFrame:
+    """Those columns of ``schema`` that a panel read with its ``stored_schema`` has."""
     present = {name.lower() for name in stored.columns}
     if fmt == "parquet":
         return stored.selectExpr(*[name for name in schema if name in present])
@@ -66,7 +71,12 @@ def read_panel(
     )
 
 
-def _read_csv(spark: SparkSession, path: str, schema: Mapping[str, str]) -> DataFrame:
+def stored_schema(
+    spark: SparkSession, path: str, fmt: str, schema: Mapping[str, str] = schemas.DELIVERED_PANEL
+) -> str:
+    """The columns of a panel's files, with the types to read them as."""
+    if fmt != "csv":
+        return spark.read.load(path, fmt).schema.toDDL()
     header = spark.read.csv(path, **CSV_READ_OPTIONS).columns
     declared = {name: schema.get(name.lower(), "string") for name in header}
     # Tools without nullable integers write 53 as 53.0 once a column has a gap.
@@ -74,7 +84,7 @@ def _read_csv(spark: SparkSession, path: str, schema: Mapping[str, str]) -> Data
         name: "decimal(19,0)" if data_type in ("int", "bigint") else data_type
         for name, data_type in declared.items()
     }
-    return spark.read.csv(path, schemas.ddl(lenient), **CSV_READ_OPTIONS)
+    return schemas.ddl(lenient)
 
 
 def write_report(lines: DataFrame, folder: str, name: str) -> str:
