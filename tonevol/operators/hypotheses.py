@@ -13,8 +13,8 @@ from tonevol.columns import CALM, HIGH_TONE, KEY, LOW_TONE, NEWS_TONE, STRESS
 from tonevol.functions.labels import market_regime, quantile_group
 from tonevol.functions.moments import pearson, sample_std
 from tonevol.functions.significance import is_true, stars
-from tonevol.operators.correlation import linear_fits
-from tonevol.operators.distributions import with_group_quantiles
+from tonevol.operators.correlation import linear_fits, trace_lines
+from tonevol.operators.distributions import kde, with_group_quantiles
 from tonevol.operators.frames import padded, present
 from tonevol.operators.regression import ols_hc3
 from tonevol.operators.series import timeline, whole_ticker
@@ -26,6 +26,7 @@ INPUT_COLUMNS = (NEWS_TONE, *CONTROLS)
 Z_95_ROUNDED = 1.96
 # Spreads and correlations below this count as none.
 NEGLIGIBLE = 1e-8
+SMALLEST_DENSITY = 1e-12
 
 
 def sentiment_days(panel: DataFrame) -> DataFrame:
@@ -75,6 +76,12 @@ def group_means(days: DataFrame) -> DataFrame:
     )
 
 
+def volatility_density(days: DataFrame) -> DataFrame:
+    """The kernel density of next-day volatility for each ticker and tone group."""
+    density = F.when(F.col("density") < SMALLEST_DENSITY, 0.0).otherwise(F.col("density"))
+    return kde(days, "vol_next", ["ticker", "sent_group"]).withColumn("density", density)
+
+
 def regime_pivot(days: DataFrame) -> DataFrame:
     """Mean next-day volatility per ticker and tone group, with one column for each regime."""
     table = days.groupBy("ticker", "sent_group").pivot("regime", [CALM, STRESS]).avg("vol_next")
@@ -120,6 +127,11 @@ def regime_fits(days: DataFrame) -> DataFrame:
     return linear_fits(days, "sentiment", "vol_next", ["ticker", "regime"], NEGLIGIBLE)
 
 
+def regime_lines(days: DataFrame) -> DataFrame:
+    """The lines of ``regime_fits``, traced point by point."""
+    return trace_lines(regime_fits(days)).select("ticker", "regime", "point_no", "x", "fitted")
+
+
 def regime_slopes(days: DataFrame) -> DataFrame:
     """Slope, correlation and significance of ``regime_fits``."""
     marks = stars(F.col("p"), otherwise="n.s.")

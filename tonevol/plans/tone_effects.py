@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonevol.columns import CALM, KEY, NEUTRAL_TONE, STRESS
-from tonevol.operators import correlation, distributions, hypotheses
+from tonevol.operators import hypotheses
 from tonevol.operators.frames import with_every_label
 from tonevol.operators.sampling import sample_n
 from tonevol.plans.inputs import cleaned_panel
-from tonevol.runtime import materialize, output_folder
+from tonevol.runtime import cached, materialize, output_folder
 from tonevol.sources.panel_files import write_tables
 
 ALL_ROWS = "all"
-SMALLEST_DENSITY = 1e-12
 
 
 def sentiment_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +20,7 @@ def sentiment_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def asymmetry_tables(days: DataFrame) -> dict[str, DataFrame]:
-    """The first hypothesis' test, group table and regression, from checkpointed days."""
+    """The first hypothesis' test, group table and regression, from cached days."""
     return {
         "sentiment_asymmetry_test": hypotheses.asymmetry_test(days),
         "sentiment_group_means": hypotheses.group_means(days),
@@ -30,7 +29,7 @@ def asymmetry_tables(days: DataFrame) -> dict[str, DataFrame]:
 
 
 def amplification_tables(days: DataFrame) -> dict[str, DataFrame]:
-    """The second hypothesis' test, slopes and regression, from checkpointed days."""
+    """The second hypothesis' test, slopes and regression, from cached days."""
     regression = materialize(hypotheses.interaction_regression(days))
     return {
         "crisis_amplification_test": hypotheses.amplification_test(days, regression),
@@ -46,8 +45,9 @@ def sentiment_asymmetry_test(
 
     Also writes the test, its group table and its regression to ``output_dir``.
     """
-    tables = asymmetry_tables(materialize(sentiment_days(spark, data_dir)))
-    stored = write_tables(spark, tables, output_folder(spark, output_dir, "asymmetry"))
+    folder = output_folder(spark, output_dir, "asymmetry")
+    with cached(sentiment_days(spark, data_dir)) as days:
+        stored = write_tables(spark, asymmetry_tables(days), folder)
     return stored["sentiment_asymmetry_test"]
 
 
@@ -58,8 +58,9 @@ def crisis_amplification_test(
 
     Also writes the test, its regime slopes and its regression to ``output_dir``.
     """
-    tables = amplification_tables(materialize(sentiment_days(spark, data_dir)))
-    stored = write_tables(spark, tables, output_folder(spark, output_dir, "amplification"))
+    folder = output_folder(spark, output_dir, "amplification")
+    with cached(sentiment_days(spark, data_dir)) as days:
+        stored = write_tables(spark, amplification_tables(days), folder)
     return stored["crisis_amplification_test"]
 
 
@@ -70,9 +71,7 @@ def sentiment_group_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def volatility_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kernel density of next-day volatility for each ticker and tone group."""
-    curves = distributions.kde(sentiment_days(spark, data_dir), "vol_next", ["ticker", "sent_group"])
-    density = F.col("density")
-    return curves.withColumn("density", F.when(density < SMALLEST_DENSITY, 0.0).otherwise(density))
+    return hypotheses.volatility_density(sentiment_days(spark, data_dir))
 
 
 def _regression_days(spark: SparkSession, data_dir: str, complete_rows: bool) -> DataFrame:
@@ -109,8 +108,7 @@ def regime_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regime_trend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted line of next-day volatility on tone, traced for each ticker and regime."""
-    lines = correlation.trace_lines(hypotheses.regime_fits(sentiment_days(spark, data_dir)))
-    return lines.select("ticker", "regime", "point_no", "x", "fitted")
+    return hypotheses.regime_lines(sentiment_days(spark, data_dir))
 
 
 def group_regime_pivot(spark: SparkSession, data_dir: str) -> DataFrame:

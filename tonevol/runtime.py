@@ -4,8 +4,9 @@ import logging
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -30,10 +31,6 @@ def create_session(
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # A build generates about 200 classes, twice as many as Spark keeps compiled by default.
         "spark.sql.codegen.cache.maxEntries": "1000",
-        # The streams keep state without expiry, which belongs on disk rather than on the heap.
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
         # Recording the call site of every column expression doubles the time to build a plan.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
@@ -74,7 +71,7 @@ def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> str:
     default_root = tempfile.gettempdir() if _is_local(spark) else spark.conf.get("spark.sql.warehouse.dir")
     root = spark.conf.get(OUTPUT_DIR_SETTING, default_root)
     folder = chosen or f"{root}/tonevol-{purpose}-{uuid.uuid4().hex}"
-    logger.info("Writing the %s output to %s", purpose, folder)
+    logger.info("writing the %s output to %s", purpose, folder)
     return folder
 
 
@@ -84,6 +81,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` on the executors for a while. Unlike a checkpoint, this keeps its partitioning."""
+    df.persist().count()
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 def concurrently(spark: SparkSession, tasks: Mapping[K, Callable[[], V]]) -> dict[K, V]:
     """Run independent Spark actions side by side, so that one fills the cores another leaves."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

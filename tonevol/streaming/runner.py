@@ -1,15 +1,19 @@
 """Running a stream into a stored table, resumably."""
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tonevol.sources.stored_tables import KeyedTable
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -40,6 +44,21 @@ def distinct_rows(stream: DataFrame, identity: str) -> DataFrame:
     return stream.mapInArrow(thinned, stream.schema).dropDuplicates([identity])
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Give the streams started meanwhile RocksDB, unless the session has chosen a state store.
+
+    Their state never expires, so it does not belong on the heap.
+    """
+    chosen = spark.conf.get(STATE_STORE_SETTING, None)
+    spark.conf.set(STATE_STORE_SETTING, chosen or ROCKSDB)
+    try:
+        yield
+    finally:
+        if not chosen:
+            spark.conf.unset(STATE_STORE_SETTING)
+
+
 def run(writer: DataStreamWriter, folder: str, pace: Pace) -> None:
     """Run a stream until it stops, keeping its progress and state under ``folder``."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
@@ -64,5 +83,6 @@ def keep_current(aggregate: DataFrame, keys: Sequence[str], folder: str, pace: P
     The stream emits each changed group's complete figures, so a replayed batch does no harm.
     """
     table = KeyedTable(aggregate.sparkSession, folder, dict(aggregate.dtypes), keys)
-    for_each_batch(aggregate, table.upsert, folder, pace)
+    with _state_on_disk(aggregate.sparkSession):
+        for_each_batch(aggregate, table.upsert, folder, pace)
     return table.read()
