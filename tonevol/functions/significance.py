@@ -56,6 +56,13 @@ def student_upper_tail(t: Column, dof: Column) -> Column:
     return F.when(t > 0, _flush(tail)).otherwise(1 - tail)
 
 
+def fisher_upper_tail(f: Column, first_dof: Column, second_dof: Column) -> Column:
+    """P(F > f) for Fisher's F on the two degrees of freedom."""
+    share = second_dof / (second_dof + first_dof * f)
+    tail = _special("Beta", "regularizedBeta", share, second_dof / 2, first_dof / 2)
+    return F.when(f.isNotNull(), _flush(tail))
+
+
 def correlation_p(r: Column, n: Column) -> Column:
     """The two-sided probability of a correlation ``r`` over ``n`` pairs; null below three."""
     t = r * F.sqrt(F.try_divide(n - 2, (1 - r) * (1 + r)))

@@ -6,16 +6,17 @@ from itertools import combinations, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonevol.columns import NEWS_MEASURES, NEWS_TONE, VOLATILITIES
+from tonevol.columns import KEY, NEWS_MEASURES, NEWS_TONE, VOLATILITIES
 from tonevol.functions.labels import display_name
 from tonevol.functions.moments import pearson, sample_std
 from tonevol.functions.numeric import percent
 from tonevol.functions.significance import stars
 from tonevol.operators import distributions
 from tonevol.operators.correlation import pairwise_correlations, with_correlation_p
-from tonevol.operators.frames import melt, padded, present, with_every_label
+from tonevol.operators.frames import melt, padded, present, union_blocks, with_every_label
 from tonevol.operators.ranking import with_position
-from tonevol.operators.series import tag_periods
+from tonevol.operators.sampling import sample_n
+from tonevol.operators.series import rolling_mean, tag_periods
 from tonevol.settings import TRADING_DAYS
 
 KEY_VARIABLES = (*VOLATILITIES, "returns", "vix", NEWS_TONE, "fear_greed_value")
@@ -32,7 +33,9 @@ CORRELATED = (
     *NEWS_MEASURES,
 )
 INFLUENCES = (*NEWS_MEASURES, "fear_greed_value", "fear_greed_numeric", "vix", "covid_trend")
+SENTIMENT_MEASURES = (NEWS_TONE, "fear_greed_numeric", "fear_greed_value")
 
+HISTOGRAM_BINS, SMOOTHING_ROWS, SCATTER_POINTS = 60, 7, 5_000
 OUTLIER_REACH, WHISKER_REACH = 3.0, 1.5
 BOX_FIGURES = ("n", "q1", "median", "q3", "whisker_low", "whisker_high", "n_beyond")
 RANKING_DECIMALS = 9
@@ -161,3 +164,26 @@ def correlation_report(correlations: DataFrame) -> DataFrame:
     cells = [F.max(F.when(F.col("target") == name, cell)).alias(name) for name in VOLATILITIES]
     variable = F.col("driver_label").alias("variable")
     return correlations.groupBy(variable).agg(F.max("n").alias("n"), *cells)
+
+
+def smoothed_tone(panel: DataFrame, rows: int = SMOOTHING_ROWS) -> DataFrame:
+    """News tone beside its mean over each ticker's last ``rows`` values."""
+    tone = padded(panel, [NEWS_TONE]).select(*KEY, F.col(NEWS_TONE).alias("sentiment"))
+    return rolling_mean(tone, "sentiment", rows)
+
+
+def tagged_volatility(panel: DataFrame, periods: DataFrame) -> DataFrame:
+    """Every ticker-day's volatility with the period that it falls in."""
+    return tag_periods(panel, periods).select(*KEY, "period_name", "volatility_21d")
+
+
+def scatter_points(panel: DataFrame, size: int = SCATTER_POINTS) -> DataFrame:
+    """A repeatable sample of each sentiment measure beside volatility. Reads the panel once for each."""
+
+    def drawn(measure: str) -> DataFrame:
+        known = padded(panel, [measure]).dropna(subset=[measure])
+        x = F.col(measure).cast("double").alias("x")
+        points = known.select(F.lit(measure).alias("variable"), *KEY, x, "volatility_21d")
+        return sample_n(points, size, ["variable", *KEY])
+
+    return union_blocks(map(drawn, SENTIMENT_MEASURES))

@@ -3,16 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonevol.columns import KEY, NEWS_TONE
+from tonevol.columns import NEWS_TONE
 from tonevol.functions.moments import pearson
-from tonevol.operators import correlation, distributions, series, summaries
-from tonevol.operators.frames import melt, padded, present, union_blocks
-from tonevol.operators.sampling import sample_n
+from tonevol.operators import autoregression, correlation, distributions, series, summaries
+from tonevol.operators.frames import melt, padded, present
+from tonevol.operators.summaries import HISTOGRAM_BINS, SCATTER_POINTS, SENTIMENT_MEASURES, SMOOTHING_ROWS
 from tonevol.plans.inputs import cleaned_panel
 from tonevol.runtime import materialize
 from tonevol.sources.catalog import Catalog
 
-SENTIMENT_MEASURES = (NEWS_TONE, "fear_greed_numeric", "fear_greed_value")
+# Each direction of the Granger test, as its cause and its effect.
+DIRECTIONS = {
+    "sentiment_to_volatility": (NEWS_TONE, "parkinson_vol"),
+    "volatility_to_sentiment": ("parkinson_vol", NEWS_TONE),
+}
+REGRESSED_SERIES = ("parkinson_vol", "returns", "vix", NEWS_TONE)
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 RANK_ERROR = 0.0005
 TREND_COLUMNS = ("variable", "point_no", "x", "fitted", "n", "slope", "intercept", "r", "p")
@@ -28,7 +33,7 @@ def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.describe_columns(cleaned_panel(spark, data_dir, summaries.DESCRIBED))
 
 
-def feature_histograms(spark: SparkSession, data_dir: str, bins: int = 60) -> DataFrame:
+def feature_histograms(spark: SparkSession, data_dir: str, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Equal-width histograms of the key variables, with their mean and median."""
     return summaries.histograms(cleaned_panel(spark, data_dir, summaries.KEY_VARIABLES), bins)
 
@@ -64,18 +69,15 @@ def peak_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.peak_volatility(cleaned_panel(spark, data_dir, []))
 
 
-def rolling_sentiment_mean(spark: SparkSession, data_dir: str, rows: int = 7) -> DataFrame:
+def rolling_sentiment_mean(spark: SparkSession, data_dir: str, rows: int = SMOOTHING_ROWS) -> DataFrame:
     """News tone smoothed over each ticker's last trading rows."""
-    panel = padded(cleaned_panel(spark, data_dir, [NEWS_TONE]), [NEWS_TONE])
-    tone = panel.select(*KEY, F.col(NEWS_TONE).alias("sentiment"))
-    return series.rolling_mean(tone, "sentiment", rows)
+    return summaries.smoothed_tone(cleaned_panel(spark, data_dir, [NEWS_TONE]), rows)
 
 
 def tag_crisis_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ticker-day's volatility, labelled with the crisis that it falls in."""
     periods = Catalog(spark, data_dir).read("crisis_periods")
-    tagged = series.tag_periods(cleaned_panel(spark, data_dir, []), periods)
-    return tagged.select(*KEY, "period_name", "volatility_21d")
+    return summaries.tagged_volatility(cleaned_panel(spark, data_dir, []), periods)
 
 
 def crisis_period_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,21 +112,27 @@ def sentiment_lead_lag(spark: SparkSession, data_dir: str, reach: int = 10) -> D
     )
 
 
-def scatter_sample(spark: SparkSession, data_dir: str, size: int = 5_000) -> DataFrame:
-    """A repeatable uniform sample of each sentiment measure, for plotting against volatility."""
-    panel = padded(cleaned_panel(spark, data_dir, SENTIMENT_MEASURES), SENTIMENT_MEASURES)
-    rows = materialize(panel.drop("parkinson_vol"))
+def sentiment_granger_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker, whether past news tone helps to predict volatility beyond its own past, and the reverse.
+
+    Each direction is tested with one to five lags. A test is null on fewer than 50 complete rows,
+    with dependent terms, or with a perfect fit.
+    """
+    return autoregression.granger_tests(cleaned_panel(spark, data_dir, [NEWS_TONE]), DIRECTIONS)
+
 
-    def drawn(measure: str) -> DataFrame:
-        points = rows.dropna(subset=[measure]).select(
-            F.lit(measure).alias("variable"),
-            *KEY,
-            F.col(measure).cast("double").alias("x"),
-            "volatility_21d",
-        )
-        return sample_n(points, size, ["variable", *KEY])
+def stationarity_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each ticker's series have a unit root, which can make the study's regressions spurious.
 
-    return union_blocks(map(drawn, SENTIMENT_MEASURES))
+    A test is null on fewer than 50 values, with dependent terms, or with a perfect fit.
+    """
+    return autoregression.unit_root_tests(cleaned_panel(spark, data_dir, REGRESSED_SERIES), REGRESSED_SERIES)
+
+
+def scatter_sample(spark: SparkSession, data_dir: str, size: int = SCATTER_POINTS) -> DataFrame:
+    """A repeatable uniform sample of each sentiment measure, for plotting against volatility."""
+    panel = cleaned_panel(spark, data_dir, SENTIMENT_MEASURES)
+    return summaries.scatter_points(materialize(panel.drop("parkinson_vol")), size)
 
 
 def _trend_lines(points: DataFrame) -> DataFrame:
@@ -138,6 +146,6 @@ def sentiment_trend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _trend_lines(melt(panel, present(panel, SENTIMENT_MEASURES), ["volatility_21d"], value="x"))
 
 
-def scatter_trend_lines(spark: SparkSession, data_dir: str, size: int = 5_000) -> DataFrame:
+def scatter_trend_lines(spark: SparkSession, data_dir: str, size: int = SCATTER_POINTS) -> DataFrame:
     """The same lines fitted to the points of ``scatter_sample``, to be drawn through them."""
     return _trend_lines(scatter_sample(spark, data_dir, size))
