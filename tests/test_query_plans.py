@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from tests.support import shuffled_bytes
 from tonevol.jobs import JOBS
+from tonevol.operators import hypotheses
+from tonevol.runtime import cached
 
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
@@ -61,3 +64,17 @@ def test_filtering_on_a_score_does_not_score_again(spark, tiny_dir, capsys):
 def test_repeats_are_reduced_before_the_shuffle(plan_of):
     assert "partial_min_by" in plan_of("price_features")
     assert "row_number(), 3, Partial" in plan_of("first_volatility_rows")
+
+
+def test_news_off_the_calendar_is_dropped_before_it_is_scored(plan_of):
+    # A formatted plan describes its steps from the scan upward.
+    steps = plan_of("daily_news_sentiment").split("\n\n")
+    (scoring,) = [n for n, step in enumerate(steps) if "regexp_extract_all(" in step]
+    assert any("Filter" in step and "<= 2026-01-01" in step for step in steps[1:scoring])
+
+
+def test_cached_days_stay_partitioned_by_ticker(spark, tiny_dir):
+    with cached(JOBS["sentiment_days"](spark, tiny_dir)) as days:
+        for table in (hypotheses.asymmetry_test(days), hypotheses.asymmetry_regression(days)):
+            assert table.collect()
+            assert shuffled_bytes(table) == []

@@ -1,10 +1,23 @@
 """The whole study, from a delivered panel and from the raw feeds."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 
 from tests import brute_force
-from tests.support import FEW_TREES, assert_same_rows, defined, read_text, records, store, to_pandas
+from tests.support import (
+    FEW_TREES,
+    assert_same_rows,
+    copy_without,
+    day,
+    defined,
+    read_text,
+    records,
+    store,
+    to_pandas,
+)
+from tonevol import definitions
 from tonevol.columns import BAR, HIGH_TONE, LOW_TONE
 from tonevol.operators.cleaning import REQUIRED_COLUMNS
 from tonevol.plans import study
@@ -12,12 +25,15 @@ from tonevol.plans import study
 DELIVERED = (
     "clean_panel",
     "missing_profile",
+    "constant_profile",
     "iqr_outliers",
     "describe_columns",
     "ticker_stats",
     "correlation_matrix",
     "volatility_correlations",
     "capm_fit",
+    "abnormal_returns",
+    "model_roc_curves",
     "asymmetry_regression",
     "interaction_regression",
     "direction_predictions",
@@ -83,3 +99,22 @@ def test_the_headline_is_the_benchmarks_group_table(spark, tiny_dir, built_dir):
     groups = [row for row in records(defined("sentiment_group_means", built_dir)) if row["ticker"] == "SPY"]
     assert len(groups) == 3
     assert_same_rows(study.benchmark_tone_effect(spark, tiny_dir), groups)
+
+
+def test_a_release_replaces_the_last_and_lists_what_it_holds(spark, empty_dir, planted_dir, tmp_path):
+    inbox, release = copy_without(planted_dir, tmp_path), tmp_path / "release"
+    store(inbox, "crisis_periods", [("slump", day(20), day(400))])
+    hollow = to_pandas(study.publish_study_report(spark, empty_dir, release))
+    index = to_pandas(study.publish_study_report(spark, inbox, release, boosting=FEW_TREES))
+    assert len(set(index.table_name)) == len(index) == len(hollow) == 29
+    assert hollow.auc_gain.isna().all()
+    for name, rows, tickers, points, _ in index.fillna(-1).itertuples(index=False):
+        table = pq.read_table(release / f"{name}.parquet")
+        assert (rows, points) == ((-1, len(table)) if name == "model_roc_curves" else (len(table), -1))
+        assert tickers == (len(table["ticker"].unique()) if "ticker" in table.column_names else -1)
+        if name in definitions.names():
+            assert_same_rows(table, defined(name, inbox))
+    gains = list(index.auc_gain.dropna())
+    assert gains == pytest.approx([gains[0]] * 3, abs=1e-9)
+    figures = rf"auc_a=.*auc_b=.*auc_gain={gains[0]:.4f}, ci_low=.*ci_high="
+    assert re.search(figures, read_text(release / "verdicts"))

@@ -1,18 +1,22 @@
 """Cleaning a delivered panel for analysis."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tonevol.columns import BAR, CARRIED, KEY, VOLATILITIES
 from tonevol.functions.numeric import parse_decimal
-from tonevol.operators.frames import nullify_non_finite, present, union_blocks
-from tonevol.operators.series import forward_filled, whole_ticker
+from tonevol.operators.frames import filter_tickers, nullify_non_finite, present
+from tonevol.operators.series import forward_filled, so_far, whole_ticker
 
 REQUIRED_COLUMNS = (*KEY, *VOLATILITIES)
 
 # Only repeated dates can give a ticker more rows than this; they are thinned before its window.
 MAX_ROWS_PER_TICKER = 100_000
+# Any ticker beyond the thousand largest holds less than a thousandth of the panel.
 MAX_LISTED_TICKERS = 1_000
+DROP_FIGURES = ("rows_in", "dropped_no_volatility", "dropped_repeats")
 
 
 def _has_volatility() -> Column:
@@ -20,7 +24,9 @@ def _has_volatility() -> Column:
 
 
 def clean_panel(
-    panel: DataFrame, max_rows_per_ticker: int | None = MAX_ROWS_PER_TICKER
+    panel: DataFrame,
+    max_rows_per_ticker: int = MAX_ROWS_PER_TICKER,
+    largest: Sequence[Row] | None = None,
 ) -> DataFrame:
     """Fill gaps, drop rows without volatility, keep one row per key and parse the bar.
 
@@ -28,17 +34,20 @@ def clean_panel(
     Optional columns may be absent. Outliers stay: they are the crises under study.
 
     The work takes one shuffle, and leaves the rows partitioned by ticker and sorted by date for
-    the per-ticker analyses. A count of the ticker column first looks for tickers that are too
-    crowded for one task; pass ``None`` to skip it for a panel that is known to be small.
+    the per-ticker analyses. Tickers too crowded for one task are thinned first. They are found by
+    a count of the ticker column, unless the ``largest`` are given with their ``rows_in``.
     """
     lacking = set(REQUIRED_COLUMNS) - set(panel.columns)
     if lacking:
         raise ValueError(f"the panel lacks the columns {sorted(lacking)}")
     if "row_id" not in panel.columns:
         panel = panel.withColumn("row_id", F.monotonically_increasing_id())
+    if largest is None:
+        largest = _largest(panel.groupBy("ticker").agg(F.count("*").alias("rows_in")))
     rows = nullify_non_finite(panel)
-    if max_rows_per_ticker is not None:
-        rows = _thin_crowded_tickers(rows, max_rows_per_ticker)
+    if crowded := [row.ticker for row in largest if row.rows_in > max_rows_per_ticker]:
+        thinned = _thin_repeats(filter_tickers(rows, include=crowded), max_rows_per_ticker)
+        rows = filter_tickers(rows, exclude=crowded).unionByName(thinned)
 
     delivered = whole_ticker().orderBy("date", "row_id")
     usable_date = F.when(_has_volatility(), F.col("date"))
@@ -62,48 +71,47 @@ def coerce_bar(panel: DataFrame) -> DataFrame:
     return panel.withColumns(numbers)
 
 
-def _thin_crowded_tickers(rows: DataFrame, limit: int) -> DataFrame:
-    crowded = rows.groupBy("ticker").count().where(F.col("count") > limit)
-    tickers = [row["ticker"] for row in crowded.take(MAX_LISTED_TICKERS + 1)]
-    if not tickers:
-        return rows
-    if len(tickers) > MAX_LISTED_TICKERS:
-        return _thin_repeats(rows)
-    is_crowded = F.col("ticker").isin(tickers)
-    return rows.where(~is_crowded).unionByName(_thin_repeats(rows.where(is_crowded)))
+def _largest(sizes: DataFrame) -> list[Row]:
+    return sizes.orderBy(F.desc("rows_in"), F.asc_nulls_first("ticker")).take(MAX_LISTED_TICKERS)
 
 
-def _thin_repeats(rows: DataFrame) -> DataFrame:
-    """Reduce each ticker and date to at most three rows that clean to the same result.
+def _thin_repeats(rows: DataFrame, block_rows: int) -> DataFrame:
+    """Reduce each key to two rows per block of row ids, in a way that cleans to the same result.
 
-    Besides the row that will be kept, only fill values matter: the last ones before that row,
-    and the last ones after it. Both are aggregates, which combine before the shuffle.
+    A block keeps its first usable row, which may win, and its last, which passes values on. Both
+    are filled from the block's earlier rows. Ids are unique, so no task gets more than a block of
+    any one key at a time.
     """
-    winners = rows.where(_has_volatility()).groupBy(*KEY).agg(F.min("row_id").alias("_winner"))
-    row_id, winner = F.col("row_id"), F.col("_winner")
-    marked = rows.join(winners, list(KEY), "left")
-    last_values = [
-        F.max_by(name, F.when(F.isnotnull(name), row_id)).alias(name)
-        for name in present(rows, CARRIED)
-    ]
-    fillers = (
-        marked.where(~row_id.eqNullSafe(winner))
-        .groupBy(*KEY, (row_id < winner).alias("_precedes"))
-        .agg(F.min("row_id").alias("row_id"), *last_values)
-    )
-    return union_blocks([marked.where(row_id == winner), fillers]).select(*rows.columns)
+    block = Window.partitionBy(*KEY, F.expr(f"row_id div {block_rows}")).orderBy("row_id")
+    may_win = _has_volatility() & (F.count_if(_has_volatility()).over(so_far(block)) == 1)
+    needed = may_win | F.lead("row_id").over(block).isNull()
+    filled = rows.withColumns({**forward_filled(present(rows, CARRIED), block), "_needed": needed})
+    return filled.where("_needed").drop("_needed")
 
 
 def cleaning_audit(panel: DataFrame) -> DataFrame:
     """Per ticker, how many rows cleaning drops for lacking a volatility and as repeats."""
     rows = nullify_non_finite(panel.select(*REQUIRED_COLUMNS))
-    days = rows.groupBy(*KEY).agg(
-        F.count("*").alias("delivered"), F.count_if(_has_volatility()).alias("usable")
+    day = F.unix_date("date")
+    # One number marks the usable dates among 64 days, so only a row per 64 days is shuffled.
+    day_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(day, F.lit(64)))
+    spans = rows.groupBy("ticker", F.floor(day / 64)).agg(
+        F.count("*").alias("delivered"),
+        F.count_if(_has_volatility()).alias("usable"),
+        F.bit_count(F.bit_or(F.when(_has_volatility(), day_bit).otherwise(0))).alias("kept"),
     )
-    delivered, usable, kept = F.sum("delivered"), F.sum("usable"), F.count_if(F.col("usable") > 0)
-    return days.groupBy("ticker").agg(
+    delivered, usable, kept = F.sum("delivered"), F.sum("usable"), F.sum("kept")
+    return spans.groupBy("ticker").agg(
         delivered.alias("rows_in"),
         (delivered - usable).alias("dropped_no_volatility"),
         (usable - kept).alias("dropped_repeats"),
         kept.alias("rows_out"),
     )
+
+
+def clean_with_totals(panel: DataFrame) -> tuple[DataFrame, tuple[int, ...]]:
+    """The clean panel and its ``DROP_FIGURES``, from the same pass that finds the crowded tickers."""
+    sums = [F.sum(name).alias(name) for name in DROP_FIGURES]
+    ranked = _largest(cleaning_audit(panel).rollup("ticker").agg(*sums))
+    totals = ranked[0][1:] if ranked else (0,) * len(DROP_FIGURES)
+    return clean_panel(panel, largest=ranked[1:]), totals

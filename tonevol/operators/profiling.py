@@ -15,6 +15,11 @@ SEVERITY_CUTS = (5, 50)
 SKETCH_BITS = 14
 
 
+def measures(panel: DataFrame) -> list[str]:
+    """The numeric columns of a delivered panel, apart from its line number."""
+    return columns_of_type(panel.drop("row_id"), "double", "float", "int", "bigint")
+
+
 def _per_column(df: DataFrame, by: Sequence[str], figures: dict[str, Column]) -> DataFrame:
     """One row per group and column, from a struct of aggregates for each column."""
     summary = df.groupBy(*by).agg(

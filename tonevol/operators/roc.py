@@ -86,3 +86,10 @@ def approx_auc(
     representatives = sketches.withColumn("estimate", F.explode("estimates"))
     estimates = roc_auc(representatives, label, "estimate", groups, small_groups=True)
     return sizes.join(estimates.select(*groups, "auc"), groups)
+
+
+def curve_areas(curves: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The ``area`` under each group's ``roc_curve``. Neighbours meet in a join, not in one task's sort."""
+    before = curves.selectExpr(*by, "point_no + 1 AS point_no", "fpr AS fpr_before", "tpr AS tpr_before")
+    area = F.expr("sum((fpr - fpr_before) * (tpr + tpr_before) / 2)")
+    return curves.join(before, [*by, "point_no"]).groupBy(*by).agg(area.alias("area"))

@@ -14,16 +14,14 @@ from tonevol.operators.frames import select_present, union_blocks
 from tonevol.operators.panel import NO_FEED
 from tonevol.operators.series import null_series
 from tonevol.settings import STUDY_PERIOD, Period
-from tonevol.sources import market, news
+from tonevol.sources import market, news, word_lists
 from tonevol.sources.catalog import Catalog
-from tonevol.sources.panel_files import read_panel
+from tonevol.sources.panel_files import declared_columns, read_panel, stored_schema
 from tonevol.sources.posts import FEEDS, first_usable_feed, normalize_feed
 
 logger = logging.getLogger(__name__)
 
 PANEL_TABLE = "saved_panel"
-# One task could clean a delivery of this size whole, so it is not searched for crowded tickers.
-SMALL_PANEL_BYTES = 4 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -31,12 +29,16 @@ class FeedOptions:
     """Departures from the study's way of reading its feeds.
 
     ``unavailable`` names optional tables to do without, ``rules`` is the text scorer, and
-    ``max_fill_days`` stops tone from being carried over longer gaps.
+    ``max_fill_days`` stops tone from being carried over longer gaps. ``lexicon`` is a table to
+    score with, or the path of a tab-separated word list to merge over the folder's. ``time_forms``
+    names the ways of writing a post's time that are accepted besides ISO 8601.
     """
 
     unavailable: Collection[str] = ()
     rules: type[tone.ToneScorer] = tone.ToneScorer
     max_fill_days: int | None = None
+    lexicon: DataFrame | str | None = None
+    time_forms: Sequence[str] = ()
 
 
 STUDY_OPTIONS = FeedOptions()
@@ -75,7 +77,16 @@ class RawFeeds:
     @cached_property
     def scorer(self) -> tone.ToneScorer:
         """The text scorer with the catalog's word lists."""
-        return self.options.rules(self.catalog.read("lexicon"), self.catalog.read("modifier_words"))
+        return self.options.rules(self._lexicon(), self.catalog.read("modifier_words"))
+
+    def _lexicon(self) -> DataFrame:
+        chosen = self.options.lexicon
+        if isinstance(chosen, DataFrame):
+            return chosen
+        own = self.catalog.read("lexicon")
+        if chosen is None:
+            return own
+        return word_lists.merge_lines(own, word_lists.read_lines(self.catalog.spark, chosen))
 
     def bars(self) -> DataFrame:
         """The period's bars, repeats included."""
@@ -93,10 +104,22 @@ class RawFeeds:
         """The articles of all dates with score and polarity flags."""
         return tone.score_articles(self.articles(), self.scorer)
 
-    def news_totals(self, by: Sequence[str] = ("date",)) -> DataFrame:
+    def news_totals(self, by: Sequence[str]) -> DataFrame:
         """Tone totals of the articles of all dates."""
         return daily_tone.tone_totals(self.scored_articles(), by)
 
+    def market_news_totals(self) -> DataFrame:
+        """Tone totals by date of the articles on the calendar; no others are scored.
+
+        A corpus with any article at all also gives a row without a date. That tells days without
+        news from a source that has none.
+        """
+        on_calendar = self.articles().where(self.period.on_calendar())
+        totals = daily_tone.tone_totals(tone.score_articles(on_calendar, self.scorer), ["date"])
+        if news.parse_articles(self.catalog.read("news_pages")).isEmpty():
+            return totals
+        return union_blocks([totals, self.catalog.spark.range(1, numPartitions=1).select()])
+
     def post_feeds(self, names: Iterable[str] = FEEDS) -> Iterator[tuple[str, DataFrame]]:
         """The available post feeds by name, each opened only when it is reached."""
         return ((name, self.catalog.read_as_stored(name)) for name in names if self.available(name))
@@ -107,7 +130,7 @@ class RawFeeds:
 
     def normalized(self, name: str, feed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The normalized posts of one opened feed."""
-        return normalize_feed(self.catalog.spread(name, feed), name, keep)
+        return normalize_feed(self.catalog.spread(name, feed), name, keep, self.options.time_forms)
 
     def post_totals(self, name: str, feed: DataFrame) -> DataFrame:
         """Tone totals by date of one feed's posts in the period."""
@@ -140,11 +163,13 @@ class RawFeeds:
         """Market-wide news tone for every calendar day."""
         if not self.available("news_pages"):
             return self._stand_in("polygon_")
-        return daily_tone.news_series(self.news_totals(), self.period, self.options.max_fill_days)
+        return daily_tone.news_series(self.market_news_totals(), self.period, self.options.max_fill_days)
 
     def post_series(self, candidates: Iterable[str] = FEEDS) -> DataFrame:
         """Market-wide post tone for every calendar day, from the first usable feed."""
-        chosen = first_usable_feed(self.post_feeds(candidates), self.period)
+        chosen = first_usable_feed(
+            self.post_feeds(candidates), self.period, time_forms=self.options.time_forms
+        )
         if chosen is None:
             return self._stand_in("twitter_").withColumn("twitter_source", F.lit(NO_FEED))
         name, feed = chosen
@@ -152,9 +177,11 @@ class RawFeeds:
         return daily_tone.post_series(totals, self.period, name, self.options.max_fill_days)
 
 
-def raw_feeds(spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD) -> RawFeeds:
+def raw_feeds(
+    spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD, options: FeedOptions = STUDY_OPTIONS
+) -> RawFeeds:
     """The raw feeds of a folder."""
-    return RawFeeds(Catalog(spark, data_dir), period)
+    return RawFeeds(Catalog(spark, data_dir), period, options=options)
 
 
 def delivered_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,6 +189,14 @@ def delivered_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_panel(spark, *Catalog(spark, data_dir).locate(PANEL_TABLE))
 
 
+def streamed_panel(spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
+    """The folder's panel as a stream, with the columns that ``delivered_panel`` has."""
+    catalog = Catalog(spark, data_dir)
+    path, fmt = catalog.locate(PANEL_TABLE)
+    stream = catalog.read_stream(PANEL_TABLE, files_per_batch, stored_schema(spark, path, fmt))
+    return declared_columns(stream, fmt)
+
+
 def cleaned_panel(
     spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None
 ) -> DataFrame:
@@ -169,8 +204,6 @@ def cleaned_panel(
     panel = delivered_panel(spark, data_dir)
     if columns is not None:
         panel = select_present(panel, ["row_id", *cleaning.REQUIRED_COLUMNS, *columns])
-    if Catalog(spark, data_dir).is_smaller_than(PANEL_TABLE, SMALL_PANEL_BYTES):
-        return cleaning.clean_panel(panel, max_rows_per_ticker=None)
     return cleaning.clean_panel(panel)
 
 

@@ -8,6 +8,7 @@ from tonevol.plans.inputs import cleaned_panel
 from tonevol.settings import BENCHMARK
 
 PAIR_COLUMNS = (*KEY, "returns", "market_return", "rf_daily")
+ABNORMAL_COLUMNS = (*PAIR_COLUMNS, "expected_return", "abnormal_return", "cumulative_ar")
 
 
 def excess_returns(spark: SparkSession, data_dir: str, benchmark: str = BENCHMARK) -> DataFrame:
@@ -25,7 +26,7 @@ def capm_fit(spark: SparkSession, data_dir: str, benchmark: str = BENCHMARK) ->
 def abnormal_returns(spark: SparkSession, data_dir: str, benchmark: str = BENCHMARK) -> DataFrame:
     """Each ticker's daily expected, abnormal and cumulative abnormal return."""
     rows = market_model.abnormal_returns(excess_returns(spark, data_dir, benchmark))
-    return rows.select(*PAIR_COLUMNS, "expected_return", "abnormal_return", "cumulative_ar")
+    return rows.select(*ABNORMAL_COLUMNS)
 
 
 def rolling_beta(spark: SparkSession, data_dir: str, benchmark: str = BENCHMARK) -> DataFrame:

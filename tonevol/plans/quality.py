@@ -7,14 +7,7 @@ from pyspark.sql import functions as F
 
 from tonevol.columns import NEWS_TONE, SOURCE_INDICATORS
 from tonevol.operators import cleaning, profiling
-from tonevol.operators.frames import (
-    columns_of_type,
-    nullify_non_finite,
-    padded,
-    present,
-    select_present,
-    union_blocks,
-)
+from tonevol.operators.frames import nullify_non_finite, padded, present, select_present, union_blocks
 from tonevol.operators.sampling import first_rows
 from tonevol.plans.inputs import cleaned_panel, delivered_panel
 from tonevol.runtime import output_folder
@@ -35,16 +28,11 @@ SANITY_COLUMNS = (
 )
 
 
-def _measures(panel: DataFrame) -> list[str]:
-    return columns_of_type(panel.drop("row_id"), "double", "float", "int", "bigint")
-
-
 def clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered panel made fit for analysis. Logs how many rows were dropped, and why."""
-    reasons = ("rows_in", "dropped_no_volatility", "dropped_repeats")
-    totals = cleaning_audit(spark, data_dir).groupBy().sum(*reasons).fillna(0).first()
+    clean, totals = cleaning.clean_with_totals(delivered_panel(spark, data_dir))
     logger.info("of %d rows, dropped %d without volatility and %d repeats", *totals)
-    return cleaned_panel(spark, data_dir)
+    return clean
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,14 +63,14 @@ def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def constant_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each numeric column's distinct count and mode, to expose those stuck at one value."""
     panel = delivered_panel(spark, data_dir)
-    return profiling.constant_profile(panel, _measures(panel))
+    return profiling.constant_profile(panel, profiling.measures(panel))
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct counts per year and numeric column: a one-pass screen for stuck ones."""
     panel = delivered_panel(spark, data_dir)
     yearly = panel.withColumn("calendar_year", F.year("date"))
-    return profiling.approx_distinct_profile(yearly, _measures(panel), ["calendar_year"])
+    return profiling.approx_distinct_profile(yearly, profiling.measures(panel), ["calendar_year"])
 
 
 def panel_overview(spark: SparkSession, data_dir: str, benchmark: str = BENCHMARK) -> DataFrame:

@@ -1,28 +1,26 @@
 """The whole study in one run: all its tables, and a verdict on each of its three hypotheses."""
 
-import logging
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonevol.operators import cleaning, direction, hypotheses, market_model, profiling, summaries
+from tonevol.operators import cleaning, direction, hypotheses, market_model, profiling, roc, summaries
 from tonevol.operators.boosting import STUDY_BOOSTING, Boosting
 from tonevol.operators.forecast import DirectionForecast
 from tonevol.operators.frames import union_blocks, with_every_label
 from tonevol.operators.panel import assemble_panel, market_days
 from tonevol.plans.build import build_panel
 from tonevol.plans.inputs import RawFeeds, cleaned_panel, delivered_panel
+from tonevol.plans.market_risk import ABNORMAL_COLUMNS
 from tonevol.plans.tone_effects import amplification_tables, asymmetry_tables
-from tonevol.runtime import concurrently, materialize, output_folder
+from tonevol.runtime import cached, concurrently, output_folder
 from tonevol.settings import BENCHMARK, STUDY_PERIOD, Period
 from tonevol.sources.catalog import Catalog
 from tonevol.sources.models import ModelStore
 from tonevol.sources.panel_files import write_report, write_table, write_tables
 
-logger = logging.getLogger(__name__)
-
 Tables = Mapping[str, DataFrame]
 
 # Each hypothesis' statement and the method that tests it.
@@ -41,32 +39,53 @@ HYPOTHESES = {
     ),
 }
 FIGURES = ("n", "statistic", "p_value", "cohens_d", "auc_a", "auc_b", "ci_low", "ci_high")
+# Tables that a release is made from, and which lie beside it without being listed.
+WORKING_TABLES = ("cleaning_audit", "direction_predictions")
+RELEASE_INDEX = "publish_study_report"
+_INDEX_SCHEMA = "table_name string, n_rows bigint, n_tickers bigint, curve_points bigint, auc_gain double"
 
 
 def _descriptive_tables(delivered: DataFrame, panel: DataFrame, benchmark: str) -> Tables:
+    pairs = market_model.join_market(panel, benchmark)
     return {
         "missing_profile": profiling.missing_profile(delivered),
+        "constant_profile": profiling.constant_profile(delivered, profiling.measures(delivered)),
         "cleaning_audit": cleaning.cleaning_audit(delivered),
         "iqr_outliers": summaries.iqr_outliers(panel),
         "describe_columns": summaries.describe_columns(panel),
         "ticker_stats": summaries.ticker_stats(panel),
         "correlation_matrix": summaries.correlation_matrix(panel),
         "volatility_correlations": summaries.volatility_correlations(panel),
-        "capm_fit": market_model.capm_fit(market_model.join_market(panel, benchmark)),
+        "capm_fit": market_model.capm_fit(pairs),
+        "abnormal_returns": market_model.abnormal_returns(pairs).select(*ABNORMAL_COLUMNS),
     }
 
 
-def _tone_tables(panel: DataFrame) -> Tables:
-    days = materialize(hypotheses.sentiment_days(panel))
+def _tone_tables(days: DataFrame) -> Tables:
     return {**asymmetry_tables(days), **amplification_tables(days)}
 
 
+def _figure_tables(periods: DataFrame, panel: DataFrame, days: DataFrame) -> Tables:
+    return {
+        "box_stats": summaries.box_stats(panel),
+        "feature_histograms": summaries.histograms(panel, summaries.HISTOGRAM_BINS),
+        "ticker_volatility_ranking": summaries.volatility_ranking(panel),
+        "rolling_sentiment_mean": summaries.smoothed_tone(panel),
+        "tag_crisis_periods": summaries.tagged_volatility(panel, periods),
+        "scatter_sample": summaries.scatter_points(panel),
+        "volatility_density": hypotheses.volatility_density(days),
+        "group_regime_pivot": hypotheses.regime_pivot(days),
+        "regime_trend_lines": hypotheses.regime_lines(days),
+    }
+
+
 def _forecast_tables(panel: DataFrame, store: ModelStore) -> Tables:
     table = direction.split_by_date(direction.feature_table(panel))
     forecast = DirectionForecast(table, store.model)
     return {
         "sentiment_predictive_value": forecast.comparison(),
         "direction_predictions": forecast.predictions.drop("vix"),
+        "model_roc_curves": forecast.roc_curves(),
         "feature_importance": forecast.importance(),
         "model_auc_by_regime": forecast.aucs_by_regime(),
     }
@@ -116,12 +135,40 @@ def results_summary(tables: Tables, benchmark: str = BENCHMARK) -> DataFrame:
 
 def verdict_lines(summary: DataFrame) -> DataFrame:
     """The summary as text: each hypothesis with its verdict and key figures."""
-    figures = [
-        F.when(F.isnotnull(name), F.format_string(f"{name}=%.4f", name)) for name in FIGURES[1:]
-    ]
+    names = (*FIGURES[1:-2], "auc_gain", *FIGURES[-2:])
+    figures = [F.when(F.isnotnull(name), F.format_string(f"{name}=%.4f", name)) for name in names]
     listed = F.concat_ws(", ", F.format_string("n=%d", "n"), *figures)
     text = F.format_string("%s: %s\n  %s\n  %s (%s)", "hypothesis", "statement", "method", "verdict", listed)
-    return summary.orderBy("hypothesis").select(text.alias("line"))
+    with_gain = summary.withColumn("auc_gain", F.col("auc_b") - F.col("auc_a"))
+    return with_gain.orderBy("hypothesis").select(text.alias("line"))
+
+
+def _run_study(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str,
+    benchmark: str,
+    store: ModelStore,
+    figures: Callable[[DataFrame, DataFrame], Tables] | None = None,
+) -> Tables:
+    """Write the study's tables and verdicts, and any ``figures`` of its panel and days. Returns them."""
+    panel = write_table(cleaned_panel(spark, data_dir), folder, "clean_panel")
+
+    def deliver(chapter: Callable[[], Tables]) -> Tables:
+        return write_tables(spark, chapter(), folder)
+
+    with cached(hypotheses.sentiment_days(panel)) as days:
+        chapters = [
+            partial(_forecast_tables, panel, store),
+            partial(_descriptive_tables, delivered_panel(spark, data_dir), panel, benchmark),
+            partial(_tone_tables, days),
+            *([partial(figures, panel, days)] if figures else []),
+        ]
+        written = concurrently(spark, {chapter: partial(deliver, chapter) for chapter in chapters})
+    stored = {name: table for chapter in written.values() for name, table in chapter.items()}
+    summary = write_table(results_summary(stored, benchmark), folder, "study_results_summary")
+    write_report(verdict_lines(summary), folder, "verdicts")
+    return {**stored, "study_results_summary": summary}
 
 
 def study_results_summary(
@@ -138,22 +185,45 @@ def study_results_summary(
     columns that the delivery lacks are left out of the tables and the models.
     """
     folder = output_folder(spark, output_dir, "study")
-    panel = write_table(cleaned_panel(spark, data_dir), folder, "clean_panel")
+    stored = _run_study(spark, data_dir, folder, benchmark, ModelStore(spark, boosting, model_dir))
+    return stored["study_results_summary"]
 
-    def deliver(chapter: Callable[[], Tables]) -> Tables:
-        return write_tables(spark, chapter(), folder)
 
-    chapters = {
-        "description": partial(_descriptive_tables, delivered_panel(spark, data_dir), panel, benchmark),
-        "tone": partial(_tone_tables, panel),
-        "forecast": partial(_forecast_tables, panel, ModelStore(spark, boosting, model_dir)),
-    }
-    stored = concurrently(spark, {name: partial(deliver, make) for name, make in chapters.items()})
-    verdicts = results_summary({**stored["tone"], **stored["forecast"]}, benchmark)
-    summary = write_table(verdicts, folder, "study_results_summary")
-    write_report(verdict_lines(summary), folder, "verdicts")
-    logger.info("wrote the study's tables to %s", folder)
-    return summary
+def _index_entry(name: str, table: DataFrame) -> DataFrame:
+    """A stored table's row in the index of a release."""
+    figures = {"table_name": F.lit(name), "n_rows": F.count("*")}
+    if "ticker" in table.columns:
+        figures["n_tickers"] = F.count_distinct("ticker")
+    if name in ("sentiment_predictive_value", "study_results_summary"):
+        figures["auc_gain"] = F.max(F.col("auc_b") - F.col("auc_a"))
+    if name == "model_roc_curves":
+        figures["curve_points"] = figures.pop("n_rows")
+        areas = dict(roc.curve_areas(table, ["model"]).collect())
+        figures["auc_gain"] = F.lit(areas["B"] - areas["A"] if areas else None)
+    return table.agg(*[figure.alias(column) for column, figure in figures.items()])
+
+
+def publish_study_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    benchmark: str = BENCHMARK,
+    boosting: Boosting = STUDY_BOOSTING,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Publish the verdicts with the data behind all tables and figures, and return the release's index.
+
+    All tables come from one clean panel and the same two models. The index counts each stored
+    table's rows and tickers, and gives model B's AUC gain by the three tables that show it, which
+    must agree. A rerun replaces the release; the index is empty until that has finished.
+    """
+    folder = output_folder(spark, output_dir, "release")
+    no_entries = spark.createDataFrame([], _INDEX_SCHEMA).limit(0)
+    write_table(no_entries, folder, RELEASE_INDEX)
+    figures = partial(_figure_tables, Catalog(spark, data_dir).read("crisis_periods"))
+    stored = _run_study(spark, data_dir, folder, benchmark, ModelStore(spark, boosting, model_dir), figures)
+    entries = [_index_entry(name, table) for name, table in stored.items() if name not in WORKING_TABLES]
+    return write_table(union_blocks([no_entries, *entries]), folder, RELEASE_INDEX)
 
 
 def study_from_raw_sources(
@@ -182,5 +252,6 @@ def benchmark_tone_effect(
     market = market_days([feeds.macro_series(), feeds.news_series()], period)
     panel = assemble_panel(feeds.price_features(), market)
     wanted = panel.select(*cleaning.REQUIRED_COLUMNS, *hypotheses.INPUT_COLUMNS)
-    clean = cleaning.clean_panel(wanted, max_rows_per_ticker=None)
+    # A built panel has one row per ticker and date, so no ticker is crowded.
+    clean = cleaning.clean_panel(wanted, largest=())
     return hypotheses.group_means(hypotheses.sentiment_days(clean))
