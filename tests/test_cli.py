@@ -1,13 +1,14 @@
 """The command line and the choice of working folder."""
 
+import logging
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import TABLES, assert_same_rows, copy_without, day, defined
+from tests.support import TABLES, assert_same_rows, copy_without, day, defined, settings
 from tonevol.cli import main
-from tonevol.runtime import application_folder
+from tonevol.runtime import OUTPUT_DIR_SETTING, application_folder, output_folder
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -36,7 +37,7 @@ def test_deliveries_may_each_bring_only_some_tables(odd_dir, tmp_path):
     }
     for name, folder in deliveries.items():
         main(["merge_delivery", str(folder), "--output", str(tmp_path), "--delivery", name])
-    stored = pq.read_table(tmp_path / "panel/rows").drop_columns(["bar_id", "month"])
+    stored = pq.read_table(tmp_path / "panel/rows").drop_columns(["bar_id", "revision", "month"])
     assert_same_rows(stored, defined("build_panel", odd_dir))
 
 
@@ -44,3 +45,12 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         application_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_outputs_have_their_own_root_and_are_announced(spark, odd_dir, tmp_path, caplog):
+    assert application_folder(spark).removeprefix("file:") not in output_folder(spark, None, "anything")
+    with settings(spark, {OUTPUT_DIR_SETTING: str(tmp_path)}), caplog.at_level(logging.INFO, "tonevol"):
+        main(["sentiment_asymmetry_test", odd_dir])
+    (folder,) = tmp_path.iterdir()
+    assert str(folder) in caplog.text
+    assert (folder / "asymmetry_regression.parquet").exists()

@@ -3,11 +3,13 @@
 import shutil
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, day, defined, fail_once, frame
-from tonevol.plans.incremental import PRICE_TABLE, RestatedBars, StoredPanel, revised_prices
+from tonevol.operators.prices import price_features
+from tonevol.plans.incremental import PriceTable, RestatedBars, StoredPanel
 from tonevol.plans.inputs import RawFeeds, raw_feeds
 from tonevol.sources.catalog import ArrivalWindow
 from tonevol.sources.stored_tables import KeyedTable
@@ -47,19 +49,70 @@ def test_an_upsert_rewrites_only_the_months_it_touches(spark, tmp_path):
 
 def test_a_month_lost_in_a_failed_swap_is_restored(spark, tmp_path, monkeypatch):
     open_table(spark, tmp_path).upsert(frame(spark, [("A", day(0), 1), ("B", day(0), 2)], SCHEMA))
-    fail_once(monkeypatch, KeyedTable, "_swap_in")
+    fail_once(monkeypatch, KeyedTable, "_write")
     with pytest.raises(InterruptedError):
         open_table(spark, tmp_path).upsert(frame(spark, [("A", day(0), 5)], SCHEMA))
     shutil.rmtree(tmp_path / "rows/month=202001")
     assert contents(open_table(spark, tmp_path)) == [("A", day(0), 5), ("B", day(0), 2)]
 
 
+def test_few_changes_are_appended_until_their_month_is_due(spark, tmp_path, monkeypatch):
+    table, closes = open_table(spark, tmp_path), {}
+
+    def upsert(tickers, close):
+        closes.update(dict.fromkeys(tickers, close))
+        table.upsert(frame(spark, [(ticker, day(0), close) for ticker in tickers], SCHEMA))
+
+    def stored_rows():
+        assert contents(table) == sorted((ticker, day(0), close) for ticker, close in closes.items())
+        return pq.read_table(tmp_path / "rows").num_rows
+
+    upsert("ABCDEFGHIJKLMNOPQRST", 1)
+    settled = files(tmp_path)
+    upsert("AZ", 2)
+    fail_once(monkeypatch, KeyedTable, "_write", after_running=True)
+    with pytest.raises(InterruptedError):
+        upsert("A", None)
+    assert stored_rows() == 24
+    assert set(settled) < set(files(tmp_path))
+    upsert("BC", 3)
+    assert stored_rows() == 21
+    upsert("B", 4)
+    table.compact()
+    assert stored_rows() == 21
+
+
+def test_a_late_bar_reads_only_nearby_months_and_rewrites_none(spark, tmp_path):
+    close = F.expr("100 + sin(id)")
+    bars = spark.range(7_000).select(
+        F.expr("string(id % 10) AS ticker"),
+        F.expr("date_add(DATE '2020-01-01', int(id div 10)) AS date"),
+        F.col("id").alias("bar_id"),
+        *[(close + shift).alias(name) for name, shift in {"open": 0, "high": 1, "low": -1, "close": 0}.items()],
+        F.col("id").alias("volume"),
+    )
+    table, is_late = PriceTable(spark, tmp_path), F.col("bar_id") == 2_000
+    table.upsert(table.receive(bars.where(~is_late)))
+    settled = {file: file.read_bytes() for file in files(tmp_path / "rows")}
+    distant = [file for file in settled if file.parent.name not in {f"month=20200{n}" for n in (6, 7, 8)}]
+    # The distant months are corrupted on purpose, so that any look at them fails.
+    for file in distant:
+        file.write_bytes(b"unreadable")
+    revised = table.receive(bars.where(is_late))
+    assert revised.count() == 22
+    table.upsert(revised)
+    for file in distant:
+        file.write_bytes(settled[file])
+    assert set(settled) < set(files(tmp_path))
+    assert_same_rows(table.read().drop("bar_id"), price_features(bars))
+
+
 def test_a_single_late_bar_is_merged_from_the_months_around_it(spark, tiny_dir, tmp_path):
     bars = raw_feeds(spark, tiny_dir).bars()
     is_late = (F.col("ticker") == "SPY") & (F.col("date") == date(2020, 7, 1))
-    table = KeyedTable(spark, tmp_path, PRICE_TABLE, ["ticker", "date"])
-    table.upsert(revised_prices(table, bars.where(~is_late)))
-    revised = revised_prices(table, bars.where(is_late))
+    table = PriceTable(spark, tmp_path)
+    table.upsert(table.receive(bars.where(~is_late)))
+    revised = table.receive(bars.where(is_late))
     assert revised.count() == 22
     table.upsert(revised)
     assert_same_rows(table.read().drop("bar_id"), defined("price_features", tiny_dir))
@@ -82,7 +135,8 @@ def test_the_stored_panel_ignores_order_repeats_and_stops(spark, odd_dir, tmp_pa
     early = RawFeeds(ArrivalWindow(spark, odd_dir, None, CUT))
     panel = StoredPanel(spark, tmp_path)
     panel.merge("late", RawFeeds(ArrivalWindow(spark, odd_dir, CUT, None)))
-    fail_once(monkeypatch, KeyedTable, "upsert")
+    # The trading days are stored first, so this stops between them and the panel's rows.
+    fail_once(monkeypatch, KeyedTable, "upsert", call=2)
     with pytest.raises(InterruptedError):
         panel.merge("../early", early)
     panel.merge("../early", early)

@@ -7,12 +7,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import made_up
-from tests.support import FEW_TREES, assert_same_rows, defined, fail_once, store, to_pandas
+from tests.support import FEW_TREES, assert_same_rows, copy_without, defined, fail_once, store, to_pandas
 from tonevol.columns import FEATURES
-from tonevol.plans import prediction
+from tonevol.plans import build, prediction
 from tonevol.sources.stored_tables import KeyedTable
 from tonevol.streaming import jobs
-from tonevol.streaming.runner import Pace
+from tonevol.streaming.runner import ROCKSDB, STATE_STORE_SETTING, Pace
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
@@ -64,3 +64,25 @@ def test_streamed_scores_come_from_one_unchanging_model(spark, planted_dir, tmp_
     assert (paired.row_id < 0).any()
     assert (paired.prob == paired.prob_b).all()
     assert (paired.pred == paired.pred_b).all()
+
+
+@pytest.mark.parametrize(
+    "job", [jobs.stream_news_sentiment, jobs.stream_post_sentiment, jobs.stream_bars_with_news]
+)
+def test_text_streams_take_a_large_lexicon_and_keep_state_on_disk(spark, odd_dir, tmp_path, job):
+    inbox = copy_without(odd_dir, tmp_path)
+    store(inbox, "lexicon", [("results", 0.7), *[(f"word{n}", 1.0) for n in range(110_000)]])
+    assert_same_rows(job(spark, inbox, tmp_path), defined(job.__name__, inbox))
+    assert ROCKSDB in (tmp_path / "checkpoint/offsets/0").read_text()
+    assert spark.conf.get(STATE_STORE_SETTING, None) is None
+
+
+def test_a_freshly_built_panel_can_be_streamed(spark, tiny_dir, tmp_path):
+    panel = to_pandas(build.build_panel(spark, tiny_dir, tmp_path))
+    scores = to_pandas(jobs.stream_direction_scores(spark, tmp_path, tmp_path / "scores", boosting=FEW_TREES))
+    batch = to_pandas(prediction.direction_predictions(spark, tmp_path, FEW_TREES))
+    complete = batch.merge(panel.dropna(subset=FEATURES))
+    paired = scores.merge(complete)
+    assert 0 < len(scores) == len(complete) == len(paired)
+    assert scores.row_id.isna().all()
+    assert (paired.prob == paired.prob_b).all()

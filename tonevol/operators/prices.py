@@ -76,19 +76,21 @@ def price_features(bars: DataFrame) -> DataFrame:
     return add_price_features(first_bars(bars)).select(*PRICE_COLUMNS)
 
 
-def months_in_reach(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Per ticker, the months whose stored rows matter to its arrivals, each as its first ``date``.
+def trading_days(rows: DataFrame) -> DataFrame:
+    """Per ticker and month, given as its first ``date``: the ``days`` that have rows, a bit for each."""
+    day_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.dayofmonth("date"))
+    return rows.groupBy("ticker", F.trunc("date", "month").alias("date")).agg(F.bit_or(day_bit).alias("days"))
 
-    They span one volatility window before the first arrival to one after the last. That is counted
-    in rows, not days, since a ticker may have been halted for any length of time.
+
+def months_in_reach(months: DataFrame) -> DataFrame:
+    """Per ticker, the months whose stored rows matter to its arrivals.
+
+    ``months`` has the ``trading_days`` of both, as ``stored`` and ``arriving``. The result spans one
+    volatility window before the first arrival to one after the last. That is counted in rows, not
+    days, since a ticker may have been halted for any length of time.
     """
-    marked = [stored.select(*KEY, F.lit(1).alias("n")), arrivals.select(*KEY, F.lit(0).alias("n"))]
-    months = (
-        union_blocks(marked)
-        .groupBy("ticker", F.trunc("date", "month").alias("date"))
-        .agg(F.sum("n").alias("n"), (F.min("n") == 0).alias("has_arrivals"))
-        .withColumn("end", F.sum("n").over(so_far(timeline())))
-    )
+    sizes = {"n": F.coalesce(F.bit_count("stored"), F.lit(0)), "has_arrivals": F.isnotnull("arriving")}
+    months = months.withColumns(sizes).withColumn("end", F.sum("n").over(so_far(timeline())))
     start, end, has_arrivals = F.col("end") - F.col("n"), F.col("end"), F.col("has_arrivals")
     span = {
         "first": F.min(F.when(has_arrivals, start)).over(whole_ticker()) - VOLATILITY_WINDOW,

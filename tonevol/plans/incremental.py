@@ -3,7 +3,7 @@
 Every merge can be repeated, whether it finished or was stopped midway, with the same result.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import date
 from functools import partial
 from itertools import pairwise
@@ -31,14 +31,34 @@ DELIVERY_CUTS = (date(2021, 1, 1), date(2025, 7, 1))
 LIVE_FEED, *ARCHIVED_FEEDS = FEEDS
 # Stored rows remember which bar they hold, since a bar with a lower id may still replace it.
 PRICE_TABLE = {name: PANEL[name] for name in PRICE_COLUMNS} | {"bar_id": "bigint"}
+TRADING_DAYS_TABLE = {"ticker": "string", "date": "date", "days": "bigint"}
 
 
-def revised_prices(table: KeyedTable, bars: DataFrame) -> DataFrame:
-    """The price rows that new bars add to a table or change, from just the months around them."""
-    stored = table.read()
-    if table.exists():
-        stored = table.read(months_of(prices.months_in_reach(stored, bars)))
-    return prices.revised_features(stored, bars)
+class PriceTable(KeyedTable):
+    """Stored rows with price features, and a small table of each ticker's trading days per month."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: Mapping[str, str] = PRICE_TABLE) -> None:
+        super().__init__(spark, folder, schema, KEY)
+        self._days = KeyedTable(spark, f"{folder}/trading_days", TRADING_DAYS_TABLE, KEY)
+
+    def receive(self, bars: DataFrame) -> DataFrame:
+        """Note the days of new bars, and return the price rows that they add or change, to be upserted.
+
+        Only the months around the bars are read. Noting a day twice changes nothing, so a merge that
+        stops before its upsert is simply repeated.
+        """
+        arriving = prices.trading_days(bars).withColumnRenamed("days", "arriving")
+        stored = self._days.read().join(arriving, "ticker", "left_semi").withColumnRenamed("days", "stored")
+        months = materialize(stored.join(arriving, list(KEY), "full"))
+        nearby = self._rows_near(months) if self.exists() else self.read()
+        noted = months.fillna(0).withColumn("days", F.col("stored").bitwiseOR(F.col("arriving")))
+        self._days.upsert(noted.where("days != stored"))
+        return prices.revised_features(nearby, bars)
+
+    def _rows_near(self, months: DataFrame) -> DataFrame:
+        # Files are sorted by ticker, so the range skips most of a month when few tickers have bars.
+        in_range = F.col("ticker").between(*months.agg(F.min("ticker"), F.max("ticker")).first())
+        return self.read(months_of(prices.months_in_reach(months))).where(in_range)
 
 
 class MarketLedger:
@@ -63,7 +83,7 @@ class MarketLedger:
         if feeds.available("fear_greed_payloads"):
             entries[f"mood/{own}"] = market.first_mood_entries(feeds.mood_entries())
         if feeds.available("news_pages"):
-            entries[f"news/{own}"] = feeds.news_totals()
+            entries[f"news/{own}"] = feeds.market_news_totals()
         for name, feed in feeds.post_feeds([LIVE_FEED]):
             entries[f"live_posts/{own}"] = feeds.post_totals(name, feed)
         concurrently(self._spark, {name: partial(self._write, name, entries[name]) for name in entries})
@@ -99,7 +119,7 @@ class StoredPanel:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
-        self._table = KeyedTable(spark, f"{folder}/panel", PANEL | PRICE_TABLE, KEY)
+        self._table = PriceTable(spark, f"{folder}/panel", PANEL | PRICE_TABLE)
         self._ledger = MarketLedger(spark, f"{folder}/ledger")
         self._applied_days = Location(spark, f"{folder}/applied_days")
 
@@ -126,7 +146,7 @@ class StoredPanel:
     def _repriced_rows(self, feeds: RawFeeds) -> DataFrame:
         if not feeds.available("price_bars"):
             return self._table.read(months=[]).select(*PRICE_TABLE)
-        return materialize(revised_prices(self._table, feeds.bars()))
+        return materialize(self._table.receive(feeds.bars()))
 
     def _outdated_rows(self, days: DataFrame) -> DataFrame:
         """The stored rows of the days whose market-wide values changed since the last finished merge."""
@@ -153,8 +173,10 @@ class RestatedBars:
         """Merge bars in. A bar received again counts once, so deliveries may overlap."""
         self._received.append(nullify_non_finite(bars, PRICES))
         latest = F.max_by(F.struct("bar_id", *BAR), F.struct("fetched_at", "bar_id"))
+        in_range = F.col("ticker").between(*bars.agg(F.min("ticker"), F.max("ticker")).first())
         newest = (
             self._received.read(months_of(bars))
+            .where(in_range)
             .distinct()
             .groupBy(*KEY)
             .agg(latest.alias("bar"), F.count("*").alias("versions"))

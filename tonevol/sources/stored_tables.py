@@ -6,9 +6,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonevol.operators.frames import dedup_first
+from tonevol.runtime import cached
 from tonevol.sources.schemas import ddl
 from tonevol.sources.storage import Location
 
+# A month is rewritten once its changes amount to this share of its other rows, or came in this
+# many upserts.
+MAX_CHANGED_SHARE = 0.25
+MAX_REVISIONS = 100
+
 _PENDING, _APPLIED = "_PENDING", "_APPLIED"
 
 
@@ -65,52 +72,86 @@ class MonthlyTable:
 class KeyedTable(MonthlyTable):
     """A table with one row per key, where the key includes ``date``.
 
-    An upsert rewrites only the months that it touches. Spark swaps partitions one by one, so the
-    new months are staged in full first; if the swap is cut short, the next access repeats it.
+    An upsert appends its rows under a new ``revision``, and a read takes each key's latest. Only
+    when a month has gathered many changes is it compacted, that is, rewritten as revision 0. Spark
+    commits partitions one by one, so every write is staged in full first; if it is then cut short,
+    the next access repeats it.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, schema: Mapping[str, str], keys: Sequence[str]
     ) -> None:
-        super().__init__(spark, folder, schema, keys)
+        super().__init__(spark, folder, {**schema, "revision": "int"}, keys)
+        self._columns = list(schema)
         self._staging = Location(spark, f"{folder}/staging")
 
     def read(self, months: Sequence[int] | None = None) -> DataFrame:
-        self._finish_interrupted_upsert()
-        return super().read(months)
+        self._finish_interrupted_write()
+        rows = super().read(months)
+        changes = rows.where("revision > 0")
+        unchanged = rows.where("revision = 0").join(changes.select(*self._keys), self._keys, "left_anti")
+        latest = dedup_first(changes.withColumn("revision", -F.col("revision")), self._keys, ["revision"])
+        return unchanged.unionByName(latest).select(*self._columns)
 
     def upsert(self, changes: DataFrame) -> None:
         """Store rows that are unique by key, replacing those that the table has for these keys."""
-        self._finish_interrupted_upsert()
-        changes = changes.select(*self._schema)
+        self._finish_interrupted_write()
+        changes = changes.select(*self._columns)
         if not self.exists():
             # An empty table has nothing to lose, so its first rows need no staging.
-            self._swap_in(self._clustered(changes))
+            self._write(self._clustered(changes.withColumn("revision", F.lit(0))), "overwrite")
             return
-        changes.persist()
-        try:
-            if months := months_of(changes):
-                kept = self.read(months).join(changes.select(*self._keys), self._keys, "left_anti")
-                self._stage_and_apply(kept.unionByName(changes))
-        finally:
-            changes.unpersist()
-
-    def _stage_and_apply(self, whole_months: DataFrame) -> None:
+        with cached(changes):
+            if revisions := self._next_revisions(changes):
+                self._store(changes, revisions)
+
+    def compact(self) -> None:
+        """Rewrite the months that have changes, so that other tools find one row per key."""
+        self._finish_interrupted_write()
+        if months := months_of(super().read().where("revision > 0")):
+            self._stage_and_apply({"overwrite": self.read(months).withColumn("revision", F.lit(0))})
+
+    def _next_revisions(self, changes: DataFrame) -> dict[int, int]:
+        """The revision that each touched month's changes get: 0 if the month is due for compaction."""
+        arriving, revision = dict(changes.groupBy(_month()).count().collect()), F.col("revision")
+        figures = F.count_if(revision == 0), F.count_if(revision > 0), F.max(revision)
+        stored = super().read(list(arriving)).groupBy(_month()).agg(*figures).collect()
+        return dict.fromkeys(arriving, 0) | {
+            month: latest + 1
+            for month, settled, changed, latest in stored
+            if changed + arriving[month] <= MAX_CHANGED_SHARE * settled and latest < MAX_REVISIONS
+        }
+
+    def _store(self, changes: DataFrame, revisions: Mapping[int, int]) -> None:
+        revision = F.map_from_arrays(F.lit(list(revisions)), F.lit(list(revisions.values())))[_month()]
+        numbered, writes = changes.withColumn("revision", revision), {}
+        if due := [month for month, number in revisions.items() if number == 0]:
+            kept = self.read(due).join(changes.select(*self._keys), self._keys, "left_anti")
+            renewed = numbered.where("revision = 0")
+            writes["overwrite"] = kept.withColumn("revision", F.lit(0)).unionByName(renewed)
+        if any(revisions.values()):
+            writes["append"] = numbered.where("revision > 0")
+        self._stage_and_apply(writes)
+
+    def _stage_and_apply(self, rows_by_mode: Mapping[str, DataFrame]) -> None:
         staged = self._staging / uuid.uuid4().hex
-        self._clustered(whole_months).write.parquet(staged.path)
+        for mode, rows in rows_by_mode.items():
+            self._clustered(rows).write.parquet((staged / mode).path)
         (staged / _PENDING).touch()
         self._apply(staged)
         staged.remove()
 
     def _apply(self, staged: Location) -> None:
-        self._swap_in(self._load(staged))
+        for mode in ("overwrite", "append"):
+            if (staged / mode).exists():
+                self._write(self._load(staged / mode), mode)
         (staged / _PENDING).rename(_APPLIED)
 
-    def _swap_in(self, whole_months: DataFrame) -> None:
-        writer = whole_months.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._rows.path, "overwrite", partitionBy="month")
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self._rows.path, mode, partitionBy="month")
 
-    def _finish_interrupted_upsert(self) -> None:
+    def _finish_interrupted_write(self) -> None:
         for name in self._staging.names():
             if (self._staging / name / _PENDING).exists():
                 self._apply(self._staging / name)

@@ -16,27 +16,22 @@ from tonevol.operators import direction, prices, tone
 from tonevol.operators.boosting import STUDY_BOOSTING, Boosting, predict_direction
 from tonevol.operators.daily_tone import tone_measures, tone_totals
 from tonevol.operators.frames import union_blocks
-from tonevol.plans.incremental import PRICE_TABLE, revised_prices
-from tonevol.plans.inputs import PANEL_TABLE, RawFeeds, labelled_rows
+from tonevol.plans.incremental import PriceTable
+from tonevol.plans.inputs import RawFeeds, labelled_rows, streamed_panel
 from tonevol.runtime import materialize, output_folder
 from tonevol.settings import STUDY_PERIOD, Period
 from tonevol.sources import market, news, posts
 from tonevol.sources.catalog import Catalog
 from tonevol.sources.models import ModelStore, load_or_train
 from tonevol.sources.storage import Location
-from tonevol.sources.stored_tables import KeyedTable
 from tonevol.streaming.runner import CATCH_UP, Pace, distinct_rows, for_each_batch, keep_current, run
 
 # Posts that are equal in these columns are one post delivered again.
 POST_IDENTITY = ("post_id", "ticker", "created_at", "text", "label")
 
 
-def _texts(catalog: Catalog, table: str, pace: Pace) -> DataFrame:
-    return catalog.spread(table, catalog.read_stream(table, pace.files_per_batch))
-
-
 def _scored_articles(catalog: Catalog, pace: Pace) -> DataFrame:
-    articles = news.parse_articles(_texts(catalog, "news_pages", pace))
+    articles = news.parse_articles(catalog.read_stream("news_pages", pace.files_per_batch))
     return tone.score_articles(articles, RawFeeds(catalog).scorer)
 
 
@@ -61,8 +56,8 @@ def stream_post_sentiment(
     """Keep each ticker's daily post tone current, counting a post delivered twice only once."""
     catalog = Catalog(spark, data_dir)
     digest = F.unhex(F.sha2(F.to_json(F.struct(*POST_IDENTITY)), 256))
-    arrived = _texts(catalog, "posts", pace).where(F.isnotnull("ticker")).withColumn("digest", digest)
-    normalized = posts.normalize_feed(arrived, "posts", keep=["ticker", "digest"])
+    arrived = catalog.read_stream("posts", pace.files_per_batch).where(F.isnotnull("ticker"))
+    normalized = posts.normalize_feed(arrived.withColumn("digest", digest), "posts", keep=["ticker", "digest"])
     # Scoring comes first, so that the texts stay out of the shuffle that finds the repeats.
     scored = tone.score_posts(normalized, RawFeeds(catalog).scorer)
     distinct = distinct_rows(scored.select("digest", *KEY, "score", "is_pos", "is_neg"), "digest")
@@ -81,10 +76,10 @@ def stream_price_features(
 ) -> DataFrame:
     """Keep returns and volatilities current as bars arrive, correcting rows after late bars."""
     folder = output_folder(spark, output_dir, "price-stream")
-    table = KeyedTable(spark, folder, PRICE_TABLE, KEY)
+    table = PriceTable(spark, folder)
 
     def merge(bars: DataFrame) -> None:
-        table.upsert(revised_prices(table, bars))
+        table.upsert(table.receive(bars))
 
     for_each_batch(_bars(Catalog(spark, data_dir), pace, period), merge, folder, pace)
     return table.read().select(*KEY, "close", "returns", *VOLATILITIES)
@@ -131,15 +126,18 @@ def stream_direction_scores(
     """Append the full model's score of every complete panel row after its training period.
 
     The first run trains the model on the panel as it then is and saves it with the stream. Later
-    runs load that model, so it stays the same however the panel grows.
+    runs load that model, so it stays the same however the panel grows. ``row_id`` is null for a
+    panel without line numbers, such as the one that ``build_panel`` writes.
     """
+    arrivals = streamed_panel(spark, data_dir, pace.files_per_batch)
+    if "row_id" not in arrivals.columns:
+        arrivals = arrivals.withColumn("row_id", F.lit(None).cast("bigint"))
     folder = output_folder(spark, output_dir, "score-stream")
     store = ModelStore(spark, boosting, model_dir)
     model = load_or_train(
         Location(spark, f"{folder}/model"),
         lambda: _scoring_pipeline(materialize(labelled_rows(spark, data_dir)), store),
     )
-    arrivals = Catalog(spark, data_dir).read_stream(PANEL_TABLE, pace.files_per_batch)
     scores = predict_direction(model, arrivals).select("row_id", *KEY, "prob", "pred")
     run(scores.writeStream.format("parquet").option("path", f"{folder}/rows"), folder, pace)
     return spark.read.schema(scores.schema).parquet(f"{folder}/rows")
