@@ -7,6 +7,11 @@ from tonevol.jobs import JOBS
 ROW_COUNTS = {
     "select_post_source": 2,
     "source_volume": 2,
+    "ingest_forum_posts": 0,
+    "import_lexicon_file": 0,
+    "clean_panel": 0,
+    "sentiment_granger_test": 0,
+    "stationarity_test": 0,
     "daily_search_trend": 2193,
     "panel_quality_report": 0,
     "panel_csv_round_trip": 0,

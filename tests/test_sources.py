@@ -1,15 +1,17 @@
 """Reading feeds of varying layout, and exchanging panels as files."""
 
 import json
+import logging
 import math
 from datetime import UTC, datetime
 
 import pytest
 
-from tests.support import TABLES, assert_same_rows, day, frame, records, store
-from tonevol.plans import feeds, quality
-from tonevol.plans.inputs import delivered_panel
-from tonevol.settings import STUDY_PERIOD
+from tests import made_up
+from tests.support import TABLES, assert_same_rows, column, day, frame, records, store
+from tonevol.plans import feeds, quality, sentiment
+from tonevol.plans.inputs import FeedOptions, delivered_panel
+from tonevol.settings import STUDY_PERIOD, Period
 from tonevol.sources import posts
 from tonevol.sources.catalog import Catalog
 from tonevol.sources.panel_files import read_panel, write_panel
@@ -128,3 +130,48 @@ def test_a_csv_written_by_pandas_can_be_cleaned(spark, tmp_path):
     )
     (row,) = quality.clean_panel(spark, tmp_path).collect()
     assert tuple(row) == (day(1), "A", 11.5, 0.2, 0.3, None, 53)
+
+
+def test_forum_posts_are_dated_and_their_rejects_counted(spark, tmp_path, caplog):
+    # The posts are made up for the test.
+    late = (1, None, "Wed Jan 01 23:30:00 -0500 2020", " hi ")
+    rows = [late, late, (2, "A", "2020-01-03", None), (3, "A", "soon", "x"), (4, "A", None, "x")]
+    store(tmp_path, "forum_posts", rows)
+    with caplog.at_level(logging.INFO, "tonevol"):
+        ingested = feeds.ingest_forum_posts(spark, tmp_path, tmp_path)
+    assert [tuple(row.values()) for row in records(ingested.orderBy("post_id"))] == [
+        *[("forum_posts", 1, None, datetime(2020, 1, 2, 4, 30), day(1), " hi ")] * 2,
+        ("forum_posts", 2, "A", datetime(2020, 1, 3), day(2), None),
+    ]
+    assert "of 5 forum posts, dropped 2" in caplog.text
+
+
+def test_a_word_list_is_merged_alike_from_a_table_and_a_file(spark, tmp_path):
+    # The lines, some of them malformed, are made up for the test.
+    lines = ["good\t-1\t0.5\t[1, 2]", ' "Big, Win\\ \t +.5e1 \r', "# up\t3", "good\t-3.", "good\tNaN", ""]
+    lines += ["\t1", "alone", "a\t-1,5", "b\t1.5f", "c\t1e999", "bad\t\t2"]
+    file = tmp_path / "words.txt"
+    file.write_bytes("\n".join(lines).encode("utf-8-sig"))
+    store(tmp_path, "lexicon", [("good", 2.0), ("bad", -2.5)])
+    store(tmp_path, "lexicon_lines", [*enumerate(lines, 1), (99, None)])
+    expected = [('"Big, Win\\', 5, "added", 2), ("# up", 3, "added", 3)]
+    expected += [("bad", -2.5, "kept", None), ("good", -3, "replaced", 4)]
+    for source in (None, file):
+        assert sorted(feeds.import_lexicon_file(spark, tmp_path, source).collect()) == expected
+
+
+def test_scoring_takes_another_lexicon_and_further_time_forms(spark, tmp_path):
+    file = tmp_path / "words.txt"
+    file.write_text("good\t-1\n")
+    made_up.write_word_lists(tmp_path)
+    store(tmp_path, "post_archive", [(1, "1/2/2020", "good", None)])
+    assert sentiment.score_posts(spark, tmp_path).isEmpty()
+    for lexicon in (str(file), feeds.import_lexicon_file(spark, tmp_path, file)):
+        options = FeedOptions(lexicon=lexicon, time_forms=["month-first"])
+        assert column(sentiment.score_posts(spark, tmp_path, options), "score") == [-0.25]
+
+
+def test_news_from_other_years_counts_as_none_and_no_news_as_unknown(spark, odd_dir, empty_dir):
+    quiet = Period(day(1_000), day(1_002))
+    for folder, count in ((odd_dir, 0), (empty_dir, None)):
+        assert column(sentiment.daily_news_sentiment(spark, folder, quiet), "polygon_article_count") == [count] * 3

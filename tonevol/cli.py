@@ -6,6 +6,7 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
+from tonevol.functions.times import TIME_FORMS
 from tonevol.jobs import JOBS
 from tonevol.operators.boosting import STUDY_BOOSTING, Boosting
 from tonevol.operators.special_cases import CompleteToneScorer
@@ -16,6 +17,9 @@ from tonevol.settings import BENCHMARK, STUDY_PERIOD, Period
 from tonevol.sources.panel_files import write_table
 from tonevol.streaming.runner import CATCH_UP, Pace
 
+_LEXICON_FILE = {"--lexicon-file": {"help": "tab-separated word list to merge over the lexicon"}}
+_TIME_FORMS = {"nargs": "*", "choices": TIME_FORMS, "help": "forms of post times besides ISO 8601"}
+
 # For each job parameter that the command line can set: its options, with their argparse settings.
 _OPTIONS = {
     "output_dir": {"--output": {"help": "folder for the job's files, tables or stream state"}},
@@ -23,6 +27,8 @@ _OPTIONS = {
     "delivery": {"--delivery": {"help": "name that identifies the delivery"}},
     "tickers": {"--tickers": {"nargs": "+", "help": "tickers to include (default: all)"}},
     "benchmark": {"--benchmark": {"default": BENCHMARK, "help": "ticker that stands for the market"}},
+    "lexicon_file": _LEXICON_FILE,
+    "time_forms": {"--time-forms": {**_TIME_FORMS, "default": tuple(TIME_FORMS)}},
     "fmt": {"--format": {"choices": ("csv", "parquet"), "default": "csv", "help": "of the panel"}},
     "period": {
         "--start": {"type": date.fromisoformat, "default": STUDY_PERIOD.start, "help": "first day"},
@@ -37,6 +43,8 @@ _OPTIONS = {
             "help": "also score idioms, emoji and multi-word modifiers",
         },
         "--max-fill-days": {"type": int, "help": "longest gap to carry tone over (default: any)"},
+        **_LEXICON_FILE,
+        "--time-forms": {**_TIME_FORMS, "default": ()},
     },
     "boosting": {"--trees": {"type": int, "default": STUDY_BOOSTING.trees, "help": "trees per model"}},
     "pace": {

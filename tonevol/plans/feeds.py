@@ -1,14 +1,24 @@
 """Jobs that parse, check and reduce one raw feed each."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tonevol.functions.times import TIME_FORMS
 from tonevol.operators.frames import union_blocks, with_every_label
 from tonevol.operators.sampling import cap_rows
 from tonevol.plans.inputs import raw_feeds
+from tonevol.runtime import output_folder
 from tonevol.settings import STUDY_PERIOD, Period
-from tonevol.sources import news, posts
+from tonevol.sources import news, posts, word_lists
 from tonevol.sources.catalog import Catalog
+from tonevol.sources.panel_files import write_table
+
+logger = logging.getLogger(__name__)
+
+FORUM_FEED = "forum_posts"
 
 
 def price_features(spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD) -> DataFrame:
@@ -60,6 +70,37 @@ def normalize_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_feeds(spark, data_dir).posts()
 
 
+def ingest_forum_posts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    time_forms: Sequence[str] = tuple(TIME_FORMS),
+) -> DataFrame:
+    """Store the forum's posts, dated in UTC from the many ways in which its clients write times.
+
+    Posts whose time is in none of the accepted forms are dropped, and their number is logged.
+    """
+    feed = Catalog(spark, data_dir).read_as_stored(FORUM_FEED)
+    tally = Observation()
+    dated = posts.date_feed(feed, FORUM_FEED, ["ticker"], time_forms).observe(
+        tally, F.count("*").alias("posts"), F.count_if(F.isnull("date")).alias("rejects")
+    )
+    usable = dated.where(F.isnotnull("date")).select("feed", "post_id", "ticker", "posted_at", "date", "text")
+    stored = write_table(usable, output_folder(spark, output_dir, "forum"), "ingest_forum_posts")
+    logger.info("of %(posts)d forum posts, dropped %(rejects)d with a bad time", tally.get)
+    return stored
+
+
+def import_lexicon_file(spark: SparkSession, data_dir: str, lexicon_file: str | None = None) -> DataFrame:
+    """The lexicon with a tab-separated word list merged over it, ready for scoring.
+
+    The list is the text file ``lexicon_file``, or else the table ``lexicon_lines``.
+    """
+    catalog = Catalog(spark, data_dir)
+    lines = word_lists.read_lines(spark, lexicon_file) if lexicon_file else catalog.read("lexicon_lines")
+    return word_lists.merge_lines(catalog.read("lexicon"), lines)
+
+
 def select_post_source(
     spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD
 ) -> DataFrame:

@@ -9,22 +9,21 @@ from tonevol.operators import series, tone
 from tonevol.operators.daily_tone import merge_totals, tone_measures, tone_totals
 from tonevol.operators.frames import union_blocks
 from tonevol.operators.special_cases import CompleteToneScorer
-from tonevol.plans.inputs import FeedOptions, RawFeeds, raw_feeds
+from tonevol.plans.inputs import STUDY_OPTIONS, FeedOptions, raw_feeds
 from tonevol.settings import STUDY_PERIOD, Period
-from tonevol.sources.catalog import Catalog
 
 EVENT_DECIMALS = 9
 
 
-def score_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_articles(spark: SparkSession, data_dir: str, options: FeedOptions = STUDY_OPTIONS) -> DataFrame:
     """Every article's tone from -1 to 1, with flags for clearly positive and negative ones."""
-    scored = raw_feeds(spark, data_dir).scored_articles()
+    scored = raw_feeds(spark, data_dir, options=options).scored_articles()
     return scored.select("page_id", "item_no", "ticker", "date", "score", "is_pos", "is_neg")
 
 
-def score_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_posts(spark: SparkSession, data_dir: str, options: FeedOptions = STUDY_OPTIONS) -> DataFrame:
     """Every post's tone, from its hand-given label if it has a known one, else from its text."""
-    feeds = raw_feeds(spark, data_dir)
+    feeds = raw_feeds(spark, data_dir, options=options)
     scored = tone.score_posts(feeds.posts(), feeds.scorer)
     return scored.select("feed", "post_id", "date", "score", "scored_by", "is_pos", "is_neg")
 
@@ -34,7 +33,7 @@ def score_texts_with_special_cases(spark: SparkSession, data_dir: str) -> DataFr
 
     ``source`` is the table and ``text_id`` the page or post; only articles have an ``item_no``.
     """
-    feeds = RawFeeds(Catalog(spark, data_dir), options=FeedOptions(rules=CompleteToneScorer))
+    feeds = raw_feeds(spark, data_dir, options=FeedOptions(rules=CompleteToneScorer))
     articles = feeds.articles().select(
         F.lit("news_pages").alias("source"),
         F.col("page_id").alias("text_id"),
@@ -48,17 +47,17 @@ def score_texts_with_special_cases(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def daily_news_sentiment(
-    spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD
+    spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD, options: FeedOptions = STUDY_OPTIONS
 ) -> DataFrame:
     """Market-wide news tone for every calendar day, carried over days without articles."""
-    return raw_feeds(spark, data_dir, period).news_series()
+    return raw_feeds(spark, data_dir, period, options).news_series()
 
 
 def daily_post_sentiment(
-    spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD
+    spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD, options: FeedOptions = STUDY_OPTIONS
 ) -> DataFrame:
     """Market-wide tone of the first usable post feed for every calendar day."""
-    return raw_feeds(spark, data_dir, period).post_series()
+    return raw_feeds(spark, data_dir, period, options).post_series()
 
 
 def ticker_news_sentiment(
