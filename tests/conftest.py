@@ -9,11 +9,11 @@ import pytest
 from tests import made_up
 from tests.support import TABLES, store
 from tonevol.operators.ranking import ROWS_PER_SLICE_SETTING
-from tonevol.runtime import create_session
+from tonevol.runtime import OUTPUT_DIR_SETTING, create_session
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = create_session(
         "tonevol-tests",
         {
@@ -22,6 +22,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
+            OUTPUT_DIR_SETTING: str(tmp_path_factory.mktemp("outputs")),
             # Days are UTC whatever the session's zone, so the tests run far from it.
             "spark.sql.session.timeZone": "Pacific/Auckland",
         },

@@ -12,6 +12,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tonevol.sources.storage import Location
+
 K = TypeVar("K")
 V = TypeVar("V")
 
@@ -42,6 +44,12 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
 
 
+def _temporary_folder(spark: SparkSession) -> str:
+    folder = tempfile.mkdtemp(prefix="tonevol-")
+    Location(spark, folder).remove_at_exit()
+    return folder
+
+
 def application_folder(spark: SparkSession) -> str:
     """This application's own folder under ``spark.checkpoint.dir``.
 
@@ -53,7 +61,7 @@ def application_folder(spark: SparkSession) -> str:
             shared = spark.conf.get("spark.checkpoint.dir", None)
             if not shared and not _is_local(spark):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="tonevol-"))
+            context.setCheckpointDir(shared or _temporary_folder(spark))
     return context.getCheckpointDir()
 
 

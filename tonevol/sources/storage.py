@@ -53,3 +53,7 @@ class Location:
     def remove(self) -> None:
         """Delete this folder and its contents."""
         self._files.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        """Have this existing folder deleted when the application's JVM ends."""
+        self._files.deleteOnExit(self._path)
