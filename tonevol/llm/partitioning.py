@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tonevol.operators.series import so_far
 from tonevol.runtime import scratch_folder
+from tonevol.sources.storage import Location
 
 # A key outside the most frequent thousand holds less than a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
@@ -24,10 +25,12 @@ def shuffle_partitions(df: DataFrame) -> int:
 def saved(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared scratch folder and read it back.
 
-    The table outlives any executor, and Spark plans later joins by its true size.
+    The table outlives any executor, though not the application, and Spark plans later joins by its
+    true size.
     """
     folder = scratch_folder(df.sparkSession, "table")
     df.write.parquet(folder)
+    Location(df.sparkSession, folder).remove_at_exit()
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
