@@ -47,6 +47,10 @@ def test_payloads_come_back_chunk_by_chunk(spark, tmp_path):
     with pytest.raises(FileExistsError):
         warc.write_archives(pages, folder)
 
+    warc.write_chunk_table(chunks, str(tmp_path / "repacked"))
+    repacked = warc.read_archives(spark, str(tmp_path / "repacked"), chunk_bytes=4_096)
+    assert sorted(repacked.collect()) == sorted(chunks.collect())
+
 
 def test_a_record_is_laid_out_as_the_standard_says(spark, tmp_path):
     warc.write_archives(frame(spark, [(1, "a://b", "é")], TABLES["pages"]), str(tmp_path), "2025-01-02T03:04:05Z")

@@ -27,10 +27,12 @@ BATCH_BYTES = 8 * 1024 * 1024
 BATCH_ROWS = 2_000
 # Below this size a reference to an earlier record would save nothing.
 MIN_REVISIT_BYTES = 100
+VERSION = "WARC/1.1"
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 PAGE_ID_FIELD = "Page-ID"
 
+_ARCHIVES = "archive string, records long"
 _CHUNKS = pa.schema(
     {
         "record_id": pa.string(),
@@ -85,13 +87,13 @@ def _head(first_line: str, fields: dict[str, Column]) -> Column:
 
 
 def _heads(records: DataFrame, captured_at: str) -> DataFrame:
-    """Each record's WARC and HTTP headers, as the chunk before its first."""
+    """Each record's WARC and HTTP headers, as ``data``."""
     is_revisit = F.isnotnull("refers_to")
     http = _head(
         "HTTP/1.1 200 OK", {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.col("bytes")}
     )
     warc = _head(
-        "WARC/1.1",
+        VERSION,
         {
             "WARC-Type": F.when(is_revisit, "revisit").otherwise("response"),
             "WARC-Record-ID": F.col("record_id"),
@@ -106,7 +108,7 @@ def _heads(records: DataFrame, captured_at: str) -> DataFrame:
         },
     )
     data = F.concat(warc, http).cast("binary").alias("data")
-    return records.select("record_id", F.lit(-1).alias("chunk_no"), data, is_revisit.alias("is_revisit"))
+    return records.select("record_id", data, is_revisit.alias("is_revisit"))
 
 
 def _record_pieces(rows: Iterator[tuple]) -> Iterator[bytes]:
@@ -135,6 +137,19 @@ def _write_archive(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[p
     yield pa.record_batch({"archive": [f"{folder}/{name}"], "records": [records]})
 
 
+def _store(heads: DataFrame, chunks: DataFrame, folder: str) -> DataFrame:
+    """Bring each record's headers and chunks together in one shuffle, and stream them into archives."""
+    location = Location(chunks.sparkSession, folder)
+    if location.names():
+        raise FileExistsError(f"{folder} is not empty")
+    rows = heads.withColumn("chunk_no", F.lit(-1)).unionByName(chunks, allowMissingColumns=True)
+    dealt = rows.select("record_id", "chunk_no", "data", "is_revisit").repartition("record_id")
+    in_order = dealt.sortWithinPartitions("record_id", "chunk_no")
+    written = saved(in_order.mapInArrow(partial(_write_archive, location.uri), _ARCHIVES))
+    (location / "_SUCCESS").touch()
+    return written
+
+
 def write_archives(
     pages: DataFrame,
     folder: str,
@@ -151,16 +166,18 @@ def write_archives(
     A page without an id comes last among its copies. Rows equal in id, URL and payload are one
     page. Other columns are ignored, and no pages give a folder without archives.
     """
-    location = Location(pages.sparkSession, folder)
-    if location.names():
-        raise FileExistsError(f"{folder} is not empty")
     records = _identified(pages)
     heads = _heads(_with_originals(records, min_revisit_bytes), captured_at)
-    chunks = heads.unionByName(_chunks(records, chunk_bytes), allowMissingColumns=True)
-    in_order = chunks.repartition("record_id").sortWithinPartitions("record_id", "chunk_no")
-    written = saved(in_order.mapInArrow(partial(_write_archive, location.uri), "archive string, records long"))
-    (location / "_SUCCESS").touch()
-    return written
+    return _store(heads, _chunks(records, chunk_bytes), folder)
+
+
+def write_chunk_table(chunks: DataFrame, folder: str) -> DataFrame:
+    """Archive the records of a table from ``read_archives``, to filter or repack payloads of any size."""
+    fields = F.transform(F.map_entries("headers"), lambda each: F.concat_ws(": ", each.key, each.value))
+    warc = F.concat_ws("\r\n", F.lit(VERSION), fields, F.lit("\r\n")).cast("binary")
+    head = F.concat(warc, F.coalesce("http_head", F.lit(b"")))
+    heads = chunks.where(F.isnotnull("headers")).select("record_id", head.alias("data"))
+    return _store(heads, chunks.select("record_id", "chunk_no", "data"), folder)
 
 
 def _read_archives(chunk_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
