@@ -32,8 +32,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return Catalog(spark, data_dir).read_as_stored(name)
 
 
-def train_quality_model(documents: DataFrame, labels: DataFrame) -> AdditiveModel:
-    """The quality model of a corpus, fitted without the held-out labels."""
+def train_quality_model(spark: SparkSession, data_dir: str) -> AdditiveModel:
+    """The quality model of a folder's documents, fitted without the held-out labels."""
+    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     sample = training_sample(documents, labels.where(~in_fold(*QUALITY_HOLDOUT)), "quality")
     return quality.fit_quality_model(sample)
 
@@ -98,9 +99,8 @@ def balanced_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being of good quality."""
-    documents = read_table(spark, data_dir, "documents")
-    model = train_quality_model(documents, read_table(spark, data_dir, "labels"))
-    scored = documents.select("doc_id", quality.quality_score(model, F.col("text")).alias("score"))
+    score = quality.quality_score(train_quality_model(spark, data_dir), F.col("text"))
+    scored = read_table(spark, data_dir, "documents").select("doc_id", score.alias("score"))
     return scored.select(*_decisions(in_fold(*QUALITY_HOLDOUT)))
 
 
