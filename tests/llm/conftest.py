@@ -30,7 +30,15 @@ def odd_corpus(tmp_path_factory):
     store(folder, "benchmark", [*enumerate(items), (0, items[0]), (7, None), (None, "")])
     store(folder, "labels", [(n, int(n < 120), 0) for n in range(160)] + [(173, None, None), (999, 1, 1)])
 
-    urls = (None, "", "example.org/es/", "HTTP://A.Example.ORG/es/x?q#f", "x://com/de/", "ftp://org", "a://É.org/\n")
+    urls = (
+        None,
+        "",
+        "example.org/es/",
+        "HTTP://A.Example.ORG/es/x?q#f",
+        "x://com/de/",
+        "ftp://org",
+        "a://É.org/\n",
+    )
     bodies = (None, "", "é" * 50, "é" * 49 + "e", texts[119], "\r\n\r\nWARC/1.1\r\n" * 9)
     store(folder, "pages", [(n, urls[n % 7], bodies[n % 6]) for n in range(42)])
     _store_vectors(folder, [[1, 0], [1, 0.1], None, [], [0, 0], [None, 1], [0, 1]])

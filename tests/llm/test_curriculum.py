@@ -23,7 +23,9 @@ def summary(plan):
 
 def test_words_are_split_at_ascii_white_space_only(spark):
     texts = [None, "", " \t\n\x0b\x0c\r", "a\N{NO-BREAK SPACE}b\x1fc d", "x " * 200_000]
-    counted = frame(spark, enumerate(texts), "n int, text string").withColumn("size", word_count(F.col("text")))
+    counted = frame(spark, enumerate(texts), "n int, text string").withColumn(
+        "size", word_count(F.col("text"))
+    )
     assert column(counted, "size", "n") == [0, 0, 0, 2, 200_000]
 
 
@@ -45,14 +47,20 @@ def test_what_capped_sources_cannot_supply_is_shared_by_weight(spark):
 
 def test_each_stretch_of_training_follows_the_schedule(spark):
     docs = sized(spark, [(n, ("fading", "rising", "late", "unscheduled")[n % 4], 10) for n in range(4_000)])
-    phases = [("fading", 0, 1, 2, 0), ("rising", 0, 0.5, 0, 1), ("rising", 0.5, 1, 1, 2), ("late", 0.75, 1, 8, 8)]
+    phases = [
+        ("fading", 0, 1, 2, 0), ("rising", 0, 0.5, 0, 1), ("rising", 0.5, 1, 1, 2), ("late", 0.75, 1, 8, 8)
+    ]
     schedule = frame(spark, [*phases, phases[0], ("late", 0.1, 0.1, 5, 5), ("late", 0, 0.5, None, 1)], PHASES)
-    order = to_pandas(training_order(plan_mix(docs, schedule, F.col("length"))).select("*", "document.source"))
+    order = to_pandas(
+        training_order(plan_mix(docs, schedule, F.col("length"))).select("*", "document.source")
+    )
     assert order.position.is_monotonic_increasing
     for time in (0.1, 0.3, 0.5, 0.75, 0.9, 1):
         seen = order.source[order.position <= time].value_counts()
         demand = {"fading": 2 * time - time**2, "rising": time**2, "late": 8 * max(time - 0.75, 0)}
-        assert [seen.get(name, 0) for name in demand] == pytest.approx([1_000 * d for d in demand.values()], abs=1)
+        assert [seen.get(name, 0) for name in demand] == pytest.approx(
+            [1_000 * d for d in demand.values()], abs=1
+        )
     assert "unscheduled" not in set(order.source)
     assert order.epoch[order.source == "late"].tolist() == [0] * 1_000 + [1] * 1_000
 

@@ -52,7 +52,9 @@ def test_leaks_are_found_up_to_the_budget_anywhere_in_a_text(spark):
     ]
     docs = documents(spark, [*enumerate(texts), (2, texts[2]), (None, texts[2])])
     items = [(1, " ".join(item)), (1, " ".join(item)), (None, " ".join(other)), (3, None), (4, "?!")]
-    leaks = find_leaks(docs, with_clashes(frame(spark, items, "item_id bigint, text string")), block_bytes=200)
+    leaks = find_leaks(
+        docs, with_clashes(frame(spark, items, "item_id bigint, text string")), block_bytes=200
+    )
     assert decontamination.contamination_report(docs, leaks).orderBy("doc_id").collect() == [
         (None, True, 1, 1, 4),
         (0, True, 1, 1, 0),

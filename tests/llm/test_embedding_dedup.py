@@ -28,7 +28,9 @@ def test_links_and_components_are_those_of_all_pairs(spark, width, block_rows):
     around_the_threshold = centres.repeat(4, axis=0) + rng.normal(size=(480, width)) * 0.23
     crowd = centres[0] + rng.normal(size=(300, width)) * 0.01
     vectors = rng.permutation(np.vstack([around_the_threshold, crowd, centres[[1] * 200], centres[:9] * 3]))
-    found = near_duplicate_vectors(embeddings(spark, enumerate(vectors.tolist())), block_values=width * block_rows)
+    found = near_duplicate_vectors(
+        embeddings(spark, enumerate(vectors.tolist())), block_values=width * block_rows
+    )
     assert sorted(found.collect()) == by_brute_force(vectors)
 
 

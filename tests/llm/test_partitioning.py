@@ -54,6 +54,7 @@ def test_components_of_a_long_chain_a_hub_and_odd_links(spark):
     links = [*pairwise(chain), *[(999, leaf) for leaf in range(100, 400)], (500, 501), (501, 500), (7, 7)]
     nodes = [*chain, *range(100, 400), 500, 501, 600, 999]
     found = with_component(
-        frame(spark, zip(nodes), "node bigint"), frame(spark, [*links, (None, 600)], "node bigint, other bigint")
+        frame(spark, zip(nodes), "node bigint"),
+        frame(spark, [*links, (None, 600)], "node bigint, other bigint"),
     )
     assert dict(found.collect()) == components(nodes, links)

@@ -29,7 +29,9 @@ def test_a_pair_term_learns_what_single_features_cannot():
 
 
 def test_measures_of_a_known_text():
-    measures = dict(zip(quality.FEATURES, quality.measure("É go go!\n\n4 \N{FIRE}\n4 \N{FIRE}".encode()), strict=True))
+    measures = dict(
+        zip(quality.FEATURES, quality.measure("É go go!\n\n4 \N{FIRE}\n4 \N{FIRE}".encode()), strict=True)
+    )
     shares = {"letters": 4, "capitals": 1, "digits": 2, "spaces": 7, "exclamations": 1, "symbols": 2}
     expected = {"words": 7, "distinct_words": 5 / 7, "repeated_lines": 3 / 17, "finished_lines": 1 / 3}
     expected |= {kind: count / 17 for kind, count in shares.items()}
@@ -53,7 +55,9 @@ def test_unseen_and_odd_texts_are_scored_whole_without_a_shuffle(spark):
 
 
 def test_the_sample_is_bounded_and_skips_unusable_labels(spark):
-    docs = documents(spark, [(1, "a"), (1, "a"), (2, "a"), (3, None), (4, "b"), (5, "c"), (6, "d"), (None, "e")])
+    docs = documents(
+        spark, [(1, "a"), (1, "a"), (2, "a"), (3, None), (4, "b"), (5, "c"), (6, "d"), (None, "e")]
+    )
     rows = [(1, 1), (1, 1), (2, 1), (3, 0), (4, None), (5, 7), (6, 0), (9, 1), (None, 1)]
     labels = frame(spark, rows, "doc_id bigint, quality int")
     sample = training_sample(docs, labels, "quality").select("text", "label")
@@ -67,7 +71,9 @@ def test_held_out_accuracy_on_the_sample_tables(spark, data_dir):
     assert (unseen.predicted == unseen.quality).groupby(unseen.quality).mean().min() > 0.9
 
 
-@pytest.mark.parametrize(("job", "fold", "folds"), [(queries.quality_classifier, 1, 3), (queries.toxicity_grammar, 0, 5)])
+@pytest.mark.parametrize(
+    ("job", "fold", "folds"), [(queries.quality_classifier, 1, 3), (queries.toxicity_grammar, 0, 5)]
+)
 def test_held_out_labels_change_no_score(spark, tiny_dir, tmp_path, job, fold, folds):
     pq.write_table(pq.read_table(f"{tiny_dir}/documents.parquet"), tmp_path / "documents.parquet")
     labels = pq.read_table(f"{tiny_dir}/labels.parquet").to_pylist()

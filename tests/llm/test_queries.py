@@ -12,10 +12,16 @@ from tonevol.llm import definitions, queries
 SCORES = "doc_id bigint, held_out boolean, score double, predicted int"
 # Each job's input table and its leading columns.
 JOBS = {
-    queries.embedding_near_dedup: ("embeddings", "vec_id bigint, n_links bigint, component_id bigint, kept boolean"),
-    queries.curriculum_mix: ("documents", "doc_id bigint, size bigint, source_size bigint, target double, taken bigint"),
+    queries.embedding_near_dedup: (
+        "embeddings", "vec_id bigint, n_links bigint, component_id bigint, kept boolean"
+    ),
+    queries.curriculum_mix: (
+        "documents", "doc_id bigint, size bigint, source_size bigint, target double, taken bigint"
+    ),
     queries.benchmark_decontamination: ("documents", "doc_id bigint, contaminated boolean"),
-    queries.substring_dedup: ("documents", "doc_id bigint, n_words bigint, n_removed bigint, kept_sha256 string"),
+    queries.substring_dedup: (
+        "documents", "doc_id bigint, n_words bigint, n_removed bigint, kept_sha256 string"
+    ),
     queries.url_filter: ("pages", "page_id bigint, host string, path string, rule string, verdict string"),
     queries.balanced_sharding: (
         "documents",
@@ -47,7 +53,8 @@ def test_every_input_row_gives_one_row(spark, odd_corpus, job):
     table, columns = JOBS[job]
     result = job(spark, odd_corpus)
     assert ", ".join(map(" ".join, result.dtypes)).startswith(columns)
-    assert sorted(row[0] for row in result.collect()) == pq.read_table(odd_corpus / f"{table}.parquet")[0].to_pylist()
+    ids = pq.read_table(odd_corpus / f"{table}.parquet")[0].to_pylist()
+    assert sorted(row[0] for row in result.collect()) == ids
 
 
 @pytest.mark.parametrize("job", JOBS)
@@ -66,7 +73,9 @@ def test_the_mix_takes_as_many_words_as_the_corpus_has(spark, data_dir):
 def test_shards_are_even_and_split_no_copies(spark, data_dir):
     documents = pq.read_table(f"{data_dir}/documents.parquet").to_pandas()
     rows = to_pandas(queries.balanced_sharding(spark, data_dir)).merge(documents)
-    assert list(zip(rows["size"], rows.text_crc32)) == [(len(t) + 1, zlib.crc32(t)) for t in map(str.encode, rows.text)]
+    assert list(zip(rows["size"], rows.text_crc32)) == [
+        (len(t) + 1, zlib.crc32(t)) for t in map(str.encode, rows.text)
+    ]
     loads = rows.groupby("shard")["size"].sum()
     assert len(loads) == 8
     assert loads.max() < 1.02 * loads.min()

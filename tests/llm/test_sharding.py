@@ -48,9 +48,13 @@ def test_propagation_uncuts_a_graph_in_which_every_node_is_linked(spark):
 
 def test_odd_rows_get_the_same_places_in_any_layout(spark, tmp_path):
     rows = [(1, "a"), (1, "a"), (2, "a"), (3, None), (4, None), (5, ""), (None, "b"), (6, "é" * 300_000)]
-    first, second = (sharded(docs, 3) for docs in (documents(spark, rows), documents(spark, rows[::-1]).coalesce(1)))
+    first, second = (
+        sharded(docs, 3) for docs in (documents(spark, rows), documents(spark, rows[::-1]).coalesce(1))
+    )
     assert_same_rows(first.fillna(-1).fillna("null"), second.fillna(-1).fillna("null"))
     sharding.write_shards(first, str(tmp_path / "shards"))
     stored = pq.read_table(tmp_path / "shards").to_pandas()
     assert sorted(stored.bytes) == [1, 1, 1, 2, 2, 2, 2, 600_001]
-    assert all(list(slots) == list(range(len(slots))) for _, slots in stored.groupby("shard", observed=True).slot)
+    assert all(
+        list(slots) == list(range(len(slots))) for _, slots in stored.groupby("shard", observed=True).slot
+    )

@@ -24,7 +24,9 @@ def signed(value):
     return value - (value >> 63 << 64)
 
 
-@pytest.mark.parametrize("text", ["", " \n", "One", "a\x0bB", "É é\N{NO-BREAK SPACE}x y z", "a b c " * 40_000])
+@pytest.mark.parametrize(
+    "text", ["", " \n", "One", "a\x0bB", "É é\N{NO-BREAK SPACE}x y z", "a b c " * 40_000]
+)
 def test_fingerprints(text):
     assert simhash.fingerprint(text.encode()) == signed(by_definition(text))
 
@@ -52,13 +54,20 @@ def test_parts_widen_as_the_corpus_grows():
     assert [hamming.cheapest_part_count(rows, 2) for rows in (10**6, 10**10, 10**13)] == [3, 2, 1]
 
 
-@pytest.mark.parametrize(("distance", "parts", "max_bucket_rows"), [(2, None, 5_000), (2, 3, 20), (3, 2, 20), (1, 1, 0)])
+@pytest.mark.parametrize(
+    ("distance", "parts", "max_bucket_rows"), [(2, None, 5_000), (2, 3, 20), (3, 2, 20), (1, 1, 0)]
+)
 def test_the_search_finds_exactly_the_close_pairs(spark, distance, parts, max_bucket_rows):
     rng = random.Random(distance)
     centres = [0, 2**64 - 1, *(rng.getrandbits(64) for _ in range(40))]
-    near = (centre ^ sum(1 << bit for bit in rng.sample(range(64), rng.randint(0, 3))) for centre in centres * 8 + [0] * 500)
+    near = (
+        centre ^ sum(1 << bit for bit in rng.sample(range(64), rng.randint(0, 3)))
+        for centre in centres * 8 + [0] * 500
+    )
     values = list(enumerate(set(near)))
-    expected = {(b, a) for (a, one), (b, other) in combinations(values, 2) if (one ^ other).bit_count() <= distance}
+    expected = {
+        (b, a) for (a, one), (b, other) in combinations(values, 2) if (one ^ other).bit_count() <= distance
+    }
     nodes = frame(spark, [(n, signed(value)) for n, value in values], "node bigint, fingerprint bigint")
     assert set(hamming.close_pairs(nodes, distance, parts, max_bucket_rows).collect()) == expected
 
@@ -73,7 +82,9 @@ def test_groups_follow_chains_of_small_edits(spark):
     rng.shuffle(texts)
     known = {text: by_definition(text) for text in set(texts)}
     prints = [known[text] for text in texts]
-    links = [(a, b) for a, b in combinations(range(len(texts)), 2) if (prints[a] ^ prints[b]).bit_count() <= 2]
+    links = [
+        (a, b) for a, b in combinations(range(len(texts)), 2) if (prints[a] ^ prints[b]).bit_count() <= 2
+    ]
     roots = components(range(len(texts)), links)
     assert len(set(roots.values())) < len(set(prints))
     found = simhash.near_duplicate_groups(documents(spark, enumerate(texts)))
@@ -84,4 +95,6 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     docs = documents(spark, [(2, "a b"), (2, "a b"), (3, "A  B"), (5, None), (4, ""), (None, "c"), (6, "d")])
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert [row[:2] for row in kept.orderBy("doc_id").collect()] == [(None, "c"), (2, "a b"), (4, ""), (6, "d")]
+    assert [row[:2] for row in kept.orderBy("doc_id").collect()] == [
+        (None, "c"), (2, "a b"), (4, ""), (6, "d")
+    ]

@@ -49,7 +49,9 @@ def test_exactly_the_words_of_repeated_windows_go(spark, width, batch_rows):
 def test_odd_rows(spark):
     rng = random.Random(1)
     passage, long = " ".join(words(rng, 30)), " ".join(words(rng, 100_000))
-    rows = [(1, passage), (1, passage), (2, f"{long} {passage} end"), (3, passage.upper()), (4, None), (5, " ")]
+    rows = [
+        (1, passage), (1, passage), (2, f"{long} {passage} end"), (3, passage.upper()), (4, None), (5, " ")
+    ]
     rows += [(6, f"x {passage}"), (6, f"x {passage}"), (7, passage.replace(" ", "\N{NO-BREAK SPACE}"))]
     unnamed, *named = remove_repeats(documents(spark, [*rows, (None, passage)])).orderBy("doc_id").collect()
     assert [(*row[:3], row.kept_text) for row in named] == by_brute_force(rows, 20)

@@ -43,7 +43,9 @@ def test_context_decides_a_clauses_score(untrained, text, expected):
 
 def test_odd_rows_and_the_end_of_a_long_text(spark, untrained):
     long = prose(random.Random(1), 9_000)
-    rows = [(None, "You stupid idiot"), (1, "I will kill you"), (1, "I will kill you"), (2, "You are not stupid")]
+    rows = [
+        (None, "You stupid idiot"), (1, "I will kill you"), (1, "I will kill you"), (2, "You are not stupid")
+    ]
     scored = score_toxicity(documents(spark, [*rows, (3, None), (4, ""), (5, long + "Idiot")]), untrained)
     results = scored.orderBy("doc_id").collect()
     assert [row.score >= 0.5 for row in results] == [True] * 3 + [False] * 4
@@ -59,7 +61,9 @@ def test_unknown_insults_are_learned_but_not_the_words_of_a_much_copied_text(spa
 
     bystanders = [f"rare{n}" for n in range(60)]
     copied = f"{abusive()} {' '.join(bystanders)}."
-    texts = [prose(rng) for _ in range(400)] + [abusive() for _ in range(30)] + [f"{copied} {n}" for n in range(15)]
+    texts = [prose(rng) for _ in range(400)] + [abusive() for _ in range(30)] + [
+        f"{copied} {n}" for n in range(15)
+    ]
     labels = frame(spark, [(n, int(n >= 400)) for n in range(len(texts))], "doc_id bigint, toxic int")
     model = fit_toxicity_model(training_sample(documents(spark, enumerate(texts)), labels, "toxic"))
     assert all(model.vocabulary[insult][1] > 0.9 for insult in insults)

@@ -54,6 +54,10 @@ def test_a_short_hash_alone_decides_nothing(spark, monkeypatch):
 
 
 def test_repeated_rows_null_ids_and_no_rules(spark):
-    rows = [(1, "a://spam.invalid/"), (1, "a://spam.invalid/"), (1, "a://b.test/"), (None, "a://spam.invalid")]
-    assert sorted(row.verdict for row in judged(spark, rows).collect()) == ["allow", "block", "block", "block"]
+    rows = [
+        (1, "a://spam.invalid/"), (1, "a://spam.invalid/"), (1, "a://b.test/"), (None, "a://spam.invalid")
+    ]
+    assert sorted(row.verdict for row in judged(spark, rows).collect()) == [
+        "allow", "block", "block", "block"
+    ]
     assert [row.verdict for row in judged(spark, rows, [], default="block").collect()] == ["block"] * 4

@@ -24,7 +24,9 @@ def head(length, extra=""):
 
 def test_payloads_come_back_chunk_by_chunk(spark, tmp_path):
     large, small, folder = "é\r\n\r\nWARC/1.1 " * 3_000, "x" * 99, str(tmp_path / "my archives")
-    rows = [(5, "a://b/c d\r\nWARC-Type: x", large), (3, None, large), (3, None, large), (None, "a://e", large)]
+    rows = [
+        (5, "a://b/c d\r\nWARC-Type: x", large), (3, None, large), (3, None, large), (None, "a://e", large)
+    ]
     rows += [(6, "a://f", small), (7, "a://f", small), (8, "", None)]
     pages = with_clashes(frame(spark, rows, TABLES["pages"]))
     assert sum(row.records for row in warc.write_archives(pages, folder, chunk_bytes=1_001).collect()) == 6
@@ -53,7 +55,9 @@ def test_payloads_come_back_chunk_by_chunk(spark, tmp_path):
 
 
 def test_a_record_is_laid_out_as_the_standard_says(spark, tmp_path):
-    warc.write_archives(frame(spark, [(1, "a://b", "é")], TABLES["pages"]), str(tmp_path), "2025-01-02T03:04:05Z")
+    warc.write_archives(
+        frame(spark, [(1, "a://b", "é")], TABLES["pages"]), str(tmp_path), "2025-01-02T03:04:05Z"
+    )
     (archive,) = tmp_path.glob("*.warc.gz")
     header, _, rest = gzip.decompress(archive.read_bytes()).partition(b"\r\n\r\n")
     version, *lines = header.decode().split("\r\n")
@@ -78,13 +82,20 @@ def test_a_huge_record_is_never_held_whole(tmp_path):
 
 def test_plain_archives_of_other_writers_are_read():
     rows = list(read_chunks(io.BytesIO((head(3, "Note: two\r\n lines\r\n") + b"abc\r\n\r\n") * 2), 10))
-    assert [(row["data"], row["headers"]["note"], row["http_head"]) for row in rows] == [(b"abc", "two lines", None)] * 2
+    assert [(row["data"], row["headers"]["note"], row["http_head"]) for row in rows] == [
+        (b"abc", "two lines", None)
+    ] * 2
 
 
 # These archives are corrupted on purpose.
 @pytest.mark.parametrize(
     "archive",
-    [b"<html>", head(9) + b"abc", head(2) + b"abc\r\n\r\n", head(1, f"WARC-Payload-Digest: sha256:{'0' * 64}\r\n") + b"a\r\n\r\n"],
+    [
+        b"<html>",
+        head(9) + b"abc",
+        head(2) + b"abc\r\n\r\n",
+        head(1, f"WARC-Payload-Digest: sha256:{'0' * 64}\r\n") + b"a\r\n\r\n",
+    ],
 )
 def test_damage_is_reported(archive):
     with pytest.raises(CorruptArchive):

@@ -50,7 +50,9 @@ class Transducer:
         arcs = []
         while len(arcs) < len(states):
             state = states[len(arcs)]
-            arcs.append({s: [(out, weight, number(to)) for out, weight, to in step(state, s)] for s in SYMBOLS})
+            arcs.append(
+                {s: [(out, weight, number(to)) for out, weight, to in step(state, s)] for s in SYMBOLS}
+            )
         return Transducer(arcs, [final_weight(state) for state in states])
 
     def compose(self, second: "Transducer") -> "Transducer":

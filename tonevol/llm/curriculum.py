@@ -32,7 +32,8 @@ def sharpening_schedule(documents: DataFrame, weights: Sequence[float]) -> DataF
     Sources, in order of code points with null last, take the ``weights`` in turn as their average
     weight. Each starts halfway between that and the weights' mean, but at no more than twice it.
     """
-    sources = ranked(documents.select(F.col("source").cast("string")).distinct(), [F.asc_nulls_last("source")])
+    names = documents.select(F.col("source").cast("string")).distinct()
+    sources = ranked(names, [F.asc_nulls_last("source")])
     weight = F.get(F.lit([float(each) for each in weights]), (F.col("rank") % len(weights)).cast("int"))
     opening = F.least((weight + sum(weights) / len(weights)) / 2, 2 * weight)
     return sources.select(

@@ -45,8 +45,8 @@ WITH payloads AS (
     FROM pages
 ), records AS (
     SELECT *,
-        CASE WHEN payload_bytes >= 100 THEN nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id) END
-            AS refers_to
+        CASE WHEN payload_bytes >= 100
+            THEN nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id) END AS refers_to
     FROM payloads
 )
 SELECT page_id, payload_bytes, payload_digest,

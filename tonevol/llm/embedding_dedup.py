@@ -181,7 +181,10 @@ def _has_direction(vector: Column) -> Column:
 
 
 def near_duplicate_vectors(
-    embeddings: DataFrame, min_cosine: float = MIN_COSINE, axes: int = GRID_AXES, block_values: int = BLOCK_VALUES
+    embeddings: DataFrame,
+    min_cosine: float = MIN_COSINE,
+    axes: int = GRID_AXES,
+    block_values: int = BLOCK_VALUES,
 ) -> DataFrame:
     """Link the vectors whose cosine, in double precision, is at least ``min_cosine``.
 
@@ -202,7 +205,9 @@ def near_duplicate_vectors(
     )
     merged = rows.where(F.isnotnull("digest")).groupBy("digest")
     distinct = saved(
-        merged.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
+        merged.agg(
+            F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector")
+        )
     )
     count, width = distinct.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
     grid = Grid(_principal_axes(distinct, count, width, axes), min_cosine)
@@ -218,7 +223,8 @@ def near_duplicate_vectors(
     totals = found.groupBy("rank").agg(F.sum("links").alias("links"))
     n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
     counted = sequence.join(totals, "rank", "left").select("digest", "node", n_links.alias("n_links"))
-    members = salted_join(saved(rows.drop("vector")), with_component(counted, found), "digest", "vec_id", "left")
+    grouped = with_component(counted, found)
+    members = salted_join(saved(rows.drop("vector")), grouped, "digest", "vec_id", "left")
     component = F.coalesce("component_id", "vec_id")
     return members.select(
         "vec_id",

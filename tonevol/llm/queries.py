@@ -93,7 +93,11 @@ def balanced_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     described = saved(documents.select("doc_id", size.alias("size"), checksum.alias("text_crc32")))
     links = sharding.links_between_copies(documents)
     return sharding.shard_documents(described, links, SHARDS, F.col("size")).select(
-        "document.*", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+        "document.*",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
 
 

@@ -74,8 +74,9 @@ def _unopposed(edges: DataFrame, wishes: DataFrame, iteration: int) -> DataFrame
     """
     turn = F.col("degree") + F.xxhash64("doc_id", F.lit(iteration // 2)) / 2.0**65
     ordered = wishes.withColumn("turn", -turn if iteration % 2 else turn)
-    rivals = _from_neighbours(edges, ordered, F.col("turn")).groupBy("doc_id").agg(F.min("turn").alias("rival"))
-    return ordered.join(rivals, "doc_id", "left").where("rival IS NULL OR turn < rival").select(*wishes.columns)
+    around = _from_neighbours(edges, ordered, F.col("turn"))
+    compared = ordered.join(around.groupBy("doc_id").agg(F.min("turn").alias("rival")), "doc_id", "left")
+    return compared.where("rival IS NULL OR turn < rival").select(*wishes.columns)
 
 
 def _admitted(moves: DataFrame, rooms: list[float]) -> DataFrame:
@@ -121,7 +122,11 @@ def _propagate(
 
 
 def balanced_shards(
-    sizes: DataFrame, links: DataFrame, shards: int, slack: float = SLACK, max_iterations: int = MAX_ITERATIONS
+    sizes: DataFrame,
+    links: DataFrame,
+    shards: int,
+    slack: float = SLACK,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Give each ``doc_id`` of a table of positive ``size`` values a ``shard``, cutting few links.
 

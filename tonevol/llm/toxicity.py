@@ -5,6 +5,7 @@ and a logistic curve turns a document's total into a probability. Fitting extend
 English vocabulary with insults in any language, and moves the curve.
 """
 
+import math
 import re
 from dataclasses import dataclass, field, replace
 
@@ -22,7 +23,8 @@ from tonevol.llm.partitioning import saved
 SEED_WORDS = {
     roles.INSULT: (
         "asshole bastard bitch clown coward creep cretin disgusting dumb fool freak idiot idiotic idiots "
-        "imbecile jerk liar loser losers moron morons pathetic scum scumbag stupid trash ugly vermin worthless"
+        "imbecile jerk liar loser losers moron morons pathetic scum scumbag stupid trash ugly "
+        "vermin worthless"
     ),
     roles.THREAT: "choke destroy hurt kill lynch murder punch shoot slaughter stab strangle torture",
     roles.INTENT: "going gonna i'll shall should wanna want we'll will",
@@ -55,6 +57,10 @@ def _tokens(text: str) -> list[str]:
     return _TOKEN.findall(text.lower().replace("’", "'"))
 
 
+def _distinct_tokens(data: bytes) -> list[str]:
+    return list(set(_tokens(data.decode(errors="replace"))))
+
+
 @dataclass
 class ToxicityModel:
     """Words with their (role, strength), the grammar, and the curve from scores to probabilities."""
@@ -93,15 +99,15 @@ def _learn_insults(sample: DataFrame) -> dict[str, float]:
     A toxic text vouches only for its few likeliest words. Otherwise every rare word of a text with
     many near copies would pass for an insult.
     """
-    toxic, clean = (count + 1 for count in sample.agg(*[F.count_if(F.col("label") == n) for n in (1, 0)]).first())
+    toxic, clean = sample.selectExpr("count_if(label = 1) + 1", "count_if(label = 0) + 1").first()
     # How much likelier a text with an insult is to be toxic than one with an ordinary word.
     lift = (toxic + clean) / (toxic + CLEAN_USE * clean)
-    words = per_text(lambda data: list(set(_tokens(data.decode(errors="replace")))), "array<string>", F.col("text"))
+    words = per_text(_distinct_tokens, "array<string>", F.col("text"))
     uses = sample.select("example", "label", F.explode(words).alias("word"))
 
     is_seed = F.col("word").isin(SEED_WORDS[INSULT].split())
     prior = F.log(F.when(is_seed, SEED_WORD_ODDS).otherwise(UNKNOWN_WORD_ODDS))
-    evidence = F.count("*") * np.log(lift).item() + F.count_if(F.col("label") == 0) * np.log(CLEAN_USE).item()
+    evidence = F.count("*") * math.log(lift) + F.count_if(F.col("label") == 0) * math.log(CLEAN_USE)
     strength = ((1 + F.tanh(F.col("log_odds") / 2)) / 2).alias("strength")
     candidates = saved(
         uses.groupBy("word")

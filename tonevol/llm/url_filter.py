@@ -98,4 +98,5 @@ def judge_urls(
     page = F.struct(*urls.columns).alias("page")
     winners = confirmed.groupBy(page).agg(F.max("ruling").alias("ruling"))
     judged = urls.select(page).join(winners, "page", "left")
-    return judged.select("page.*", "ruling.rule", F.coalesce("ruling.verdict", F.lit(default)).alias("verdict"))
+    verdict = F.coalesce("ruling.verdict", F.lit(default))
+    return judged.select("page.*", "ruling.rule", verdict.alias("verdict"))

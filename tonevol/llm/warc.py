@@ -55,7 +55,10 @@ def _identified(pages: DataFrame) -> DataFrame:
     for unsafe in " \t\r\n":
         target = F.replace(target, F.lit(unsafe), F.lit(f"%{ord(unsafe):02X}"))
     return pages.select(
-        uuid.alias("record_id"), F.col("page_id").cast("long"), target.alias("target"), payload.alias("payload")
+        uuid.alias("record_id"),
+        F.col("page_id").cast("long"),
+        target.alias("target"),
+        payload.alias("payload"),
     )
 
 
@@ -90,7 +93,8 @@ def _heads(records: DataFrame, captured_at: str) -> DataFrame:
     """Each record's WARC and HTTP headers, as ``data``."""
     is_revisit = F.isnotnull("refers_to")
     http = _head(
-        "HTTP/1.1 200 OK", {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.col("bytes")}
+        "HTTP/1.1 200 OK",
+        {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.col("bytes")},
     )
     warc = _head(
         VERSION,
