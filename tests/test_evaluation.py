@@ -81,7 +81,9 @@ def test_slicing_changes_no_resample(spark, scored_rows, request):
 
 
 def test_five_distinct_scores_still_make_small_groups_and_many_tasks(spark):
-    rows = spark.range(100_000).selectExpr("'a' AS variable", "double(id % 5) AS value", "xxhash64(id) AS stream")
+    rows = spark.range(100_000).selectExpr(
+        "'a' AS variable", "double(id % 5) AS value", "xxhash64(id) AS stream"
+    )
     with settings(spark, {ROWS_PER_SLICE_SETTING: 2_000}):
         dealt = bootstrap.deal_scores(rows)
     assert dealt.groupBy(*bootstrap.GROUP).count().agg(F.max("count")).first()[0] < 2_500

@@ -35,7 +35,9 @@ def test_further_time_forms_are_read_only_on_request(spark):
     }
     invalid = ["02/30/2020", "13/01/2020", "3/1/20", "3/1/2020 24:00", " 3/1/2020", "3/1/2020\n", "3/1/0000"]
     invalid += ["Mar 1, 2020 0:30 AM", "Mar 1, 2020 11:30", "March 1, 2020", "Mär 1, 2020", "Mar  1, 2020"]
-    invalid += ["Xyz, 1 Mar 2020 23:30:00 GMT", "Sun, 1 Mar 2020 23:30:60 GMT", "Sun Mar 1 3:30:00 GMT 2020", None]
+    invalid += [
+        "Xyz, 1 Mar 2020 23:30:00 GMT", "Sun, 1 Mar 2020 23:30:60 GMT", "Sun Mar 1 3:30:00 GMT 2020", None
+    ]
     texts = [*valid, *invalid]
     parsed = evaluate(spark, lambda text: times.parse_instant(text, list(times.TIME_FORMS)), texts, "string")
     assert parsed == [valid.get(text) for text in texts]

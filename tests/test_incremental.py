@@ -88,7 +88,10 @@ def test_a_late_bar_reads_only_nearby_months_and_rewrites_none(spark, tmp_path):
         F.expr("string(id % 10) AS ticker"),
         F.expr("date_add(DATE '2020-01-01', int(id div 10)) AS date"),
         F.col("id").alias("bar_id"),
-        *[(close + shift).alias(name) for name, shift in {"open": 0, "high": 1, "low": -1, "close": 0}.items()],
+        *[
+            (close + shift).alias(name)
+            for name, shift in {"open": 0, "high": 1, "low": -1, "close": 0}.items()
+        ],
         F.col("id").alias("volume"),
     )
     table, is_late = PriceTable(spark, tmp_path), F.col("bar_id") == 2_000

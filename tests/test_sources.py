@@ -174,4 +174,6 @@ def test_scoring_takes_another_lexicon_and_further_time_forms(spark, tmp_path):
 def test_news_from_other_years_counts_as_none_and_no_news_as_unknown(spark, odd_dir, empty_dir):
     quiet = Period(day(1_000), day(1_002))
     for folder, count in ((odd_dir, 0), (empty_dir, None)):
-        assert column(sentiment.daily_news_sentiment(spark, folder, quiet), "polygon_article_count") == [count] * 3
+        assert column(
+            sentiment.daily_news_sentiment(spark, folder, quiet), "polygon_article_count"
+        ) == [count] * 3

@@ -57,7 +57,9 @@ def stream_post_sentiment(
     catalog = Catalog(spark, data_dir)
     digest = F.unhex(F.sha2(F.to_json(F.struct(*POST_IDENTITY)), 256))
     arrived = catalog.read_stream("posts", pace.files_per_batch).where(F.isnotnull("ticker"))
-    normalized = posts.normalize_feed(arrived.withColumn("digest", digest), "posts", keep=["ticker", "digest"])
+    normalized = posts.normalize_feed(
+        arrived.withColumn("digest", digest), "posts", keep=["ticker", "digest"]
+    )
     # Scoring comes first, so that the texts stay out of the shuffle that finds the repeats.
     scored = tone.score_posts(normalized, RawFeeds(catalog).scorer)
     distinct = distinct_rows(scored.select("digest", *KEY, "score", "is_pos", "is_neg"), "digest")
