@@ -19,7 +19,8 @@ def sha256(data):
 
 
 def head(length, extra=""):
-    return f"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID: <a>\r\n{extra}content-length: {length}\r\n\r\n".encode()
+    fields = f"WARC-Type: resource\r\nWARC-Record-ID: <a>\r\n{extra}content-length: {length}\r\n"
+    return f"WARC/1.0\r\n{fields}\r\n".encode()
 
 
 def test_payloads_come_back_chunk_by_chunk(spark, tmp_path):

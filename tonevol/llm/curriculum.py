@@ -102,7 +102,8 @@ def plan_mix(
     ``source_size``, ``target`` and the ``positions`` of its copies.
 
     Null is a source like any other. Documents of null or zero size and sources without a valid
-    phase are not taken. Repeated rows and rows without an id queue like all others.
+    phase are not taken. Repeated rows and rows without an id queue like all others, and a
+    document is never cut, however long. Any other columns are carried along; no rows give no rows.
     """
     rows = documents.select(
         F.struct("*").alias("document"),

@@ -117,7 +117,8 @@ def find_leaks(
     number of the document's words up to the end of that occurrence. Documents are not shuffled.
     The benchmark is broadcast in blocks of about ``block_bytes``, with one scan for each.
 
-    Null texts and texts without words match nothing, on either side. Repeated items count once and
+    Texts are searched whole, and of equally close occurrences the first counts. Null texts, texts
+    without words and empty tables match nothing, on either side. Repeated items count once and
     repeated documents each time. Null ids are passed on, and other columns are ignored.
     """
     if not 0 <= error_rate < 1:

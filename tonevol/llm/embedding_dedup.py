@@ -194,7 +194,8 @@ def near_duplicate_vectors(
 
     A row links with nothing if it has no id, or if its ``embedding`` is null, empty, zero or holds
     a null or non-finite value. Vectors of different lengths never link. Repeated rows link with each
-    other, and rows that share an id share a component. Other columns are ignored.
+    other, and rows that share an id share a component. Other columns are ignored; no rows give no
+    rows.
     """
     vector = F.col("embedding")
     digest = F.struct(F.xxhash64(vector).alias("high"), F.xxhash64(F.lit(1), vector).alias("low"))

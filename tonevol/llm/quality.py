@@ -88,7 +88,8 @@ def fit_quality_model(sample: DataFrame, settings: AdditiveSettings = AdditiveSe
 def quality_score(model: AdditiveModel, text: Column) -> Column:
     """The probability that a text is of good quality. A null text is scored as an empty one.
 
-    The score depends on the text alone, so repeated rows and other columns change nothing.
+    The score depends on the text alone, all of it, so repeated rows, null ids and other columns
+    change nothing. A model fitted to no rows scores every text one half.
     """
 
     @F.arrow_udf("double")

@@ -11,6 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tonevol.llm.batches import utf8
 from tonevol.llm.partitioning import hash_slice, running_sum, salted_join, saved
 
 SLACK = 0.02
@@ -25,9 +26,9 @@ def stored_size(text: Column) -> Column:
 
 
 def links_between_copies(documents: DataFrame) -> DataFrame:
-    """Link each document to the one with the smallest id among those with the same, non-null text."""
-    digest = F.unhex(F.sha2(F.col("text").cast("string"), 256)).alias("digest")
-    digests = saved(documents.where(F.isnotnull("text")).select(F.col("doc_id").cast("long"), digest))
+    """Link each document to the one with the smallest id among those with its text; null is empty."""
+    digest = F.unhex(F.sha2(utf8(F.col("text")), 256)).alias("digest")
+    digests = saved(documents.select(F.col("doc_id").cast("long"), digest))
     groups = digests.groupBy("digest").agg(F.min("doc_id").alias("neighbour"), F.count("*").alias("copies"))
     return salted_join(digests, groups.where("copies > 1"), "digest", "doc_id").select("doc_id", "neighbour")
 
@@ -162,7 +163,8 @@ def shard_documents(
     table into many parts, as the name of a row's file does. By default they are shuffled.
 
     A null or smaller size counts as 1. Repeated rows share a shard and get a slot each, and so do
-    rows without an id. No rows give no rows.
+    rows without an id. A document is never split, however long, and hashes of the id break ties.
+    Any other columns are carried along; no rows give no rows.
     """
     doc_id, draw = F.col("doc_id").cast("long"), F.xxhash64(F.lit("slot"), "doc_id")
     sizes = documents.select(doc_id, F.greatest(size.cast("long"), F.lit(1)).alias("size"))

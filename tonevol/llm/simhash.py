@@ -45,9 +45,10 @@ def near_duplicate_groups(
     is named by its smallest id. Equal fingerprints are merged before the search, so copies cost
     nothing more.
 
-    Null and empty texts have the fingerprint zero and link like any other. Rows that share an id
-    are one document. A row without an id takes the component of a document with its fingerprint,
-    or else null. Other columns are ignored; no rows give no rows.
+    Texts count whole, and a bit with tied votes is 0. Null and empty texts have the fingerprint zero
+    and link like any other. Rows that share an id are one document. A row without an id takes the
+    component of a document with its fingerprint, or else null. Other columns are ignored; no rows
+    give no rows.
     """
     signature = per_text(partial(fingerprint, shingle_words=shingle_words), "long", F.col("text"))
     signed = saved(documents.select(F.col("doc_id").cast("long"), signature.alias("fingerprint")))

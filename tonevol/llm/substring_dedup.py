@@ -253,9 +253,10 @@ def remove_repeats(
     ``doc_id``, ``n_words``, ``n_removed``, the half-open word ranges ``removed``, and
     ``kept_text``: the other words joined by spaces.
 
-    A null text has no words, and a text shorter than a window is kept. Rows that share an id are
-    taken for copies of one document and do not remove each other's words. A row without an id
-    neither loses nor removes words. Other columns are ignored; no rows give no rows.
+    A null text has no words, a text shorter than a window is kept, and a long one is read whole.
+    Rows that share an id are taken for copies of one document and do not remove each other's words.
+    A row without an id neither loses nor removes words. Other columns are ignored; no rows give no
+    rows.
     """
     hasher = WindowHasher(width)
     texts = documents.select(F.col("doc_id").cast("long"), utf8(F.col("text")).alias("text"))

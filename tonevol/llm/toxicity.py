@@ -151,8 +151,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Each row's ``doc_id``, its ``score`` from 0 to 1, and the matched ``clauses`` behind it.
 
     A clause has its ``start`` and ``end`` in characters and its own ``score``. Null and empty texts
-    have none and get the score of any text without a match. Rows are scored one by one, without a
-    shuffle, so repeats, null ids and other columns change nothing.
+    have none and get the score of any text without a match. Texts are scored whole and one by one,
+    without a shuffle, so repeats, null ids and other columns change nothing. No rows give no rows.
     """
     analysed = documents.select("doc_id", _analysis(model, F.col("text")))
     log_odds = sum(weight * value for weight, value in zip(model.curve, _curve_inputs(F.col("analysis"))))

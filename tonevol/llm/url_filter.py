@@ -78,7 +78,8 @@ def judge_urls(
     rule fits, such as a null or malformed one, gets the verdict ``default``.
 
     A rule with a null path fits all paths; one without a host or a known verdict is ignored. Every
-    row of ``pages`` gives one row, repeated or not. Other columns are ignored.
+    row of ``pages`` gives one row, even if it is repeated, lacks an id or has a very long URL. Other
+    columns are ignored, and either table may be empty.
     """
     compiled = _compile(rules)
     count, text_bytes, shapes = compiled.agg(
