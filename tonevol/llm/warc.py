@@ -112,15 +112,15 @@ def _heads(records: DataFrame, captured_at: str) -> DataFrame:
         },
     )
     data = F.concat(warc, http).cast("binary").alias("data")
-    return records.select("record_id", data, is_revisit.alias("is_revisit"))
+    return records.select("record_id", data, is_revisit.alias("skip_payload"))
 
 
 def _record_pieces(rows: Iterator[tuple]) -> Iterator[bytes]:
     """A record's headers and, unless it is a revisit, each of its chunks once."""
     for _, copies in groupby(rows, itemgetter(1)):
-        _, _, data, is_revisit = next(copies)
+        _, _, data, skip_payload = next(copies)
         yield data
-        if is_revisit:
+        if skip_payload:
             return
 
 
@@ -147,7 +147,7 @@ def _store(heads: DataFrame, chunks: DataFrame, folder: str) -> DataFrame:
     if location.names():
         raise FileExistsError(f"{folder} is not empty")
     rows = heads.withColumn("chunk_no", F.lit(-1)).unionByName(chunks, allowMissingColumns=True)
-    dealt = rows.select("record_id", "chunk_no", "data", "is_revisit").repartition("record_id")
+    dealt = rows.select("record_id", "chunk_no", "data", "skip_payload").repartition("record_id")
     in_order = dealt.sortWithinPartitions("record_id", "chunk_no")
     written = saved(in_order.mapInArrow(partial(_write_archive, location.uri), _ARCHIVES))
     (location / "_SUCCESS").touch()
@@ -181,7 +181,9 @@ def write_chunk_table(chunks: DataFrame, folder: str) -> DataFrame:
     warc = F.concat_ws("\r\n", F.lit(VERSION), fields, F.lit("\r\n")).cast("binary")
     head = F.concat(warc, F.coalesce("http_head", F.lit(b"")))
     heads = chunks.where(F.isnotnull("headers")).select("record_id", head.alias("data"))
-    return _store(heads, chunks.select("record_id", "chunk_no", "data"), folder)
+    # A revisit that was read has no payload left to skip.
+    payloads = chunks.select("record_id", "chunk_no", "data")
+    return _store(heads.withColumn("skip_payload", F.lit(False)), payloads, folder)
 
 
 def _read_archives(chunk_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
