@@ -9,6 +9,7 @@ ROW_COUNTS = {
     "source_volume": 2,
     "ingest_forum_posts": 0,
     "import_lexicon_file": 0,
+    "score_forum_posts": 0,
     "clean_panel": 0,
     "sentiment_granger_test": 0,
     "stationarity_test": 0,

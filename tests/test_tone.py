@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import made_up
-from tests.support import TABLES, column, defined, frame, to_pandas
+from tests.support import TABLES, column, defined, frame, store, to_pandas
 from tonevol.operators import vocabulary
 from tonevol.operators.special_cases import CompleteToneScorer
 from tonevol.operators.tone import ToneScorer
@@ -116,3 +116,29 @@ def test_complete_rules_cover_every_text_and_agree_where_nothing_is_special(spar
     differs = paired.by_text != paired.score_y
     assert differs[is_special].any()
     assert not differs[~is_special].any()
+
+
+def test_forum_posts_are_scored_with_the_folders_own_lists(spark, tmp_path):
+    phrases = {"good luck": 1.1, "good luck selling": -1.7, "selling out": -3.0, "the bomb": 0.5}
+    steps = [("a bit", "shift", -0.4), ("way too", "shift", 0.15), ("far from", "factor", -0.9)]
+    cases = {
+        "(Good \n LUCK)": 1.1,
+        "good, luck": 2,
+        "good lucky": 2,
+        "good luck selling out": -1.7,
+        "the bomb": 0.5,
+        '"a bit bad"': -2.5 + 0.4,
+        "way too the good": 2 + 0.15 * 0.95,
+        "far from moonshot": 3 * -0.9,
+        "so\N{THUMBS UP SIGN}\N{EMOJI MODIFIER FITZPATRICK TYPE-4}\N{ROCKET}bad": 2.293 - 2.5 - 0.293 * 0.9,
+        None: 0,
+    }
+    made_up.write_word_lists(tmp_path)
+    store(tmp_path, "lexicon_lines", [(1, "moonshot\t3")])
+    store(
+        tmp_path, "tone_phrases", [*steps, *[(phrase, "idiom", value) for phrase, value in phrases.items()]]
+    )
+    store(tmp_path, "emoji_names", [("\N{THUMBS UP SIGN}", "very good")])
+    store(tmp_path, "forum_posts", [(n, "A", "1/2/2020", text) for n, text in enumerate(cases)])
+    scored = column(sentiment.score_forum_posts(spark, tmp_path), "score", "post_id")
+    assert dict(zip(cases, scored, strict=True)) == squeezed(cases)

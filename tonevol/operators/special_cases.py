@@ -1,19 +1,20 @@
 """The complete tone rules: idioms, emoji, multi-word modifiers, 'no' and 'least'.
 
-Most special cases become ordinary list entries. Known phrases are fused into single tokens and
-emoji are set apart before the text is split, so the basic rules then apply to them too.
+Most special cases become ordinary list entries. A known phrase is a single token, and an emoji is
+replaced by its description before the text is split, so the basic rules then apply to them too.
 """
 
 import sys
 import unicodedata
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonevol.operators.frames import dedup_first, union_blocks
-from tonevol.operators.tone import MODIFIER_BOOST, NEGATION_FACTOR, ToneScorer
+from tonevol.operators.tone import MODIFIER_BOOST, NEGATION_FACTOR, ToneScorer, token_pattern
+from tonevol.operators.vocabulary import Vocabulary
 
 # Phrases that mean something else than their words, with their valence. They are the special cases
 # of the VADER method (Hutto and Gilbert 2014).
@@ -29,60 +30,41 @@ IDIOMS = {
     "yeah right": -2.0,
 }
 
-# Modifiers beyond the plain list, with their kind. An inert phrase only disarms its words.
-SPECIAL_MODIFIERS = {
-    "at least": "inert",
-    "just enough": "dampener",
-    "kind of": "dampener",
-    "least": "least",
-    "never so": "amplifier",
-    "never this": "amplifier",
-    "no": "no",
-    "sort of": "dampener",
-    "very least": "inert",
-    "without doubt": "inert",
-}
-AMPLIFIER_FACTOR = 1.25
-
-# Unicode's word joiner, which holds the words of a phrase together as one token.
-JOINER = "\N{WORD JOINER}"
-# A symbol with any presentation selectors and skin tones that follow it.
-EMOJI = r"(\p{So})[\x{FE0F}\x{1F3FB}-\x{1F3FF}]*+"
+# Phrases that move the words after them by a step in strength, and those that multiply them.
+SHIFTS = dict.fromkeys(("just enough", "kind of", "sort of"), -MODIFIER_BOOST)
+FACTORS = {"at least": 1.0, "never so": 1.25, "never this": 1.25, "very least": 1.0, "without doubt": 1.0}
+# Words with rules of their own, and the kind that they are listed as.
+SPECIAL_WORDS = {"least": "least", "n't": "negator", "no": "no"}
+# Every phrase is tried at every token, so their list must stay short.
+MAX_PHRASES = 2_000
+
+# A symbol, without the selectors, skin tones and joiners that follow it, or the text between symbols.
+EMOJI_OR_TEXT = r"(\p{So}|\P{So}++)[\x{FE0F}\x{200D}\x{1F3FB}-\x{1F3FF}]*+"
+# White space other than the single space that phrases are listed with.
+UNUSUAL_GAP = r"(?! \P{IsWhite_Space})\p{IsWhite_Space}++"
 # A word that ends in n't, with either apostrophe.
 CONTRACTED_NEGATION = r"(?i)\b[a-z]+(n)['\x{2019}](t)\b"
 
 
-def emoji_lexicon(lexicon: DataFrame) -> DataFrame:
-    """Rate each emoji by the words of its Unicode name, as if the name stood in the text."""
+def _listed(spark: SparkSession, entries: Mapping[str, object], column: str) -> DataFrame:
+    return spark.createDataFrame(pa.table({"token": list(entries), column: list(entries.values())}))
+
+
+def _unicode_names() -> dict[str, str]:
     characters = map(chr, range(sys.maxunicode + 1))
-    symbols = [symbol for symbol in characters if unicodedata.category(symbol) == "So"]
-    names = [unicodedata.name(symbol, "").lower() for symbol in symbols]
-    described = lexicon.sparkSession.createDataFrame(pa.table({"symbol": symbols, "name": names}))
-    return (
-        described.withColumn("token", F.explode(F.split("name", " ")))
-        .join(lexicon, "token")
-        .groupBy(F.col("symbol").alias("token"))
-        .agg(F.sum("valence").alias("valence"))
-    )
-
-
-def _gaps_in_phrases() -> str:
-    """A pattern for the white space inside any known phrase."""
-    gaps = [
-        rf"(?={phrase[gap + 1 :]}\b)(?<=\b{phrase[: gap + 1]})"
-        for phrase in (*IDIOMS, *SPECIAL_MODIFIERS)
-        for gap, character in enumerate(phrase)
-        if character == " "
-    ]
-    # Checking the next word first spares most gaps the look behind.
-    later_words = {word for phrase in (*IDIOMS, *SPECIAL_MODIFIERS) for word in phrase.split()[1:]}
-    pattern = rf"(?i) (?=(?:{'|'.join(sorted(later_words))})\b)(?:{'|'.join(gaps)})"
-    return pattern.replace(" ", r"\p{IsWhite_Space}")
-
-
-def _replaced_if(condition: Column, text: Column, pattern: str, replacement: str) -> Column:
-    """A replacement that is only searched for in the texts that pass a cheap test."""
-    return F.when(condition, F.regexp_replace(text, pattern, replacement)).otherwise(text)
+    symbols = (symbol for symbol in characters if unicodedata.category(symbol) == "So")
+    return {symbol: unicodedata.name(symbol, "").lower() for symbol in symbols}
+
+
+def _all_phrases(given: DataFrame | None) -> dict[str, tuple[str, float]]:
+    """The kind and amount of the built-in phrases, with the given ones laid over them."""
+    built_in = {"idiom": IDIOMS, "shift": SHIFTS, "factor": FACTORS}
+    rows = [(phrase, kind, amount) for kind, own in built_in.items() for phrase, amount in own.items()]
+    if given is not None:
+        rows += given.select("phrase", "kind", "amount").take(MAX_PHRASES)
+    if len(rows) > MAX_PHRASES:
+        raise ValueError(f"there may be at most {MAX_PHRASES:,} phrases")
+    return {phrase: (kind, amount) for phrase, kind, amount in rows}
 
 
 def _first_listed(*lists: DataFrame) -> DataFrame:
@@ -94,32 +76,58 @@ def _first_listed(*lists: DataFrame) -> DataFrame:
 class CompleteToneScorer(ToneScorer):
     """The basic rules, plus these.
 
-    - An idiom is one word with its own valence, and an emoji is worth its name's words.
-    - 'kind of', 'sort of' and 'just enough' dampen; 'never so' and 'never this' amplify.
+    - An idiom is one word with its own valence, and an emoji reads as its description.
+    - A shift such as 'kind of' acts like a dampener or booster; a factor such as 'never so' multiplies.
+    - Of phrases that overlap, the first counts, and then the longest.
     - Any word ending in n't negates, but 'without doubt' does not.
     - 'least' negates the next word, except in 'at least' and 'very least'.
     - 'no' negates the next two words, and a third after 'or' or 'nor'. Directly before a
       lexicon word it has no value of its own.
     - A booster or dampener that stands out in capitals acts more strongly.
+
+    ``phrases`` (``phrase``, ``kind``, ``amount``) adds to the built-in idioms, shifts and factors.
+    ``emoji`` (``emoji``, ``description``) takes the place of Unicode's names where it has one.
     """
 
+    def __init__(
+        self,
+        lexicon: DataFrame,
+        modifiers: DataFrame,
+        phrases: DataFrame | None = None,
+        emoji: DataFrame | None = None,
+    ) -> None:
+        self._phrases = _all_phrases(phrases)
+        self._token = token_pattern(self._phrases)
+        names = _listed(lexicon.sparkSession, _unicode_names(), "description")
+        if emoji is not None:
+            names = _first_listed(emoji.select(F.col("emoji").alias("token"), "description"), names)
+        self._emoji = Vocabulary(names)
+        super().__init__(lexicon, modifiers)
+
     def _word_lists(self, lexicon: DataFrame, modifiers: DataFrame) -> Iterable[DataFrame]:
-        def listed(entries: dict, column: str) -> DataFrame:
-            tokens = [phrase.replace(" ", JOINER) for phrase in entries]
-            table = pa.table({"token": tokens, column: list(entries.values())})
-            return lexicon.sparkSession.createDataFrame(table)
-
-        return super()._word_lists(
-            _first_listed(lexicon, listed(IDIOMS, "valence"), emoji_lexicon(lexicon)),
-            _first_listed(listed({**SPECIAL_MODIFIERS, "n't": "negator"}, "kind"), modifiers),
+        spark = lexicon.sparkSession
+        kinds, amounts = zip(*self._phrases.values())
+        phrases = spark.createDataFrame(
+            pa.table({"token": [*self._phrases], "kind": kinds, "amount": amounts})
+        )
+        idioms = phrases.where("kind = 'idiom'").selectExpr("token", "amount AS valence")
+        kind = F.expr(
+            "CASE WHEN kind != 'shift' THEN kind WHEN amount < 0 THEN 'dampener' ELSE 'booster' END"
+        )
+        special = _listed(spark, SPECIAL_WORDS, "kind"), phrases.withColumn("kind", kind)
+        return super()._word_lists(_first_listed(idioms, lexicon), _first_listed(*special, modifiers))
+
+    def _described(self, text: Column) -> Column:
+        """The text with every emoji replaced by its description."""
+        pieces = F.regexp_extract_all(text, F.lit(EMOJI_OR_TEXT), 1)
+        described = F.zip_with(
+            pieces, self._emoji.entries(pieces), lambda piece, entry: F.coalesce(entry.description, piece)
         )
+        return F.array_join(described, " ")
 
     def _prepared(self, text: Column) -> Column:
-        is_ascii = F.octet_length(text) == F.length(text)
-        may_contract = ~is_ascii | text.contains("'")
-        text = _replaced_if(~is_ascii, text, EMOJI, " $1 ")
-        text = _replaced_if(may_contract, text, CONTRACTED_NEGATION, "$1'$2")
-        return F.regexp_replace(text, _gaps_in_phrases(), JOINER)
+        described = F.when(F.octet_length(text) == F.length(text), text).otherwise(self._described(text))
+        return F.regexp_replace(F.regexp_replace(described, CONTRACTED_NEGATION, "$1'$2"), UNUSUAL_GAP, " ")
 
     def _own_value(self, valence: Column, position: Column) -> Column:
         is_no = self._entry(position)["kind"] == "no"
@@ -127,7 +135,8 @@ class CompleteToneScorer(ToneScorer):
         return F.when(only_negates, 0.0).otherwise(super()._own_value(valence, position))
 
     def _modifier_boost(self, position: Column) -> Column:
-        return self._capitals_boost(position) + MODIFIER_BOOST
+        step = F.coalesce(F.abs(self._entry(position)["amount"]), F.lit(MODIFIER_BOOST))
+        return self._capitals_boost(position) + step
 
     def _modified(self, value: Column, position: Column, distance: Column) -> Column:
         kind = self._entry(position - distance)["kind"]
@@ -137,6 +146,6 @@ class CompleteToneScorer(ToneScorer):
         return (
             F.when(kind.isNull(), value)
             .when(by_no | by_least, value * NEGATION_FACTOR)
-            .when(kind == "amplifier", value * AMPLIFIER_FACTOR)
+            .when(kind == "factor", value * self._entry(position - distance)["amount"])
             .otherwise(super()._modified(value, position, distance))
         )

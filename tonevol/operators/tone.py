@@ -4,6 +4,7 @@ Scoring is a chain of array expressions over each text's tokens. It needs no shu
 Python worker, and applies unchanged to a stream.
 """
 
+import re
 from collections.abc import Iterable
 from functools import cached_property
 
@@ -29,11 +30,20 @@ CONTRAST_WORD = "but"
 SCORE_DECIMALS = 4
 SUM_DECIMALS = 9
 
-# A token is a run without white space. Group 1 leaves out its edge punctuation if three or more
-# characters remain, which keeps emoticons whole.
 _ANY = r"\P{IsWhite_Space}"
 _EDGE = r"[^\p{Punct}\p{IsWhite_Space}]"
-TOKEN = rf"(?:\p{{Punct}}++(?={_ANY}{{2,}}{_EDGE}))?({_EDGE}{_ANY}+{_EDGE}|{_ANY}+)\p{{Punct}}*+"
+
+
+def token_pattern(phrases: Iterable[str] = ()) -> str:
+    """A pattern whose first group is a token: the longest of the phrases, or a run without white space.
+
+    A run loses its edge punctuation if three or more characters remain, which keeps emoticons whole.
+    """
+    forms = [rf"{_EDGE}{_ANY}+{_EDGE}", rf"{_ANY}+"]
+    if listed := "|".join(map(re.escape, sorted(phrases, key=len, reverse=True))):
+        forms.insert(0, rf"(?iu:{listed})(?=\p{{Punct}}*+(?!{_ANY}))")
+    opening = rf"{_ANY}{{2,}}{_EDGE}" + (f"|{forms[0]}" if listed else "")
+    return rf"(?:\p{{Punct}}++(?={opening}))?({'|'.join(forms)})\p{{Punct}}*+"
 
 
 def _occurrences(text: Column, mark: str) -> Column:
@@ -63,13 +73,15 @@ class ToneScorer:
     booster, dampener or negator. Subclasses refine the rules through the underscored methods.
     """
 
+    _token = token_pattern()
+
     def __init__(self, lexicon: DataFrame, modifiers: DataFrame) -> None:
         lists = self._word_lists(lexicon.select("token", "valence"), modifiers.select("token", "kind"))
         self._vocabulary = Vocabulary(union_blocks(lists))
 
     def score(self, df: DataFrame, text: Column, name: str = "score") -> DataFrame:
         """Add the score of ``text``. A null text, or one without listed words, scores 0."""
-        tokens = F.regexp_extract_all(self._prepared(F.col("_text")), F.lit(TOKEN), 1)
+        tokens = F.regexp_extract_all(self._prepared(F.col("_text")), F.lit(self._token), 1)
         split = df.withColumn("_text", text).withColumn("_tokens", tokens)
         rows = split.withColumn("_entries", self._vocabulary.entries("_tokens"))
         for step in self._steps:

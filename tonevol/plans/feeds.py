@@ -18,8 +18,6 @@ from tonevol.sources.panel_files import write_table
 
 logger = logging.getLogger(__name__)
 
-FORUM_FEED = "forum_posts"
-
 
 def price_features(spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Each ticker's daily bar with its return, two volatilities, volume change and range."""
@@ -80,9 +78,9 @@ def ingest_forum_posts(
 
     Posts whose time is in none of the accepted forms are dropped, and their number is logged.
     """
-    feed = Catalog(spark, data_dir).read_as_stored(FORUM_FEED)
+    feed = Catalog(spark, data_dir).read_as_stored(posts.FORUM_FEED)
     tally = Observation()
-    dated = posts.date_feed(feed, FORUM_FEED, ["ticker"], time_forms).observe(
+    dated = posts.date_feed(feed, posts.FORUM_FEED, ["ticker"], time_forms).observe(
         tally, F.count("*").alias("posts"), F.count_if(F.isnull("date")).alias("rejects")
     )
     usable = dated.where(F.isnotnull("date")).select("feed", "post_id", "ticker", "posted_at", "date", "text")

@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from tonevol.columns import KEY
 from tonevol.functions.labels import tone_class
+from tonevol.functions.times import TIME_FORMS
 from tonevol.operators import series, tone
 from tonevol.operators.daily_tone import merge_totals, tone_measures, tone_totals
 from tonevol.operators.frames import union_blocks
 from tonevol.operators.special_cases import CompleteToneScorer
 from tonevol.plans.inputs import STUDY_OPTIONS, FeedOptions, raw_feeds
 from tonevol.settings import STUDY_PERIOD, Period
+from tonevol.sources.posts import FORUM_FEED
+from tonevol.sources.word_lists import merge_lines
 
 EVENT_DECIMALS = 9
 
@@ -46,6 +49,20 @@ def score_texts_with_special_cases(spark: SparkSession, data_dir: str) -> DataFr
     return tone.polarity_flags(scored).drop("text")
 
 
+def score_forum_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dated forum post's tone by the complete rules, with the folder's own lists.
+
+    Those are the imported word list, the table of phrases and the table of emoji descriptions.
+    """
+    feeds = raw_feeds(spark, data_dir, options=FeedOptions(time_forms=tuple(TIME_FORMS)))
+    read = feeds.catalog.read
+    lexicon = merge_lines(read("lexicon"), read("lexicon_lines"))
+    scorer = CompleteToneScorer(lexicon, read("modifier_words"), read("tone_phrases"), read("emoji_names"))
+    posts = feeds.normalized(FORUM_FEED, feeds.catalog.read_as_stored(FORUM_FEED), keep=["ticker"])
+    scored = tone.polarity_flags(scorer.score(posts, F.col("text")))
+    return scored.select("post_id", *KEY, "score", "is_pos", "is_neg")
+
+
 def daily_news_sentiment(
     spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD, options: FeedOptions = STUDY_OPTIONS
 ) -> DataFrame:

@@ -17,6 +17,8 @@ logger = logging.getLogger(__name__)
 # Candidate feeds, best first, and the posts in the period that make one usable.
 FEEDS = ("posts", "post_archive")
 MIN_POSTS = 100
+# A feed without labels that is no candidate for the panel.
+FORUM_FEED = "forum_posts"
 
 # The names that feeds give to each column, in order of preference.
 TIME_NAMES = ("date", "created_at", "timestamp", "Date", "created", "post_date")

@@ -35,6 +35,8 @@ TABLES = {
     "lexicon": {"token": "string", "valence": "double"},
     "lexicon_lines": {"line_id": "bigint", "line": "string"},
     "modifier_words": {"token": "string", "kind": "string"},
+    "tone_phrases": {"phrase": "string", "kind": "string", "amount": "double"},
+    "emoji_names": {"emoji": "string", "description": "string"},
     "crisis_periods": {"period_name": "string", "start_date": "date", "end_date": "date"},
     "saved_panel": DELIVERED_PANEL,
 }
