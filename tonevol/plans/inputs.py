@@ -13,6 +13,7 @@ from tonevol.operators import cleaning, daily_tone, direction, prices, tone
 from tonevol.operators.frames import select_present, union_blocks
 from tonevol.operators.panel import NO_FEED
 from tonevol.operators.series import null_series
+from tonevol.runtime import concurrently
 from tonevol.settings import STUDY_PERIOD, Period
 from tonevol.sources import market, news, word_lists
 from tonevol.sources.catalog import Catalog
@@ -114,11 +115,17 @@ class RawFeeds:
         A corpus with any article at all also gives a row without a date. That tells days without
         news from a source that has none.
         """
-        on_calendar = self.articles().where(self.period.on_calendar())
-        totals = daily_tone.tone_totals(tone.score_articles(on_calendar, self.scorer), ["date"])
-        if news.parse_articles(self.catalog.read("news_pages")).isEmpty():
-            return totals
-        return union_blocks([totals, self.catalog.spark.range(1, numPartitions=1).select()])
+
+        def on_calendar() -> DataFrame:
+            articles = self.articles().where(self.period.on_calendar())
+            return daily_tone.tone_totals(tone.score_articles(articles, self.scorer), ["date"])
+
+        def undated() -> DataFrame:
+            is_empty = news.parse_articles(self.catalog.read("news_pages")).isEmpty()
+            return self.catalog.spark.range(0 if is_empty else 1, numPartitions=1).select()
+
+        parts = concurrently(self.catalog.spark, {"on calendar": on_calendar, "undated": undated})
+        return union_blocks(parts.values())
 
     def post_feeds(self, names: Iterable[str] = FEEDS) -> Iterator[tuple[str, DataFrame]]:
         """The available post feeds by name, each opened only when it is reached."""

@@ -92,7 +92,7 @@ def materialize(df: DataFrame) -> DataFrame:
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors for a while. Unlike a checkpoint, this keeps its partitioning."""
-    df.persist().count()
+    df.persist()
     try:
         yield df
     finally:
