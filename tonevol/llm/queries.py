@@ -11,7 +11,7 @@ from tonevol.llm.partitioning import saved
 from tonevol.llm.substring_dedup import remove_repeats
 from tonevol.llm.training import DECISION_THRESHOLD, in_fold, training_sample
 from tonevol.llm.url_filter import ALLOW, BLOCK, judge_urls
-from tonevol.runtime import output_folder
+from tonevol.runtime import scratch_folder
 from tonevol.sources.catalog import Catalog
 
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -115,8 +115,11 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Archive all pages, storing repeated payloads once, and list the records as they read back."""
-    folder = output_folder(spark, output_dir, "archives")
+    """Archive all pages, storing repeated payloads once, and list the records as they read back.
+
+    The archives go to ``output_dir``, or else to a new folder under ``spark.checkpoint.dir``.
+    """
+    folder = output_dir or scratch_folder(spark, "archives")
     warc.write_archives(read_table(spark, data_dir, "pages"), folder)
     records = warc.record_index(warc.read_archives(spark, folder))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
