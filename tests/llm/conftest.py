@@ -1,6 +1,8 @@
 """Folders of corpus tables."""
 
+import os
 import random
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -15,6 +17,11 @@ def _store_vectors(folder, vectors):
     pq.write_table(table, folder / "embeddings.parquet")
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_corpus(tmp_path_factory):
     """Made-up tables. Documents 0-119 are clean, 120-159 junk, 160-169 copies and 170-172 leaks."""

@@ -15,7 +15,8 @@ CLEAN, JUNK, COPIES, LEAKS = (set(range(*span)) for span in ((120,), (120, 160),
 @pytest.fixture(scope="module")
 def outputs(spark, odd_corpus, tmp_path_factory):
     folder = tmp_path_factory.mktemp("stages")
-    corpus_pipeline.run(spark, odd_corpus, folder)
+    corpus_pipeline.main([str(odd_corpus), str(folder)])
+    assert len(pq.read_table(folder / "shards")) == len(pq.read_table(folder / "sharding.parquet"))
     return [pq.read_table(folder / f"{name}.parquet").to_pandas() for name, _ in corpus_pipeline.STAGES]
 
 

@@ -11,7 +11,6 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tonevol.llm.batches import utf8
 from tonevol.llm.partitioning import hash_slice, running_sum, salted_join, saved
 
 SLACK = 0.02
@@ -27,7 +26,7 @@ def stored_size(text: Column) -> Column:
 
 def links_between_copies(documents: DataFrame) -> DataFrame:
     """Link each document to the one with the smallest id among those with its text; null is empty."""
-    digest = F.unhex(F.sha2(utf8(F.col("text")), 256)).alias("digest")
+    digest = F.unhex(F.sha2(F.coalesce(F.col("text").cast("string"), F.lit("")), 256)).alias("digest")
     digests = saved(documents.select(F.col("doc_id").cast("long"), digest))
     groups = digests.groupBy("digest").agg(F.min("doc_id").alias("neighbour"), F.count("*").alias("copies"))
     return salted_join(digests, groups.where("copies > 1"), "digest", "doc_id").select("doc_id", "neighbour")
