@@ -69,5 +69,6 @@ def drop_near_duplicates(
     redundant = saved(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
     rows = documents.select("doc_id", F.xxhash64("text").alias("digest"), F.struct("*").alias("document"))
     copy = F.row_number().over(Window.partitionBy("doc_id", "digest").orderBy("doc_id"))
-    numbered = rows.withColumn("copy", copy).where("copy = 1")
-    return numbered.join(redundant, "doc_id", "anti").select("document.*")
+    # The window reuses the join's partitioning, so the texts are shuffled once at any size.
+    kept = rows.join(redundant, "doc_id", "anti")
+    return kept.withColumn("copy", copy).where("copy = 1").select("document.*")
