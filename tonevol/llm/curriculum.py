@@ -109,18 +109,19 @@ def plan_mix(
         F.struct("*").alias("document"),
         F.col("source").cast("string"),
         F.greatest(size.cast("long"), F.lit(0)).alias("size"),
-    )
-    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
+    ).withColumn("draw", F.xxhash64(F.lit(seed), "document.doc_id", "size"))
+    outline = saved(rows.drop("document"))
+    sizes = outline.groupBy("source").agg(F.sum("size").alias("source_size"))
     curves = _integrate(schedule).withColumnRenamed("source", "scheduled")
     sources = sizes.join(curves, F.col("source").eqNullSafe(F.col("scheduled")), "left").drop("scheduled")
-    draw = F.xxhash64(F.lit(seed), "document.doc_id", "size")
     queued = running_sum(
-        rows.withColumn("draw", draw),
+        rows,
         F.col("size"),
         by=["source"],
         slices=[hash_slice(rows, F.col("draw"))],
         order=[F.col("draw"), F.col("document.doc_id")],
         facts=_with_targets(saved(sources), budget_share, max_epochs),
+        outline=outline,
     )
     middle = F.col("before") + F.col("size") / 2
     middles = F.array(*[middle + epoch * F.col("source_size") for epoch in range(math.ceil(max_epochs))])

@@ -73,25 +73,28 @@ def running_sum(
     slices: Sequence[Column],
     order: Sequence[Column],
     facts: DataFrame | None = None,
+    outline: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``before``: the weight of a group's earlier rows, ordered by ``slices``, then ``order``.
 
     Each slice is sorted on its own and only the slices' totals meet, so a group may be of any
     size. Null is a group like any other. The columns of ``facts``, which has a row per group,
-    reach the rows along with the totals, at no further shuffle.
+    reach the rows along with the totals, at no further shuffle. ``outline`` is a cheaper table of
+    the same rows to take the totals from.
     """
     parts = [part.alias(f"_part{index}") for index, part in enumerate(slices)]
-    sliced = rows.withColumn("_slice", F.struct(*by, *parts))
+    key = F.struct(*by, *parts).alias("_slice")
     group = {name: F.col("_slice")[name] for name in by}
     across = so_far(Window.partitionBy(*group.values()).orderBy("_slice"))
-    totals = sliced.groupBy("_slice").agg(F.sum(weight).alias("total"))
+    totals = (outline or rows).groupBy(key).agg(F.sum(weight).alias("total"))
     offsets = totals.select("_slice", (F.sum("total").over(across) - F.col("total")).alias("before"))
     if facts is not None:
         same_group = [value.eqNullSafe(F.col(name)) for name, value in group.items()]
         offsets = offsets.join(facts, same_group, "left").drop(*by)
     within = so_far(Window.partitionBy("_slice").orderBy(*order))
     return (
-        sliced.join(offsets.hint("shuffle_hash"), "_slice")
+        rows.select("*", key)
+        .join(offsets.hint("shuffle_hash"), "_slice")
         .withColumn("before", F.col("before") + F.sum(weight).over(within) - weight)
         .drop("_slice")
     )
