@@ -2,6 +2,7 @@
 
 import subprocess
 import sys
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import numpy as np
@@ -16,6 +17,7 @@ from tonevol.operators import boosting
 from tonevol.operators.boosting import STUDY_BOOSTING
 from tonevol.operators.forecast import DirectionForecast
 from tonevol.plans import prediction
+from tonevol.runtime import concurrently
 from tonevol.sources.models import ModelStore
 
 
@@ -54,17 +56,27 @@ def sample_rows(data_dir):
     return to_pandas(defined("direction_features", data_dir)).sort_values(["ticker", "date"])
 
 
-def test_full_size_fits_rank_as_well_as_second_order_boosting(spark, data_dir, sample_rows):
+@pytest.fixture(scope="module")
+def full_size(spark, data_dir):
+    """Predictions and one walk-forward fold with the study's settings, trained side by side."""
+    jobs = {
+        "predictions": lambda: to_pandas(prediction.direction_predictions(spark, data_dir)),
+        "fold": lambda: prediction.walk_forward_validation(spark, data_dir, [2024]).first(),
+    }
+    return concurrently(spark, jobs)
+
+
+def test_full_size_fits_rank_as_well_as_second_order_boosting(full_size, sample_rows):
     expected = rival_aucs(*(sample_rows[sample_rows.split == split] for split in ("train", "test")))
-    auc_a, auc_b = aucs(to_pandas(prediction.direction_predictions(spark, data_dir)))
+    auc_a, auc_b = aucs(full_size["predictions"])
     assert auc_a == pytest.approx(expected[0], abs=0.05)
     assert auc_b == pytest.approx(expected[1], abs=0.03)
 
 
-def test_a_full_size_fold_ranks_as_well_as_second_order_boosting(spark, data_dir, sample_rows):
+def test_a_full_size_fold_ranks_as_well_as_second_order_boosting(full_size, sample_rows):
     years = np.array([date.year for date in sample_rows.date])
     expected = rival_aucs(sample_rows[years < 2024], sample_rows[years == 2024])
-    fold = prediction.walk_forward_validation(spark, data_dir, [2024]).first()
+    fold = full_size["fold"]
     assert [fold.auc_a, fold.auc_b] == pytest.approx(expected, abs=0.05)
 
 
@@ -74,7 +86,9 @@ def test_a_model_does_not_depend_on_the_number_of_cores(tmp_path):
         subprocess.run(command, cwd=Path(__file__).parents[1], check=True, timeout=600)
         return pq.read_table(tmp_path / str(cores)).sort_by("id")["prob"].to_pylist()
 
-    assert probabilities(1) == pytest.approx(probabilities(4), abs=1e-12)
+    with ThreadPoolExecutor() as pool:
+        on_one, on_four = pool.map(probabilities, (1, 4))
+    assert on_one == pytest.approx(on_four, abs=1e-12)
 
 
 def test_models_see_neither_test_rows_nor_foreign_features(spark, planted_dir, predicted, tmp_path):

@@ -42,7 +42,9 @@ def test_a_late_bar_revises_only_the_window_after_it(spark):
 
 def test_an_arrival_reaches_across_a_halt_but_no_further(spark):
     stored = frame(spark, steady_bars([*range(70), *range(200, 400)]), BARS)
-    reached = prices.months_in_reach(stored, frame(spark, steady_bars([190]), BARS))
+    known = prices.trading_days(stored).withColumnRenamed("days", "stored")
+    new = prices.trading_days(frame(spark, steady_bars([190]), BARS)).withColumnRenamed("days", "arriving")
+    reached = prices.months_in_reach(known.join(new, ["ticker", "date"], "full"))
     assert [first_day.month for first_day in column(reached, "date")] == [2, 3, 7, 8]
 
 
