@@ -7,7 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import components, with_clashes
-from tonevol.llm.embedding_dedup import Grid, close_blocks, close_intervals, near_duplicate_vectors
+from tonevol.llm.embedding_dedup import (
+    BLOCK_VALUES,
+    Grid,
+    close_blocks,
+    close_intervals,
+    near_duplicate_vectors,
+    rows_per_block,
+)
 
 
 def embeddings(spark, rows):
@@ -61,6 +68,14 @@ def test_odd_vectors_link_with_nothing_and_the_threshold_is_included(spark):
     ]
 
 
+@pytest.mark.parametrize("cores", [1, 8, 4_000])
+def test_blocks_keep_all_cores_busy_and_never_outgrow_a_task(cores):
+    blocks = math.ceil(100_000 / rows_per_block(100_000, 64, cores))
+    assert cores <= blocks * (blocks + 1) / 2 <= 3 * cores
+    assert 0.99 * BLOCK_VALUES < 768 * rows_per_block(10**10, 768, cores) <= BLOCK_VALUES
+    assert rows_per_block(0, 64, cores) == 1
+
+
 def test_distant_blocks_and_intervals_are_skipped(spark):
     grid = Grid(np.eye(1), 0.95)
     points = spark.range(300).select(F.col("id").alias("block"), F.array(F.col("id") * 0.2).alias("point"))

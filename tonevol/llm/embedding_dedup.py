@@ -28,7 +28,7 @@ from tonevol.llm.partitioning import ranked, salted_join, saved
 MIN_COSINE = 0.95
 GRID_AXES = 8
 # A task holds two blocks of at most this many vector components each.
-BLOCK_VALUES = 2**19
+BLOCK_VALUES = 2**22
 LEAF_ROWS = 256
 FAN_OUT = 16
 # Keeps rounding from skipping a pair that lies on the threshold.
@@ -83,6 +83,15 @@ def _in_grid_order(vectors: DataFrame, grid: Grid) -> DataFrame:
     return ranked(vectors.withColumn("point", project("vector")), [cells, F.col("point"), F.col("digest")])
 
 
+def rows_per_block(count: int, width: int, cores: int, block_values: int = BLOCK_VALUES) -> int:
+    """The largest blocks that fit into a task and still leave a pair of them for every core.
+
+    A block is shuffled once for each block that it meets, so fewer blocks make fewer copies.
+    """
+    blocks = math.ceil(math.sqrt(2 * cores))
+    return max(1, min(block_values // width, math.ceil(count / blocks)))
+
+
 def close_blocks(points: DataFrame, blocks: int, grid: Grid) -> DataFrame:
     """The pairs ``left`` <= ``right`` of blocks whose points are not provably over epsilon apart."""
     axes = range(grid.axes.shape[1])
@@ -212,7 +221,8 @@ def near_duplicate_vectors(
     )
     count, width = distinct.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
     grid = Grid(_principal_axes(distinct, count, width, axes), min_cosine)
-    block_rows = math.ceil(block_values / width)
+    cores = embeddings.sparkSession.sparkContext.defaultParallelism
+    block_rows = rows_per_block(count, width, cores, block_values)
     sequence = _in_grid_order(distinct, grid).withColumn("block", F.floor(F.col("rank") / block_rows))
 
     pairs = close_blocks(sequence, math.ceil(count / block_rows), grid)
