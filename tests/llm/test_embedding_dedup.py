@@ -14,6 +14,8 @@ from tonevol.llm.embedding_dedup import (
     close_intervals,
     near_duplicate_vectors,
     rows_per_block,
+    sketch_width,
+    sketched,
 )
 
 
@@ -84,3 +86,16 @@ def test_distant_blocks_and_intervals_are_skipped(spark):
     whole = slice(0, 300)
     leaves = close_intervals(np.arange(300)[:, None] * 0.2, whole, whole, grid.epsilon, leaf_rows=1)
     assert sorted((one.start, other.start) for one, other in leaves) == neighbours
+
+
+@pytest.mark.parametrize("width", [64, 768])
+def test_sketches_never_hide_a_link_and_rule_out_unrelated_vectors(width):
+    rng = np.random.default_rng(width)
+    vectors = rng.normal(size=(400, width))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    leading = sketch_width(np.full(width, 1 / width), Grid(np.eye(1), 0.95).epsilon)
+    sketches, rounding = sketched(units, np.linalg.qr(rng.normal(size=(width, leading))).Q)
+    bounds = (sketches @ sketches.T).astype(float) + rounding
+    assert leading < width / 2
+    assert (bounds >= units @ units.T).all()
+    assert np.array_equal(bounds >= 0.95, np.eye(400, dtype=bool))

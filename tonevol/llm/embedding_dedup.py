@@ -4,7 +4,8 @@ Unit vectors reach a cosine exactly when they lie within a distance epsilon, and
 lengthens a distance. Vectors are sorted by their cells in a grid of that width on the leading
 principal axes. Intervals of this sequence are then joined recursively, skipping two whose bounding
 boxes lie more than epsilon apart. Spark descends from the whole sequence to blocks, and a task
-from a pair of blocks to short intervals, which it compares by one matrix product.
+from a pair of blocks to short intervals. It bounds their cosines by one product of short sketches,
+and compares the vectors themselves only where that bound reaches the threshold.
 
 The join is exact. How much it skips depends on the data: vectors that spread evenly over many
 dimensions fill few cells on any axis, and then the work grows with the square of their number.
@@ -31,6 +32,8 @@ GRID_AXES = 8
 BLOCK_VALUES = 2**22
 LEAF_ROWS = 256
 FAN_OUT = 16
+# A sketch has enough axes to put typical vectors this many epsilons apart, and never very few.
+SKETCH_SPREAD, MIN_SKETCH_AXES = 2.5, 23
 # Keeps rounding from skipping a pair that lies on the threshold.
 MARGIN = 1e-6
 
@@ -65,10 +68,30 @@ def _moments(width: int, batch: pa.RecordBatch) -> np.ndarray:
     return np.vstack([units.sum(axis=0), units.T @ units])
 
 
-def _principal_axes(vectors: DataFrame, count: int, width: int, axes: int) -> np.ndarray:
-    moments = summed_matrix(vectors.select("vector"), partial(_moments, width), (width + 1, width))
-    scatter = moments[1:] - np.outer(moments[0], moments[0]) / max(count, 1)
-    return np.linalg.eigh(scatter).eigenvectors[:, ::-1][:, :axes].copy()
+def _principal_axes(vectors: DataFrame, count: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The variances along the principal axes, largest first, and those axes as columns."""
+    sums = summed_matrix(vectors.select("vector"), partial(_moments, width), (width + 1, width))
+    moments = sums / max(count, 1)
+    variances, axes = np.linalg.eigh(moments[1:] - np.outer(moments[0], moments[0]))
+    return variances[::-1], axes[:, ::-1]
+
+
+def sketch_width(variances: np.ndarray, epsilon: float) -> int:
+    """How many leading axes it takes to prove nearly all unrelated vectors distant."""
+    too_close = 2 * variances.cumsum() < (SKETCH_SPREAD * epsilon) ** 2
+    return max(int(too_close.sum()) + 1, MIN_SKETCH_AXES)
+
+
+def sketched(units: np.ndarray, axes: np.ndarray) -> tuple[np.ndarray, float]:
+    """Short single-precision rows, and the most by which a product of two falls below their cosine.
+
+    A row has a vector's coordinates on the axes and the length of its remainder, so a product is
+    the cosine that two vectors would have if their remainders were parallel.
+    """
+    leading = units @ axes
+    remainder = np.sqrt(np.maximum(1 - np.square(leading).sum(axis=1), 0))
+    sketches = np.column_stack([leading, remainder]).astype(np.float32)
+    return sketches, MARGIN + sketches.shape[1] * float(np.finfo(np.float32).eps)
 
 
 def _in_grid_order(vectors: DataFrame, grid: Grid) -> DataFrame:
@@ -160,19 +183,20 @@ def _unite(roots: np.ndarray, ones: np.ndarray, others: np.ndarray) -> None:
             roots[:] = higher
 
 
-def _join_blocks(grid: Grid, rows: pa.Table) -> pa.Table:
+def _join_blocks(grid: Grid, sketch_axes: np.ndarray, rows: pa.Table) -> pa.Table:
     """Join two blocks, or one with itself, giving link counts and a spanning forest, not the pairs."""
     rows = rows.sort_by("rank")
     ranks, blocks, nodes, copies = (rows[name].to_numpy() for name in ("rank", "block", "node", "copies"))
     lengths = pc.list_value_length(rows["vector"]).to_numpy()
     vectors = _matrix(rows["vector"], len(grid.axes))
     units, norms = _units(vectors), np.linalg.norm(vectors, axis=1)
+    sketches, rounding = sketched(units, sketch_axes)
     second = int(np.searchsorted(blocks, blocks[-1]))
     left, right = slice(0, second or len(rows)), slice(second, len(rows))
 
     links, roots = np.zeros(len(rows), np.int64), np.arange(len(rows))
     for one, other in close_intervals(units @ grid.axes, left, right, grid.epsilon):
-        if (units[one] @ units[other].T).max() < grid.min_cosine - MARGIN:
+        if (sketches[one] @ sketches[other].T).max() < grid.min_cosine - rounding:
             continue
         cosines = vectors[one] @ vectors[other].T / np.outer(norms[one], norms[other])
         linked = (cosines >= grid.min_cosine) & (lengths[one, None] == lengths[other])
@@ -220,7 +244,9 @@ def near_duplicate_vectors(
         )
     )
     count, width = distinct.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
-    grid = Grid(_principal_axes(distinct, count, width, axes), min_cosine)
+    variances, principal = _principal_axes(distinct, count, width)
+    grid = Grid(principal[:, :axes].copy(), min_cosine)
+    sketch_axes = principal[:, : sketch_width(variances, grid.epsilon)].copy()
     cores = embeddings.sparkSession.sparkContext.defaultParallelism
     block_rows = rows_per_block(count, width, cores, block_values)
     sequence = _in_grid_order(distinct, grid).withColumn("block", F.floor(F.col("rank") / block_rows))
@@ -229,7 +255,7 @@ def near_duplicate_vectors(
     needs = saved(pairs.withColumn("block", F.explode(F.array_distinct(F.array("left", "right")))))
     dealt = sequence.drop("digest", "point").join(needs, "block").groupBy("left", "right")
     schema = "rank long, links long, node long, other long"
-    found = saved(dealt.applyInArrow(lambda both: _join_blocks(grid, both), schema))
+    found = saved(dealt.applyInArrow(lambda both: _join_blocks(grid, sketch_axes, both), schema))
 
     totals = found.groupBy("rank").agg(F.sum("links").alias("links"))
     n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
