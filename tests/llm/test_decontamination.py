@@ -67,3 +67,11 @@ def test_leaks_are_found_up_to_the_budget_anywhere_in_a_text(spark):
     kept = decontamination.drop_contaminated(docs, leaks)
     assert kept.columns == docs.columns
     assert sorted(row.doc_id for row in kept.collect()) == [4, 5, 6, 7]
+
+
+def test_a_clean_row_stays_although_it_shares_its_id_with_a_leak(spark):
+    item, clean = prose(random.Random(1), 2), prose(random.Random(2))
+    docs = documents(spark, [(doc_id, text) for doc_id in (None, 1) for text in (item, clean, None)])
+    leaks = find_leaks(docs, frame(spark, [(1, item)], "item_id bigint, text string"))
+    kept = decontamination.drop_contaminated(docs, leaks).orderBy("doc_id", "text")
+    assert [row[:2] for row in kept.collect()] == [(None, None), (None, clean), (1, None), (1, clean)]

@@ -9,7 +9,7 @@ import pytest
 import xxhash
 
 from tests.llm.corpus import components, documents, words
-from tests.support import frame
+from tests.support import frame, settings, shuffled_bytes
 from tonevol.llm import hamming, simhash
 
 
@@ -98,3 +98,16 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert [row[:2] for row in kept.orderBy("doc_id").collect()] == [
         (None, "c"), (2, "a b"), (4, ""), (6, "d")
     ]
+
+
+def test_rows_with_null_or_reused_ids_go_by_their_texts_and_spread_over_tasks(spark):
+    rng = random.Random(4)
+    unique = [(doc_id, " ".join(words(rng, 40))) for doc_id in [1, 2, *[None] * 300]]
+    copies = [(2, unique[0][1]), (None, unique[0][1])]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        kept = simhash.drop_near_duplicates(frame(spark, unique + copies, "doc_id bigint, text string"))
+        assert sorted(map(tuple, kept.collect()), key=str) == sorted(unique, key=str)
+    shuffles = shuffled_bytes(kept)
+    texts = max(shuffles, key=sum)
+    assert len(shuffles) == 2
+    assert max(texts) < sum(texts) / 3

@@ -15,6 +15,11 @@ def utf8(text: Column) -> Column:
     return F.coalesce(text.cast("string"), F.lit("")).cast("binary")
 
 
+def text_hash(text: Column) -> Column:
+    """A hash that tells the texts of rows apart when their ids are null or reused."""
+    return F.xxhash64(utf8(text))
+
+
 def each(values: pa.Array | pa.ChunkedArray) -> Iterator:
     """The values as Python objects, made one at a time."""
     return (value.as_py() for value in values)

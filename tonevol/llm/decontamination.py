@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonevol.llm.batches import each, utf8
+from tonevol.llm.batches import each, text_hash, utf8
 from tonevol.llm.partitioning import saved
 
 ERROR_RATE = 0.2
@@ -28,7 +28,7 @@ ERROR_RATE = 0.2
 BLOCK_BYTES = 4 * 1024 * 1024
 
 _WORD = re.compile(r"\w+")
-_MATCH_FIELDS = ("doc_id", "item_id", "item_words", "distance", "end_word")
+_MATCH_FIELDS = ("doc_id", "text_hash", "item_id", "item_words", "distance", "end_word")
 
 
 def plain_words(text: bytes) -> list[str]:
@@ -103,8 +103,8 @@ def _search(
     index = PieceIndex(items.value, error_rate)
     layout = pa.struct(dict.fromkeys(_MATCH_FIELDS, "int64"))
     for batch in batches:
-        texts = zip(each(batch["doc_id"]), each(batch["text"]))
-        found = [(doc_id, *match) for doc_id, text in texts for match in index.matches(plain_words(text))]
+        rows = zip(*map(each, batch.columns))
+        found = [(*key, *match) for *key, text in rows for match in index.matches(plain_words(text))]
         yield pa.RecordBatch.from_struct_array(pa.array(found, layout))
 
 
@@ -113,9 +113,9 @@ def find_leaks(
 ) -> DataFrame:
     """One row for each document and item that occurs in it with at most ``error_rate`` edits a word.
 
-    Returns ``doc_id``, ``item_id``, ``item_words``, the least ``distance`` and ``end_word``, the
-    number of the document's words up to the end of that occurrence. Documents are not shuffled.
-    The benchmark is broadcast in blocks of about ``block_bytes``, with one scan for each.
+    Returns ``doc_id``, ``text_hash``, ``item_id``, ``item_words``, the least ``distance`` and
+    ``end_word``, the number of the document's words up to the end of that occurrence. Documents are
+    not shuffled. The benchmark is broadcast in blocks of about ``block_bytes``, with one scan for each.
 
     Texts are searched whole, and of equally close occurrences the first counts. Null texts, texts
     without words and empty tables match nothing, on either side. Repeated items count once and
@@ -123,8 +123,9 @@ def find_leaks(
     """
     if not 0 <= error_rate < 1:
         raise ValueError("the error rate must be at least 0 and below 1")
-    texts = documents.select(F.col("doc_id").cast("long"), utf8(F.col("text")).alias("text"))
-    items = benchmark.select(F.col("item_id").cast("long"), utf8(F.col("text")).alias("text")).distinct()
+    text = utf8(F.col("text")).alias("text")
+    texts = documents.select(F.col("doc_id").cast("long"), text_hash(F.col("text")).alias("text_hash"), text)
+    items = benchmark.select(F.col("item_id").cast("long"), text).distinct()
     blocks = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 1) / block_bytes)
     schema = ", ".join(f"{name} long" for name in _MATCH_FIELDS)
 
@@ -156,6 +157,7 @@ def contamination_report(documents: DataFrame, leaks: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(documents: DataFrame, leaks: DataFrame) -> DataFrame:
-    """The documents without a leak, with all their columns. Rows that share an id go together."""
-    leaked = saved(leaks.select("doc_id").distinct())
-    return documents.join(leaked, documents["doc_id"].eqNullSafe(leaked["doc_id"]), "anti")
+    """The rows without a leak, with all their columns. Each goes by its own text, whatever its id."""
+    leaked = saved(leaks.select("doc_id", "text_hash").distinct())
+    same_id = documents["doc_id"].eqNullSafe(leaked["doc_id"])
+    return documents.join(leaked, same_id & (text_hash(documents["text"]) == leaked["text_hash"]), "anti")

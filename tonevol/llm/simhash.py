@@ -5,10 +5,10 @@ from itertools import repeat
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tonevol.llm.batches import per_text
+from tonevol.llm.batches import per_text, text_hash
 from tonevol.llm.components import with_component
 from tonevol.llm.hamming import BITS, close_pairs
 from tonevol.llm.partitioning import salted_join, saved
@@ -36,6 +36,14 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return np.packbits(2 * votes > len(hashes)).view(np.int64).item()
 
 
+def _grouped(documents: DataFrame, shingle_words: int, distance: int, *carried: Column) -> DataFrame:
+    signature = per_text(partial(fingerprint, shingle_words=shingle_words), "long", F.col("text"))
+    signed = saved(documents.select(F.col("doc_id").cast("long"), signature.alias("fingerprint"), *carried))
+    nodes = saved(signed.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
+    components = with_component(nodes, close_pairs(nodes, distance))
+    return salted_join(signed, components, "fingerprint", "doc_id", "left")
+
+
 def near_duplicate_groups(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DIFFERING_BITS
 ) -> DataFrame:
@@ -50,12 +58,7 @@ def near_duplicate_groups(
     component of a document with its fingerprint, or else null. Other columns are ignored; no rows
     give no rows.
     """
-    signature = per_text(partial(fingerprint, shingle_words=shingle_words), "long", F.col("text"))
-    signed = saved(documents.select(F.col("doc_id").cast("long"), signature.alias("fingerprint")))
-    nodes = saved(signed.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    components = with_component(nodes, close_pairs(nodes, distance))
-    grouped = salted_join(signed, components, "fingerprint", "doc_id", "left")
-    return grouped.select("doc_id", "fingerprint", "component_id")
+    return _grouped(documents, shingle_words, distance).select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -63,12 +66,13 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The document with the smallest id of each group, with all its columns.
 
-    Of rows equal in id and text, one stays. Rows without an id stay, one for each text.
+    Of rows equal in id and text, one stays. A unique text stays even if a dropped row has the same
+    id. Rows without an id stay, one for each text, unless a row with an id has their fingerprint.
     """
-    groups = near_duplicate_groups(documents, shingle_words, distance)
-    redundant = saved(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
-    rows = documents.select("doc_id", F.xxhash64("text").alias("digest"), F.struct("*").alias("document"))
-    copy = F.row_number().over(Window.partitionBy("doc_id", "digest").orderBy("doc_id"))
+    key = F.concat_ws(":", "doc_id", text_hash(F.col("text"))).alias("key")
+    groups = _grouped(documents, shingle_words, distance, key)
+    redundant = saved(groups.where("NOT doc_id <=> component_id").select("key").distinct())
+    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     # The window reuses the join's partitioning, so the texts are shuffled once at any size.
-    kept = rows.join(redundant, "doc_id", "anti")
+    kept = documents.select(key, F.struct("*").alias("document")).join(redundant, "key", "anti")
     return kept.withColumn("copy", copy).where("copy = 1").select("document.*")
