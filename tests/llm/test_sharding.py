@@ -58,3 +58,14 @@ def test_odd_rows_get_the_same_places_in_any_layout(spark, tmp_path):
     assert all(
         list(slots) == list(range(len(slots))) for _, slots in stored.groupby("shard", observed=True).slot
     )
+
+
+def test_shards_stay_even_when_most_rows_have_no_id_or_the_same(spark):
+    rng = random.Random(7)
+    rows = [(0, prose(rng))] * 400 + [(n if n % 2 else None, prose(rng)) for n in range(800)]
+    first, second = (to_pandas(sharded(documents(spark, given), 8)) for given in (rows, rows[::-1]))
+    loads = first.groupby("shard").bytes.sum()
+    assert sorted(first.text) == sorted(text for _, text in rows)
+    assert loads.max() < 1.03 * first.bytes.sum() / 8
+    assert all(sorted(slots) == list(range(len(slots))) for _, slots in first.groupby("shard").slot)
+    assert list(first.sort_values(["shard", "slot"]).text) == list(second.sort_values(["shard", "slot"]).text)

@@ -11,12 +11,14 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tonevol.llm.partitioning import hash_slice, running_sum, salted_join, saved
+from tonevol.llm.partitioning import hash_slice, ranked, running_sum, salted_join, saved
 
 SLACK = 0.02
 MAX_ITERATIONS = 12
 # Propagation ends once two iterations in a row have together joined less than this share of the links.
 MIN_PROGRESS = 0.01
+# The share of a shard beyond which the many rows of one id no longer move as one document.
+CROWDED_SHARE = 0.5
 
 
 def stored_size(text: Column) -> Column:
@@ -153,6 +155,25 @@ def balanced_shards(
     return placement
 
 
+def _split_crowded_ids(rows: DataFrame, shards: int) -> tuple[DataFrame, DataFrame]:
+    """The rows, with an id of its own for each row of a crowded id, and the sizes of all ids.
+
+    No more than ``shards / CROWDED_SHARE`` ids can be crowded, so they are collected.
+    """
+    totals = saved(rows.groupBy("doc_id").agg(F.sum("size").alias("size"), F.count("*").alias("rows")))
+    limit = CROWDED_SHARE * (totals.agg(F.sum("size")).first()[0] or 0) / shards
+    ids = {row.doc_id for row in totals.where((F.col("rows") > shards) & (F.col("size") > limit)).collect()}
+    sizes = totals.drop("rows")
+    if not ids:
+        return rows, sizes
+    is_crowded = F.when(F.isnull("doc_id"), None in ids).otherwise(F.col("doc_id").isin(ids - {None}))
+    # Only equal rows are told apart by their place, which is stored so that a repeated task sees the same.
+    crowd = saved(rows.where(is_crowded).withColumn("tie", F.monotonically_increasing_id()))
+    numbered = ranked(crowd, [F.xxhash64(F.to_json("document")), F.col("tie")])
+    renamed = numbered.withColumn("doc_id", F.xxhash64("doc_id", "rank"))
+    return tuple(table.where(~is_crowded).union(renamed.select(table.columns)) for table in (rows, sizes))
+
+
 def shard_documents(
     documents: DataFrame, links: DataFrame, shards: int, size: Column, order: Sequence[Column] | None = None
 ) -> DataFrame:
@@ -161,17 +182,22 @@ def shard_documents(
     Shards are nearly equal in ``size``. Slots follow ``order``, whose first column must cut the
     table into many parts, as the name of a row's file does. By default they are shuffled.
 
-    A null or smaller size counts as 1. Repeated rows share a shard and get a slot each, and so do
-    rows without an id. A document is never split, however long, and hashes of the id break ties.
-    Any other columns are carried along; no rows give no rows.
+    A null or smaller size counts as 1. Rows that share an id, null included, share a shard and get a
+    slot each. If they outnumber the shards and would fill over half of one, they are placed one by
+    one instead, without links. A document is never split, however long, and hashes of the id break
+    ties. Any other columns are carried along; no rows give no rows.
     """
-    doc_id, draw = F.col("doc_id").cast("long"), F.xxhash64(F.lit("slot"), "doc_id")
-    sizes = documents.select(doc_id, F.greatest(size.cast("long"), F.lit(1)).alias("size"))
-    placement = balanced_shards(sizes, links, shards).select(F.col("doc_id").alias("placed"), "shard")
-    order = order or [hash_slice(documents, draw), draw, doc_id]
-    rows = documents.select(
-        doc_id, order[0].alias("part"), F.struct(*order).alias("place"), F.struct("*").alias("document")
+    described = documents.select(
+        F.col("doc_id").cast("long"),
+        F.greatest(size.cast("long"), F.lit(1)).alias("size"),
+        F.struct("*").alias("document"),
+        *([order[0].alias("part"), F.struct(*order).alias("place")] if order else []),
     )
+    rows, sizes = _split_crowded_ids(described, shards)
+    if not order:
+        draw = F.xxhash64(F.lit("slot"), "doc_id")
+        rows = rows.withColumns({"part": hash_slice(rows, draw), "place": F.struct(draw, "doc_id")})
+    placement = balanced_shards(sizes, links, shards).select(F.col("doc_id").alias("placed"), "shard")
     placed = rows.join(placement, F.col("doc_id").eqNullSafe(F.col("placed")))
     slotted = running_sum(placed, F.lit(1), by=["shard"], slices=[F.col("part")], order=[F.col("place")])
     return slotted.select("document", "shard", F.col("before").alias("slot"))
