@@ -12,7 +12,7 @@ from tonevol.columns import FEATURES
 from tonevol.plans import build, prediction
 from tonevol.sources.stored_tables import KeyedTable
 from tonevol.streaming import jobs
-from tonevol.streaming.runner import ROCKSDB, STATE_STORE_SETTING, Pace
+from tonevol.streaming.runner import ROCKSDB, STATE_DEFAULTS, Pace
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
@@ -74,7 +74,8 @@ def test_text_streams_take_a_large_lexicon_and_keep_state_on_disk(spark, odd_dir
     store(inbox, "lexicon", [("results", 0.7), *[(f"word{n}", 1.0) for n in range(110_000)]])
     assert_same_rows(job(spark, inbox, tmp_path), defined(job.__name__, inbox))
     assert ROCKSDB in (tmp_path / "checkpoint/offsets/0").read_text()
-    assert spark.conf.get(STATE_STORE_SETTING, None) is None
+    assert list((tmp_path / "checkpoint/state").rglob("*.changelog"))
+    assert all(spark.conf.get(name, None) is None for name in STATE_DEFAULTS)
 
 
 def test_a_freshly_built_panel_can_be_streamed(spark, tiny_dir, tmp_path):

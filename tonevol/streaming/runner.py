@@ -13,6 +13,11 @@ from tonevol.sources.stored_tables import KeyedTable
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_DEFAULTS = {
+    STATE_STORE_SETTING: ROCKSDB,
+    # A batch then saves only the keys that it changed, and snapshots are taken in the background.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -46,17 +51,18 @@ def distinct_rows(stream: DataFrame, identity: str) -> DataFrame:
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Give the streams started meanwhile RocksDB, unless the session has chosen a state store.
+    """Give the streams started meanwhile RocksDB with a change log, unless the session says otherwise.
 
     Their state never expires, so it does not belong on the heap.
     """
-    chosen = spark.conf.get(STATE_STORE_SETTING, None)
-    spark.conf.set(STATE_STORE_SETTING, chosen or ROCKSDB)
+    unset = [name for name in STATE_DEFAULTS if not spark.conf.get(name, None)]
+    for name in unset:
+        spark.conf.set(name, STATE_DEFAULTS[name])
     try:
         yield
     finally:
-        if not chosen:
-            spark.conf.unset(STATE_STORE_SETTING)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def run(writer: DataStreamWriter, folder: str, pace: Pace) -> None:
