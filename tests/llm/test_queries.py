@@ -34,11 +34,19 @@ JOBS = {
         "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint",
     ),
     queries.toxicity_grammar: ("documents", SCORES),
+    queries.line_dedup: ("documents", "doc_id bigint, n_lines bigint, n_dropped bigint, kept_sha256 string"),
+    queries.fill_in_middle_round_trip: (
+        "documents",
+        "doc_id bigint, n bigint, form string, prefix_chars bigint, middle_chars bigint, "
+        "output_sha256 string, restored_sha256 string",
+    ),
 }
 STATEMENTS = {
     queries.substring_dedup: definitions.SUBSTRING_DEDUP,
     queries.url_filter: definitions.URL_FILTER,
     queries.warc_round_trip: definitions.WARC_ROUND_TRIP,
+    queries.line_dedup: definitions.LINE_DEDUP,
+    queries.fill_in_middle_round_trip: definitions.FILL_IN_MIDDLE_ROUND_TRIP,
 }
 
 
@@ -57,7 +65,7 @@ def test_every_input_row_gives_one_row(spark, odd_corpus, job):
     assert sorted(row[0] for row in result.collect()) == ids
 
 
-@pytest.mark.parametrize("job", JOBS)
+@pytest.mark.parametrize("job", [*JOBS, queries.embedding_whitening])
 def test_no_rows_give_no_rows(spark, empty_corpus, job):
     assert job(spark, empty_corpus).collect() == []
 

@@ -20,6 +20,11 @@ def text_hash(text: Column) -> Column:
     return F.xxhash64(utf8(text))
 
 
+def vector_digest(vector: Column) -> Column:
+    """A 128-bit hash that equal vectors share."""
+    return F.struct(F.xxhash64(vector).alias("high"), F.xxhash64(F.lit(1), vector).alias("low"))
+
+
 def each(values: pa.Array | pa.ChunkedArray) -> Iterator:
     """The values as Python objects, made one at a time."""
     return (value.as_py() for value in values)

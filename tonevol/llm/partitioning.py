@@ -100,12 +100,17 @@ def running_sum(
     )
 
 
-def ranked(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Add ``rank``, from 0, along an order that tells all rows apart, by a range sort."""
-    marked = saved(rows.orderBy(*order).withColumn("rank", F.monotonically_increasing_id()))
-    ranges = marked.withColumn("_range", F.shiftright("rank", ROW_NUMBER_BITS))
+def numbered(rows: DataFrame, name: str) -> DataFrame:
+    """Store the rows, and number them from 0 in the order of their partitions."""
+    marked = saved(rows.withColumn(name, F.monotonically_increasing_id()))
+    ranges = marked.withColumn("_range", F.shiftright(name, ROW_NUMBER_BITS))
     earlier = F.sum("count").over(so_far(Window.orderBy("_range"))) - F.col("count")
-    # One row per partition of the sort.
+    # One row per partition.
     offsets = F.broadcast(ranges.groupBy("_range").count().select("_range", earlier.alias("_offset")))
-    rank = F.col("_offset") + F.col("rank") % 2**ROW_NUMBER_BITS
-    return ranges.join(offsets, "_range").select(*rows.columns, rank.alias("rank"))
+    number = F.col("_offset") + F.col(name) % 2**ROW_NUMBER_BITS
+    return ranges.join(offsets, "_range").select(*rows.columns, number.alias(name))
+
+
+def ranked(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Add ``rank``, from 0, along an order that tells all rows apart, by a range sort."""
+    return numbered(rows.orderBy(*order), "rank")

@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonevol.llm import curriculum, decontamination, quality, sharding, simhash, toxicity, warc
+from tonevol.llm import curriculum, decontamination, quality, sharding, simhash, toxicity, warc, whitening
 from tonevol.llm.additive_model import AdditiveModel
-from tonevol.llm.batches import utf8
+from tonevol.llm.batches import utf8, vector_digest
 from tonevol.llm.embedding_dedup import near_duplicate_vectors
+from tonevol.llm.fill_in_middle import fill_in_middle, restored_text
+from tonevol.llm.line_dedup import build_line_index, remove_common_lines
 from tonevol.llm.partitioning import saved
 from tonevol.llm.substring_dedup import remove_repeats
 from tonevol.llm.training import DECISION_THRESHOLD, in_fold, training_sample
@@ -18,6 +20,8 @@ SOURCE_WEIGHTS = (1, 2, 3)
 SHARDS = 8
 # The fold whose labels each classifier never sees, and the number of folds.
 QUALITY_HOLDOUT, TOXICITY_HOLDOUT = (1, 3), (0, 5)
+# Embeddings are whitened on a grid of whole numbers: its steps per unit, and where it puts zero.
+GRID_STEPS, GRID_ORIGIN = 64, 1_000_000
 URL_RULES = (
     ("org", "/", ALLOW),
     ("example.org", "/es/", BLOCK),
@@ -131,3 +135,64 @@ def toxicity_grammar(spark: SparkSession, data_dir: str) -> DataFrame:
     sample = training_sample(documents, read_table(spark, data_dir, "labels").where(~held_out), "toxic")
     scored = toxicity.score_toxicity(documents, toxicity.fit_toxicity_model(sample))
     return scored.select(*_decisions(held_out), F.size("clauses").alias("n_clauses"))
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of each document are common to the corpus and go, and a digest of the rest."""
+    documents = read_table(spark, data_dir, "documents")
+    return remove_common_lines(documents, build_line_index(documents)).select(
+        "doc_id",
+        "n_lines",
+        F.size("dropped").cast("long").alias("n_dropped"),
+        F.sha2("kept_text", 256).alias("kept_sha256"),
+    )
+
+
+def _on_grid(value: Column) -> Column:
+    """The grid point at or below a value; null if that is not finite, or too far out to be exact."""
+    steps = value.cast("double") * GRID_STEPS
+    return F.when(F.abs(steps) < 2.0**52, F.floor(steps) + GRID_ORIGIN)
+
+
+def _deviation(point: Column, model: whitening.Whitening) -> Column:
+    """A grid point's squared distance from the mean, times n²: exact, or null beyond 64 bits."""
+    count, sums = F.lit(model.count), F.lit(model.sums.tolist()).try_cast("array<long>")
+    offsets = F.zip_with(point, sums, lambda x, total: F.try_subtract(F.try_multiply(count, x), total))
+    squares = F.transform(offsets, lambda offset: F.try_multiply(offset, offset))
+    return F.aggregate(squares, F.lit(0).cast("long"), lambda so_far, square: F.try_add(so_far, square))
+
+
+def embedding_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's leading whitened components, with the share of the variance that each explains.
+
+    Vectors are first put on a grid, which makes copies that differ by rounding equal. ``n`` counts the
+    distinct ones, and ``identity_error`` tells how far their whitened covariance is from the identity.
+    """
+    point = F.col("embedding")
+    points = read_table(spark, data_dir, "embeddings").withColumn("embedding", F.transform(point, _on_grid))
+    model = whitening.fit_whitening(points)
+    keep = "vec_id", _deviation(point, model).alias("deviation"), vector_digest(point).alias("digest")
+    rows = saved(whitening.whiten(points, model, keep))
+    error = whitening.identity_error(rows.dropDuplicates(["digest"]), len(model.variances))
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("axis", "whitened")).select(
+        "vec_id",
+        (F.col("axis") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "axis").alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def fill_in_middle_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is rearranged, with digests of the output and of the text restored from it."""
+    return fill_in_middle(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.col("units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
