@@ -177,3 +177,8 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
             if not _close(got[name], value, tolerance)
         }
         assert not wrong, f"(actual, expected) {wrong} in the row {wanted}"
+
+
+def assert_rows(actual: DataFrame, expected: Iterable[tuple], tolerance: float = 1e-9) -> None:
+    """The result has just these rows, given as tuples, in any row order."""
+    assert_same_rows(actual, [dict(zip(actual.columns, row, strict=True)) for row in expected], tolerance)

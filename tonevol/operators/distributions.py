@@ -8,7 +8,7 @@ distribution has a handful of groups, such as variables or splits, but each may
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonevol.functions.moments import varies
@@ -69,24 +69,28 @@ def describe(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def fences(reach: float) -> dict[str, Column]:
+    """The limits ``reach`` interquartile ranges below a row's ``q1`` and above its ``q3``."""
+    margin = (F.col("q3") - F.col("q1")) * reach
+    return {
+        "lower_fence": rounded(F.col("q1") - margin, FENCE_DECIMALS),
+        "upper_fence": rounded(F.col("q3") + margin, FENCE_DECIMALS),
+    }
+
+
 def fence_figures(values: DataFrame, by: Sequence[str], reach: float) -> DataFrame:
     """Per group: fences ``reach`` interquartile ranges out, the whiskers, and the count beyond.
 
     ``values`` has ``value``, its count ``n``, and its group's quartiles.
     """
-    margin = (F.col("q3") - F.col("q1")) * reach
-    fences = {
-        "lower_fence": rounded(F.col("q1") - margin, FENCE_DECIMALS),
-        "upper_fence": rounded(F.col("q3") + margin, FENCE_DECIMALS),
-    }
-    value = F.col("value")
+    value, limits = F.col("value"), fences(reach)
     inside = value.between(F.col("lower_fence"), F.col("upper_fence"))
     return (
-        values.withColumns(fences)
+        values.withColumns(limits)
         .groupBy(*by)
         .agg(
             F.sum("n").alias("n"),
-            *[F.first(name).alias(name) for name in (*QUARTILES, *fences)],
+            *[F.first(name).alias(name) for name in (*QUARTILES, *limits)],
             F.min(F.when(inside, value)).alias("whisker_low"),
             F.max(F.when(inside, value)).alias("whisker_high"),
             F.sum(F.when(inside, 0).otherwise(F.col("n"))).alias("n_beyond"),

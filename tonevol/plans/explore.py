@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tonevol.columns import NEWS_TONE
 from tonevol.functions.moments import pearson
-from tonevol.operators import autoregression, correlation, distributions, series, summaries
+from tonevol.operators import autoregression, correlation, distributions, outliers, series, summaries
 from tonevol.operators.frames import melt, padded, present
 from tonevol.operators.summaries import HISTOGRAM_BINS, SCATTER_POINTS, SENTIMENT_MEASURES, SMOOTHING_ROWS
 from tonevol.plans.inputs import cleaned_panel
@@ -28,6 +28,11 @@ def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.iqr_outliers(cleaned_panel(spark, data_dir, summaries.KEY_VARIABLES))
 
 
+def outlier_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ticker-day on which a key variable lies beyond its box plot's whiskers, and how far."""
+    return outliers.outlying_values(materialize(cleaned_panel(spark, data_dir, summaries.KEY_VARIABLES)))
+
+
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact descriptive statistics of the key variables."""
     return summaries.describe_columns(cleaned_panel(spark, data_dir, summaries.DESCRIBED))
@@ -69,6 +74,11 @@ def peak_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.peak_volatility(cleaned_panel(spark, data_dir, []))
 
 
+def volatility_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's surges of realised volatility, with their length and peak, the highest first."""
+    return outliers.episodes(cleaned_panel(spark, data_dir, []), "volatility_21d")
+
+
 def rolling_sentiment_mean(spark: SparkSession, data_dir: str, rows: int = SMOOTHING_ROWS) -> DataFrame:
     """News tone smoothed over each ticker's last trading rows."""
     return summaries.smoothed_tone(cleaned_panel(spark, data_dir, [NEWS_TONE]), rows)
@@ -86,6 +96,12 @@ def crisis_period_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.period_stats(cleaned_panel(spark, data_dir, ["returns", NEWS_TONE]), periods)
 
 
+def crisis_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The key variables' distributions in each crisis and outside all, and where the outliers gather."""
+    panel = materialize(cleaned_panel(spark, data_dir, summaries.KEY_VARIABLES))
+    return outliers.period_distributions(panel, Catalog(spark, data_dir).read("crisis_periods"))
+
+
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlations among twelve market and sentiment variables."""
     return summaries.correlation_matrix(cleaned_panel(spark, data_dir, summaries.CORRELATED))

@@ -1,6 +1,8 @@
 -- The key variables' values, each beside its variable's quartiles.
 -- uses: clean_values
 SELECT
+    ticker,
+    date,
     variable,
     value,
     quantile_cont(value, 0.25) OVER whole AS q1,
