@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonevol.columns import NEWS_TONE, SOURCE_INDICATORS
-from tonevol.operators import cleaning, profiling
+from tonevol.operators import cleaning, gaps, profiling
 from tonevol.operators.frames import nullify_non_finite, padded, present, select_present, union_blocks
 from tonevol.operators.sampling import first_rows
 from tonevol.plans.inputs import cleaned_panel, delivered_panel
@@ -60,12 +60,23 @@ def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.source_coverage(padded(panel, SOURCE_INDICATORS), SOURCE_INDICATORS)
 
 
+def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stretch of a ticker's sessions that a source does not cover, and where in its history."""
+    return gaps.coverage_gaps(padded(delivered_panel(spark, data_dir), SOURCE_INDICATORS), SOURCE_INDICATORS)
+
+
 def constant_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each numeric column's distinct count and mode, to expose those stuck at one value."""
     panel = delivered_panel(spark, data_dir)
     return profiling.constant_profile(panel, profiling.measures(panel))
 
 
+def stale_stretches(spark: SparkSession, data_dir: str, min_sessions: int = gaps.STALE_SESSIONS) -> DataFrame:
+    """Every long stretch of a ticker's sessions on which a source repeats one value."""
+    panel = padded(delivered_panel(spark, data_dir), SOURCE_INDICATORS)
+    return gaps.stale_stretches(panel, SOURCE_INDICATORS, min_sessions)
+
+
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct counts per year and numeric column: a one-pass screen for stuck ones."""
     panel = delivered_panel(spark, data_dir)
