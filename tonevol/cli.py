@@ -45,6 +45,7 @@ _OPTIONS = {
         "--max-fill-days": {"type": int, "help": "longest gap to carry tone over (default: any)"},
         **_LEXICON_FILE,
         "--time-forms": {**_TIME_FORMS, "default": ()},
+        "--chain-trends": {"action": "store_true", "help": "put all years of search interest on one scale"},
     },
     "boosting": {"--trees": {"type": int, "default": STUDY_BOOSTING.trees, "help": "trees per model"}},
     "pace": {

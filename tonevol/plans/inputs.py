@@ -32,7 +32,8 @@ class FeedOptions:
     ``unavailable`` names optional tables to do without, ``rules`` is the text scorer, and
     ``max_fill_days`` stops tone from being carried over longer gaps. ``lexicon`` is a table to
     score with, or the path of a tab-separated word list to merge over the folder's. ``time_forms``
-    names the ways of writing a post's time that are accepted besides ISO 8601.
+    names the ways of writing a post's time that are accepted besides ISO 8601. ``chain_trends`` puts
+    the yearly chunks of search interest on one scale.
     """
 
     unavailable: Collection[str] = ()
@@ -40,6 +41,7 @@ class FeedOptions:
     max_fill_days: int | None = None
     lexicon: DataFrame | str | None = None
     time_forms: Sequence[str] = ()
+    chain_trends: bool = False
 
 
 STUDY_OPTIONS = FeedOptions()
@@ -158,7 +160,10 @@ class RawFeeds:
         """Search interest for every calendar day."""
         if not self.available("search_trends"):
             return self._stand_in("covid_")
-        return market.search_trend(self.catalog.read("search_trends"), self.period)
+        chunks = self.catalog.read("search_trends")
+        if self.options.chain_trends:
+            chunks = market.chain_chunks(chunks)
+        return market.search_trend(chunks, self.period)
 
     def mood_series(self) -> DataFrame:
         """The mood index by date."""

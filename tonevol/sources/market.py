@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonevol.columns import BAR, KEY, PRICES
@@ -11,12 +11,13 @@ from tonevol.functions.numeric import finite, parse_whole
 from tonevol.functions.payloads import json_records
 from tonevol.functions.times import epoch_to_date
 from tonevol.operators.frames import dedup_first, filter_tickers, nullify_non_finite
-from tonevol.operators.series import densify_daily
+from tonevol.operators.series import densify_daily, so_far
 from tonevol.settings import Period
 from tonevol.sources import schemas
 
 # Panel column and index symbol of each macro series.
 MACRO_SYMBOLS = {"vix": "^VIX", "treasury_yield": "^TNX"}
+PEAK_INTEREST = 100
 
 
 def select_bars(bars: DataFrame, period: Period, tickers: Sequence[str] | None = None) -> DataFrame:
@@ -38,10 +39,33 @@ def join_macro(
     return quoted.groupBy("date").agg(*first_closes)
 
 
+def chain_chunks(chunks: DataFrame, term: str = "coronavirus") -> DataFrame:
+    """Put yearly chunks of search interest on one scale, whose highest week is 100.
+
+    The service scales every chunk to its own peak, so a quiet year looks as busy as any other. Each
+    chunk is multiplied so that it agrees in sum with the year before on the weeks that they share.
+    Where they share no positive values, it takes over that year's factor.
+    """
+    points = chunks.select("date", "chunk_year", F.col(term).cast("double").alias("value")).distinct()
+    value, earlier = F.col("value"), F.col("earlier")
+    is_shared = (value > 0) & (earlier > 0)
+    step = F.sum(F.when(is_shared, earlier)) / F.sum(F.when(is_shared, value))
+    years = (
+        points.withColumn("earlier", F.lag(value).over(Window.partitionBy("date").orderBy("chunk_year")))
+        .groupBy("chunk_year")
+        .agg(F.coalesce(step, F.lit(1.0)).alias("step"), F.max(value).alias("peak"))
+        .withColumn("factor", F.product("step").over(so_far(Window.orderBy("chunk_year"))))
+    )
+    highest = F.max(F.col("factor") * F.col("peak")).over(Window.partitionBy())
+    scale = F.coalesce(F.try_divide(PEAK_INTEREST * F.col("factor"), highest), F.lit(1.0))
+    scaled = points.join(F.broadcast(years.select("chunk_year", scale.alias("scale"))), "chunk_year")
+    return scaled.select("date", "chunk_year", (value * F.col("scale")).alias(term))
+
+
 def search_trend(chunks: DataFrame, period: Period, term: str = "coronavirus") -> DataFrame:
     """Weekly search interest carried over the calendar, 0 before the first point.
 
-    Where yearly chunks overlap, the earlier one counts. Chunks are not rescaled.
+    Where yearly chunks overlap, the earlier one counts. Chunks are not rescaled; see ``chain_chunks``.
     """
     points = chunks.select("date", "chunk_year", F.col(term).cast("double").alias("covid_trend"))
     weekly = dedup_first(points, ["date"], ["chunk_year"]).drop("chunk_year")
