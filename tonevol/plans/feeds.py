@@ -2,22 +2,48 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tonevol.functions.times import TIME_FORMS
+from tonevol.operators import bar_checks, gaps
 from tonevol.operators.frames import union_blocks, with_every_label
 from tonevol.operators.sampling import cap_rows
-from tonevol.plans.inputs import raw_feeds
-from tonevol.runtime import output_folder
-from tonevol.settings import STUDY_PERIOD, Period
+from tonevol.plans.inputs import STUDY_OPTIONS, FeedOptions, raw_feeds
+from tonevol.runtime import cached, concurrently, output_folder
+from tonevol.settings import BENCHMARK, STUDY_PERIOD, Period
 from tonevol.sources import news, posts, word_lists
 from tonevol.sources.catalog import Catalog
 from tonevol.sources.panel_files import write_table
 
 logger = logging.getLogger(__name__)
 
+TEXT_SOURCES = ("posts", "news")
+
+
+def validate_price_bars(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, benchmark: str = BENCHMARK
+) -> DataFrame:
+    """Check the raw bars of all dates, and account per ticker for faults and missing sessions.
+
+    The sound bars are stored unchanged as ``price_bars`` in ``output_dir``, ready for a build, and
+    all others with their status as ``quarantined_bars``. Neither table may exist there yet.
+    """
+    folder = output_folder(spark, output_dir, "bars")
+    is_sound = F.col("status") == bar_checks.SOUND
+    with cached(bar_checks.with_status(Catalog(spark, data_dir).read("price_bars"))) as checked:
+        tables = {
+            "price_bars": checked.where(is_sound).drop("status"),
+            "quarantined_bars": checked.where(~is_sound),
+        }
+        if taken := [name for name in tables if Catalog(spark, folder).has(name)]:
+            raise FileExistsError(f"{folder} already holds {' and '.join(taken)}")
+        writes = {name: partial(write_table, table, folder, name, "error") for name, table in tables.items()}
+        stored = union_blocks(concurrently(spark, writes).values())
+    return bar_checks.audit_bars(stored.fillna({"status": bar_checks.SOUND}), benchmark)
+
 
 def price_features(spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Each ticker's daily bar with its return, two volatilities, volume change and range."""
@@ -30,10 +56,10 @@ def macro_series(spark: SparkSession, data_dir: str, period: Period = STUDY_PERI
 
 
 def daily_search_trend(
-    spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD
+    spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD, options: FeedOptions = STUDY_OPTIONS
 ) -> DataFrame:
     """Weekly search interest in the pandemic as a gapless daily series."""
-    return raw_feeds(spark, data_dir, period).trend_series()
+    return raw_feeds(spark, data_dir, period, options).trend_series()
 
 
 def daily_fear_greed(
@@ -106,18 +132,26 @@ def select_post_source(
     return posts.compare_feeds(dict(raw_feeds(spark, data_dir).post_feeds()), period)
 
 
-def source_volume(spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD) -> DataFrame:
-    """How many texts the news and the chosen post feed supply, and how many days they cover."""
+def _text_dates(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
+    """The ``source`` and ``date`` of every text that the daily tone series are made from."""
     feeds = raw_feeds(spark, data_dir, period)
     texts = {"news": feeds.articles().where(period.on_calendar())}
     if chosen := posts.first_usable_feed(feeds.post_feeds(), period):
         texts["posts"] = feeds.normalized(*chosen).where(period.contains())
-    dated = union_blocks(
-        rows.select(F.lit(source).alias("source"), "date") for source, rows in texts.items()
-    )
+    return union_blocks(rows.select(F.lit(source).alias("source"), "date") for source, rows in texts.items())
+
+
+def source_volume(spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD) -> DataFrame:
+    """How many texts the news and the chosen post feed supply, and how many days they cover."""
+    dated = _text_dates(spark, data_dir, period)
     volumes = dated.groupBy("source").agg(
         F.count("*").alias("total"),
         (F.count("*") / period.calendar_days).alias("mean_per_day"),
         F.count_distinct("date").alias("covered_days"),
     )
-    return with_every_label(volumes, "source", ["posts", "news"]).fillna(0)
+    return with_every_label(volumes, "source", TEXT_SOURCES).fillna(0)
+
+
+def source_silences(spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD) -> DataFrame:
+    """Every stretch of days without news or without posts, over which their tone is only carried."""
+    return gaps.silences(_text_dates(spark, data_dir, period), TEXT_SOURCES, period)

@@ -94,10 +94,10 @@ def write_report(lines: DataFrame, folder: str, name: str) -> str:
     return path
 
 
-def write_table(table: DataFrame, folder: str, name: str) -> DataFrame:
+def write_table(table: DataFrame, folder: str, name: str, mode: str = "overwrite") -> DataFrame:
     """Write a result to ``<folder>/<name>.parquet`` and return the stored rows."""
     path = f"{folder}/{name}.parquet"
-    table.write.parquet(path, "overwrite")
+    table.write.parquet(path, mode)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
