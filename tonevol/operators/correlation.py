@@ -1,8 +1,14 @@
 """Correlations and straight-line fits between pairs of columns."""
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonevol.functions.moments import pearson, sample_std, varies
@@ -10,29 +16,81 @@ from tonevol.functions.numeric import evenly_spaced
 from tonevol.functions.significance import correlation_p
 from tonevol.operators.frames import step_numbers, with_every_label
 
+# Task code travels with the plan, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_FIGURES = ("mean_x", "mean_y", "xx", "xy", "yx", "yy", "low_x", "low_y", "high_x", "high_y")
+
+
+@dataclass(frozen=True)
+class _Moments:
+    """The count, mean, centred sums of products and extremes of some points (x, y)."""
+
+    n: int
+    mean: np.ndarray
+    products: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+    @classmethod
+    def of(cls, points: np.ndarray) -> "_Moments":
+        """The moments of the columns of a matrix with two rows."""
+        mean = points.mean(axis=1)
+        centred = points - mean[:, None]
+        return cls(points.shape[1], mean, centred @ centred.T, points.min(axis=1), points.max(axis=1))
+
+    def merged(self, other: "_Moments") -> "_Moments":
+        """The moments of both sets of points (Chan et al., 1979)."""
+        n, shift = self.n + other.n, other.mean - self.mean
+        products = self.products + other.products + np.outer(shift, shift) * (self.n * other.n / n)
+        low, high = np.minimum(self.low, other.low), np.maximum(self.high, other.high)
+        return _Moments(n, self.mean + shift * (other.n / n), products, low, high)
+
+
+def _task_moments(
+    pairs: Sequence[tuple[str, str]], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    totals: dict[int, _Moments] = {}
+    for batch in batches:
+        values = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.column_names}
+        usable = {name: np.isfinite(column) for name, column in values.items()}
+        for pair, (x, y) in enumerate(pairs):
+            if (both := usable[x] & usable[y]).any():
+                moments = _Moments.of(np.array([values[x][both], values[y][both]]))
+                totals[pair] = totals[pair].merged(moments) if pair in totals else moments
+    if totals:
+        figures = zip(*([*m.mean, *m.products.flat, *m.low, *m.high] for m in totals.values()))
+        counts = [moments.n for moments in totals.values()]
+        yield pa.record_batch({"pair": list(totals), "n": counts, **dict(zip(_FIGURES, figures))})
+
 
 def pairwise_correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """For each pair of columns ``x`` and ``y``: the ``n`` rows that have both, and their ``r``.
+    """For each pair of columns ``x`` and ``y``: the ``n`` rows on which both are finite, and their ``r``.
 
-    One pass serves all pairs, and only one partial aggregate per pair and task is shuffled.
+    ``r`` is null if either is constant there. One pass over column batches serves all pairs, without
+    repeating any row, and only one row per pair and task is shuffled. Values are centred before they
+    are multiplied, so a large mean costs no precision.
     """
     if not pairs:
         return df.sparkSession.createDataFrame([], "x string, y string, n bigint, r double")
-    columns = list(dict.fromkeys(name for pair in pairs for name in pair))
-    places = {
-        side: F.expr(f"array({', '.join(str(columns.index(name)) for name in names)})[pair]")
-        for side, names in zip("xy", zip(*pairs))
-    }
-    measured = (
-        df.select(F.array(*columns).cast("array<double>").alias("values"))
-        .withColumn("pair", step_numbers(0, len(pairs) - 1))
-        .withColumns({side: F.get("values", place) for side, place in places.items()})
-        .dropna(subset=["x", "y"])
-        .groupBy("pair")
-        .agg(F.count("*").alias("n"), pearson(F.col("x"), F.col("y")).alias("r"))
-    )
+    columns = dict.fromkeys(name for pair in pairs for name in pair)
+    schema = ", ".join(["pair long", "n long", *(f"{name} double" for name in _FIGURES)])
+    numbers = df.select(*[F.col(name).cast("double") for name in columns])
+    tasks = numbers.mapInArrow(partial(_task_moments, list(pairs)), schema)
+    n, same_pair = F.col("n"), Window.partitionBy("pair")
+    means = {side: F.col(f"mean_{side}") for side in "xy"}
+    size = F.sum(n).over(same_pair)
+    shifts = {side: mean - F.sum(n * mean).over(same_pair) / size for side, mean in means.items()}
+
+    def products(one: str, other: str) -> Column:
+        return F.sum(F.col(one + other) + n * F.col(one) * F.col(other))
+
+    r = F.try_divide(products("x", "y"), F.sqrt(products("x", "x") * products("y", "y")))
+    both_vary = (F.min("low_x") < F.max("high_x")) & (F.min("low_y") < F.max("high_y"))
+    bounded = F.when(both_vary, F.signum(r) * F.least(F.abs(r), F.lit(1.0)))
+    measured = tasks.withColumns(shifts).groupBy("pair").agg(F.sum(n).alias("n"), bounded.alias("r"))
     complete = with_every_label(measured, "pair", range(len(pairs))).fillna(0, ["n"])
-    names = [F.get(F.lit(columns), place).alias(side) for side, place in places.items()]
+    names = [F.lit(list(listed))[F.col("pair")].alias(side) for side, listed in zip("xy", zip(*pairs))]
     return complete.select(*names, "n", "r")
 
 
