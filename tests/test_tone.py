@@ -1,13 +1,16 @@
 """The text scorer. All texts are made up for the tests."""
 
 import math
+import random
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests import made_up
-from tests.support import TABLES, column, defined, frame, store, to_pandas
+from tests.support import TABLES, assert_rows, column, defined, frame, store, to_pandas
 from tonevol.operators import vocabulary
+from tonevol.operators.attribution import word_contributions
 from tonevol.operators.special_cases import CompleteToneScorer
 from tonevol.operators.tone import ToneScorer
 from tonevol.plans import sentiment
@@ -97,6 +100,47 @@ def test_an_oversized_word_list_is_refused(spark, monkeypatch):
     monkeypatch.setattr(vocabulary, "MAX_WORDS", 3)
     with pytest.raises(ValueError, match="at most 3"):
         scores(spark, ToneScorer(*word_lists(spark)), ["good"])
+    phrases = frame(spark, [(f"a {n}", "idiom", 1.0) for n in range(4)], TABLES["tone_phrases"])
+    with pytest.raises(ValueError, match="at most 3"):
+        CompleteToneScorer(*word_lists(spark), phrases)
+
+
+def test_the_first_and_longest_of_very_many_phrases_counts(spark):
+    rng, words = random.Random(3), [f"w{number}" for number in range(150)] + ["a.b", "c+d", "é"]
+    pairs = rng.sample(list(product(words, words)), 10_000)
+    longer = [(*rng.choice(pairs), *rng.choices(words, k=rng.randint(1, 2))) for _ in range(20_000)]
+    idioms = {phrase: rng.randint(-8, 8) / 4 for phrase in pairs + longer}
+
+    def strength(tokens):
+        size = next((size for size in (4, 3, 2) if tokens[:size] in idioms), 1)
+        return idioms.get(tokens[:size], 0) + strength(tokens[size:]) if tokens else 0
+
+    runs = [(*rng.choice(longer)[: rng.randint(1, 4)], *rng.choice(longer), "w1x") for _ in range(300)]
+    cases = {" ".join(tokens): strength(tokens) for tokens in runs}
+    listed = [(" ".join(phrase), "idiom", valence) for phrase, valence in idioms.items()]
+    scorer = CompleteToneScorer(*word_lists(spark), frame(spark, listed, TABLES["tone_phrases"]))
+    assert scores(spark, scorer, cases) == squeezed(cases)
+
+
+def test_words_share_their_texts_score_and_add_up_to_the_mean(spark):
+    mixed, balanced = "Good, good but bad!", "good ok ok naïve bad meh meh"
+    rows = [(1, mixed), (1, mixed), (1, "the results"), (1, None), (2, balanced), (3, "the results")]
+    texts = frame(spark, rows, "day int, text string").repartition(3)
+    words = word_contributions(texts, F.col("text"), ToneScorer(*word_lists(spark)), ["day"])
+    per_value = squeezed({mixed: -1.75 - 0.292})[mixed] / -1.75
+    expected = [
+        (1, "good", 4, 2, 2 * 2 * per_value / 4),
+        (1, "bad", 2, 2, 2 * -3.75 * per_value / 4),
+        *[(2, token, balanced.count(token), 1, 0.0) for token in set(balanced.split())],
+    ]
+    assert_rows(words, expected)
+
+
+def test_an_idiom_is_explained_as_one_word(spark):
+    texts = frame(spark, [("The Bomb, not good",)], "text string")
+    (matches,) = CompleteToneScorer(*word_lists(spark)).explain(texts, F.col("text")).drop("text").first()
+    per_value = squeezed({"": 3 - 1.48})[""] / (3 - 1.48)
+    assert dict(matches) == pytest.approx({"the bomb": 3 * per_value, "good": -1.48 * per_value})
 
 
 def test_a_word_may_be_on_several_lists(spark):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tonevol.operators.frames import dedup_first, union_blocks
 from tonevol.operators.tone import MODIFIER_BOOST, NEGATION_FACTOR, ToneScorer, token_pattern
-from tonevol.operators.vocabulary import Vocabulary
+from tonevol.operators.vocabulary import Vocabulary, list_entries
 
 # Phrases that mean something else than their words, with their valence. They are the special cases
 # of the VADER method (Hutto and Gilbert 2014).
@@ -35,8 +35,6 @@ SHIFTS = dict.fromkeys(("just enough", "kind of", "sort of"), -MODIFIER_BOOST)
 FACTORS = {"at least": 1.0, "never so": 1.25, "never this": 1.25, "very least": 1.0, "without doubt": 1.0}
 # Words with rules of their own, and the kind that they are listed as.
 SPECIAL_WORDS = {"least": "least", "n't": "negator", "no": "no"}
-# Every phrase is tried at every token, so their list must stay short.
-MAX_PHRASES = 2_000
 
 # A symbol, without the selectors, skin tones and joiners that follow it, or the text between symbols.
 EMOJI_OR_TEXT = r"(\p{So}|\P{So}++)[\x{FE0F}\x{200D}\x{1F3FB}-\x{1F3FF}]*+"
@@ -61,9 +59,7 @@ def _all_phrases(given: DataFrame | None) -> dict[str, tuple[str, float]]:
     built_in = {"idiom": IDIOMS, "shift": SHIFTS, "factor": FACTORS}
     rows = [(phrase, kind, amount) for kind, own in built_in.items() for phrase, amount in own.items()]
     if given is not None:
-        rows += given.select("phrase", "kind", "amount").take(MAX_PHRASES)
-    if len(rows) > MAX_PHRASES:
-        raise ValueError(f"there may be at most {MAX_PHRASES:,} phrases")
+        rows += list_entries(given.select("phrase", "kind", "amount"))
     return {phrase: (kind, amount) for phrase, kind, amount in rows}
 
 

@@ -7,6 +7,8 @@ Python worker, and applies unchanged to a stream.
 import re
 from collections.abc import Iterable
 from functools import cached_property
+from itertools import groupby
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,13 +36,27 @@ _ANY = r"\P{IsWhite_Space}"
 _EDGE = r"[^\p{Punct}\p{IsWhite_Space}]"
 
 
+def _prefix_tree(phrases: list[str]) -> str:
+    """A pattern for sorted, distinct phrases that tries longer ones first and reads no prefix twice.
+
+    Matching it costs about the same for ten phrases as for a hundred thousand.
+    """
+    if len(phrases) < 2:
+        return re.escape("".join(phrases))
+    stem = commonprefix(phrases)
+    endings = [phrase[len(stem) :] for phrase in phrases]
+    branches = [_prefix_tree(list(alike)) for _, alike in groupby(endings, lambda ending: ending[:1])]
+    # An empty ending sorts first, and must be tried last.
+    return f"{re.escape(stem)}(?:{'|'.join(reversed(branches))})"
+
+
 def token_pattern(phrases: Iterable[str] = ()) -> str:
     """A pattern whose first group is a token: the longest of the phrases, or a run without white space.
 
     A run loses its edge punctuation if three or more characters remain, which keeps emoticons whole.
     """
     forms = [rf"{_EDGE}{_ANY}+{_EDGE}", rf"{_ANY}+"]
-    if listed := "|".join(map(re.escape, sorted(phrases, key=len, reverse=True))):
+    if listed := _prefix_tree(sorted({phrase.lower() for phrase in phrases})):
         forms.insert(0, rf"(?iu:{listed})(?=\p{{Punct}}*+(?!{_ANY}))")
     opening = rf"{_ANY}{{2,}}{_EDGE}" + (f"|{forms[0]}" if listed else "")
     return rf"(?:\p{{Punct}}++(?={opening}))?({'|'.join(forms)})\p{{Punct}}*+"
@@ -81,12 +97,32 @@ class ToneScorer:
 
     def score(self, df: DataFrame, text: Column, name: str = "score") -> DataFrame:
         """Add the score of ``text``. A null text, or one without listed words, scores 0."""
+        return self._worked(df, text).select(*df.columns, evaluated_once(F.col("_score")).alias(name))
+
+    def explain(self, df: DataFrame, text: Column, name: str = "matches") -> DataFrame:
+        """Add the lexicon words of ``text``, each as its listed ``token`` and its ``share`` of the score.
+
+        Shares go by the words' values after emphasis, negation and contrast, and add up to the score.
+        Where that is 0, so are they. A null text has no words.
+        """
+        per_value = F.when(F.col("_score") != 0, F.col("_score") / F.col("_total")).otherwise(0.0)
+
+        def match(value: Column, position: Column) -> Column:
+            token, share = F.lower(F.get("_tokens", position)), value * per_value + 0.0
+            is_listed = self._entry(position)["valence"].isNotNull()
+            return F.when(is_listed, F.struct(token.alias("token"), share.alias("share")))
+
+        matches = F.coalesce(F.array_compact(F.transform("_values", match)), F.array())
+        return self._worked(df, text).select(*df.columns, evaluated_once(matches).alias(name))
+
+    def _worked(self, df: DataFrame, text: Column) -> DataFrame:
+        """The rows with all working columns."""
         tokens = F.regexp_extract_all(self._prepared(F.col("_text")), F.lit(self._token), 1)
         split = df.withColumn("_text", text).withColumn("_tokens", tokens)
         rows = split.withColumn("_entries", self._vocabulary.entries("_tokens"))
         for step in self._steps:
             rows = rows.withColumns(step)
-        return rows.select(*df.columns, evaluated_once(F.col("_score")).alias(name))
+        return rows
 
     @cached_property
     def _steps(self) -> list[dict[str, Column]]:
@@ -95,13 +131,13 @@ class ToneScorer:
             "_contrast_at": F.array_position("_entries.is_contrast", True) - 1,
             "_mixed_case": F.exists("_tokens", lambda token: ~_in_capitals(token)),
         }
-        values = F.transform("_entries.valence", self._word_value)
-        total = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
         strength = F.col("_strength")
         score = rounded(strength / F.sqrt(strength * strength + NORMALISER), SCORE_DECIMALS)
         return [
             context,
-            {"_sum": rounded(total, SUM_DECIMALS)},
+            {"_values": F.transform("_entries.valence", self._word_value)},
+            {"_total": F.aggregate("_values", F.lit(0.0), lambda so_far, value: so_far + value)},
+            {"_sum": rounded(F.col("_total"), SUM_DECIMALS)},
             {"_strength": _grown(F.col("_sum"), _punctuation_boost(F.col("_text")))},
             {"_score": F.coalesce(score, F.lit(0.0))},
         ]

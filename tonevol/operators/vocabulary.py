@@ -4,7 +4,7 @@ import json
 from collections import defaultdict
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 # Curated lists have thousands of words. This bound keeps a wrong table from being collected.
@@ -12,6 +12,14 @@ MAX_WORDS = 1_000_000
 SLOTS_PER_WORD = 2
 
 
+def list_entries(words: DataFrame) -> list[Row]:
+    """All rows of a list of words or phrases. A table too large to be such a list is refused."""
+    rows = words.coalesce(1).take(MAX_WORDS + 1)
+    if len(rows) > MAX_WORDS:
+        raise ValueError(f"the word lists may have at most {MAX_WORDS:,} entries")
+    return rows
+
+
 class Vocabulary:
     """Lower-case tokens with attributes, from a frame of ``token`` and one column per attribute.
 
@@ -38,10 +46,7 @@ class Vocabulary:
 
         Spark scans a map to find a key, so one map of all words would cost a scan per token.
         """
-        hashed = self._words.select(F.hash("token"), "token", *self._attributes.names)
-        rows = hashed.coalesce(1).take(MAX_WORDS + 1)
-        if len(rows) > MAX_WORDS:
-            raise ValueError(f"the word lists may have at most {MAX_WORDS:,} entries")
+        rows = list_entries(self._words.select(F.hash("token"), "token", *self._attributes.names))
         size = SLOTS_PER_WORD * len(rows) + 1
         slots = defaultdict(lambda: defaultdict(dict))
         for code, token, *values in rows:

@@ -7,6 +7,7 @@ from tonevol.columns import KEY
 from tonevol.functions.labels import tone_class
 from tonevol.functions.times import TIME_FORMS
 from tonevol.operators import series, tone
+from tonevol.operators.attribution import word_contributions
 from tonevol.operators.daily_tone import merge_totals, tone_measures, tone_totals
 from tonevol.operators.frames import union_blocks
 from tonevol.operators.special_cases import CompleteToneScorer
@@ -70,6 +71,16 @@ def daily_news_sentiment(
     return raw_feeds(spark, data_dir, period, options).news_series()
 
 
+def explain_news_tone(spark: SparkSession, data_dir: str, options: FeedOptions = STUDY_OPTIONS) -> DataFrame:
+    """Each day's market-wide news tone, broken down into the contributions of the words behind it.
+
+    All dates count, and so does every listing of a story. Days without a lexicon word have no rows.
+    """
+    feeds = raw_feeds(spark, data_dir, options=options)
+    words = word_contributions(feeds.articles(), tone.article_text(), feeds.scorer, ["date"])
+    return words.withColumnRenamed("n_texts", "n_articles")
+
+
 def daily_post_sentiment(
     spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD, options: FeedOptions = STUDY_OPTIONS
 ) -> DataFrame:
