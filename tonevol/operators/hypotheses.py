@@ -88,10 +88,15 @@ def regime_pivot(days: DataFrame) -> DataFrame:
     return table.withColumnsRenamed({CALM: "calm", STRESS: "stress"})
 
 
+def _is_low_tone() -> Column:
+    """True on low-tone days, false on high-tone days and null on the others."""
+    group = F.col("sent_group")
+    return F.when(group.isin(LOW_TONE, HIGH_TONE), group == LOW_TONE)
+
+
 def asymmetry_test(days: DataFrame, by: Sequence[str] = ("ticker",)) -> DataFrame:
     """Per group, test low-tone against high-tone days. Welch's test decides ``supported``."""
-    group = F.col("sent_group")
-    is_low = F.when(group.isin(LOW_TONE, HIGH_TONE), group == LOW_TONE)
+    is_low = _is_low_tone()
     parametric = welch_test(days, "vol_next", is_low, by)
     ranks = mann_whitney(days, "vol_next", is_low, by, small_groups="ticker" in by)
     return parametric.join(ranks, list(by), "left").select(
@@ -163,3 +168,12 @@ def amplification_test(days: DataFrame, regression: DataFrame) -> DataFrame:
         .join(interaction, "ticker", "left")
         .withColumn("supported", is_true(F.col("interaction_p") < SIGNIFICANCE))
     )
+
+
+def headline_tests(days: DataFrame) -> DataFrame:
+    """Per ticker and ``hypothesis``, the ``effect`` and ``p_value`` that decide it, from cached days."""
+    asymmetry = welch_test(days, "vol_next", _is_low_tone(), ["ticker"])
+    interaction = interaction_regression(days).where(F.col("term") == "sent_x_regime")
+    both = asymmetry.join(interaction.select("ticker", "coef", "p"), "ticker", "left")
+    rows = F.stack(F.lit(2), F.lit("H1"), "mean_diff", "p_welch", F.lit("H2"), "coef", "p")
+    return both.select("ticker", rows.alias("hypothesis", "effect", "p_value"))

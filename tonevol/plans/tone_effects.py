@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tonevol.columns import CALM, KEY, NEUTRAL_TONE, STRESS
 from tonevol.operators import hypotheses
 from tonevol.operators.frames import with_every_label
+from tonevol.operators.multiple_testing import control_discovery_rate
 from tonevol.operators.sampling import sample_n
 from tonevol.plans.inputs import cleaned_panel
 from tonevol.runtime import cached, materialize, output_folder
@@ -64,6 +65,17 @@ def crisis_amplification_test(
     return stored["crisis_amplification_test"]
 
 
+def false_discovery_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tickers whose asymmetry or crisis effect holds once the false discovery rate is controlled.
+
+    Among thousands of tickers, one in twenty passes a test by chance. Each hypothesis' tests over all
+    tickers form a family, of whose discoveries at most 5% are expected to be false.
+    """
+    with cached(sentiment_days(spark, data_dir)) as days:
+        tests = materialize(hypotheses.headline_tests(days))
+    return control_discovery_rate(tests, ["hypothesis"])
+
+
 def sentiment_group_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's mean next-day volatility after low, neutral and high tone."""
     return hypotheses.group_means(sentiment_days(spark, data_dir))
