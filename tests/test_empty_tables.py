@@ -7,6 +7,14 @@ from tonevol.jobs import JOBS
 ROW_COUNTS = {
     "select_post_source": 2,
     "source_volume": 2,
+    "source_silences": 2,
+    "validate_price_bars": 0,
+    "explain_news_tone": 0,
+    "coverage_gaps": 0,
+    "outlier_days": 0,
+    "crisis_distributions": 0,
+    "volatility_episodes": 0,
+    "false_discovery_screen": 0,
     "ingest_forum_posts": 0,
     "import_lexicon_file": 0,
     "score_forum_posts": 0,

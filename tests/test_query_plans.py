@@ -33,6 +33,9 @@ def plan_of(spark, tiny_dir, capsys):
         ("regime_sample", 1),
         ("sentiment_lead_lag", 1),
         ("crisis_period_stats", 1),
+        ("volatility_episodes", 1),
+        ("coverage_gaps", 2),
+        ("explain_news_tone", 2),
         ("abnormal_returns", 2),
         ("rolling_beta", 2),
         ("ticker_news_sentiment", 2),
@@ -51,8 +54,9 @@ def test_scans_are_pruned_and_filtered(plan_of):
     assert "GreaterThanOrEqual(date,2020-01-01)" in plan_of("price_features")
 
 
-def test_each_text_is_parsed_and_scored_once(plan_of):
-    plan = plan_of("ticker_news_sentiment")
+@pytest.mark.parametrize("name", ["ticker_news_sentiment", "explain_news_tone"])
+def test_each_text_is_parsed_and_scored_once(plan_of, name):
+    plan = plan_of(name)
     assert [plan.count(call) for call in ("from_json(", "RLIKE(", "regexp_extract_all(")] == [1, 1, 1]
 
 
