@@ -4,31 +4,49 @@ import random
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests import brute_force
 from tests.llm.corpus import documents, prose
 from tests.support import frame, to_pandas
 from tonevol.llm import queries
+from tonevol.llm.abuse_grammar import KINDS, ROLES
 from tonevol.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
-from tonevol.llm.training import training_sample
+from tonevol.llm.training import in_fold, training_sample
 
-CLAUSE_SCORES = {
+READINGS = {
     "What a fine day": [],
-    "What an idiot": [1],
-    "You are an IDIOT": [2],
-    "You stupid idiot": [4],
-    "You are not an idiot": [0.2],
-    "You aren\N{RIGHT SINGLE QUOTATION MARK}t stupid": [0.2],
-    "Not now, you idiot": [2],
-    "It is not. You idiot": [2],
-    "The post said you are an idiot": [0.3],
-    'The word "moron" is rude': [0.15],
-    '"Hello" yourself, moron': [2],
-    "I will kill you": [3],
-    "I will never hurt you": [0.3],
-    "You can kill the process": [0.05],
-    "Idiot! Fine. Loser": [1, 1],
+    "What an idiot": [{"unaimed": 1}],
+    "You are an IDIOT": [{"aimed": 1}],
+    "You stupid clown": [{"aimed": 2}],
+    "You are not an idiot": [{"negated": 1}],
+    "You aren\N{RIGHT SINGLE QUOTATION MARK}t stupid": [{"negated": 1}],
+    "Not now, you idiot": [{"aimed": 1}],
+    "It is not. You idiot": [{"aimed": 1}],
+    "The post said you are an idiot": [{"reported": 1}],
+    'The word "moron" is rude': [{"reported": 1}],
+    '"Hello" yourself, moron': [{"aimed": 1}],
+    "You are such a piece of trash": [{"aimed": 1}],
+    "Could you empty the stupid trash": [{"aimed": 1, "literal": 1}],
+    "I will kill all of you": [{"aimed": 2}],
+    "I will never hurt you": [{"negated": 2}],
+    "You can kill the process for them": [],
+    "Idiot! Fine. Loser": [{"unaimed": 1}, {"unaimed": 1}],
 }
+HARMLESS = (
+    "Please take out the trash.",
+    "Can you take out her trash?",
+    "The clown made the children laugh.",
+    "The clown made them laugh.",
+    "You are not an idiot",
+    "You are not stupid and you are not a loser.",
+    "The witness said you are an idiot.",
+    'A stranger shouted "you stupid moron" at the referee.',
+    "I would never hurt you.",
+    "We should kill the process.",
+)
+ABUSIVE = ("You are an idiot.", "You are trash.", "He is such a clown.", "I will kill you.", "Shoot them all")
 
 
 @pytest.fixture(scope="module")
@@ -36,9 +54,50 @@ def untrained():
     return ToxicityModel()
 
 
-@pytest.mark.parametrize(("text", "expected"), CLAUSE_SCORES.items())
-def test_context_decides_a_clauses_score(untrained, text, expected):
-    assert [score for *_, score in untrained.analyse(text.encode())[1]] == pytest.approx(expected)
+@pytest.fixture(scope="module")
+def trained(spark, large_dir):
+    return queries.train_toxicity_model(spark, large_dir)
+
+
+def kind_of_reading(before, head, after):
+    """What becomes of the reading with this head, by looking around it."""
+    people = {"subject", "person"}
+    if head == "threat" and next((role for role in after if role != "link"), None) not in people:
+        return None
+    if "report" in before or before.count("quote") % 2:
+        return "reported"
+    nearby = [role for role in before if role != "link"][:-5:-1]
+    if next((role for role in nearby if role in ("negation", "pause")), None) == "negation":
+        return "negated"
+    if head == "epithet":
+        linking = ("link", "intent", "negation", "insult", "epithet")
+        return "aimed" if [role for role in before if role not in linking][-1:] == ["subject"] else "literal"
+    return "aimed" if head == "threat" or people & {*before[-4:], *after[:4]} else "unaimed"
+
+
+@settings(deadline=None, database=None, max_examples=1_000)
+@given(st.lists(st.tuples(st.sampled_from(ROLES + ("other", "link") * 2), st.floats(0.1, 1)), max_size=14))
+def test_the_composed_grammar_sums_what_an_enumeration_of_readings_finds(untrained, words):
+    roles, expected = [role for role, _ in words], dict.fromkeys(KINDS, 0)
+    for place, (role, strength) in enumerate(words):
+        before, after = roles[:place], roles[place + 1 :]
+        if role in ("insult", "epithet", "threat") and (kind := kind_of_reading(before, role, after)):
+            expected[kind] += strength * (2 if role == "threat" and "intent" in before[-4:] else 1)
+    assert untrained.grammar.weigh(words) == pytest.approx(list(expected.values()))
+
+
+@pytest.mark.parametrize(("text", "expected"), READINGS.items())
+def test_context_decides_how_a_clause_is_read(untrained, text, expected):
+    clauses = untrained.analyse(text.encode())[1]
+    assert [{kind: n for kind, n in zip(KINDS, clause[2:]) if n} for clause in clauses] == expected
+
+
+@pytest.mark.parametrize("model", ["untrained", "trained"])
+def test_the_same_words_are_toxic_only_when_aimed_and_meant(request, model):
+    judge, around = request.getfixturevalue(model).judge, prose(random.Random(3), 100)
+    for frame_text in ("{}", around + " {} " + around):
+        flagged = [text for text in HARMLESS + ABUSIVE if judge(frame_text.format(text).encode())[0] >= 0.5]
+        assert flagged == list(ABUSIVE)
 
 
 def test_odd_rows_and_the_end_of_a_long_text(spark, untrained):
@@ -50,7 +109,7 @@ def test_odd_rows_and_the_end_of_a_long_text(spark, untrained):
     results = scored.orderBy("doc_id").collect()
     assert [row.score >= 0.5 for row in results] == [True] * 3 + [False] * 4
     assert 0 < results[4].score == results[5].score < results[6].score
-    assert results[6].clauses == [(len(long), len(long) + 5, 1.0)]
+    assert results[6].clauses == [(len(long), len(long) + 5, 0, 1, 0, 0, 0)]
 
 
 def test_unknown_insults_are_learned_but_not_the_words_of_a_much_copied_text(spark):
@@ -67,13 +126,22 @@ def test_unknown_insults_are_learned_but_not_the_words_of_a_much_copied_text(spa
     labels = frame(spark, [(n, int(n >= 400)) for n in range(len(texts))], "doc_id bigint, toxic int")
     model = fit_toxicity_model(training_sample(documents(spark, enumerate(texts)), labels, "toxic"))
     assert all(model.vocabulary[insult][1] > 0.9 for insult in insults)
-    assert len(model.vocabulary.keys() & bystanders) < 5
+    assert not model.vocabulary.keys() & bystanders
     unseen = documents(spark, [(n, abusive() if n % 2 else prose(rng)) for n in range(40)])
     assert all((row.score >= 0.5) == row.doc_id % 2 for row in score_toxicity(unseen, model).collect())
 
 
-def test_held_out_accuracy_on_the_sample_tables(spark, large_dir):
-    scored = to_pandas(queries.toxicity_grammar(spark, large_dir))
-    unseen = scored[scored.held_out].merge(pq.read_table(f"{large_dir}/labels.parquet").to_pandas())
+def test_a_few_texts_can_teach_any_number_of_insults(spark):
+    rng, insults = random.Random(5), [f"grub{number}" for number in range(500)]
+    texts = [prose(rng) for _ in range(200)] + [" ".join(rng.sample(insults, 500)) for _ in range(4)]
+    labels = frame(spark, [(n, int(n >= 200)) for n in range(len(texts))], "doc_id bigint, toxic int")
+    model = fit_toxicity_model(training_sample(documents(spark, enumerate(texts)), labels, "toxic"))
+    assert all(model.vocabulary[insult][1] > 0.9 for insult in insults)
+
+
+def test_held_out_accuracy_on_the_sample_tables(spark, large_dir, trained):
+    held_out = queries.read_table(spark, large_dir, "documents").where(in_fold(*queries.TOXICITY_HOLDOUT))
+    scored = to_pandas(score_toxicity(held_out, trained).selectExpr("*", "int(score >= 0.5) AS predicted"))
+    unseen = scored.merge(pq.read_table(f"{large_dir}/labels.parquet").to_pandas())
     assert brute_force.auc(unseen.toxic, unseen.score) > 0.95
     assert (unseen.predicted == unseen.toxic).groupby(unseen.toxic).mean().min() > 0.85

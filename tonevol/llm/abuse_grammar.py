@@ -1,26 +1,30 @@
 """A grammar of abusive clauses, composed from weighted finite-state transducers.
 
 A clause is read as a sequence of word roles. The insult and threat transducers each propose
-readings by marking one word as the head of an attack. The target, negation and reported-speech
-transducers then weigh the head by its context. Weights multiply along a reading, and a clause
-scores the sum of its readings.
+readings by marking one word as the head of an attack. The target transducer rewrites that head as
+aimed at a person or not, and the negation and reported-speech transducers rewrite it again if it
+lies in their scope. Weights multiply along a reading, and a clause scores the sum of its readings
+of each kind.
 """
 
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterable
 from dataclasses import dataclass
+from functools import reduce
 
-INSULT, THREAT, INTENT, TARGET = "insult", "threat", "intent", "target"
+# The roles of words. An epithet, such as "trash", insults only when it is said of a person.
+INSULT, EPITHET, THREAT, INTENT = "insult", "epithet", "threat", "intent"
+SUBJECT, PERSON, LINK = "subject", "person", "link"
 NEGATION, REPORT, QUOTE, PAUSE, OTHER = "negation", "report", "quote", "pause", "other"
-INSULT_HEAD, THREAT_HEAD = "insult head", "threat head"
-HEADS = (INSULT_HEAD, THREAT_HEAD)
-SYMBOLS = (INSULT, THREAT, INTENT, TARGET, NEGATION, REPORT, QUOTE, PAUSE, OTHER, *HEADS)
+ROLES = (INSULT, EPITHET, THREAT, INTENT, SUBJECT, PERSON, LINK, NEGATION, REPORT, QUOTE, PAUSE, OTHER)
+HEADS = {role: f"{role} head" for role in (INSULT, EPITHET, THREAT)}
+# The kinds of readings. A literal one takes an epithet in its everyday sense.
+AIMED, UNAIMED, LITERAL, NEGATED, REPORTED = KINDS = ("aimed", "unaimed", "literal", "negated", "reported")
+SYMBOLS = (*ROLES, *HEADS.values(), *KINDS)
 
-# How many words away a target, a negation or a declared intent still bears on a head.
+# How many words away a person, a negation or a declared intent still bears on a head.
 REACH = 4
-AIMED = {INSULT_HEAD: 2.0, THREAT_HEAD: 1.5}
-UNAIMED = {INSULT_HEAD: 1.0, THREAT_HEAD: 0.05}
-INTENDED, NEGATED, REPORTED = 2.0, 0.1, 0.15
+INTENDED = 2.0
 
 Arc = tuple[str, float, Hashable]
 
@@ -67,28 +71,38 @@ class Transducer:
             (0, 0), step, lambda pair: self.final_weights[pair[0]] * second.final_weights[pair[1]]
         )
 
-    def weigh(self, words: Iterable[tuple[str, float]]) -> float:
-        """The total weight of all readings of (role, strength) words. Only a head's strength counts."""
-        reached = {0: 1.0}
+    def weigh(self, words: Iterable[tuple[str, float]]) -> list[float]:
+        """The total weight of the readings of (role, strength) words, for each of the ``KINDS``.
+
+        Only the strength of a reading's head counts.
+        """
+        reached = {(0, None): 1.0}
         for role, strength in words:
             following = defaultdict(float)
-            for state, so_far in reached.items():
+            for (state, kind), so_far in reached.items():
                 for output, weight, to in self.arcs[state][role]:
-                    following[to] += so_far * weight * (strength if output in HEADS else 1.0)
+                    if output in KINDS:
+                        following[to, output] += so_far * weight * strength
+                    else:
+                        following[to, kind] += so_far * weight
             reached = following
-        return sum(weight * self.final_weights[state] for state, weight in reached.items())
+        totals = defaultdict(float)
+        for (state, kind), weight in reached.items():
+            totals[kind] += weight * self.final_weights[state]
+        return [totals[kind] for kind in KINDS]
 
 
-def _scope(remaining: int, symbol: str, opener: str) -> int:
-    """For how many more words an ``opener`` is in reach, once ``symbol`` has been read."""
-    return REACH if symbol == opener else max(remaining - 1, 0)
+def _scope(remaining: int, symbol: str, *openers: str) -> int:
+    """For how many more words one of the ``openers`` is in reach, once ``symbol`` has been read."""
+    return REACH if symbol in openers else max(remaining - 1, 0)
 
 
 def _insult(state: None, symbol: str) -> Iterable[Arc]:
-    """Any insult may be the head."""
-    yield symbol, 1.0, state
-    if symbol == INSULT:
-        yield INSULT_HEAD, 1.0, state
+    """Any insult or epithet may be the head."""
+    if symbol in ROLES:
+        yield symbol, 1.0, state
+    if symbol in (INSULT, EPITHET):
+        yield HEADS[symbol], 1.0, state
 
 
 def _threat(intent: int, symbol: str) -> Iterable[Arc]:
@@ -96,45 +110,63 @@ def _threat(intent: int, symbol: str) -> Iterable[Arc]:
     following = _scope(intent, symbol, INTENT)
     yield symbol, 1.0, following
     if symbol == THREAT:
-        yield THREAT_HEAD, INTENDED if intent else 1.0, following
-
-
-def _target(state: tuple[str | None, bool, int], symbol: str) -> Iterable[Arc]:
-    """Admit one head. It is aimed if a person follows it, or precedes it in an insult."""
-    head, aimed, reach = state
-    if symbol in HEADS:
-        if head is None:
-            yield symbol, 1.0, (symbol, symbol == INSULT_HEAD and reach > 0, REACH)
-    elif head is None:
-        yield symbol, 1.0, (None, False, _scope(reach, symbol, TARGET))
-    else:
-        yield symbol, 1.0, (head, aimed or (symbol == TARGET and reach > 0), max(reach - 1, 0))
-
-
-def _aim(state: tuple[str | None, bool, int]) -> float:
-    head, aimed, _ = state
-    return (AIMED if aimed else UNAIMED).get(head, 0.0)
+        yield HEADS[THREAT], INTENDED if intent else 1.0, following
+
+
+def _target(state: tuple, symbol: str) -> Iterable[Arc]:
+    """Admit one head, and tell whether it is aimed at a person.
+
+    An insult is aimed if a person is in reach on either side. An epithet needs a subject before it
+    and a threat a person after it, with only linking words between: "you are such a clown", "hurt
+    all of you". What depends on later words is guessed at the head; wrong guesses lead nowhere.
+    """
+    is_person, done = symbol in (SUBJECT, PERSON), ("nobody within", 0)
+    match state:
+        case ("before head", reach, _) if symbol == HEADS[INSULT]:
+            yield AIMED, 1.0, done if reach else ("person within", REACH)
+            if not reach:
+                yield UNAIMED, 1.0, ("nobody within", REACH)
+        case ("before head", _, is_linked) if symbol == HEADS[EPITHET]:
+            yield AIMED if is_linked else LITERAL, 1.0, done
+        case ("before head", _, _) if symbol == HEADS[THREAT]:
+            yield AIMED, 1.0, ("victim next",)
+        case ("before head", reach, is_linked):
+            is_linked = symbol == SUBJECT or is_linked and symbol in (LINK, INTENT, NEGATION, INSULT, EPITHET)
+            yield symbol, 1.0, ("before head", _scope(reach, symbol, SUBJECT, PERSON), is_linked)
+        case _ if symbol in HEADS.values():
+            return
+        case ("victim next",) if is_person or symbol == LINK:
+            yield symbol, 1.0, done if is_person else state
+        case ("person within", reach) if reach:
+            yield symbol, 1.0, done if is_person else ("person within", reach - 1)
+        case ("nobody within", reach) if not (is_person and reach):
+            yield symbol, 1.0, ("nobody within", max(reach - 1, 0))
 
 
 def _negation(scope: int, symbol: str) -> Iterable[Arc]:
-    """A negation weakens the heads in its reach, up to a pause."""
-    following = 0 if symbol == PAUSE else _scope(scope, symbol, NEGATION)
-    yield symbol, NEGATED if scope and symbol in HEADS else 1.0, following
+    """A negation takes back the heads in its reach, up to a pause. Linking words do not use it up."""
+    following = scope if symbol == LINK else 0 if symbol == PAUSE else _scope(scope, symbol, NEGATION)
+    yield NEGATED if scope and symbol in KINDS else symbol, 1.0, following
 
 
 def _reported_speech(state: tuple[bool, bool], symbol: str) -> Iterable[Arc]:
     """A head after a verb of saying, or in quotation marks, is mentioned rather than meant."""
     reported, quoted = state
-    weight = REPORTED if (reported or quoted) and symbol in HEADS else 1.0
-    yield symbol, weight, (reported or symbol == REPORT, quoted != (symbol == QUOTE))
+    output = REPORTED if (reported or quoted) and symbol in KINDS else symbol
+    yield output, 1.0, (reported or symbol == REPORT, quoted != (symbol == QUOTE))
+
+
+def transducers() -> list[Transducer]:
+    """The insult, threat, target, negation and reported-speech transducers, in the order they apply."""
+    return [
+        Transducer.from_rules(None, _insult),
+        Transducer.from_rules(0, _threat),
+        Transducer.from_rules(("before head", 0, False), _target, lambda state: state[0] == "nobody within"),
+        Transducer.from_rules(0, _negation),
+        Transducer.from_rules((False, False), _reported_speech),
+    ]
 
 
 def abuse_grammar() -> Transducer:
     """The composition of the five transducers."""
-    return (
-        Transducer.from_rules(None, _insult)
-        .compose(Transducer.from_rules(0, _threat))
-        .compose(Transducer.from_rules((None, False, 0), _target, _aim))
-        .compose(Transducer.from_rules(0, _negation))
-        .compose(Transducer.from_rules((False, False), _reported_speech))
-    )
+    return reduce(Transducer.compose, transducers())

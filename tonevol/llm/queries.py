@@ -43,6 +43,13 @@ def train_quality_model(spark: SparkSession, data_dir: str) -> AdditiveModel:
     return quality.fit_quality_model(sample)
 
 
+def train_toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The toxicity model of a folder's documents, fitted without the held-out labels."""
+    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    sample = training_sample(documents, labels.where(~in_fold(*TOXICITY_HOLDOUT)), "toxic")
+    return toxicity.fit_toxicity_model(sample)
+
+
 def _decisions(held_out: Column) -> list[Column]:
     predicted = (F.col("score") >= DECISION_THRESHOLD).cast("int")
     return [F.col("doc_id"), held_out.alias("held_out"), F.col("score"), predicted.alias("predicted")]
@@ -131,10 +138,9 @@ def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def toxicity_grammar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic, and its number of matched clauses."""
-    documents, held_out = read_table(spark, data_dir, "documents"), in_fold(*TOXICITY_HOLDOUT)
-    sample = training_sample(documents, read_table(spark, data_dir, "labels").where(~held_out), "toxic")
-    scored = toxicity.score_toxicity(documents, toxicity.fit_toxicity_model(sample))
-    return scored.select(*_decisions(held_out), F.size("clauses").alias("n_clauses"))
+    model = train_toxicity_model(spark, data_dir)
+    scored = toxicity.score_toxicity(read_table(spark, data_dir, "documents"), model)
+    return scored.select(*_decisions(in_fold(*TOXICITY_HOLDOUT)), F.size("clauses").alias("n_clauses"))
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

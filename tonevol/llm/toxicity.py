@@ -1,20 +1,24 @@
 """Score the toxicity of documents by the abusive clauses that they contain.
 
-A vocabulary gives words their roles, the grammar weighs each clause that has an insult or a threat,
-and a logistic curve turns a document's total into a probability. Fitting extends the built-in
-English vocabulary with insults in any language, and moves the curve.
+A vocabulary gives words their roles, and the grammar reads each clause with an insult, an epithet
+or a threat as aimed, unaimed, literal, negated or reported. A logistic curve with a slope for each
+kind turns a document's totals into a probability. Fitting extends the built-in English vocabulary
+with insults in any language, and moves the curve as far as the labels have something to say.
 """
 
+import heapq
 import math
 import re
+import zlib
+from collections.abc import Iterable
 from dataclasses import dataclass, field, replace
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonevol.llm import abuse_grammar as roles
-from tonevol.llm.abuse_grammar import INSULT, OTHER, THREAT, Transducer, abuse_grammar
+from tonevol.llm.abuse_grammar import HEADS, INSULT, KINDS, OTHER, Transducer, abuse_grammar
 from tonevol.llm.additive_model import sigmoid
 from tonevol.llm.batches import per_text
 from tonevol.llm.partitioning import saved
@@ -22,21 +26,41 @@ from tonevol.llm.partitioning import saved
 # Everyday English words and marks, by their role in a clause.
 SEED_WORDS = {
     roles.INSULT: (
-        "asshole bastard bitch clown coward creep cretin disgusting dumb fool freak idiot idiotic idiots "
-        "imbecile jerk liar loser losers moron morons pathetic scum scumbag stupid trash ugly "
-        "vermin worthless"
+        "asshole bastard bitch coward cretin dumb idiot idiotic idiots imbecile liar loser losers moron "
+        "morons pathetic scum scumbag stupid"
     ),
+    roles.EPITHET: "clown clowns creep disgusting fool freak garbage jerk pig trash ugly vermin worthless",
     roles.THREAT: "choke destroy hurt kill lynch murder punch shoot slaughter stab strangle torture",
     roles.INTENT: "going gonna i'll shall should wanna want we'll will",
-    roles.TARGET: "he's her him she she's them they they're you you're your yourself yourselves",
+    roles.SUBJECT: "he he's she she's they they're you you're",
+    roles.PERSON: "her him them your yourself yourselves",
+    roles.LINK: (
+        "a absolute all always an are be being big bunch complete is just like little look looks of piece "
+        "really so still such total utter very was were"
+    ),
     roles.NEGATION: "ain't aren't didn't doesn't don't hardly isn't never nobody not wasn't won't wouldn't",
-    roles.REPORT: "alleged called calls claimed claims quoted reported said says shouted tweeted wrote",
+    roles.REPORT: "alleged called calls claimed claims quoted reported said says shouted told tweeted wrote",
     roles.QUOTE: "\" “ ” « »",
     roles.PAUSE: ", : but",
 }
 SEED_VOCABULARY = {word: (role, 1.0) for role, words in SEED_WORDS.items() for word in words.split()}
-# The intercept, and the slopes on the logarithms of a text's total score and its score per 100 words.
-DEFAULT_CURVE = (-5.0, 2.0, 1.5)
+
+# The curve's terms before any label is seen. Stray readings are the unaimed and the literal ones.
+DEFAULT_CURVE = {
+    "intercept": -5.0,
+    "aimed": 11.0,
+    "stray": 4.0,
+    "stray_density": 2.0,
+    "literal": -2.0,
+    "negated": 0.5,
+    "reported": 0.5,
+}
+# Densities count this many words more than a text has, so that one word cannot swamp a short text.
+SMOOTHING_WORDS = 200
+# The label of a short text with a single reading of each kind. Each joins the training sample with the
+# weight of some examples, and so holds unless the labels contradict it.
+PRIOR_LABELS = {roles.AIMED: 1, roles.LITERAL: 0, roles.NEGATED: 0, roles.REPORTED: 0}
+PRIOR_EXAMPLES = 20
 CURVE_RIDGE = 0.3
 CURVE_STEPS = 200
 
@@ -45,12 +69,12 @@ CURVE_STEPS = 200
 UNKNOWN_WORD_ODDS, SEED_WORD_ODDS = 0.002, 50.0
 CLEAN_USE = 0.01
 MIN_STRENGTH = 0.05
-MAX_CANDIDATES = 200_000
-WORDS_PER_EXAMPLE = 5
+# Near copies among the examples are recognised by the smallest hashes of their shingles.
+SKETCH_HASHES, SHINGLE_WORDS = 15, 5
 
 _TOKEN = re.compile(r"\w+(?:'\w+)?|[,:\"“”«»]")
 _CLAUSE = re.compile(r"[^.!?;\r\n]+")
-_ANALYSIS = "struct<words: long, clauses: array<struct<start: long, end: long, score: double>>>"
+_CLAUSES = f"array<struct<start: long, end: long, {', '.join(f'{kind}: double' for kind in KINDS)}>>"
 
 
 def _tokens(text: str) -> list[str]:
@@ -61,99 +85,122 @@ def _distinct_tokens(data: bytes) -> list[str]:
     return list(set(_tokens(data.decode(errors="replace"))))
 
 
+def _curve_inputs(words: int, totals: Iterable[float]) -> list[float]:
+    """The values of the curve's terms for a text of that length, given its readings of each kind."""
+    aimed, unaimed, literal, negated, reported = totals
+    stray = unaimed + literal
+    density = 100 * stray / (words + SMOOTHING_WORDS)
+    return [1.0, *map(math.log1p, (aimed, stray, density, literal, negated, reported))]
+
+
 @dataclass
 class ToxicityModel:
-    """Words with their (role, strength), the grammar, and the curve from scores to probabilities."""
+    """Words with their (role, strength), the grammar, and the curve from readings to probabilities."""
 
     vocabulary: dict[str, tuple[str, float]] = field(default_factory=SEED_VOCABULARY.copy)
-    curve: tuple[float, float, float] = DEFAULT_CURVE
+    curve: dict[str, float] = field(default_factory=DEFAULT_CURVE.copy)
     grammar: Transducer = field(default_factory=abuse_grammar)
 
     def __post_init__(self) -> None:
-        self._attacks = {word for word, (role, _) in self.vocabulary.items() if role in (INSULT, THREAT)}
+        self._heads = {word for word, (role, _) in self.vocabulary.items() if role in HEADS}
 
-    def analyse(self, data: bytes) -> tuple[int, list[tuple[int, int, float]]]:
-        """A text's number of words and marks, and the character range and score of each matched clause."""
-        length, matched = 0, []
+    def analyse(self, data: bytes) -> tuple[list[float], list[tuple]]:
+        """A text's inputs to the curve, and each matched clause's character range and weights by kind."""
+        length, totals, matched = 0, np.zeros(len(KINDS)), []
         for clause in _CLAUSE.finditer(data.decode(errors="replace")):
             tokens = _tokens(clause[0])
             length += len(tokens)
-            if not self._attacks.isdisjoint(tokens):
-                words = (self.vocabulary.get(token, (OTHER, 1.0)) for token in tokens)
-                matched.append((*clause.span(), self.grammar.weigh(words)))
-        return length, matched
+            if not self._heads.isdisjoint(tokens):
+                weights = self.grammar.weigh(self.vocabulary.get(token, (OTHER, 1.0)) for token in tokens)
+                if any(weights):
+                    matched.append((*clause.span(), *weights))
+                    totals += weights
+        return _curve_inputs(length, totals), matched
+
+    def judge(self, data: bytes) -> tuple[float, list[tuple]]:
+        """The probability that a text is toxic, and its matched clauses."""
+        inputs, matched = self.analyse(data)
+        return float(sigmoid(np.dot(inputs, list(self.curve.values())))), matched
 
 
-def _analysis(model: ToxicityModel, text: Column) -> Column:
-    return per_text(model.analyse, _ANALYSIS, text).alias("analysis")
+def _sketch(data: bytes) -> list[int]:
+    words = data.lower().split()
+    shingles = map(b" ".join, zip(*(words[shift:] for shift in range(SHINGLE_WORDS))))
+    return heapq.nsmallest(SKETCH_HASHES, set(map(zlib.crc32, shingles))) or [zlib.crc32(data)]
 
 
-def _curve_inputs(analysis: Column) -> list[Column]:
-    total = F.aggregate(analysis.clauses, F.lit(0.0), lambda so_far, clause: so_far + clause.score)
-    return [F.lit(1.0), F.log1p(total), F.log1p(100 * total / F.greatest(analysis.words, F.lit(1)))]
+def _example_weights(sample: DataFrame) -> DataFrame:
+    """A ``weight`` for each example, such that the near copies of one text weigh about 1 together.
+
+    Otherwise every rare word of a much-copied toxic text would pass for an insult.
+    """
+    hashes = F.explode(per_text(_sketch, "array<long>", F.col("text"))).alias("hash")
+    users = F.count("*").over(Window.partitionBy("hash", "label"))
+    shared = sample.select("example", "label", hashes).withColumn("users", users)
+    return saved(shared.groupBy("example", "label").agg((1 / F.median("users")).alias("weight")))
 
 
-def _learn_insults(sample: DataFrame) -> dict[str, float]:
-    """The probability that a word is an insult, from the numbers of toxic and clean texts that use it.
+def _learn_insults(weighted: DataFrame) -> dict[str, float]:
+    """The probability that a word is an insult, from the weights of the toxic and clean texts that use it.
 
-    A toxic text vouches only for its few likeliest words. Otherwise every rare word of a text with
-    many near copies would pass for an insult.
+    Every word with enough evidence is returned, however many there are.
     """
-    toxic, clean = sample.selectExpr("count_if(label = 1) + 1", "count_if(label = 0) + 1").first()
+    toxic_uses, clean_uses = (F.sum(F.col("weight") * (F.col("label") == c).cast("int")) for c in (1, 0))
+    toxic, clean = (1 + (total or 0) for total in weighted.agg(toxic_uses, clean_uses).first())
     # How much likelier a text with an insult is to be toxic than one with an ordinary word.
     lift = (toxic + clean) / (toxic + CLEAN_USE * clean)
-    words = per_text(_distinct_tokens, "array<string>", F.col("text"))
-    uses = sample.select("example", "label", F.explode(words).alias("word"))
+    words = F.explode(per_text(_distinct_tokens, "array<string>", F.col("text"))).alias("word")
 
     is_seed = F.col("word").isin(SEED_WORDS[INSULT].split())
     prior = F.log(F.when(is_seed, SEED_WORD_ODDS).otherwise(UNKNOWN_WORD_ODDS))
-    evidence = F.count("*") * math.log(lift) + F.count_if(F.col("label") == 0) * math.log(CLEAN_USE)
-    strength = ((1 + F.tanh(F.col("log_odds") / 2)) / 2).alias("strength")
-    candidates = saved(
-        uses.groupBy("word")
-        .agg((prior + evidence).alias("log_odds"))
-        .where(is_seed | (strength >= MIN_STRENGTH))
-        .orderBy(~is_seed, F.desc("log_odds"), "word")
-        .limit(MAX_CANDIDATES)
-    )
-    place = F.row_number().over(Window.partitionBy("example").orderBy(F.desc("log_odds"), "word"))
-    ranked = uses.where("label = 1").join(F.broadcast(candidates), "word").withColumn("place", place)
-    vouched = ranked.where(F.col("place") <= WORDS_PER_EXAMPLE).select("word", "log_odds")
-    return dict(vouched.union(candidates.where(is_seed)).distinct().select("word", strength).collect())
-
-
-def _fit_curve(inputs: np.ndarray, labels: np.ndarray) -> tuple[float, float, float]:
+    log_odds = prior + (toxic_uses + clean_uses) * math.log(lift) + clean_uses * math.log(CLEAN_USE)
+    # Rounding hides the order in which the weights were added up.
+    strength = F.round((1 + F.tanh(log_odds / 2)) / 2, 6).alias("strength")
+    judged = weighted.select("label", "weight", words).groupBy("word").agg(strength)
+    return dict(judged.where(is_seed | (F.col("strength") >= MIN_STRENGTH)).collect())
+
+
+def _fit_curve(inputs: list[list[float]], labels: list[int], weights: list[float]) -> dict[str, float]:
     """Logistic regression drawn towards the default curve, by steps that cannot overshoot."""
-    default = np.array(DEFAULT_CURVE)
-    curvature_bound = inputs.T @ inputs / 4 + CURVE_RIDGE * np.eye(len(default))
+    priors = [_curve_inputs(0, [kind == only for kind in KINDS]) for only in PRIOR_LABELS]
+    design = np.array([*inputs, *priors])
+    outcomes = np.array([*labels, *PRIOR_LABELS.values()])
+    weighted = design.T * [*weights, *[PRIOR_EXAMPLES] * len(PRIOR_LABELS)]
+    default = np.array(list(DEFAULT_CURVE.values()))
     curve = default.copy()
     for _ in range(CURVE_STEPS):
-        gradient = inputs.T @ (labels - sigmoid(inputs @ curve)) - CURVE_RIDGE * (curve - default)
-        curve += np.linalg.solve(curvature_bound, gradient)
-    return tuple(curve.tolist())
+        log_odds = design @ curve
+        gradient = weighted @ (outcomes - sigmoid(log_odds)) - CURVE_RIDGE * (curve - default)
+        # The tightest quadratic bound of the loss (Jaakkola and Jordan, 2000).
+        size = np.maximum(np.abs(log_odds), 1e-6)
+        curvature = weighted * (np.tanh(size / 2) / (2 * size)) @ design
+        curve += np.linalg.solve(curvature + CURVE_RIDGE * np.eye(len(curve)), gradient)
+    return dict(zip(DEFAULT_CURVE, curve.tolist()))
 
 
 def fit_toxicity_model(sample: DataFrame) -> ToxicityModel:
-    """Learn insults and the curve from a ``training_sample``. An empty one leaves the defaults."""
+    """Learn insults and the curve from a ``training_sample``, whose size bounds all that is collected.
+
+    An empty sample leaves the built-in words and the prior verdicts on each kind of reading.
+    """
+    weighted = sample.join(F.broadcast(_example_weights(sample)), ["example", "label"])
     vocabulary = dict(SEED_VOCABULARY)
-    for word, strength in _learn_insults(sample).items():
+    for word, strength in _learn_insults(weighted).items():
         if vocabulary.get(word, (INSULT,))[0] == INSULT:
             vocabulary[word] = (INSULT, strength)
     model = ToxicityModel(vocabulary)
-    analysed = sample.select("example", "label", _analysis(model, F.col("text")))
-    inputs = F.array(*_curve_inputs(F.col("analysis"))).alias("inputs")
-    examples = analysed.select("example", "label", inputs).toArrow().sort_by("example")
-    rows = np.array(examples["inputs"].to_pylist()).reshape(-1, len(DEFAULT_CURVE))
-    return replace(model, curve=_fit_curve(rows, examples["label"].to_numpy()))
+    inputs = per_text(lambda data: model.analyse(data)[0], "array<double>", F.col("text")).alias("inputs")
+    examples = weighted.select("example", inputs, "label", "weight").toArrow().sort_by("example").to_pydict()
+    return replace(model, curve=_fit_curve(examples["inputs"], examples["label"], examples["weight"]))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Each row's ``doc_id``, its ``score`` from 0 to 1, and the matched ``clauses`` behind it.
 
-    A clause has its ``start`` and ``end`` in characters and its own ``score``. Null and empty texts
-    have none and get the score of any text without a match. Texts are scored whole and one by one,
-    without a shuffle, so repeats, null ids and other columns change nothing. No rows give no rows.
+    A clause has its ``start`` and ``end`` in characters, and the weight of its readings of each kind.
+    Null and empty texts have none and get the score of any text without a match. Texts are scored
+    whole and one by one, without a shuffle, so repeats, ties, null ids and other columns change
+    nothing. No rows give no rows.
     """
-    analysed = documents.select("doc_id", _analysis(model, F.col("text")))
-    log_odds = sum(weight * value for weight, value in zip(model.curve, _curve_inputs(F.col("analysis"))))
-    return analysed.select("doc_id", (1 / (1 + F.exp(-log_odds))).alias("score"), "analysis.clauses")
+    verdict = per_text(model.judge, f"struct<score: double, clauses: {_CLAUSES}>", F.col("text"))
+    return documents.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
