@@ -2,13 +2,14 @@
 
 import random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, prose, with_clashes, words
-from tests.support import frame
+from tests.support import assert_rows, frame
 from tonevol.llm import decontamination
-from tonevol.llm.decontamination import PieceIndex, closest_occurrence, find_leaks
+from tonevol.llm.decontamination import closest_occurrence, find_leaks
 
 SEQUENCES = st.lists(st.sampled_from(["a", "b", "ab"]), max_size=80)
 
@@ -24,13 +25,74 @@ def by_table(pattern, text):
     return best
 
 
+def benchmark(spark, items):
+    return with_clashes(frame(spark, items, "item_id bigint, text string"))
+
+
 @settings(deadline=None, database=None, max_examples=300)
-@given(SEQUENCES.filter(bool), SEQUENCES, st.sampled_from([0, 0.2, 0.5]))
-def test_the_index_finds_exactly_what_the_table_finds(pattern, text, error_rate):
-    distance, end = by_table(pattern, text)
-    assert closest_occurrence(pattern, text) == (distance, end)
-    expected = [(5, len(pattern), distance, end)] * (distance <= len(pattern) * error_rate)
-    assert list(PieceIndex([(5, " ".join(pattern).encode())], error_rate).matches(text)) == expected
+@given(SEQUENCES.filter(bool), SEQUENCES)
+def test_the_bit_parallel_distance_equals_the_tables(pattern, text):
+    assert closest_occurrence(pattern, text) == by_table(pattern, text)
+
+
+@pytest.mark.parametrize(("error_rate", "filter_blocks"), [(0, 2**16), (0.2, 2**16), (0.2, 1), (0.5, 2**16)])
+def test_the_search_finds_exactly_what_the_table_finds(spark, monkeypatch, error_rate, filter_blocks):
+    monkeypatch.setattr(decontamination, "MAX_FILTER_BLOCKS", filter_blocks)
+    rng, alphabet = random.Random(6), ["a", "b", "ab"]
+    items = [rng.choices(alphabet, k=length) for length in (*range(1, 25), 40, 70)]
+
+    def noise(most):
+        return rng.choices(alphabet, k=rng.randint(0, most))
+
+    def noisy_quote(item):
+        edited = (noise(2) if rng.random() < 0.2 else [word] for word in item)
+        return sum(edited, noise(9)) * rng.randint(1, 2)
+
+    texts = [[], *items, *map(noisy_quote, items * 3)]
+    closest = [
+        (doc_id, item_id, len(item), *by_table(item, text))
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+    ]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    leaks = find_leaks(docs, benchmark(spark, enumerate(map(" ".join, items))), error_rate, min_words=1)
+    assert_rows(leaks.drop("text_hash"), [row for row in closest if row[3] <= row[2] * error_rate])
+
+
+def test_unspaced_scripts_are_compared_character_by_character(spark):
+    chinese, thai = "下列哪一个城市是这个国家的首都", "ดาวเคราะห์ดวงใดใหญ่ที่สุดในระบบสุริยะ"
+    texts = [f"老师问{chinese}然后下课了。", f"请看Q3{chinese.replace('城', '都')}吧", chinese[:9], f"ครูถามว่า{thai}นะ"]
+    leaks = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, [(1, chinese + "？"), (2, thai)]))
+    assert_rows(leaks.select("doc_id", "item_id", "distance"), [(0, 1, 0), (1, 1, 1), (3, 2, 0)])
+
+
+def test_a_short_item_flags_only_a_text_that_says_nothing_else_and_is_reported(spark, caplog):
+    long_enough = "one two three four five six seven eight"
+    items = benchmark(spark, [(1, "Yes"), (2, "What is the capital of Atlantis?"), (3, long_enough), (4, "")])
+    texts = ["He said yes to it", "YES!", "yes yes", "what is the capital of Lemuria", f"Say {long_enough}."]
+    leaks = find_leaks(documents(spark, enumerate(texts)), items)
+    assert_rows(leaks.select("doc_id", "item_id"), [(1, 1), (4, 3)])
+    assert_rows(decontamination.short_items(items), [(1, 1), (2, 6)])
+    assert "2 items have under 8 words" in caplog.text
+
+
+def test_a_large_benchmark_takes_one_scan_and_a_filter_of_fixed_size(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "MAX_FILTER_BLOCKS", 2**17)
+    words_of_item = "array_join(transform(sequence(1, 12), n -> md5(id || '-' || n)), ' ') AS text"
+    items = spark.range(25_000).selectExpr("id AS item_id", words_of_item)
+    reads, sent, broadcast = spark.sparkContext.accumulator(0), [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: sent.append(value) or broadcast(value))
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    docs = spark.range(24_990, 25_090).selectExpr("id AS doc_id", words_of_item)
+    leaks = find_leaks(docs.mapInArrow(counted, docs.schema), items)
+    assert_rows(leaks.select("doc_id", "item_id"), [(number, number) for number in range(24_990, 25_000)])
+    assert reads.value == 100
+    assert [value.blocks.nbytes for value in sent] == [2**20]
 
 
 def test_leaks_are_found_up_to_the_budget_anywhere_in_a_text(spark):
@@ -52,9 +114,7 @@ def test_leaks_are_found_up_to_the_budget_anywhere_in_a_text(spark):
     ]
     docs = documents(spark, [*enumerate(texts), (2, texts[2]), (None, texts[2])])
     items = [(1, " ".join(item)), (1, " ".join(item)), (None, " ".join(other)), (3, None), (4, "?!")]
-    leaks = find_leaks(
-        docs, with_clashes(frame(spark, items, "item_id bigint, text string")), block_bytes=200
-    )
+    leaks = find_leaks(docs, benchmark(spark, items))
     assert decontamination.contamination_report(docs, leaks).orderBy("doc_id").collect() == [
         (None, True, 1, 1, 4),
         (0, True, 1, 1, 0),

@@ -1,42 +1,63 @@
 """Find benchmark items inside documents, allowing for edits.
 
 An item that occurs with at most k edits leaves one of any k + 1 pieces untouched. Documents are
-searched for exact pieces, and only the words around a hit are compared with the item, by Myers'
-bit-parallel algorithm (1999). An edit inserts, deletes or replaces one word; case, punctuation and
-spacing do not count.
+read once and screened by a Bloom filter of all pieces. Its hits are joined to the pieces themselves,
+and only the words around an exact hit are compared with the item, by Myers' bit-parallel algorithm
+(1999). Neither side is collected, so the benchmark may be of any size.
+
+An edit inserts, deletes or replaces one word; case, punctuation and spacing do not count. In scripts
+that are written without spaces, every character is a word. Words travel as 32-bit hashes.
 """
 
-import math
+import logging
 import re
 import unicodedata
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from functools import partial, reduce
+from collections.abc import Hashable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
-import ahocorasick
+import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+
+from tonevol.llm.batches import each, per_text, text_hash, utf8
+from tonevol.llm.partitioning import salted_join, saved
 
-from tonevol.llm.batches import each, text_hash, utf8
-from tonevol.llm.partitioning import saved
+logger = logging.getLogger(__name__)
 
 ERROR_RATE = 0.2
-# The benchmark text that is broadcast at once; its index is about 50 times as large.
-BLOCK_BYTES = 4 * 1024 * 1024
+# Shorter items turn up in ordinary prose by chance.
+MIN_ITEM_WORDS = 8
+# The filter takes 0.5 to 32 MB. An overfull one only lets more documents through to the join.
+MIN_FILTER_BLOCKS, MAX_FILTER_BLOCKS, BLOCKS_PER_PIECE = 2**16, 2**22, 4
+# A piece is looked up by at most this many of its first words.
+KEY_WORDS = 8
 
-_WORD = re.compile(r"\w+")
-_MATCH_FIELDS = ("doc_id", "text_hash", "item_id", "item_words", "distance", "end_word")
+# Thai, Lao, Tibetan, Myanmar, Khmer, kana and Han.
+_UNSPACED = r"\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff"
+_WORD, _UNSPACED_CHARACTER = re.compile(r"\w+"), re.compile(f"[{_UNSPACED}]")
+_CODE_BYTES = 4
+_MULTIPLIER = 0x5851F42D4C957F2D
+# Where a key keeps the numbers of the bits that it sets in its block of 64.
+_BIT_FIELDS = (28, 34, 40, 46, 52, 58)
+_ITEM = "pattern binary, budget long, pieces array<struct<key: long, offset: long, width: long>>"
+_HITS = pa.list_(pa.struct({"key": "int64", "at": "int64"}))
+_SUSPECT = pa.struct({"doc_id": "int64", "text_hash": "int64", "codes": "binary", "hits": _HITS})
 
 
 def plain_words(text: bytes) -> list[str]:
     """A text's runs of letters and digits, in compatibility form and without case."""
-    return _WORD.findall(unicodedata.normalize("NFKC", text.decode(errors="replace")).casefold())
+    plain = unicodedata.normalize("NFKC", text.decode(errors="replace")).casefold()
+    return _WORD.findall(plain if plain.isascii() else _UNSPACED_CHARACTER.sub(r" \g<0> ", plain))
 
 
-def closest_occurrence(pattern: Sequence[str], words: Sequence[str]) -> tuple[int, int]:
+def closest_occurrence(pattern: Sequence[Hashable], words: Sequence[Hashable]) -> tuple[int, int]:
     """The least edit distance from a pattern to any run of the words, and where that first ends."""
     places = defaultdict(int)
     for index, word in enumerate(pattern):
@@ -56,66 +77,143 @@ def closest_occurrence(pattern: Sequence[str], words: Sequence[str]) -> tuple[in
     return best
 
 
-class PieceIndex:
-    """The pieces of some benchmark items, searchable in one pass over a text."""
-
-    def __init__(self, items: Sequence[tuple[int | None, bytes]], error_rate: float) -> None:
-        worded = ((item_id, plain_words(text)) for item_id, text in items)
-        self._items = [(item_id, words, int(len(words) * error_rate)) for item_id, words in worded if words]
-        owners = defaultdict(list)
-        for number, (_, words, budget) in enumerate(self._items):
-            cuts = [len(words) * piece // (budget + 1) for piece in range(budget + 2)]
-            for start, end in pairwise(cuts):
-                owners[f" {' '.join(words[start:end])} "].append((number, end))
-        self._pieces = ahocorasick.Automaton()
-        for piece, places in owners.items():
-            self._pieces.add_word(piece, places)
-        self._pieces.make_automaton()
-
-    def _implied_starts(self, words: list[str]) -> dict[int, set[int]]:
-        """For each item with a hit, the words at which it would start if it had no edits."""
-        line = f" {' '.join(words)} "
-        starts, read, end = defaultdict(set), 1, 0
-        for last, places in self._pieces.iter(line) if self._items else ():
-            end += line.count(" ", read, last + 1)
-            read = last + 1
-            for number, piece_end in places:
-                starts[number].add(end - piece_end)
-        return starts
-
-    def matches(self, words: list[str]) -> Iterator[tuple[int | None, int, int, int]]:
-        """The id, length, least distance and end of each item that occurs within its budget."""
-        for number, starts in self._implied_starts(words).items():
-            item_id, pattern, budget = self._items[number]
-            regions = []
-            for start in sorted(starts):
-                low, high = max(0, start - budget), start + len(pattern) + budget
-                regions.append((regions.pop()[0] if regions and regions[-1][1] >= low else low, high))
-            found = ((low, closest_occurrence(pattern, words[low:high])) for low, high in regions)
-            distance, end = min((distance, low + end) for low, (distance, end) in found)
-            if distance <= budget:
-                yield item_id, len(pattern), distance, end
-
-
-def _search(
-    items: Broadcast, error_rate: float, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    index = PieceIndex(items.value, error_rate)
-    layout = pa.struct(dict.fromkeys(_MATCH_FIELDS, "int64"))
+def _word_codes(text: bytes) -> np.ndarray:
+    words = plain_words(text)
+    return np.fromiter(map(xxhash.xxh32_intdigest, map(str.encode, words)), np.uint32, len(words))
+
+
+def _window_keys(codes: np.ndarray, longest: int) -> list[np.ndarray]:
+    """For each width from 0 to ``longest``, the keys of all runs of that many words."""
+    keys = [np.ones(len(codes) + 1, np.int64)]
+    for shift in range(longest):
+        keys.append((keys[-1][:-1] + codes[shift:]) * _MULTIPLIER)
+    return keys
+
+
+def _whole_key(codes: np.ndarray) -> int:
+    return xxhash.xxh3_64_intdigest(codes.tobytes()) - 2**63
+
+
+def _split_item(error_rate: float, min_words: int, text: bytes) -> tuple[bytes, int, list[tuple]]:
+    """An item's words, error budget and pieces. A short item is one piece of width 0, a whole text."""
+    codes = _word_codes(text)
+    if len(codes) < min_words:
+        return codes.tobytes(), 0, [(_whole_key(codes), 0, 0)]
+    budget, keys = int(len(codes) * error_rate), _window_keys(codes, KEY_WORDS)
+    cuts = [len(codes) * piece // (budget + 1) for piece in range(budget + 2)]
+    widths = {start: min(end - start, KEY_WORDS) for start, end in pairwise(cuts)}
+    return codes.tobytes(), budget, [(keys[width][start], start, width) for start, width in widths.items()]
+
+
+def _items(benchmark: DataFrame, error_rate: float, min_words: int) -> DataFrame:
+    """The distinct items that have words, with their ``pattern``, ``budget`` and ``pieces``."""
+    texts = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).distinct()
+    split = per_text(partial(_split_item, error_rate, max(min_words, 1)), _ITEM, F.col("text"))
+    items = texts.select("item_id", split.alias("split")).select("item_id", "split.*")
+    sized = items.withColumn("item_words", F.floor(F.length("pattern") / _CODE_BYTES))
+    return saved(sized.withColumn("item", F.monotonically_increasing_id())).where("item_words > 0")
+
+
+def short_items(benchmark: DataFrame, min_words: int = MIN_ITEM_WORDS) -> DataFrame:
+    """The ``item_id`` and ``item_words`` of the items that ``find_leaks`` matches only as whole texts."""
+    items = _items(benchmark, ERROR_RATE, min_words)
+    return items.where(F.col("item_words") < min_words).select("item_id", "item_words")
+
+
+@dataclass(frozen=True)
+class PieceFilter:
+    """A blocked Bloom filter of the keys of pieces that have the given ``widths``."""
+
+    blocks: np.ndarray
+    widths: list[int]
+    min_words: int
+
+    @classmethod
+    def build(cls, pieces: DataFrame, min_words: int) -> "PieceFilter":
+        """The filter of a table of pieces. Only its blocks are collected."""
+        is_whole = F.col("width") == 0
+        figures = F.count("*"), F.count_if(is_whole), F.collect_set(F.when(~is_whole, F.col("width")))
+        count, short, widths = pieces.agg(*figures).first()
+        if short:
+            logger.warning("%d items have under %d words and match only whole texts", short, min_words)
+        size = min(max(1 << (BLOCKS_PER_PIECE * count).bit_length(), MIN_FILTER_BLOCKS), MAX_FILTER_BLOCKS)
+        bits = F.expr(" | ".join(f"shiftleft(1L, int(key >> {field} & 63))" for field in _BIT_FIELDS))
+        filled = pieces.groupBy(F.pmod("key", F.lit(size))).agg(F.bit_or(bits)).toArrow()
+        blocks = np.zeros(size, np.int64)
+        blocks[filled[0].to_numpy()] = filled[1].to_numpy()
+        return cls(blocks, widths, min_words)
+
+    def _may_hold(self, keys: np.ndarray) -> np.ndarray:
+        blocks = self.blocks[keys & len(self.blocks) - 1]
+        places = np.flatnonzero(blocks)
+        bits = blocks[places, None] >> (keys[places, None] >> _BIT_FIELDS & 63) & 1
+        return places[bits.all(axis=1)]
+
+    def hits(self, codes: np.ndarray) -> list[tuple[int, int]]:
+        """The key and first word of every run of a text that may be a piece."""
+        by_width = _window_keys(codes, max(self.widths, default=0))
+        probes = [by_width[width] for width in self.widths]
+        if len(codes) < self.min_words:
+            probes.append(np.array([_whole_key(codes)]))
+        return [(keys[at], at) for keys in probes for at in self._may_hold(keys)]
+
+
+def _screen(pieces: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = zip(*map(each, batch.columns))
-        found = [(*key, *match) for *key, text in rows for match in index.matches(plain_words(text))]
-        yield pa.RecordBatch.from_struct_array(pa.array(found, layout))
+        coded = ((key, _word_codes(text)) for *key, text in zip(*map(each, batch.columns)))
+        screened = ((key, codes, pieces.value.hits(codes)) for key, codes in coded)
+        suspects = [(*key, codes.tobytes(), hits) for key, codes, hits in screened if hits]
+        yield pa.RecordBatch.from_struct_array(pa.array(suspects, _SUSPECT))
+
+
+def _regions(texts: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The words from ``low`` to ``high`` in which an item may lie, for each text with an exact piece.
+
+    Hits that put the item's start in one stretch of its own length share a region.
+    """
+    hits = salted_join(texts.select("digest", F.inline("hits")), pieces, "key", "digest")
+    start, length, budget = F.col("at") - F.col("offset"), F.col("item_words"), F.col("budget")
+    return hits.groupBy("digest", "item", F.floor(start / length).alias("stretch")).agg(
+        F.greatest(F.min(start - budget), F.lit(0)).alias("low"), F.max(start + length + budget).alias("high")
+    )
+
+
+def _verified(regions: DataFrame, texts: DataFrame, items: DataFrame) -> DataFrame:
+    """The closest occurrence of each item in each text, if that is within the item's budget."""
+
+    @F.arrow_udf("array<long>")
+    def closest(patterns: pa.Array, passages: pa.Array) -> pa.Array:
+        sides = ([memoryview(codes).cast("I") for codes in each(side)] for side in (patterns, passages))
+        return pa.array(list(map(closest_occurrence, *sides)), pa.list_(pa.int64()))
+
+    low, high, found = F.col("low"), F.col("high"), F.col("found")
+    passage = F.substring("codes", low * _CODE_BYTES + 1, (high - low) * _CODE_BYTES)
+    occurrence = F.struct(found[0].alias("distance"), (low + found[1]).alias("end_word"))
+    return (
+        salted_join(regions, items.drop("pieces"), "item", "digest")
+        .join(texts.drop("hits"), "digest")
+        .withColumn("found", closest("pattern", passage))
+        .groupBy("digest", "item", "item_id", "item_words", "budget")
+        .agg(F.min(occurrence).alias("best"))
+        .where("best.distance <= budget")
+        .select("digest", "item_id", "item_words", "best.*")
+    )
 
 
 def find_leaks(
-    documents: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE, block_bytes: int = BLOCK_BYTES
+    documents: DataFrame,
+    benchmark: DataFrame,
+    error_rate: float = ERROR_RATE,
+    min_words: int = MIN_ITEM_WORDS,
 ) -> DataFrame:
     """One row for each document and item that occurs in it with at most ``error_rate`` edits a word.
 
     Returns ``doc_id``, ``text_hash``, ``item_id``, ``item_words``, the least ``distance`` and
     ``end_word``, the number of the document's words up to the end of that occurrence. Documents are
-    not shuffled. The benchmark is broadcast in blocks of about ``block_bytes``, with one scan for each.
+    read once and not shuffled; only those with a hit go on, and their copies are verified once.
+
+    An item of under ``min_words`` words, such as "Yes", leaks only into a document that has exactly
+    its words and no others. Their number is logged, and ``short_items`` lists them.
 
     Texts are searched whole, and of equally close occurrences the first counts. Null texts, texts
     without words and empty tables match nothing, on either side. Repeated items count once and
@@ -123,18 +221,16 @@ def find_leaks(
     """
     if not 0 <= error_rate < 1:
         raise ValueError("the error rate must be at least 0 and below 1")
+    items = _items(benchmark, error_rate, min_words)
+    pieces = items.select("item", "item_words", "budget", F.inline("pieces"))
+    shared = documents.sparkSession.sparkContext.broadcast(PieceFilter.build(pieces, min_words))
     text = utf8(F.col("text")).alias("text")
-    texts = documents.select(F.col("doc_id").cast("long"), text_hash(F.col("text")).alias("text_hash"), text)
-    items = benchmark.select(F.col("item_id").cast("long"), text).distinct()
-    blocks = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 1) / block_bytes)
-    schema = ", ".join(f"{name} long" for name in _MATCH_FIELDS)
-
-    def search(block: int) -> DataFrame:
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        shared = texts.sparkSession.sparkContext.broadcast([tuple(row) for row in rows])
-        return texts.mapInArrow(partial(_search, shared, error_rate), schema)
-
-    return reduce(DataFrame.unionByName, map(search, range(blocks)))
+    rows = documents.select(F.col("doc_id").cast("long"), text_hash(F.col("text")).alias("text_hash"), text)
+    screened = rows.mapInArrow(partial(_screen, shared), from_arrow_type(_SUSPECT))
+    suspects = saved(screened.withColumn("digest", F.unhex(F.sha2("codes", 256))))
+    texts = suspects.select("digest", "codes", "hits").dropDuplicates(["digest"])
+    found = _verified(saved(_regions(texts, pieces)), texts, items)
+    return salted_join(suspects.drop("codes", "hits"), found, "digest", "doc_id").drop("digest")
 
 
 def contamination_report(documents: DataFrame, leaks: DataFrame) -> DataFrame:
