@@ -20,9 +20,9 @@ TABLES = {
 }
 # Names that the operators use for working columns and results.
 CLASHING_NAMES = (
-    "_salt _slice analysis before block component_id copy count cuts digest document draw dropped example "
-    "fingerprint form holder host key label lines mark node output path payload position rank record_id row "
-    "rule score shard size slot start target text_hash vector verdict whitened"
+    "_metadata _salt _slice address analysis before block component_id copy count cuts digest document draw "
+    "dropped example file fingerprint form holder host key label lines node output path payload position "
+    "rank record_id row rule score shard size slot start target text_hash vector verdict whitened"
 ).split()
 
 _SYLLABLES = "ba de fi go hu ka lé mo nü po ra si tu vo wa zö".split()

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import components
 from tests.support import assert_same_rows, column, frame, settings
 from tonevol.llm.components import with_component
-from tonevol.llm.partitioning import ranked, running_sum, salted_join
+from tonevol.llm.partitioning import Workspace, ranked, running_sum, salted_join
+from tonevol.sources.storage import Location
 
 
 @pytest.fixture
@@ -49,6 +50,14 @@ def test_ranks_are_gapless_across_the_ranges_of_the_sort(spark):
         assert column(ranked(spark.range(900), [F.desc("id")]), "rank", "id") == list(range(899, -1, -1))
 
 
+def test_a_workspace_frees_its_own_earlier_tables_only(spark):
+    tables, others = Workspace(), Workspace().saved(spark.range(3))
+    first = tables.saved(others)
+    (file, *_) = first.inputFiles()
+    assert tables.concluded(first.union(others)).count() == 2 * others.count() == 6
+    assert not Location(spark, file).exists()
+
+
 def test_components_of_a_long_chain_a_hub_and_odd_links(spark):
     chain = random.Random(2).sample(range(-30, 30), 60)
     links = [*pairwise(chain), *[(999, leaf) for leaf in range(100, 400)], (500, 501), (501, 500), (7, 7)]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonevol.llm.partitioning import salted_join, saved
+from tonevol.llm.partitioning import Workspace, salted_join
 
 
 def _parents(edges: DataFrame, name: str) -> DataFrame:
@@ -37,8 +37,9 @@ def with_component(nodes: DataFrame, links: DataFrame) -> DataFrame:
     repeats and links with a null end are ignored. No step increases the number of edges.
     """
     ends = F.greatest("node", "other").alias("high"), F.least("node", "other").alias("low")
-    edges = saved(links.where(F.col("node") != F.col("other")).select(*ends).distinct())
+    tables = Workspace()
+    edges = tables.saved(links.where(F.col("node") != F.col("other")).select(*ends).distinct())
     while not _are_stars(edges):
-        edges = saved(_small_star(saved(_large_star(edges))))
+        edges = tables.concluded(_small_star(tables.saved(_large_star(edges))))
     roots = edges.select(F.col("high").alias("node"), F.col("low").alias("component_id"))
     return nodes.join(roots, "node", "left").withColumn("component_id", F.coalesce("component_id", "node"))

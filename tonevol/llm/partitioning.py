@@ -22,16 +22,65 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _stored(df: DataFrame) -> tuple[DataFrame, Location]:
+    location = Location(df.sparkSession, scratch_folder(df.sparkSession, "table"))
+    df.write.parquet(location.path)
+    location.remove_at_exit()
+    return df.sparkSession.read.schema(df.schema).parquet(location.path), location
+
+
 def saved(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared scratch folder and read it back.
 
     The table outlives any executor, though not the application, and Spark plans later joins by its
     true size.
     """
-    folder = scratch_folder(df.sparkSession, "table")
-    df.write.parquet(folder)
-    Location(df.sparkSession, folder).remove_at_exit()
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    return _stored(df)[0]
+
+
+class Workspace:
+    """Saves the tables of an iterative job, and frees those of finished iterations."""
+
+    def __init__(self) -> None:
+        self._own_folders: list[Location] = []
+
+    def saved(self, df: DataFrame) -> DataFrame:
+        """Save a table that the current iteration needs."""
+        table, location = _stored(df)
+        self._own_folders.append(location)
+        return table
+
+    def concluded(self, df: DataFrame) -> DataFrame:
+        """Save an iteration's result, and remove all tables that this workspace saved before."""
+        table = self.saved(df)
+        while len(self._own_folders) > 1:
+            self._own_folders.pop(0).remove()
+        return table
+
+
+def _is_read_from_parquet(df: DataFrame) -> bool:
+    """Whether the rows come straight from Parquet files, at most filtered and projected."""
+    step = df._jdf.queryExecution().analyzed()
+    while step.nodeName() in ("Project", "Filter"):
+        step = step.child()
+    return step.nodeName() == "LogicalRelation" and step.relation().toString() == "parquet"
+
+
+def addressed(rows: DataFrame, *measures: Column | str) -> DataFrame:
+    """Each row as the struct ``document``, beside some measures of it, its ``file`` and its ``address``.
+
+    An address tells a row from all others, even from equal ones, and is the same in every scan. So
+    decisions can be made on a narrow table and joined to the wide rows at the very end. Rows that do
+    not come straight from Parquet are saved first. Sorting by ``file`` and then ``address`` gives the
+    order in which they were stored.
+    """
+    stored = rows if _is_read_from_parquet(rows) else saved(rows)
+    origin = stored.metadataColumn("_metadata")
+    # Ordering names by length first keeps part 100000 after part 99999.
+    file = F.struct(F.length(origin.file_path).alias("length"), origin.file_path.alias("name"))
+    address = F.struct(F.xxhash64(origin.file_path).alias("file"), origin.row_index.alias("row"))
+    document = F.struct("*").alias("document")
+    return stored.select(document, *measures, file.alias("file"), address.alias("address"))
 
 
 def salted_join(
