@@ -1,13 +1,20 @@
 """Shards are even, keep linked documents together, and number their rows without gaps."""
 
 import random
+from itertools import chain, combinations
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, prose
-from tests.support import assert_same_rows, frame, to_pandas
+from tests.support import assert_same_rows, frame, shuffled_bytes, to_pandas
 from tonevol.llm import sharding
+from tonevol.llm.partitioning import addressed
+
+LINKS = "doc_id bigint, neighbour bigint"
 
 
 def sharded(docs, shards):
@@ -16,25 +23,60 @@ def sharded(docs, shards):
     return result.select("document.doc_id", "document.text", "shard", "slot").withColumn("bytes", size)
 
 
-def test_copies_stay_together_unless_they_overfill_a_shard(spark):
+@pytest.mark.parametrize(
+    ("crowds", "triples", "singles"), [([6_000], 1_000, 11_000), ([], 2_000, 0), ([500, 70, 70, 40], 60, 140)]
+)
+def test_copies_stay_together_unless_they_overfill_a_shard(spark, crowds, triples, singles):
     rng = random.Random(6)
-    viral, small_groups = prose(rng), [prose(rng) for _ in range(60)]
-    texts = [viral] * 500 + small_groups * 3 + [prose(rng, rng.randint(1, 15)) for _ in range(820)]
+    groups = [[prose(rng)] * copies for copies in crowds + [3] * triples]
+    texts = [*chain(*groups), *(prose(rng, rng.randint(1, 15)) for _ in range(singles))]
     rows = to_pandas(sharded(documents(spark, enumerate(rng.sample(texts, len(texts)))), 8))
     loads = rows.groupby("shard").bytes.sum()
     assert list(loads.index) == list(range(8))
-    assert 0.95 < loads.min() / loads.mean() < loads.max() / loads.mean() < 1.05
+    assert 0.98 < loads.min() / loads.mean() < loads.max() / loads.mean() < 1.02
     assert all(sorted(slots) == list(range(len(slots))) for _, slots in rows.groupby("shard").slot)
-    spread = rows.groupby("text").shard.nunique()
-    assert spread[viral] > 2
-    assert (spread[small_groups] == 1).mean() > 0.85
+    by_text = rows.groupby("text")
+    assert list(by_text.shard.nunique()) == list(np.ceil(by_text.bytes.sum() / loads.mean()))
+
+
+def test_a_tiny_graph_gets_the_best_of_all_even_cuts(spark, caplog):
+    cliques = [link for first in (0, 4, 8) for link in combinations(range(first, first + 4), 2)]
+    links = [*cliques, (3, 4), (7, 8), (11, 0)]
+    splits = np.indices([3] * 12, np.int8).reshape(12, -1)
+    is_even = np.all([abs((splits == shard).sum(axis=0) - 4) <= 2 for shard in range(3)], axis=0)
+    best = sum(splits[one] != splits[other] for one, other in links)[is_even].min()
+
+    sizes = frame(spark, [(node, 1) for node in range(12)], "doc_id bigint, size bigint")
+    with caplog.at_level("INFO", sharding.__name__):
+        placed = sharding.balanced_shards(sizes, frame(spark, links, LINKS), 3, slack=0.5)
+    shard = dict(placed.select("doc_id", "shard").collect())
+    assert sum(shard[one] != shard[other] for one, other in links) == best
+    assert f"{best} of {len(links)} links are cut" in caplog.text
+
+
+def test_slots_follow_the_stored_order_whatever_the_sizes_of_the_files(spark, tmp_path):
+    for number, ids in {99_998: range(5), 99_999: range(5, 300), 100_000: range(300, 400)}.items():
+        pq.write_table(pa.table({"doc_id": ids}), tmp_path / f"part-{number}.parquet")
+    docs = spark.read.parquet(str(tmp_path)).where("doc_id != 7")
+    result = sharding.shard_documents(docs, frame(spark, [], LINKS), 3, F.lit(1), keep_order=True)
+    rows = to_pandas(result.select("document.*", "shard", "slot")).sort_values("doc_id")
+    assert list(rows.slot) == list(rows.groupby("shard").cumcount())
+
+
+def test_no_task_numbers_a_whole_shard_of_a_shuffled_input(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "ROWS_PER_SLICE", 500)
+    rows = addressed(spark.range(40_000).repartition(1), F.col("id").alias("doc_id"), F.lit(0).alias("shard"))
+    slotted = sharding._with_slots(rows, keep_order=True)
+    assert sorted(row.slot for row in slotted.collect()) == list(range(40_000))
+    largest = max(shuffled_bytes(slotted), key=sum)
+    assert max(largest) < sum(largest) / 4
 
 
-def test_propagation_uncuts_a_graph_in_which_every_node_is_linked(spark):
+def test_propagation_uncuts_a_graph_in_which_every_node_is_linked(spark, caplog):
     rng = random.Random(9)
     links = [(node, node // 10 * 10 + rng.randrange(10)) for node in range(1_200) for _ in range(3)]
     sizes = frame(spark, [(node, 1) for node in range(1_200)], "doc_id bigint, size bigint")
-    table = frame(spark, [*links, (1, 5_000), (None, 1)], "doc_id bigint, neighbour bigint")
+    table = frame(spark, [*links, (1, 5_000), (None, 1)], LINKS)
 
     def cut_and_load(iterations):
         placed = to_pandas(sharding.balanced_shards(sizes, table, 4, max_iterations=iterations))
@@ -44,6 +86,7 @@ def test_propagation_uncuts_a_graph_in_which_every_node_is_linked(spark):
     (cut_before, _), (cut_after, largest) = cut_and_load(0), cut_and_load(8)
     assert cut_after < 0.4 * cut_before
     assert largest <= 300 * (1 + sharding.SLACK)
+    assert "stopped after 8 iterations" in caplog.text
 
 
 def test_odd_rows_get_the_same_places_in_any_layout(spark, tmp_path):

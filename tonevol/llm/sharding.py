@@ -1,24 +1,50 @@
 """Shard linked documents by balanced label propagation (Ugander and Backstrom, 2013).
 
-Linked documents start in shards of equal size. Again and again, each asks to move to the shard
-that holds most of its neighbours, and quotas admit the most useful moves. Documents without links
-come last and level the shards. Only built-in functions are used.
+Linked documents start scattered over shards of equal size. Again and again, each asks to move to
+the shard that holds most of its neighbours, and quotas admit the most useful moves. Documents
+without links come last and level the shards. Only built-in functions are used.
+
+Single moves cannot make room in a full shard, so two steps look at *circles*: a hub with the
+documents whose best-connected neighbour it is, such as the copies of one text. A circle too large
+for a shard's spare room starts in one place, cut into shard-sized parts if need be, and so uses up no
+quota. A hub whose shard has refused some of its circle draws all of it to a shard with room.
 """
 
-from collections.abc import Sequence
+import heapq
+import json
+import logging
+from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tonevol.llm.partitioning import hash_slice, ranked, running_sum, salted_join, saved
+from tonevol.llm.partitioning import Workspace, addressed, hash_slice, ranked, running_sum, salted_join, saved
+
+logger = logging.getLogger(__name__)
 
 SLACK = 0.02
-MAX_ITERATIONS = 12
-# Propagation ends once two iterations in a row have together joined less than this share of the links.
-MIN_PROGRESS = 0.01
+MAX_ITERATIONS = 30
 # The share of a shard beyond which the many rows of one id no longer move as one document.
 CROWDED_SHARE = 0.5
+# Slots that follow the stored order are numbered in slices of this many rows of a file.
+ROWS_PER_SLICE = 100_000
+
+_PARTS = "array<struct<hub: long, shard: int, start: double, end: double, is_cut: boolean>>"
+
+
+@dataclass(frozen=True)
+class _Shards:
+    """How many shards there are, their ``mean`` size, and the ``margin`` by which one may differ from it."""
+
+    count: int
+    mean: float
+    margin: float
+
+    def loads(self, placement: DataFrame) -> list[int]:
+        """The size of each shard."""
+        totals = dict(placement.groupBy("shard").sum("size").collect())
+        return [totals.get(shard, 0) for shard in range(self.count)]
 
 
 def stored_size(text: Column) -> Column:
@@ -34,22 +60,23 @@ def links_between_copies(documents: DataFrame) -> DataFrame:
     return salted_join(digests, groups.where("copies > 1"), "digest", "doc_id").select("doc_id", "neighbour")
 
 
-def _loads(placement: DataFrame, shards: int) -> list[int]:
-    totals = dict(placement.groupBy("shard").sum("size").collect())
-    return [totals.get(shard, 0) for shard in range(shards)]
+def _queued(nodes: DataFrame, *by: str) -> DataFrame:
+    """Line each group's nodes up by their hashes, and add the size up to each one's ``middle``."""
+    draw = F.xxhash64("doc_id")
+    slices, order = [hash_slice(nodes, draw)], [draw, F.col("doc_id")]
+    summed = running_sum(nodes, F.col("size"), by=by, slices=slices, order=order)
+    return summed.withColumn("middle", F.col("before") + F.col("size") / 2)
 
 
 def _pour(nodes: DataFrame, loads: list[int]) -> DataFrame:
-    """Place nodes, in the order of their hashes, so that they fill the emptiest shards to one level."""
-    volume = nodes.agg(F.sum("size")).first()[0] or 0
+    """Give nodes a ``shard``, in the order of their hashes, so that they fill the emptiest to one level."""
+    volume = nodes.agg(F.sum("size")).first()[0]
+    if not volume:
+        return nodes.withColumn("shard", F.lit(0)).limit(0)
     level = min((volume + held) / count for count, held in enumerate(accumulate(sorted(loads)), 1))
     ends = F.lit(list(accumulate(max(0.0, level - load) for load in loads)))
-    draw = F.xxhash64("doc_id")
-    queued = running_sum(
-        nodes, F.col("size"), by=[], slices=[hash_slice(nodes, draw)], order=[draw, F.col("doc_id")]
-    )
-    shard = F.size(F.filter(ends, lambda end: end <= F.col("before") + F.col("size") / 2))
-    return saved(queued.select("doc_id", "size", shard.alias("shard")))
+    shard = F.size(F.filter(ends, lambda end: end <= F.col("middle")))
+    return saved(_queued(nodes).select(*nodes.columns, shard.alias("shard")))
 
 
 def _from_neighbours(edges: DataFrame, nodes: DataFrame, value: Column) -> DataFrame:
@@ -57,11 +84,61 @@ def _from_neighbours(edges: DataFrame, nodes: DataFrame, value: Column) -> DataF
     return salted_join(edges, nodes.select(F.col("doc_id").alias("neighbour"), value), "neighbour", "doc_id")
 
 
+def _with_hubs(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each node's ``hub``: of itself and its neighbours, that with the most links, then the smallest id."""
+    standing = F.struct((-F.col("degree")).alias("rank"), F.col("doc_id").alias("hub"))
+    around = _from_neighbours(edges, nodes, standing.alias("best"))
+    compared = nodes.join(around.groupBy("doc_id").agg(F.min("best").alias("best")), "doc_id", "left")
+    return compared.select("doc_id", "size", F.least(standing, "best").hub.alias("hub"))
+
+
+def _cut_to_fit(volumes: dict[int, int], shards: _Shards) -> list[dict]:
+    """Deal circles to the emptiest shards, the largest first, in parts only where they do not fit."""
+    emptiest, parts = [(0.0, shard) for shard in range(shards.count)], []
+    for hub, volume in sorted(volumes.items(), key=lambda circle: (-circle[1], circle[0])):
+        start = 0.0
+        while start < volume:
+            load, shard = emptiest[0]
+            fits = load + volume - start <= shards.mean + shards.margin
+            end = float(volume) if fits else start + shards.mean - load
+            is_cut = end - start < volume
+            parts.append({"hub": hub, "shard": shard, "start": start, "end": end, "is_cut": is_cut})
+            heapq.heapreplace(emptiest, (load + end - start, shard))
+            start = end
+    return parts
+
+
+def _starting_places(edges: DataFrame, nodes: DataFrame, shards: _Shards) -> tuple[DataFrame, DataFrame]:
+    """A first placement of linked nodes, and the edges of those that may move.
+
+    At most one circle per margin of the total size is large, so those are collected. The members of
+    one that had to be cut stay where they are, as no shard could hold them all.
+    """
+    members = saved(_with_hubs(edges, nodes))
+    volumes = members.groupBy("hub").agg(F.sum("size").alias("volume"))
+    parts = _cut_to_fit(dict(volumes.where(F.col("volume") > shards.margin).collect()), shards)
+    if not parts:
+        return _pour(members, [0] * shards.count), edges
+    listed = F.inline(F.from_json(F.lit(json.dumps(parts)), _PARTS))
+    plan = F.broadcast(nodes.sparkSession.range(1, numPartitions=1).select(listed))
+    queued = _queued(members.join(plan, "hub", "semi"), "hub").join(plan, "hub")
+    in_parts = queued.where((F.col("start") <= F.col("middle")) & (F.col("middle") < F.col("end")))
+    large = saved(in_parts.select(*members.columns, "shard", "is_cut"))
+    scattered = _pour(members.join(plan, "hub", "anti"), shards.loads(large))
+    movable = salted_join(edges, large.where("is_cut"), "doc_id", "neighbour", "anti")
+    return scattered.unionByName(large.drop("is_cut")), saved(movable)
+
+
+def _votes(edges: DataFrame, placement: DataFrame) -> DataFrame:
+    """Each placed node with the ``count`` of its neighbours in every ``target`` shard that has some."""
+    around = _from_neighbours(edges, placement, F.col("shard").alias("target"))
+    return around.groupBy("doc_id", "target").count().join(placement, "doc_id")
+
+
 def _wishes(edges: DataFrame, placement: DataFrame) -> DataFrame:
     """The nodes that have more neighbours in a ``target`` shard than in their own, and that ``gain``."""
-    votes = _from_neighbours(edges, placement, F.col("shard").alias("target")).groupBy("doc_id", "target")
     at_home = F.when(F.col("target") == F.col("shard"), F.col("count")).otherwise(0)
-    choices = votes.count().join(placement, "doc_id").groupBy("doc_id", "size", "shard")
+    choices = _votes(edges, placement).groupBy("doc_id", "size", "shard")
     return choices.agg(
         F.max_by("target", F.struct("count", F.xxhash64("doc_id", "target"))).alias("target"),
         (F.max("count") - F.sum(at_home)).alias("gain"),
@@ -81,17 +158,23 @@ def _unopposed(edges: DataFrame, wishes: DataFrame, iteration: int) -> DataFrame
     return compared.where("rival IS NULL OR turn < rival").select(*wishes.columns)
 
 
-def _admitted(moves: DataFrame, rooms: list[float]) -> DataFrame:
+def _admitted(moves: DataFrame, may_gain: list[float], may_lose: list[float]) -> DataFrame:
     """The moves within the quota of their pair of shards, those that gain most per byte first.
 
-    Two shards trade equal volumes freely. Demand beyond that shares the target's free room.
+    Two shards trade equal volumes freely. Demand beyond that shares what the target may gain and
+    what the source may lose.
     """
     demand = moves.groupBy("shard", "target").agg(F.sum("size").alias("demand"))
     pair = Window.partitionBy(F.least("shard", "target"), F.greatest("shard", "target"))
     traded = F.sum("demand").over(pair) - F.max("demand").over(pair)
     surplus = F.col("demand") - F.col("traded")
-    share = F.try_divide(surplus, F.sum(surplus).over(Window.partitionBy("target")))
-    quota = F.col("traded") + F.coalesce(share, F.lit(0)) * F.get(F.lit(rooms), "target")
+
+    def share_of(limits: list[float], side: str) -> Column:
+        share = F.try_divide(surplus, F.sum(surplus).over(Window.partitionBy(side)))
+        return share * F.get(F.lit(limits), side)
+
+    allowance = F.least(share_of(may_gain, "target"), share_of(may_lose, "shard"))
+    quota = F.col("traded") + F.greatest(allowance, F.lit(0))
     quotas = demand.withColumn("traded", traded).select("shard", "target", quota.alias("quota"))
     draw, price = F.xxhash64("doc_id"), F.floor(F.log2(F.col("size") / F.col("gain")))
     queued = running_sum(
@@ -102,24 +185,43 @@ def _admitted(moves: DataFrame, rooms: list[float]) -> DataFrame:
         order=[draw, F.col("doc_id")],
         facts=quotas,
     )
-    return queued.where("before + size <= quota").select("doc_id", "target", "gain")
+    return queued.where("before + size <= quota").select("doc_id", "target")
 
 
-def _propagate(
-    edges: DataFrame, placement: DataFrame, shards: int, capacity: float, max_iterations: int
-) -> DataFrame:
-    links, gains = edges.count() / 2, []
+def _after_moves(placement: DataFrame) -> DataFrame:
+    return placement.withColumn("shard", F.coalesce("target", "shard")).drop("target")
+
+
+def _draw_together(edges: DataFrame, placement: DataFrame, shards: _Shards) -> DataFrame:
+    """Move each split circle that has no outside links, whole, to a shard with room. This cuts no link."""
+    around = _from_neighbours(edges, placement, F.col("hub").alias("far")).groupBy("doc_id")
+    reach = around.agg(F.min("far").alias("lowest"), F.max("far").alias("highest"))
+    is_split = F.every(F.expr("lowest = hub AND highest = hub")) & (F.min("shard") < F.max("shard"))
+    circles = placement.join(reach, "doc_id").groupBy("hub")
+    split = saved(circles.agg(F.sum("size").alias("size"), is_split.alias("is_split")).where("is_split"))
+    staying = salted_join(placement, split.select("hub"), "hub", "doc_id", "anti")
+    poured = _pour(split.selectExpr("hub AS doc_id", "size"), shards.loads(staying))
+    moves = poured.selectExpr("doc_id AS hub", "shard AS target")
+    return _after_moves(salted_join(placement, moves, "hub", "doc_id", "left"))
+
+
+def _propagate(edges: DataFrame, placement: DataFrame, shards: _Shards, max_iterations: int) -> DataFrame:
+    """Move nodes until none wishes to, or until the quotas admit none in either order of turns."""
+    tables, first_loads, idle = Workspace(), shards.loads(placement), 0
     for iteration in range(max_iterations):
-        wishes = saved(_wishes(edges, placement))
+        wishes = tables.saved(_wishes(edges, placement))
         if wishes.isEmpty():
             break
-        rooms = [max(0.0, capacity - load) for load in _loads(placement, shards)]
-        moves = _admitted(saved(_unopposed(edges, wishes, iteration)), rooms)
-        moved = saved(placement.join(moves, "doc_id", "left"))
-        placement = moved.select("doc_id", "size", F.coalesce("target", "shard").alias("shard"))
-        gains.append(moved.agg(F.sum("gain")).first()[0] or 0)
-        if iteration and sum(gains[-2:]) < MIN_PROGRESS * links:
-            break
+        loads = shards.loads(placement)
+        may_gain = [shards.mean + shards.margin - load for load in loads]
+        may_lose = [shards.margin + load - first for load, first in zip(loads, first_loads)]
+        moves = _admitted(tables.saved(_unopposed(edges, wishes, iteration)), may_gain, may_lose)
+        moved = tables.concluded(placement.join(moves, "doc_id", "left"))
+        placement, idle = _after_moves(moved), idle + 1 if moved.where("target >= 0").isEmpty() else 0
+        if idle == 2 or iteration == max_iterations - 1:
+            if idle < 2:
+                logger.warning("label propagation was stopped after %d iterations", max_iterations)
+            return tables.concluded(_draw_together(edges, placement, shards))
     return placement
 
 
@@ -132,75 +234,83 @@ def balanced_shards(
 ) -> DataFrame:
     """Give each ``doc_id`` of a table of positive ``size`` values a ``shard``, cutting few links.
 
-    ``links`` has ``doc_id`` and ``neighbour``; loops, repeats and unknown ends do not count. Moves
-    fill a shard to at most ``slack`` above the mean, give or take the documents that make a trade
-    uneven, so a group too large for one shard is split. Rows that share an id, null included, are
-    one document of their total size.
+    ``links`` has ``doc_id`` and ``neighbour``; loops, repeats and unknown ends do not count. Shards
+    stay within ``slack`` of the mean, give or take single documents, so copies are split only if no
+    shard has room for all of them. Rows that share an id, null included, are one document of their
+    total size. The number of links left cut is logged, and so is a stop at ``max_iterations``.
     """
-    if shards < 1:
-        raise ValueError("there must be at least one shard")
+    if shards < 1 or slack <= 0:
+        raise ValueError("there must be at least one shard, and some slack")
     both_ways = links.select("doc_id", "neighbour").union(links.select("neighbour", "doc_id"))
     edges = saved(both_ways.where("doc_id != neighbour").distinct())
-    marks = edges.select("doc_id", F.lit(0).alias("size"), F.lit(True).alias("linked"))
-    marked = sizes.select("doc_id", "size", F.lit(False).alias("linked")).unionByName(marks)
-    summed = marked.groupBy("doc_id").agg(F.sum("size").alias("size"), F.max("linked").alias("linked"))
-    nodes = saved(summed.where("size > 0"))
-    total, mean = (figure or 0 for figure in nodes.agg(F.sum("size"), F.avg("size")).first())
-
-    placement = _pour(nodes.where("linked"), [0] * shards)
-    placement = _propagate(edges, placement, shards, (1 + slack) * total / shards, max_iterations)
+    ends = edges.selectExpr("doc_id", "0 AS size", "1 AS degree")
+    marked = sizes.selectExpr("doc_id", "size", "0 AS degree").union(ends).groupBy("doc_id")
+    nodes = saved(marked.agg(F.sum("size").alias("size"), F.sum("degree").alias("degree")).where("size > 0"))
+    figures = nodes.agg(F.sum("size"), F.avg("size"), F.sum("degree")).first()
+    total, typical, edge_count = (figure or 0 for figure in figures)
+    layout = _Shards(shards, total / shards, slack * total / shards)
+
+    placement = nodes.selectExpr("doc_id", "size", "0 AS shard").limit(0)
+    if edge_count:
+        start, movable = _starting_places(edges, nodes.where("degree > 0"), layout)
+        placement = _propagate(movable, start, layout, max_iterations).select(placement.columns)
+        cut = _votes(edges, placement).where("target != shard").agg(F.sum("count")).first()[0] or 0
+        logger.info("%d of %d links are cut", cut // 2, edge_count // 2)
     # Small documents come last, to even out what the large ones leave.
-    for kind in (F.col("size") > mean, F.col("size") <= mean):
-        placement = placement.union(_pour(nodes.where(~F.col("linked") & kind), _loads(placement, shards)))
+    for kind in (F.col("size") > typical, F.col("size") <= typical):
+        unlinked = nodes.where((F.col("degree") == 0) & kind).drop("degree")
+        placement = placement.union(_pour(unlinked, layout.loads(placement)))
     return placement
 
 
-def _split_crowded_ids(rows: DataFrame, shards: int) -> tuple[DataFrame, DataFrame]:
-    """The rows, with an id of its own for each row of a crowded id, and the sizes of all ids.
+def _split_crowded_ids(rows: DataFrame, outline: DataFrame, shards: int) -> DataFrame:
+    """The outline of the rows, with an id of its own for each row of a crowded id.
 
     No more than ``shards / CROWDED_SHARE`` ids can be crowded, so they are collected.
     """
-    totals = saved(rows.groupBy("doc_id").agg(F.sum("size").alias("size"), F.count("*").alias("rows")))
-    limit = CROWDED_SHARE * (totals.agg(F.sum("size")).first()[0] or 0) / shards
+    limit = CROWDED_SHARE * (outline.agg(F.sum("size")).first()[0] or 0) / shards
+    totals = outline.groupBy("doc_id").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
     ids = {row.doc_id for row in totals.where((F.col("rows") > shards) & (F.col("size") > limit)).collect()}
-    sizes = totals.drop("rows")
     if not ids:
-        return rows, sizes
+        return outline
     is_crowded = F.when(F.isnull("doc_id"), None in ids).otherwise(F.col("doc_id").isin(ids - {None}))
-    # Only equal rows are told apart by their place, which is stored so that a repeated task sees the same.
-    crowd = saved(rows.where(is_crowded).withColumn("tie", F.monotonically_increasing_id()))
-    numbered = ranked(crowd, [F.xxhash64(F.to_json("document")), F.col("tie")])
+    crowd = rows.where(is_crowded).withColumn("content", F.xxhash64(F.to_json("document"))).drop("document")
+    numbered = ranked(crowd, [F.col("content"), F.col("address")])
     renamed = numbered.withColumn("doc_id", F.xxhash64("doc_id", "rank"))
-    return tuple(table.where(~is_crowded).union(renamed.select(table.columns)) for table in (rows, sizes))
+    return outline.where(~is_crowded).union(renamed.select(outline.columns))
+
+
+def _with_slots(placed: DataFrame, keep_order: bool) -> DataFrame:
+    """Number each shard's rows, slice by slice, in their stored order or in that of their ids' hashes."""
+    draw = F.xxhash64(F.lit("slot"), "doc_id")
+    if keep_order:
+        slices, order = [F.col("file"), F.floor(F.col("address.row") / ROWS_PER_SLICE)], []
+    else:
+        slices, order = [hash_slice(placed, draw)], [draw, F.col("doc_id"), F.col("size")]
+    numbered = running_sum(placed, F.lit(1), by=["shard"], slices=slices, order=[*order, F.col("address")])
+    return numbered.select("address", "shard", F.col("before").alias("slot"))
 
 
 def shard_documents(
-    documents: DataFrame, links: DataFrame, shards: int, size: Column, order: Sequence[Column] | None = None
+    documents: DataFrame, links: DataFrame, shards: int, size: Column, keep_order: bool = False
 ) -> DataFrame:
     """Each input row as the struct ``document``, with its ``shard`` and its ``slot`` there, from 0.
 
-    Shards are nearly equal in ``size``. Slots follow ``order``, whose first column must cut the
-    table into many parts, as the name of a row's file does. By default they are shuffled.
+    Shards are nearly equal in ``size``. With ``keep_order``, slots follow the order of the input's
+    files, or else of its partitions; by default they are shuffled. All is decided on ids and sizes,
+    and the documents are joined to that last.
 
     A null or smaller size counts as 1. Rows that share an id, null included, share a shard and get a
     slot each. If they outnumber the shards and would fill over half of one, they are placed one by
     one instead, without links. A document is never split, however long, and hashes of the id break
     ties. Any other columns are carried along; no rows give no rows.
     """
-    described = documents.select(
-        F.col("doc_id").cast("long"),
-        F.greatest(size.cast("long"), F.lit(1)).alias("size"),
-        F.struct("*").alias("document"),
-        *([order[0].alias("part"), F.struct(*order).alias("place")] if order else []),
-    )
-    rows, sizes = _split_crowded_ids(described, shards)
-    if not order:
-        draw = F.xxhash64(F.lit("slot"), "doc_id")
-        rows = rows.withColumns({"part": hash_slice(rows, draw), "place": F.struct(draw, "doc_id")})
-    placement = balanced_shards(sizes, links, shards).select(F.col("doc_id").alias("placed"), "shard")
-    placed = rows.join(placement, F.col("doc_id").eqNullSafe(F.col("placed")))
-    slotted = running_sum(placed, F.lit(1), by=["shard"], slices=[F.col("part")], order=[F.col("place")])
-    return slotted.select("document", "shard", F.col("before").alias("slot"))
+    measured = F.greatest(size.cast("long"), F.lit(1)).alias("size")
+    rows = addressed(documents, F.col("doc_id").cast("long"), measured)
+    outline = _split_crowded_ids(rows, saved(rows.drop("document")), shards)
+    placement = balanced_shards(outline, links, shards).select(F.col("doc_id").alias("placed"), "shard")
+    placed = outline.join(placement, F.col("doc_id").eqNullSafe(F.col("placed")))
+    return rows.join(saved(_with_slots(placed, keep_order)), "address").select("document", "shard", "slot")
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
