@@ -1,5 +1,7 @@
 """Rule matching and precedence. All hosts are made up for the tests."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,6 +50,34 @@ def test_the_longest_fitting_rule_decides(spark, max_broadcast_bytes):
     assert not any(slow in plan_of(result) for slow in ("Python", "NestedLoop", "Cartesian"))
 
 
+def test_verdicts_equal_a_loop_over_all_rules(spark):
+    rng = random.Random(3)
+
+    def address(depth):
+        host = ".".join(rng.choices(["a", "b", "ab"], k=rng.randint(1, depth)))
+        return host, "/" + "".join(rng.choices("xé/", k=rng.randrange(depth + 1)))
+
+    def by_loop(host, path):
+        fitting = [
+            (len(own_host + own_path), verdict, own_host + own_path)
+            for own_host, own_path, verdict in rules
+            if f".{host}".endswith(f".{own_host}") and path.startswith(own_path)
+        ]
+        return host, path, *max(fitting, default=(0, "allow", None))[:0:-1]
+
+    rules = [(*address(3), rng.choice(["allow", "block"])) for _ in range(60)]
+    urls = [address(5) for _ in range(1_000)]
+    result = judged(spark, enumerate(f"https://{host.upper()}{path}?q=/x" for host, path in urls), rules)
+    assert [row[1:] for row in sorted(result.collect())] == [by_loop(*url) for url in urls]
+
+
+def test_a_url_is_expanded_only_to_the_shapes_that_it_has(spark):
+    urls = frame(spark, [("a.test", "/ab")], "host string, path string")
+    shapes = [[labels, length] for labels in range(1, 7) for length in range(9)]
+    digests = url_filter._expressions(urls, shapes)
+    assert digests.count() == digests.distinct().count() == 2 * 4
+
+
 def test_a_short_hash_alone_decides_nothing(spark, monkeypatch):
     monkeypatch.setattr(url_filter, "_short_hash", lambda: F.length("digest").alias("short_hash"))
     assert [row[1:] for row in sorted(judged(spark, enumerate(CASES)).collect())] == list(CASES.values())

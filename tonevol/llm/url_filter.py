@@ -56,14 +56,18 @@ def _compile(rules: DataFrame) -> DataFrame:
 
 
 def _expressions(urls: DataFrame, shapes: list[list[int]]) -> DataFrame:
-    """A URL's digests: one for each number of host labels and path length that some rule has."""
+    """A URL's digests: one for each number of host labels and path length that it and some rule have."""
     host, path = F.col("host"), F.col("path")
 
     def expression(shape: Column) -> Column:
         suffix = F.call_function("substring_index", host, F.lit("."), -shape[0])
         return _digest(suffix, F.left(path, shape[1]))
 
-    fitting = F.filter(F.lit(shapes).cast("array<array<int>>"), lambda shape: shape[1] <= F.length(path))
+    def fits(shape: Column) -> Column:
+        labels = F.octet_length(host) - F.octet_length(F.replace(host, F.lit("."))) + 1
+        return (shape[0] <= labels) & (shape[1] <= F.length(path))
+
+    fitting = F.filter(F.lit(shapes).cast("array<array<int>>"), fits)
     expanded = urls.withColumn("digest", F.explode(F.transform(fitting, expression)))
     return expanded.select("*", _short_hash())
 
