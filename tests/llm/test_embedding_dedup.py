@@ -70,6 +70,14 @@ def test_odd_vectors_link_with_nothing_and_the_threshold_is_included(spark):
     ]
 
 
+def test_stray_long_vectors_are_joined_apart_from_the_others(spark):
+    vectors = np.random.default_rng(5).normal(size=(200, 3))
+    strays = [[1.0] * 100_000, [2.0] * 100_000, [1.0] * 99_999, [1.0] * 300_000]
+    found = near_duplicate_vectors(embeddings(spark, enumerate(vectors.tolist() + strays)))
+    apart = [(200, 1, 200, True), (201, 1, 200, False), (202, 0, 202, True), (203, 0, 203, True)]
+    assert sorted(found.collect()) == by_brute_force(vectors) + apart
+
+
 @pytest.mark.parametrize("cores", [1, 8, 4_000])
 def test_blocks_keep_all_cores_busy_and_never_outgrow_a_task(cores):
     blocks = math.ceil(100_000 / rows_per_block(100_000, 64, cores))

@@ -22,12 +22,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonevol.llm.batches import summed_matrix
+from tonevol.llm.batches import summed_matrix, vector_digest
 from tonevol.llm.components import with_component
 from tonevol.llm.partitioning import ranked, salted_join, saved
 
 MIN_COSINE = 0.95
 GRID_AXES = 8
+# The axes are sought among at most this many leading dimensions. Any axes keep the join exact.
+MAX_AXIS_WIDTH = 4_096
 # A task holds two blocks of at most this many vector components each.
 BLOCK_VALUES = 2**22
 LEAF_ROWS = 256
@@ -63,15 +65,20 @@ def _units(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _moments(width: int, batch: pa.RecordBatch) -> np.ndarray:
-    units = _units(_matrix(batch["vector"], width))
+def _projected(units: np.ndarray, axes: np.ndarray) -> np.ndarray:
+    return units[:, : len(axes)] @ axes
+
+
+def _moments(width: int, leading: int, batch: pa.RecordBatch) -> np.ndarray:
+    units = _units(_matrix(batch["vector"], width))[:, :leading]
     return np.vstack([units.sum(axis=0), units.T @ units])
 
 
 def _principal_axes(vectors: DataFrame, count: int, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The variances along the principal axes, largest first, and those axes as columns."""
-    sums = summed_matrix(vectors.select("vector"), partial(_moments, width), (width + 1, width))
-    moments = sums / max(count, 1)
+    leading = min(width, count, MAX_AXIS_WIDTH)
+    sums = summed_matrix(vectors.select("vector"), partial(_moments, width, leading), (leading + 1, leading))
+    moments = sums / count
     variances, axes = np.linalg.eigh(moments[1:] - np.outer(moments[0], moments[0]))
     return variances[::-1], axes[:, ::-1]
 
@@ -88,18 +95,18 @@ def sketched(units: np.ndarray, axes: np.ndarray) -> tuple[np.ndarray, float]:
     A row has a vector's coordinates on the axes and the length of its remainder, so a product is
     the cosine that two vectors would have if their remainders were parallel.
     """
-    leading = units @ axes
+    leading = _projected(units, axes)
     remainder = np.sqrt(np.maximum(1 - np.square(leading).sum(axis=1), 0))
     sketches = np.column_stack([leading, remainder]).astype(np.float32)
     return sketches, MARGIN + sketches.shape[1] * float(np.finfo(np.float32).eps)
 
 
-def _in_grid_order(vectors: DataFrame, grid: Grid) -> DataFrame:
+def _in_grid_order(vectors: DataFrame, width: int, grid: Grid) -> DataFrame:
     """Add each vector's ``point`` on the grid's axes and its ``rank`` in the order of cells."""
 
     @F.arrow_udf("array<double>")
     def project(batch: pa.Array) -> pa.Array:
-        points = _units(_matrix(batch, len(grid.axes))) @ grid.axes
+        points = _projected(_units(_matrix(batch, width)), grid.axes)
         return pa.ListArray.from_arrays(np.arange(len(points) + 1) * points.shape[1], points.ravel())
 
     cells = F.transform("point", lambda value: F.floor(value / grid.epsilon))
@@ -188,14 +195,14 @@ def _join_blocks(grid: Grid, sketch_axes: np.ndarray, rows: pa.Table) -> pa.Tabl
     rows = rows.sort_by("rank")
     ranks, blocks, nodes, copies = (rows[name].to_numpy() for name in ("rank", "block", "node", "copies"))
     lengths = pc.list_value_length(rows["vector"]).to_numpy()
-    vectors = _matrix(rows["vector"], len(grid.axes))
+    vectors = _matrix(rows["vector"], max(lengths.max(), len(grid.axes)))
     units, norms = _units(vectors), np.linalg.norm(vectors, axis=1)
     sketches, rounding = sketched(units, sketch_axes)
     second = int(np.searchsorted(blocks, blocks[-1]))
     left, right = slice(0, second or len(rows)), slice(second, len(rows))
 
     links, roots = np.zeros(len(rows), np.int64), np.arange(len(rows))
-    for one, other in close_intervals(units @ grid.axes, left, right, grid.epsilon):
+    for one, other in close_intervals(_projected(units, grid.axes), left, right, grid.epsilon):
         if (sketches[one] @ sketches[other].T).max() < grid.min_cosine - rounding:
             continue
         cosines = vectors[one] @ vectors[other].T / np.outer(norms[one], norms[other])
@@ -213,6 +220,25 @@ def _has_direction(vector: Column) -> Column:
     return finite & F.exists(vector, lambda value: value != 0)
 
 
+def _self_join(
+    vectors: DataFrame, count: int, width: int, min_cosine: float, axes: int, block_values: int
+) -> DataFrame:
+    """Rows of a vector's ``digest`` and ``node``, some of its ``links``, and an ``other`` node they reach."""
+    variances, principal = _principal_axes(vectors, count, width)
+    grid = Grid(principal[:, :axes].copy(), min_cosine)
+    sketch_axes = principal[:, : sketch_width(variances, grid.epsilon)].copy()
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    block_rows = rows_per_block(count, width, cores, block_values)
+    sequence = _in_grid_order(vectors, width, grid).withColumn("block", F.floor(F.col("rank") / block_rows))
+
+    pairs = close_blocks(sequence, math.ceil(count / block_rows), grid)
+    needs = saved(pairs.withColumn("block", F.explode(F.array_distinct(F.array("left", "right")))))
+    dealt = sequence.drop("digest", "point").join(needs, "block").groupBy("left", "right")
+    schema = "rank long, links long, node long, other long"
+    found = saved(dealt.applyInArrow(lambda both: _join_blocks(grid, sketch_axes, both), schema))
+    return found.join(sequence.select("rank", "digest"), "rank").drop("rank")
+
+
 def near_duplicate_vectors(
     embeddings: DataFrame,
     min_cosine: float = MIN_COSINE,
@@ -226,16 +252,16 @@ def near_duplicate_vectors(
     vectors are merged before the join, and tasks return counts and forests rather than pairs.
 
     A row links with nothing if it has no id, or if its ``embedding`` is null, empty, zero or holds
-    a null or non-finite value. Vectors of different lengths never link. Repeated rows link with each
+    a null or non-finite value. Vectors of different lengths never link, and lengths that differ widely
+    are joined apart, so a stray long vector costs the others nothing. Repeated rows link with each
     other, and rows that share an id share a component. Other columns are ignored; no rows give no
     rows.
     """
     vector = F.col("embedding")
-    digest = F.struct(F.xxhash64(vector).alias("high"), F.xxhash64(F.lit(1), vector).alias("low"))
     rows = embeddings.select(
         F.col("vec_id").cast("long"),
         vector.alias("vector"),
-        F.when(F.isnotnull("vec_id") & _has_direction(vector), digest).alias("digest"),
+        F.when(F.isnotnull("vec_id") & _has_direction(vector), vector_digest(vector)).alias("digest"),
     )
     merged = rows.where(F.isnotnull("digest")).groupBy("digest")
     distinct = saved(
@@ -243,24 +269,15 @@ def near_duplicate_vectors(
             F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector")
         )
     )
-    count, width = distinct.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
-    variances, principal = _principal_axes(distinct, count, width)
-    grid = Grid(principal[:, :axes].copy(), min_cosine)
-    sketch_axes = principal[:, : sketch_width(variances, grid.epsilon)].copy()
-    cores = embeddings.sparkSession.sparkContext.defaultParallelism
-    block_rows = rows_per_block(count, width, cores, block_values)
-    sequence = _in_grid_order(distinct, grid).withColumn("block", F.floor(F.col("rank") / block_rows))
-
-    pairs = close_blocks(sequence, math.ceil(count / block_rows), grid)
-    needs = saved(pairs.withColumn("block", F.explode(F.array_distinct(F.array("left", "right")))))
-    dealt = sequence.drop("digest", "point").join(needs, "block").groupBy("left", "right")
-    schema = "rank long, links long, node long, other long"
-    found = saved(dealt.applyInArrow(lambda both: _join_blocks(grid, sketch_axes, both), schema))
-
-    totals = found.groupBy("rank").agg(F.sum("links").alias("links"))
-    n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
-    counted = sequence.join(totals, "rank", "left").select("digest", "node", n_links.alias("n_links"))
-    grouped = with_component(counted, found)
+    # At most 32 classes, within which padding less than doubles a vector.
+    length_class = F.ceil(F.log2(F.size("vector")))
+    classes = distinct.groupBy(length_class).agg(F.count("*").alias("vectors"), F.max(F.size("vector")))
+    found = distinct.selectExpr("digest", "node", "copies - 1 AS links", "node AS other")
+    for number, count, width in classes.where("vectors > 1").collect():
+        alike = distinct.where(length_class == number)
+        found = found.unionByName(_self_join(alike, count, width, min_cosine, axes, block_values))
+
+    grouped = with_component(found.groupBy("digest", "node").agg(F.sum("links").alias("n_links")), found)
     members = salted_join(saved(rows.drop("vector")), grouped, "digest", "vec_id", "left")
     component = F.coalesce("component_id", "vec_id")
     return members.select(
