@@ -33,7 +33,9 @@ def _read_head(stream: BinaryIO, limit: int) -> bytes:
     while line := stream.readline(min(limit, MAX_HEADER_BYTES) - len(head)):
         head += line
         if line in (b"\r\n", b"\n"):
-            break
+            return bytes(head)
+    if len(head) == MAX_HEADER_BYTES:
+        raise CorruptArchive(f"a block of headers is longer than {MAX_HEADER_BYTES:,} bytes")
     return bytes(head)
 
 
