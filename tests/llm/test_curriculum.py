@@ -45,6 +45,40 @@ def test_what_capped_sources_cannot_supply_is_shared_by_weight(spark):
         assert not own.copies[own["size"] == 0].any()
 
 
+def by_water_filling(sizes, weights):
+    capped = set()
+    while True:
+        free = sizes.keys() - capped
+        rate = (sum(sizes.values()) - sum(3 * sizes[name] for name in capped)) / sum(map(weights.get, free))
+        if not (over := {name for name in free if rate * weights[name] > 3 * sizes[name]}):
+            return {name: 3 * sizes[name] if name in capped else rate * weights[name] for name in sizes}
+        capped |= over
+
+
+def test_the_plan_equals_plain_water_filling_and_a_queue_per_source(spark):
+    rng, weights = random.Random(8), {"a": (1, 1), "b": (4, 0), "c": (0, 6), "d": (3, 1), None: (1, 2)}
+    rows = [(n, rng.choices(list(weights), [60, 2, 9, 15, 14])[0], rng.randint(0, 40)) for n in range(500)]
+    docs = sized(spark, rows)
+    schedule = frame(spark, [(name, 0, 1, *ends) for name, ends in weights.items()], PHASES)
+    draws = dict(docs.select("doc_id", F.xxhash64(F.lit(1), "doc_id", "length")).collect())
+    sizes = {name: sum(size for _, source, size in rows if source == name) for name in weights}
+    targets = by_water_filling(sizes, {name: sum(ends) for name, ends in weights.items()})
+    time, expected = np.linspace(0, 1, 100_001), {doc_id: [] for doc_id in draws}
+    for name, (first, last) in weights.items():
+        demand = targets[name] * (2 * first * time + (last - first) * time**2) / (first + last)
+        queue = sorted((draws[n], n, size) for n, source, size in rows if source == name and size)
+        supplied = 0
+        for _, doc_id, size in queue * 3:
+            if supplied + size / 2 < targets[name]:
+                expected[doc_id].append(np.interp(supplied + size / 2, demand, time))
+            supplied += size
+    plan = plan_mix(docs, schedule, F.col("length"), seed=1).collect()
+    assert len(plan) == len(rows)
+    for row in plan:
+        assert row.target == pytest.approx(targets[row.source])
+        assert row.positions == pytest.approx(expected[row.document.doc_id], abs=1e-6)
+
+
 def test_each_stretch_of_training_follows_the_schedule(spark):
     docs = sized(spark, [(n, ("fading", "rising", "late", "unscheduled")[n % 4], 10) for n in range(4_000)])
     phases = [

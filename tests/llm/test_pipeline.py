@@ -1,13 +1,17 @@
 """The pipeline's stages take effect, one after the other."""
 
+from collections import Counter
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import with_clashes
+from tests.support import to_pandas
+from tonevol.llm import curriculum
 from tonevol.llm.partitioning import saved
-from tonevol.llm.queries import read_table
+from tonevol.llm.queries import SOURCE_WEIGHTS, read_table
 
 CLEAN, JUNK, COPIES, LEAKS = (set(range(*span)) for span in ((120,), (120, 160), (160, 170), (170, 173)))
 
@@ -26,24 +30,74 @@ def test_each_filter_drops_its_own_kind_and_keeps_the_clean(outputs):
     assert all(list(rows) == ["doc_id", "text", "lang", "source"] for rows in outputs[:-1])
 
 
-def test_shards_hold_the_mix_in_its_order(outputs):
-    *_, safe, mixed, sharded = outputs
-    assert set(mixed.doc_id) <= set(safe.doc_id)
-    assert 1 < mixed.doc_id.value_counts().max() <= 3
+def assert_in_training_order(sharded, mixed):
     assert sorted(sharded.doc_id) == sorted(mixed.doc_id)
     for _, shard in sharded.sort_values("slot").groupby("shard"):
         assert list(shard.slot) == list(range(len(shard)))
         assert list(shard.doc_id) == list(mixed.doc_id[mixed.doc_id.isin(shard.doc_id)])
 
 
-@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
-def test_a_stage_takes_nulls_repeats_and_clashing_columns(spark, odd_corpus, stage):
+def test_shards_hold_the_mix_in_its_order(outputs):
+    *_, safe, mixed, sharded = outputs
+    assert set(mixed.doc_id) <= set(safe.doc_id)
+    assert 1 < mixed.doc_id.value_counts().max() <= 3
+    assert_in_training_order(sharded, mixed)
+
+
+def test_the_stages_can_be_chained_without_saving(spark, odd_corpus, outputs):
+    docs = read_table(spark, odd_corpus, "documents").repartition(3)
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, odd_corpus)
+    assert_in_training_order(to_pandas(docs), outputs[-2])
+
+
+@pytest.fixture(scope="module")
+def odd_docs(spark, odd_corpus):
+    """Every ninth document comes twice. One copy of document 5 and one null text have no id."""
     table = read_table(spark, odd_corpus, "documents")
     unnamed = table.where("doc_id IN (5, 173)").withColumn("doc_id", F.lit(None))
-    docs = saved(with_clashes(table.union(table.where("doc_id % 9 = 0")).union(unnamed)))
-    result = saved(stage(spark, docs, odd_corpus)).drop("shard", "slot")
-    assert result.count() > 100
-    assert result.subtract(docs.drop("shard", "slot")).isEmpty()
+    return saved(with_clashes(table.union(table.where("doc_id % 9 = 0")).union(unnamed)))
+
+
+def rows_of(table):
+    return Counter(table.drop("shard", "slot").collect())
+
+
+def without(rows, ids):
+    return Counter({row: copies for row, copies in rows.items() if row.doc_id not in ids})
+
+
+def test_the_classifier_drops_exactly_the_junk_among_odd_rows(spark, odd_corpus, odd_docs):
+    given, kept = rows_of(odd_docs), rows_of(corpus_pipeline.keep_good_quality(spark, odd_docs, odd_corpus))
+    wordy = Counter({row: copies for row, copies in given.items() if len(row.text or "") > 3})
+    assert kept & wordy == without(wordy, JUNK)
+    assert all(given[row] == copies for row, copies in kept.items())
+    assert len({row in kept for row in given if not row.text}) == 1
+
+
+def test_near_dedup_keeps_exactly_one_of_each_among_odd_rows(spark, odd_corpus, odd_docs):
+    kept = rows_of(corpus_pipeline.drop_near_duplicates(spark, odd_docs, odd_corpus))
+    assert kept == Counter(set(without(rows_of(odd_docs), {*COPIES, 174, 175, None})))
+
+
+def test_decontamination_drops_exactly_the_leaks_among_odd_rows(spark, odd_corpus, odd_docs):
+    kept = rows_of(corpus_pipeline.drop_benchmark_leaks(spark, odd_docs, odd_corpus))
+    assert kept == without(rows_of(odd_docs), LEAKS)
+
+
+def test_the_mix_of_odd_rows_is_that_of_a_plan_made_on_whole_documents(spark, odd_corpus, odd_docs):
+    schedule = curriculum.sharpening_schedule(odd_docs, SOURCE_WEIGHTS)
+    plan = curriculum.plan_mix(odd_docs, schedule, curriculum.word_count(F.col("text")))
+    expected = curriculum.training_order(plan).select("document.*").collect()
+    assert corpus_pipeline.mix_sources(spark, odd_docs, odd_corpus).collect() == expected
+    assert Counter(expected) != rows_of(odd_docs)
+
+
+def test_sharding_gives_every_odd_row_a_place_of_its_own(spark, odd_corpus, odd_docs):
+    sharded = saved(corpus_pipeline.assign_shards(spark, odd_docs, odd_corpus))
+    assert rows_of(sharded) == rows_of(odd_docs)
+    places = to_pandas(sharded.select("shard", "slot")).sort_values("slot")
+    assert list(places.slot) == list(places.groupby("shard").cumcount())
 
 
 def test_no_documents_give_no_shards(spark, empty_corpus):

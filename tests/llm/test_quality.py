@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from itertools import product
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -28,6 +29,53 @@ def test_a_pair_term_learns_what_single_features_cannot():
     assert fitted(0)[1] < 0.6 < 0.95 < accuracy
 
 
+def grown_tree(values, gradient, hessian, cuts, depth):
+    """A greedy tree on one feature as a function, from the rows themselves rather than histograms."""
+
+    def fit(rows):
+        return gradient[rows].sum() ** 2 / (hessian[rows].sum() + 1)
+
+    cut = max([np.inf, *cuts], key=lambda cut: round(fit(values <= cut) + fit(values > cut), 9))
+    if depth == 0 or cut == np.inf:
+        return lambda given: np.full(len(given), gradient.sum() / (hessian.sum() + 1))
+    low, high = (
+        grown_tree(values[rows], gradient[rows], hessian[rows], cuts, depth - 1)
+        for rows in (values <= cut, values > cut)
+    )
+    return lambda given: np.where(given <= cut, low(given), high(given))
+
+
+def grown_quadrants(rows, gradient, hessian, cuts):
+    """The best tree that cuts both features once, as a function."""
+
+    def quadrant(given, corner):
+        return (given > corner) @ [2, 1]
+
+    def leaves(corner):
+        places = quadrant(rows, corner)
+        return np.bincount(places, gradient) / (np.bincount(places, hessian) + 1)
+
+    best = max(product(cuts, cuts), key=lambda corner: leaves(corner)[quadrant(rows, corner)] @ gradient)
+    return lambda given: leaves(best)[quadrant(given, best)]
+
+
+def test_the_lookup_tables_equal_a_plain_sum_of_trees():
+    rng, cuts = np.random.default_rng(1), [0.5, 1.5, 2.5, 3.5, 4.5]
+    rows, unseen = rng.integers(6, size=(600, 2)).astype(float), rng.uniform(-2, 8, (200, 2))
+    labels = (rows[:, 0] * (rows[:, 1] - 2) + rng.normal(0, 3, 600) > 1).astype(int)
+    both = np.vstack([rows, unseen])
+    log_odds = np.full(len(both), np.log((labels.sum() + 1) / (601 - labels.sum())))
+    for feature in [0, 1] * 4 + [None] * 3:
+        predicted = 1 / (1 + np.exp(-log_odds[:600]))
+        slopes = labels - predicted, predicted * (1 - predicted)
+        if feature is None:
+            log_odds += 0.3 * grown_quadrants(rows, *slopes, cuts)(both)
+        else:
+            log_odds += 0.3 * grown_tree(rows[:, feature], *slopes, cuts, 2)(both[:, feature])
+    model = fit_additive_model(rows, labels, AdditiveSettings(cycles=4, pair_cycles=3, learning_rate=0.3))
+    assert model.probabilities(both) == pytest.approx(1 / (1 + np.exp(-log_odds)))
+
+
 def test_measures_of_a_known_text():
     measures = dict(
         zip(quality.FEATURES, quality.measure("É go go!\n\n4 \N{FIRE}\n4 \N{FIRE}".encode()), strict=True)
