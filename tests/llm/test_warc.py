@@ -3,15 +3,16 @@
 import gzip
 import hashlib
 import io
+import random
 import tracemalloc
 from itertools import chain, repeat
 
 import pytest
 
-from tests.llm.corpus import TABLES, with_clashes
+from tests.llm.corpus import TABLES, prose, with_clashes
 from tests.support import frame
 from tonevol.llm import warc
-from tonevol.llm.warc_format import CorruptArchive, read_chunks, write_record
+from tonevol.llm.warc_format import MAX_HEADER_BYTES, CorruptArchive, read_chunks, write_record
 
 
 def sha256(data):
@@ -55,6 +56,26 @@ def test_payloads_come_back_chunk_by_chunk(spark, tmp_path):
     assert sorted(repacked.collect()) == sorted(chunks.collect())
 
 
+@pytest.mark.parametrize("screened", [warc.MAX_SCREENED_PAYLOADS, 3])
+def test_records_equal_a_dictionary_and_revisits_shed_their_payloads(spark, tmp_path, monkeypatch, screened):
+    rng, sent, store = random.Random(2), [], warc._store
+    monkeypatch.setattr(warc, "MAX_SCREENED_PAYLOADS", screened)
+    monkeypatch.setattr(warc, "_store", lambda *arguments: sent.append(arguments[1]) or store(*arguments))
+    bodies = [prose(rng, rng.randint(1, 4)) for _ in range(60)]
+    rows = [(number, f"a://b/{number}", rng.choice(bodies)) for number in range(300)]
+    firsts, expected = {}, []
+    for page_id, _, html in rows:
+        payload = html.encode()
+        first = firsts.setdefault(payload, page_id) if len(payload) >= 100 else page_id
+        kind = ("response", None) if first == page_id else ("revisit", first)
+        expected.append((page_id, len(payload), sha256(payload), *kind))
+    warc.write_archives(frame(spark, rows[::-1], TABLES["pages"]), str(tmp_path))
+    records = warc.record_index(warc.read_archives(spark, str(tmp_path)))
+    assert sorted(row[:5] for row in records.collect()) == expected
+    responses = sum(kind == "response" for *_, kind, _ in expected)
+    assert sent[0].count() == responses if screened > 3 else responses < sent[0].count() < len(rows)
+
+
 def test_a_record_is_laid_out_as_the_standard_says(spark, tmp_path):
     warc.write_archives(
         frame(spark, [(1, "a://b", "é")], TABLES["pages"]), str(tmp_path), "2025-01-02T03:04:05Z"
@@ -101,3 +122,11 @@ def test_plain_archives_of_other_writers_are_read():
 def test_damage_is_reported(archive):
     with pytest.raises(CorruptArchive):
         list(read_chunks(io.BytesIO(archive), 10))
+
+
+def test_overlong_http_headers_are_damage_and_not_payload():
+    # The headers are too long on purpose.
+    block = b"HTTP/1.1 200 OK\r\nNote: " + b"x" * MAX_HEADER_BYTES + b"\r\n\r\nbody"
+    archive = head(len(block), "Content-Type: application/http\r\n") + block + b"\r\n\r\n"
+    with pytest.raises(CorruptArchive, match="headers"):
+        list(read_chunks(io.BytesIO(archive), 1_000))

@@ -27,6 +27,8 @@ BATCH_BYTES = 8 * 1024 * 1024
 BATCH_ROWS = 2_000
 # Below this size a reference to an earlier record would save nothing.
 MIN_REVISIT_BYTES = 100
+# This many digests, at about 200 bytes each, are broadcast to drop revisits' payloads where they are read.
+MAX_SCREENED_PAYLOADS = 200_000
 VERSION = "WARC/1.1"
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -64,8 +66,21 @@ def _identified(pages: DataFrame) -> DataFrame:
 
 def _chunks(records: DataFrame, chunk_bytes: int) -> DataFrame:
     starts = F.sequence(F.lit(1), F.greatest(F.length("payload"), F.lit(1)), F.lit(chunk_bytes))
-    pieces = F.transform(starts, lambda start: F.substring("payload", start, chunk_bytes))
-    return records.select("record_id", F.posexplode(pieces).alias("chunk_no", "data"))
+    cuts = records.select("record_id", "payload", F.posexplode(starts).alias("chunk_no", "start"))
+    return cuts.select("record_id", "chunk_no", F.substring("payload", "start", chunk_bytes).alias("data"))
+
+
+def _without_revisits(records: DataFrame, described: DataFrame) -> DataFrame:
+    """Drop the revisits of the payloads that waste most, without a shuffle. Writers skip any others."""
+    wasteful = (
+        described.where(F.isnotnull("refers_to"))
+        .groupBy("digest", "refers_to")
+        .agg(F.sum("bytes").alias("waste"))
+        .orderBy(F.desc("waste"), "digest")
+        .limit(MAX_SCREENED_PAYLOADS)
+    )
+    is_revisit = (F.sha2("payload", 256) == F.col("digest")) & (F.col("record_id") != F.col("refers_to"))
+    return records.join(F.broadcast(wasteful), is_revisit, "anti")
 
 
 def _with_originals(records: DataFrame, min_revisit_bytes: int) -> DataFrame:
@@ -171,8 +186,9 @@ def write_archives(
     page. Other columns are ignored, and no pages give a folder without archives.
     """
     records = _identified(pages)
-    heads = _heads(_with_originals(records, min_revisit_bytes), captured_at)
-    return _store(heads, _chunks(records, chunk_bytes), folder)
+    described = _with_originals(records, min_revisit_bytes)
+    chunks = _chunks(_without_revisits(records, described), chunk_bytes)
+    return _store(_heads(described, captured_at), chunks, folder)
 
 
 def write_chunk_table(chunks: DataFrame, folder: str) -> DataFrame:
