@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tonevol.llm.partitioning import hash_slice, ranked, running_sum, saved
+from tonevol.llm.partitioning import addressed, hash_slice, ranked, running_sum, saved
 from tonevol.operators.series import so_far
 from tonevol.settings import SEED
 
@@ -134,3 +134,14 @@ def training_order(plan: DataFrame) -> DataFrame:
     """One row per copy in a plan, range-sorted by ``position``, with its ``epoch`` and ``document``."""
     copies = plan.select(F.posexplode("positions").alias("epoch", "position"), "document")
     return copies.orderBy("position", "document.doc_id")
+
+
+def mix_documents(documents: DataFrame, schedule: DataFrame, size: Column, **options: float) -> DataFrame:
+    """The ``training_order`` of whole documents, by the rules and with the ``options`` of ``plan_mix``.
+
+    The plan is made on ids and sizes, and only the documents that it takes are joined to it and sorted.
+    """
+    rows = addressed(documents, "doc_id", "source", size.alias("size"))
+    plan = plan_mix(saved(rows.drop("document", "file")), schedule, F.col("size"), **options)
+    taken = saved(plan.select("document.address", "positions")).where(F.size("positions") > 0)
+    return training_order(rows.join(taken, "address"))

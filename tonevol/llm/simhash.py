@@ -5,7 +5,7 @@ from itertools import repeat
 
 import numpy as np
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonevol.llm.batches import per_text, text_hash
@@ -71,8 +71,11 @@ def drop_near_duplicates(
     """
     key = F.concat_ws(":", "doc_id", text_hash(F.col("text"))).alias("key")
     groups = _grouped(documents, shingle_words, distance, key)
-    redundant = saved(groups.where("NOT doc_id <=> component_id").select("key").distinct())
-    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    # The window reuses the join's partitioning, so the texts are shuffled once at any size.
-    kept = documents.select(key, F.struct("*").alias("document")).join(redundant, "key", "anti")
-    return kept.withColumn("copy", copy).where("copy = 1").select("document.*")
+    is_first = F.every(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("is_first")
+    verdicts = groups.groupBy("key").agg(is_first, F.count("*").alias("rows"))
+    exceptions = saved(verdicts.where("NOT is_first OR rows > 1"))
+    rows = documents.select(key, F.struct("*").alias("document"))
+    kept, repeated = rows.join(exceptions, "key", "anti"), exceptions.where("is_first")
+    if not repeated.isEmpty():
+        kept = kept.union(rows.join(saved(repeated), "key", "semi").dropDuplicates(["key"]))
+    return kept.select("document.*")
