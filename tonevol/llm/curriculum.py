@@ -144,4 +144,5 @@ def mix_documents(documents: DataFrame, schedule: DataFrame, size: Column, **opt
     rows = addressed(documents, "doc_id", "source", size.alias("size"))
     plan = plan_mix(saved(rows.drop("document", "file")), schedule, F.col("size"), **options)
     taken = saved(plan.select("document.address", "positions")).where(F.size("positions") > 0)
-    return training_order(rows.join(taken, "address"))
+    # Hashing the narrow side spares the documents a second sort.
+    return training_order(rows.join(taken.hint("shuffle_hash"), "address"))

@@ -310,7 +310,9 @@ def shard_documents(
     outline = _split_crowded_ids(rows, saved(rows.drop("document")), shards)
     placement = balanced_shards(outline, links, shards).select(F.col("doc_id").alias("placed"), "shard")
     placed = outline.join(placement, F.col("doc_id").eqNullSafe(F.col("placed")))
-    return rows.join(saved(_with_slots(placed, keep_order)), "address").select("document", "shard", "slot")
+    # Hashing the narrow side spares the documents a sort.
+    slots = saved(_with_slots(placed, keep_order)).hint("shuffle_hash")
+    return rows.join(slots, "address").select("document", "shard", "slot")
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
