@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import components
 from tests.support import assert_same_rows, column, frame, settings
+from tonevol.llm import partitioning
 from tonevol.llm.components import with_component
-from tonevol.llm.partitioning import Workspace, ranked, running_sum, salted_join
+from tonevol.llm.partitioning import Workspace, ranked, running_sum, salted_join, without_keys
 from tonevol.sources.storage import Location
 
 
@@ -34,6 +35,15 @@ def test_no_task_of_a_salted_join_gets_a_hot_key_whole(spark, skewed):
     assert loads[-1] < 2_000
 
 
+@pytest.mark.parametrize("blocks", [partitioning.FILTER_BLOCKS, 100, 1])
+def test_a_filtered_anti_join_equals_a_plain_one_however_full_the_filter(spark, skewed, monkeypatch, blocks):
+    monkeypatch.setattr(partitioning, "FILTER_BLOCKS", blocks)
+    keys = skewed.where("id % 4 = 0").select("key")
+    assert sorted(row.id for row in without_keys(skewed, keys, "key").collect()) == [
+        number for number in range(6_000) if number % 3 == 2 or number % 3 == 1 and number % 4
+    ]
+
+
 def test_running_sums_continue_across_slices(spark):
     rows = spark.range(500).selectExpr("id", "nullif(id % 3, 0) AS kind", "id % 7 AS weight")
     facts = frame(spark, [(None, "none"), (1, "one")], "kind bigint, name string")

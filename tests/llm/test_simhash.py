@@ -100,14 +100,11 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     ]
 
 
-def test_rows_with_null_or_reused_ids_go_by_their_texts_and_spread_over_tasks(spark):
+def test_rows_with_null_or_reused_ids_go_by_their_texts_and_are_not_shuffled(spark):
     rng = random.Random(4)
     unique = [(doc_id, " ".join(words(rng, 40))) for doc_id in [1, 2, *[None] * 300]]
     copies = [(2, unique[0][1]), (None, unique[0][1])]
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         kept = simhash.drop_near_duplicates(frame(spark, unique + copies, "doc_id bigint, text string"))
         assert sorted(map(tuple, kept.collect()), key=str) == sorted(unique, key=str)
-    shuffles = shuffled_bytes(kept)
-    texts = max(shuffles, key=sum)
-    assert len(shuffles) == 2
-    assert max(texts) < sum(texts) / 3
+    assert sum(map(sum, shuffled_bytes(kept))) < sum(len(text) for _, text in unique) / 20

@@ -13,6 +13,8 @@ from tonevol.sources.storage import Location
 MAX_HOT_KEYS = 1_000
 ROWS_PER_SALT = 64
 SLICES_PER_PARTITION = 4
+# A Bloom filter of this many 64-bit blocks, a row each, stays selective up to about 20 million keys.
+FILTER_BLOCKS = 2**21
 # monotonically_increasing_id keeps the partition's number above this many bits of row number.
 ROW_NUMBER_BITS = 33
 
@@ -109,6 +111,19 @@ def salted_join(
     return salted(rows, own_salt).join(salted(facts, every_salt), [key, "_salt"], how).drop("_salt")
 
 
+def without_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """An anti join for wide rows, which shuffles only those that a Bloom filter of ``keys`` suspects.
+
+    The filter has a fixed size, and an overfull one only suspects more rows. Both sides are read twice.
+    """
+    block = F.pmod(F.xxhash64(key), F.lit(FILTER_BLOCKS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(xxhash64(`{key}`) >> {at} & 63))" for at in (40, 46, 52)))
+    blocks = F.broadcast(keys.groupBy(block.alias("_block")).agg(F.bit_or(bits).alias("_bits")))
+    is_suspect = (block == F.col("_block")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    clear, suspects = (rows.join(blocks, is_suspect, how) for how in ("anti", "semi"))
+    return clear.unionByName(suspects.join(keys, key, "anti"))
+
+
 def hash_slice(df: DataFrame, hashed: Column) -> Column:
     """The number of the range that a 64-bit hash falls in, of a few equal ranges per partition."""
     return F.floor(hashed / 2.0**64 * (SLICES_PER_PARTITION * shuffle_partitions(df)))

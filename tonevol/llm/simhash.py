@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tonevol.llm.batches import per_text, text_hash
 from tonevol.llm.components import with_component
 from tonevol.llm.hamming import BITS, close_pairs
-from tonevol.llm.partitioning import salted_join, saved
+from tonevol.llm.partitioning import salted_join, saved, without_keys
 
 SHINGLE_WORDS = 3
 MAX_DIFFERING_BITS = 2
@@ -75,7 +75,7 @@ def drop_near_duplicates(
     verdicts = groups.groupBy("key").agg(is_first, F.count("*").alias("rows"))
     exceptions = saved(verdicts.where("NOT is_first OR rows > 1"))
     rows = documents.select(key, F.struct("*").alias("document"))
-    kept, repeated = rows.join(exceptions, "key", "anti"), exceptions.where("is_first")
+    kept, repeated = without_keys(rows, exceptions, "key"), exceptions.where("is_first")
     if not repeated.isEmpty():
         kept = kept.union(rows.join(saved(repeated), "key", "semi").dropDuplicates(["key"]))
     return kept.select("document.*")
