@@ -1,6 +1,8 @@
 """Pigeonhole search and bit-parallel verification against the textbook table of edit distances."""
 
 import random
+import re
+import unicodedata
 
 import pytest
 from hypothesis import given, settings
@@ -9,7 +11,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import documents, prose, with_clashes, words
 from tests.support import assert_rows, frame
 from tonevol.llm import decontamination
-from tonevol.llm.decontamination import closest_occurrence, find_leaks
+from tonevol.llm.decontamination import closest_occurrence, find_leaks, word_codes
 
 SEQUENCES = st.lists(st.sampled_from(["a", "b", "ab"]), max_size=80)
 
@@ -29,6 +31,16 @@ def benchmark(spark, items):
     return with_clashes(frame(spark, items, "item_id bigint, text string"))
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.text("abAB_1 ,\néßﬁＡ東京カ\N{ROCKET}\U00020000\U000e0041"))
+def test_words_have_equal_codes_exactly_if_they_are_equal(text):
+    plain = unicodedata.normalize("NFKC", text).casefold()
+    expected = re.findall(r"\w+", re.sub("[東京カ\U00020000]", r" \g<0> ", plain))
+    codes = list(word_codes(text.encode()))
+    assert codes == [word_codes(word.encode()).item() for word in expected]
+    assert len(set(codes)) == len(set(expected))
+
+
 @settings(deadline=None, database=None, max_examples=300)
 @given(SEQUENCES.filter(bool), SEQUENCES)
 def test_the_bit_parallel_distance_equals_the_tables(pattern, text):

@@ -10,7 +10,6 @@ that are written without spaces, every character is a word. Words travel as 32-b
 """
 
 import logging
-import re
 import unicodedata
 from collections import defaultdict
 from collections.abc import Hashable, Iterator, Sequence
@@ -39,11 +38,12 @@ MIN_FILTER_BLOCKS, MAX_FILTER_BLOCKS, BLOCKS_PER_PIECE = 2**16, 2**22, 4
 # A piece is looked up by at most this many of its first words.
 KEY_WORDS = 8
 
-# Thai, Lao, Tibetan, Myanmar, Khmer, kana and Han.
-_UNSPACED = r"\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff"
-_WORD, _UNSPACED_CHARACTER = re.compile(r"\w+"), re.compile(f"[{_UNSPACED}]")
+# The code points of Thai, Lao, Tibetan and Myanmar; Khmer; kana; and Han.
+_UNSPACED = ((0x0E00, 0x10A0), (0x1780, 0x1800), (0x3040, 0x3100), (0x3400, 0xA000), (0x20000, 0x40000))
+_GAP, _IN_WORD, _OWN_WORD = range(3)
 _CODE_BYTES = 4
 _MULTIPLIER = 0x5851F42D4C957F2D
+_INVERSE = pow(_MULTIPLIER, -1, 2**64)
 # Where a key keeps the numbers of the bits that it sets in its block of 64.
 _BIT_FIELDS = (28, 34, 40, 46, 52, 58)
 _ITEM = "pattern binary, budget long, pieces array<struct<key: long, offset: long, width: long>>"
@@ -51,10 +51,31 @@ _HITS = pa.list_(pa.struct({"key": "int64", "at": "int64"}))
 _SUSPECT = pa.struct({"doc_id": "int64", "text_hash": "int64", "codes": "binary", "hits": _HITS})
 
 
-def plain_words(text: bytes) -> list[str]:
-    """A text's runs of letters and digits, in compatibility form and without case."""
+def _character_kinds() -> np.ndarray:
+    """What each code point is to a word. No later plane has letters or digits."""
+    kinds = np.array([chr(point).isalnum() or chr(point) == "_" for point in range(0x40000)], np.uint8)
+    for start, end in _UNSPACED:
+        kinds[start:end] *= _OWN_WORD
+    return kinds
+
+
+_KINDS = _character_kinds()
+
+
+def word_codes(text: bytes) -> np.ndarray:
+    """A hash of each of a text's runs of letters and digits, in compatibility form and without case.
+
+    A hash is a polynomial in the word's code points. All are summed in one pass over the text, and then
+    freed of the power that their place in it gave them, so no word is ever made as a string.
+    """
     plain = unicodedata.normalize("NFKC", text.decode(errors="replace")).casefold()
-    return _WORD.findall(plain if plain.isascii() else _UNSPACED_CHARACTER.sub(r" \g<0> ", plain))
+    points = np.frombuffer(f" {plain}".encode("utf-32-le"), "<u4")
+    kinds = _KINDS.take(points, mode="clip")
+    is_letter = kinds != _GAP
+    starts = np.flatnonzero(is_letter[1:] & (kinds[1:] & kinds[:-1] != _IN_WORD)) + 1
+    powers = np.full(len(points), _MULTIPLIER, np.uint64).cumprod()
+    sums = np.add.reduceat(points * is_letter * powers, starts)
+    return (sums * powers[-starts] * pow(_INVERSE, len(points), 2**64) >> 32).astype(np.uint32)
 
 
 def closest_occurrence(pattern: Sequence[Hashable], words: Sequence[Hashable]) -> tuple[int, int]:
@@ -77,11 +98,6 @@ def closest_occurrence(pattern: Sequence[Hashable], words: Sequence[Hashable]) -
     return best
 
 
-def _word_codes(text: bytes) -> np.ndarray:
-    words = plain_words(text)
-    return np.fromiter(map(xxhash.xxh32_intdigest, map(str.encode, words)), np.uint32, len(words))
-
-
 def _window_keys(codes: np.ndarray, longest: int) -> list[np.ndarray]:
     """For each width from 0 to ``longest``, the keys of all runs of that many words."""
     keys = [np.ones(len(codes) + 1, np.int64)]
@@ -96,7 +112,7 @@ def _whole_key(codes: np.ndarray) -> int:
 
 def _split_item(error_rate: float, min_words: int, text: bytes) -> tuple[bytes, int, list[tuple]]:
     """An item's words, error budget and pieces. A short item is one piece of width 0, a whole text."""
-    codes = _word_codes(text)
+    codes = word_codes(text)
     if len(codes) < min_words:
         return codes.tobytes(), 0, [(_whole_key(codes), 0, 0)]
     budget, keys = int(len(codes) * error_rate), _window_keys(codes, KEY_WORDS)
@@ -155,12 +171,15 @@ class PieceFilter:
         probes = [by_width[width] for width in self.widths]
         if len(codes) < self.min_words:
             probes.append(np.array([_whole_key(codes)]))
+        # Most texts have no hit, which one look-up of all keys shows.
+        if not probes or not self._may_hold(np.concatenate(probes)).size:
+            return []
         return [(keys[at], at) for keys in probes for at in self._may_hold(keys)]
 
 
 def _screen(pieces: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        coded = ((key, _word_codes(text)) for *key, text in zip(*map(each, batch.columns)))
+        coded = ((key, word_codes(text)) for *key, text in zip(*map(each, batch.columns)))
         screened = ((key, codes, pieces.value.hits(codes)) for key, codes in coded)
         suspects = [(*key, codes.tobytes(), hits) for key, codes, hits in screened if hits]
         yield pa.RecordBatch.from_struct_array(pa.array(suspects, _SUSPECT))
