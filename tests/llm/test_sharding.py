@@ -86,7 +86,9 @@ def test_propagation_uncuts_a_graph_in_which_every_node_is_linked(spark, caplog)
     (cut_before, _), (cut_after, largest) = cut_and_load(0), cut_and_load(8)
     assert cut_after < 0.4 * cut_before
     assert largest <= 300 * (1 + sharding.SLACK)
-    assert "stopped after 8 iterations" in caplog.text
+    assert "stopped" not in caplog.text
+    assert cut_after < cut_and_load(1)[0] < cut_before
+    assert "stopped after 1 iterations" in caplog.text
 
 
 def test_odd_rows_get_the_same_places_in_any_layout(spark, tmp_path):
