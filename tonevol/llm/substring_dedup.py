@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tonevol.llm.batches import each, utf8
@@ -269,8 +269,13 @@ def remove_repeats(
     # All three passes over the shards read the same shuffle.
     shards = texts.withColumn("shard", shard_of(F.coalesce("doc_id", F.xxhash64("text"))))
 
+    def dealt(rows: DataFrame) -> GroupedData:
+        # Tasks take shards in turn. Hashing would give some of them several times their share.
+        numbered = rows.withColumn("shard", F.col("shard").cast("int"))
+        return numbered.repartitionById(shuffle_partitions(rows), "shard").groupBy("shard")
+
     def beside_documents(rows: DataFrame, kernel: Callable, schema: str) -> DataFrame:
-        both = shards.groupBy("shard").cogroup(rows.groupBy("shard"))
+        both = dealt(shards).cogroup(dealt(rows))
         return both.applyInArrow(lambda left, right: kernel(left, right), schema)
 
     in_order = texts.where(F.isnotnull("doc_id")).sortWithinPartitions("doc_id")
