@@ -155,14 +155,20 @@ def rolling_mean(df: DataFrame, column: str, rows: int) -> DataFrame:
     )
 
 
-def tag_periods(df: DataFrame, periods: DataFrame) -> DataFrame:
-    """Add ``period_name``: once per period that includes the row's date, else 'outside'.
-
-    Periods are cut into years, which turns the range join into an equi-join.
-    """
+def _join_periods(df: DataFrame, periods: DataFrame, how: str) -> DataFrame:
+    """Periods are cut into years, which turns the range join into an equi-join."""
     start, end = F.col("start_date"), F.col("end_date")
     years = F.explode(F.sequence(F.year(start), F.year(end)))
     yearly = periods.where(start <= end).select("period_name", start, end, years.alias("_year"))
     inside = (F.year("date") == F.col("_year")) & F.col("date").between(start, end)
-    name = F.coalesce("period_name", F.lit(OUTSIDE_PERIODS))
-    return df.join(yearly, inside, "left").select(*df.columns, name.alias("period_name"))
+    return df.join(yearly, inside, how).select(*df.columns, "period_name")
+
+
+def inside_periods(df: DataFrame, periods: DataFrame) -> DataFrame:
+    """Each row once per period that includes its date, with that ``period_name``."""
+    return _join_periods(df, periods, "inner")
+
+
+def tag_periods(df: DataFrame, periods: DataFrame) -> DataFrame:
+    """Add ``period_name``: once per period that includes the row's date, else 'outside'."""
+    return _join_periods(df, periods, "left").fillna({"period_name": OUTSIDE_PERIODS})
