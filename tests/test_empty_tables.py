@@ -33,6 +33,10 @@ ROW_COUNTS = {
     "ticker_volatility_ranking": 0,
     "correlation_matrix": 66,
     "volatility_correlations": 14,
+    "volatility_rank_correlations": 14,
+    "clustered_volatility_correlations": 14,
+    "crisis_recovery": 0,
+    "crisis_recovery_curves": 0,
     "pooled_asymmetry_test": 3,
     "pooled_interaction_regression": 0,
     "time_split_summary": 3,

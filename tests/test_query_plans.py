@@ -35,6 +35,7 @@ def plan_of(spark, tiny_dir, capsys):
         ("crisis_period_stats", 1),
         ("volatility_episodes", 1),
         ("coverage_gaps", 2),
+    ("crisis_recovery", 2),
         ("explain_news_tone", 2),
         ("abnormal_returns", 2),
         ("rolling_beta", 2),

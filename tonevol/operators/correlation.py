@@ -20,6 +20,7 @@ from tonevol.operators.frames import step_numbers, with_every_label
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _FIGURES = ("mean_x", "mean_y", "xx", "xy", "yx", "yy", "low_x", "low_y", "high_x", "high_y")
+_SCALES = ("mean_x", "mean_y", "std_x", "std_y")
 
 
 @dataclass(frozen=True)
@@ -64,15 +65,16 @@ def _task_moments(
         yield pa.record_batch({"pair": list(totals), "n": counts, **dict(zip(_FIGURES, figures))})
 
 
-def pairwise_correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """For each pair of columns ``x`` and ``y``: the ``n`` rows on which both are finite, and their ``r``.
+def pairwise_moments(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """``pairwise_correlations`` with each ``pair``'s number, and both sides' means and deviations.
 
-    ``r`` is null if either is constant there. One pass over column batches serves all pairs, without
-    repeating any row, and only one row per pair and task is shuffled. Values are centred before they
-    are multiplied, so a large mean costs no precision.
+    One pass over column batches serves all pairs, without repeating any row, and only one row per
+    pair and task is shuffled. Values are centred before they are multiplied, so a large mean costs no
+    precision. The deviations have the divisor n.
     """
     if not pairs:
-        return df.sparkSession.createDataFrame([], "x string, y string, n bigint, r double")
+        figures = ", ".join(f"{name} double" for name in ("r", *_SCALES))
+        return df.sparkSession.createDataFrame([], f"pair bigint, x string, y string, n bigint, {figures}")
     columns = dict.fromkeys(name for pair in pairs for name in pair)
     schema = ", ".join(["pair long", "n long", *(f"{name} double" for name in _FIGURES)])
     numbers = df.select(*[F.col(name).cast("double") for name in columns])
@@ -88,10 +90,23 @@ def pairwise_correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> Da
     r = F.try_divide(products("x", "y"), F.sqrt(products("x", "x") * products("y", "y")))
     both_vary = (F.min("low_x") < F.max("high_x")) & (F.min("low_y") < F.max("high_y"))
     bounded = F.when(both_vary, F.signum(r) * F.least(F.abs(r), F.lit(1.0)))
-    measured = tasks.withColumns(shifts).groupBy("pair").agg(F.sum(n).alias("n"), bounded.alias("r"))
+    measured = tasks.withColumns(shifts).groupBy("pair").agg(
+        F.sum(n).alias("n"),
+        bounded.alias("r"),
+        *[(F.sum(n * mean) / F.sum(n)).alias(f"mean_{side}") for side, mean in means.items()],
+        *[F.sqrt(products(side, side) / F.sum(n)).alias(f"std_{side}") for side in means],
+    )
     complete = with_every_label(measured, "pair", range(len(pairs))).fillna(0, ["n"])
     names = [F.lit(list(listed))[F.col("pair")].alias(side) for side, listed in zip("xy", zip(*pairs))]
-    return complete.select(*names, "n", "r")
+    return complete.select("pair", *names, "n", "r", *_SCALES)
+
+
+def pairwise_correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """For each pair of columns ``x`` and ``y``: the ``n`` rows on which both are finite, and their ``r``.
+
+    ``r`` is null if either is constant there.
+    """
+    return pairwise_moments(df, pairs).select("x", "y", "n", "r")
 
 
 def with_correlation_p(correlations: DataFrame) -> DataFrame:

@@ -12,8 +12,10 @@ from tonevol.functions.moments import pearson, sample_std
 from tonevol.functions.numeric import percent
 from tonevol.functions.significance import stars
 from tonevol.operators import distributions
+from tonevol.operators.clustered_errors import clustered_correlations
 from tonevol.operators.correlation import pairwise_correlations, with_correlation_p
 from tonevol.operators.frames import melt, padded, present, union_blocks, with_every_label
+from tonevol.operators.rank_correlation import rank_correlations
 from tonevol.operators.ranking import with_position
 from tonevol.operators.sampling import sample_n
 from tonevol.operators.series import rolling_mean, tag_periods
@@ -144,10 +146,13 @@ def correlation_matrix(panel: DataFrame) -> DataFrame:
     return pairwise_correlations(panel, pairs).toDF("variable_a", "variable_b", "n", "r")
 
 
+def _influence_pairs(panel: DataFrame) -> list[tuple[str, str]]:
+    return list(product(present(panel, INFLUENCES), VOLATILITIES))
+
+
 def volatility_correlations(panel: DataFrame) -> DataFrame:
     """How each sentiment and macro variable correlates with both volatilities, with significance."""
-    pairs = list(product(present(panel, INFLUENCES), VOLATILITIES))
-    return with_correlation_p(pairwise_correlations(panel, pairs)).select(
+    return with_correlation_p(pairwise_correlations(panel, _influence_pairs(panel))).select(
         F.col("x").alias("driver"),
         F.col("y").alias("target"),
         display_name(F.col("x")).alias("driver_label"),
@@ -158,6 +163,24 @@ def volatility_correlations(panel: DataFrame) -> DataFrame:
     )
 
 
+def volatility_rank_correlations(panel: DataFrame) -> DataFrame:
+    """The pairs of ``volatility_correlations`` with Spearman's ``rho``, from a checkpointed panel."""
+    linear = pairwise_correlations(panel, _influence_pairs(panel))
+    ranked = rank_correlations(panel, present(panel, INFLUENCES), VOLATILITIES, KEY)
+    return linear.join(ranked.drop("n"), ["x", "y"], "left").toDF("driver", "target", "n", "r", "rho")
+
+
+def clustered_volatility_correlations(panel: DataFrame) -> DataFrame:
+    """The pairs of ``volatility_correlations`` with errors clustered by ticker and by month.
+
+    Months are about as long as a volatility's window, so neighbouring days, which share most of
+    their window, mostly share a cluster too. The panel should be checkpointed.
+    """
+    tested = clustered_correlations(panel, _influence_pairs(panel), F.col("ticker"), F.trunc("date", "month"))
+    names = {"x": "driver", "y": "target", "n_first": "n_tickers", "n_second": "n_months"}
+    return tested.withColumnsRenamed(names).withColumn("stars", stars(F.col("p")))
+
+
 def correlation_report(correlations: DataFrame) -> DataFrame:
     """``volatility_correlations`` for print: one row per variable, cells such as ``0.412***``."""
     cell = F.when(F.isnotnull("r"), F.format_string("%.3f%s", "r", "stars"))

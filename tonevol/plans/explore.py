@@ -5,7 +5,15 @@ from pyspark.sql import functions as F
 
 from tonevol.columns import NEWS_TONE
 from tonevol.functions.moments import pearson
-from tonevol.operators import autoregression, correlation, distributions, outliers, series, summaries
+from tonevol.operators import (
+    autoregression,
+    correlation,
+    distributions,
+    outliers,
+    recovery,
+    series,
+    summaries,
+)
 from tonevol.operators.frames import melt, padded, present
 from tonevol.operators.summaries import HISTOGRAM_BINS, SCATTER_POINTS, SENTIMENT_MEASURES, SMOOTHING_ROWS
 from tonevol.plans.inputs import cleaned_panel
@@ -102,6 +110,17 @@ def crisis_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
     return outliers.period_distributions(panel, Catalog(spark, data_dir).read("crisis_periods"))
 
 
+def crisis_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each crisis lifts each ticker's realised volatility, and how soon that is back to normal."""
+    periods = Catalog(spark, data_dir).read("crisis_periods")
+    return recovery.recoveries(cleaned_panel(spark, data_dir, []), "volatility_21d", periods)
+
+
+def crisis_recovery_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each crisis, the share of tickers whose volatility is still raised some sessions after its peak."""
+    return recovery.recovery_curves(crisis_recovery(spark, data_dir))
+
+
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlations among twelve market and sentiment variables."""
     return summaries.correlation_matrix(cleaned_panel(spark, data_dir, summaries.CORRELATED))
@@ -112,6 +131,18 @@ def volatility_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.volatility_correlations(cleaned_panel(spark, data_dir, summaries.INFLUENCES))
 
 
+def volatility_rank_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The volatility correlations beside those of the ranks, which a few extreme days cannot sway."""
+    panel = materialize(cleaned_panel(spark, data_dir, summaries.INFLUENCES))
+    return summaries.volatility_rank_correlations(panel)
+
+
+def clustered_volatility_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The volatility correlations, tested without taking the ticker-days for independent."""
+    panel = materialize(cleaned_panel(spark, data_dir, summaries.INFLUENCES))
+    return summaries.clustered_volatility_correlations(panel)
+
+
 def correlation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volatility correlations laid out for print, rounded and with significance marks."""
     return summaries.correlation_report(volatility_correlations(spark, data_dir))
