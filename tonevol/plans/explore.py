@@ -9,6 +9,7 @@ from tonevol.operators import (
     autoregression,
     correlation,
     distributions,
+    drift,
     outliers,
     recovery,
     series,
@@ -56,6 +57,12 @@ def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.box_stats(cleaned_panel(spark, data_dir, summaries.KEY_VARIABLES))
 
 
+def distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each key variable's distribution moves from one year to the next, exactly."""
+    variables = summaries.KEY_VARIABLES
+    return drift.yearly_drift(cleaned_panel(spark, data_dir, variables), variables)
+
+
 def approx_column_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key variables' quartiles and tails from one pass of sketches, for very large panels."""
     variables = summaries.KEY_VARIABLES
@@ -77,6 +84,16 @@ def ticker_volatility_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.volatility_ranking(cleaned_panel(spark, data_dir, []))
 
 
+def yearly_volatility_ranks(spark: SparkSession, data_dir: str, bands: int = drift.BANDS) -> DataFrame:
+    """Each year's tickers ranked by median volatility and cut into bands, the most volatile first."""
+    return drift.yearly_ranks(cleaned_panel(spark, data_dir, []), "volatility_21d", bands)
+
+
+def volatility_rank_migration(spark: SparkSession, data_dir: str, bands: int = drift.BANDS) -> DataFrame:
+    """How many tickers keep or change their band of volatility from one year to the next."""
+    return drift.band_migration(yearly_volatility_ranks(spark, data_dir, bands))
+
+
 def peak_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day of each ticker's highest realised volatility."""
     return summaries.peak_volatility(cleaned_panel(spark, data_dir, []))
