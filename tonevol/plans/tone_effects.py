@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tonevol.columns import CALM, KEY, NEUTRAL_TONE, STRESS
 from tonevol.operators import hypotheses
+from tonevol.operators.contrasts import OVERLAP_SESSIONS, TONE_CONTRASTS, mean_contrasts
 from tonevol.operators.frames import with_every_label
 from tonevol.operators.multiple_testing import control_discovery_rate
 from tonevol.operators.sampling import sample_n
@@ -128,6 +129,16 @@ def group_regime_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return hypotheses.regime_pivot(sentiment_days(spark, data_dir))
 
 
+def group_regime_contrasts(spark: SparkSession, data_dir: str, lags: int = OVERLAP_SESSIONS) -> DataFrame:
+    """Per ticker, which differences between the cells of ``group_regime_pivot`` are more than chance.
+
+    ``amplification`` is how much wider the gap between low and high tone is under stress than in calm
+    markets. Errors allow for links between days up to ``lags`` sessions apart.
+    """
+    days = sentiment_days(spark, data_dir)
+    return mean_contrasts(days, "vol_next", ["sent_group", "regime"], TONE_CONTRASTS, lags)
+
+
 def regime_sample(spark: SparkSession, data_dir: str, size: int = 400) -> DataFrame:
     """A repeatable sample of days from each ticker and regime, for plotting."""
     drawn = sample_n(sentiment_days(spark, data_dir), size, KEY, by=["ticker", "regime"])
