@@ -31,6 +31,10 @@ ROW_COUNTS = {
     "feature_histograms": 0,
     "approx_column_quantiles": 0,
     "ticker_volatility_ranking": 0,
+    "distribution_drift": 0,
+    "yearly_volatility_ranks": 0,
+    "volatility_rank_migration": 0,
+    "group_regime_contrasts": 0,
     "correlation_matrix": 66,
     "volatility_correlations": 14,
     "volatility_rank_correlations": 14,

@@ -31,11 +31,12 @@ def plan_of(spark, tiny_dir, capsys):
         ("sentiment_group_means", 1),
         ("regime_slopes", 1),
         ("regime_sample", 1),
+        ("group_regime_contrasts", 1),
         ("sentiment_lead_lag", 1),
         ("crisis_period_stats", 1),
         ("volatility_episodes", 1),
         ("coverage_gaps", 2),
-    ("crisis_recovery", 2),
+        ("crisis_recovery", 2),
         ("explain_news_tone", 2),
         ("abnormal_returns", 2),
         ("rolling_beta", 2),
