@@ -60,6 +60,14 @@ def test_every_task_of_the_scatter_gets_its_own_share_of_the_rows(spark, monkeyp
     assert parts.blocks.map(lambda block: block[1][0, 0]).glom().collect() == [[40]] * 16
 
 
+def test_products_leave_nothing_cached_on_the_executors(spark):
+    cached = spark.sparkContext._jsc.getPersistentRDDs
+    before = set(cached())
+    rows = embeddings(spark, correlated(50, 3).tolist())
+    assert whiten(rows, fit_whitening(rows)).count() == 50
+    assert set(cached()) <= before
+
+
 def test_odd_vectors_are_dropped_and_flat_directions_are_no_components(spark):
     plane = [[0, 0, 5], [4, 0, 5], [-0.0, 2, 5], [0.0, 2, 5], [4, 2, 5], [4, 2, 5]]
     odd = [None, [], [1, None, 1], [math.nan, 1, 1], [1, 1, -math.inf], [1, 2], [1.0] * 100_000]

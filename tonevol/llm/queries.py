@@ -13,6 +13,7 @@ from tonevol.llm.partitioning import saved
 from tonevol.llm.substring_dedup import remove_repeats
 from tonevol.llm.training import DECISION_THRESHOLD, in_fold, training_sample
 from tonevol.llm.url_filter import ALLOW, BLOCK, judge_urls
+from tonevol.operators.frames import evaluated_once
 from tonevol.runtime import scratch_folder
 from tonevol.sources.catalog import Catalog
 
@@ -175,7 +176,8 @@ def embedding_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
     distinct ones, and ``identity_error`` tells how far their whitened covariance is from the identity.
     """
     point = F.col("embedding")
-    points = read_table(spark, data_dir, "embeddings").withColumn("embedding", F.transform(point, _on_grid))
+    on_grid = evaluated_once(F.transform(point, _on_grid)).alias("embedding")
+    points = read_table(spark, data_dir, "embeddings").select("vec_id", on_grid)
     model = whitening.fit_whitening(points)
     keep = "vec_id", _deviation(point, model).alias("deviation"), vector_digest(point).alias("digest")
     rows = saved(whitening.whiten(points, model, keep))

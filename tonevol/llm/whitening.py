@@ -6,7 +6,7 @@ eigenvectors are found locally. A second product, with the whitening matrix, pro
 MLlib deals a product to tasks by the position of its result blocks in a square grid. A tall, thin
 matrix would thus have its whole scatter computed by one task. So row blocks are spread over several
 block columns, the *lanes*, in layouts that fill the grid evenly. Absent blocks are zero and cost
-nothing.
+nothing. Blocks are stored in MLlib's own column type, so they reach a product without leaving the JVM.
 """
 
 import math
@@ -17,11 +17,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.mllib.linalg import DenseMatrix
+from pyspark.mllib.common import callMLlibFunc
+from pyspark.mllib.linalg import DenseMatrix, MatrixUDT
 from pyspark.mllib.linalg.distributed import BlockMatrix
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, StructType
 
 from tonevol.llm.batches import summed_matrix
 from tonevol.llm.partitioning import numbered, saved
@@ -33,6 +35,9 @@ VALUES_PER_TASK = 2**22
 # The covariance is decomposed on one machine, where it takes 128 MB at this width.
 MAX_WIDTH = 4_096
 
+# Marks a dense matrix in MLlib's column type.
+_DENSE = 1
+
 
 @dataclass(frozen=True)
 class Whitening:
@@ -69,7 +74,9 @@ def _vector() -> Column:
 
 
 def _is_finite(vector: Column) -> Column:
-    return (F.size(vector) > 0) & F.forall(vector, lambda value: F.abs(value) < math.inf)
+    """Whether all values are finite; null if there are none, or if one is null."""
+    is_bounded = (F.array_min(vector) > -math.inf) & (F.array_max(vector) < math.inf)
+    return is_bounded & ~F.array_contains(vector, math.nan)
 
 
 def _as_rows(vectors: pa.Array) -> np.ndarray:
@@ -88,10 +95,17 @@ def _in_runs_of(rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         yield held
 
 
+def _as_block(values: np.ndarray, height: int) -> pa.Array:
+    """Some rows, and zeros below them up to ``height``, as the only value of a matrix column."""
+    padded = np.pad(values, ((0, height - len(values)), (0, 0)))
+    layout = {"type": _DENSE, "numRows": height, "numCols": values.shape[1], "isTransposed": False}
+    return pa.array([{**layout, "values": padded.ravel(order="F")}], to_arrow_type(MatrixUDT()))
+
+
 def _pack(mean: np.ndarray, rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for run in _in_runs_of(rows, batches):
         labels = pa.ListArray.from_arrays([0, len(run)], run["label"])
-        yield pa.record_batch({"labels": labels, "values": [(_as_rows(run["vector"]) - mean).tobytes()]})
+        yield pa.record_batch({"labels": labels, "values": _as_block(_as_rows(run["vector"]) - mean, rows)})
 
 
 def _dense(values: np.ndarray) -> DenseMatrix:
@@ -107,30 +121,26 @@ class RowBlocks:
     def __init__(self, rows: DataFrame, mean: np.ndarray, rows_per_block: int = ROWS_PER_BLOCK) -> None:
         self._shape = rows_per_block, len(mean)
         labels = ArrayType(rows.schema["label"].dataType)
-        schema = StructType().add("labels", labels).add("values", BinaryType())
+        schema = StructType().add("labels", labels).add("values", MatrixUDT())
         self._table = numbered(rows.mapInArrow(partial(_pack, mean, rows_per_block), schema), "block")
         self._count = self._table.count()
         self._context = rows.sparkSession.sparkContext
         needed = self._count * math.prod(self._shape) / VALUES_PER_TASK
         self.lanes = math.ceil(math.sqrt(max(needed, min(self._count, self._context.defaultParallelism), 1)))
-        self._blocks = self._table.select("block", "values").repartition(self.lanes**2).rdd
 
-    def _laid_out(self, stride: int) -> BlockMatrix:
+    def _laid_out(self, table: DataFrame, stride: int) -> BlockMatrix:
         """The matrix whose row blocks move on to the next lane every ``stride`` blocks."""
         (height, width), lanes = self._shape, self.lanes
-
-        def placed(row: Row) -> tuple[tuple[int, int], DenseMatrix]:
-            values = np.frombuffer(row["values"]).reshape(-1, width)
-            padded = np.pad(values, ((0, height - len(values)), (0, 0)))
-            return (row.block, row.block // stride % lanes), _dense(padded)
-
-        matrix = BlockMatrix(self._blocks.map(placed), height, width, self._count * height, lanes * width)
-        # A product reads each factor twice: to list its blocks, and to deal them out.
-        return matrix.cache()
+        blocks = table.select(F.struct("block", F.expr(f"block div {stride} % {lanes}")), "values")
+        # The constructor makes this same call, but only after it has pickled every value of an RDD.
+        size = self._count * height, lanes * width
+        return BlockMatrix(callMLlibFunc("createBlockMatrix", blocks, height, width, *size), height, width)
 
     def partial_scatters(self) -> BlockMatrix:
         """A square of blocks that add up to AᵀA. Each covers the rows that lie in one pair of lanes."""
-        return self._laid_out(1).transpose().multiply(self._laid_out(self.lanes))
+        # A product gets as many tasks as its more finely partitioned factor has.
+        right = self._laid_out(self._table.repartition(self.lanes**2, "block"), self.lanes)
+        return self._laid_out(self._table, 1).transpose().multiply(right)
 
     def scatter(self) -> np.ndarray:
         """AᵀA, for at least one row."""
@@ -141,9 +151,10 @@ class RowBlocks:
         (width, columns), lanes = matrix.shape, self.lanes
         products = []
         if self._count:
-            copies = self._context.range(lanes, numSlices=lanes).map(lambda at: ((at, at), _dense(matrix)))
+            places = self._context.range(lanes, numSlices=lanes**2)
+            copies = places.map(lambda at: ((at, at), _dense(matrix)))
             diagonal = BlockMatrix(copies, width, columns, lanes * width, lanes * columns)
-            blocks = self._laid_out(1).multiply(diagonal).blocks
+            blocks = self._laid_out(self._table, 1).multiply(diagonal).blocks
             products = blocks.map(lambda block: (block[0][0], block[1].toArray().ravel().tolist()))
         results = self._table.sparkSession.createDataFrame(
             products, "block long, results array<double>", verifySchema=False
