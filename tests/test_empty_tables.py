@@ -35,6 +35,7 @@ ROW_COUNTS = {
     "yearly_volatility_ranks": 0,
     "volatility_rank_migration": 0,
     "group_regime_contrasts": 0,
+    "sentiment_smoothing_screen": 0,
     "correlation_matrix": 66,
     "volatility_correlations": 14,
     "volatility_rank_correlations": 14,

@@ -33,6 +33,7 @@ def plan_of(spark, tiny_dir, capsys):
         ("regime_sample", 1),
         ("group_regime_contrasts", 1),
         ("sentiment_lead_lag", 1),
+        ("sentiment_smoothing_screen", 1),
         ("crisis_period_stats", 1),
         ("volatility_episodes", 1),
         ("coverage_gaps", 2),

@@ -13,6 +13,7 @@ from tonevol.operators import (
     outliers,
     recovery,
     series,
+    smoothing,
     summaries,
 )
 from tonevol.operators.frames import melt, padded, present
@@ -109,6 +110,12 @@ def rolling_sentiment_mean(spark: SparkSession, data_dir: str, rows: int = SMOOT
     return summaries.smoothed_tone(cleaned_panel(spark, data_dir, [NEWS_TONE]), rows)
 
 
+def sentiment_smoothing_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker, which trailing mean of news tone best tracks next-day volatility, and if that lasts."""
+    panel = padded(cleaned_panel(spark, data_dir, [NEWS_TONE]), [NEWS_TONE])
+    return smoothing.smoothing_screen(panel, NEWS_TONE, "parkinson_vol")
+
+
 def tag_crisis_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ticker-day's volatility, labelled with the crisis that it falls in."""
     periods = Catalog(spark, data_dir).read("crisis_periods")
