@@ -1,24 +1,32 @@
-"""Gradient-boosted trees for the direction of volatility, on MLlib."""
+"""Gradient-boosted trees for the direction of volatility.
 
+MLlib fits small tables. It keeps objects per row and shuffles for every level of every tree, so
+larger tables go to ``binned_trees``: the same method, with its own bin edges and random draws.
+"""
+
+import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.param import Param, TypeConverters
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonevol.columns import KEY
+from tonevol.operators import binned_trees
 from tonevol.operators.direction import LABEL
 from tonevol.runtime import materialize
 from tonevol.settings import SEED
 
-# Training runs four jobs per tree, so tasks must be neither too small to pay off nor too many. They
-# start at this size and grow slowly with the table, to 240,000 rows each at a billion rows.
-FIRST_TASK_ROWS, TASK_GROWTH = 15_000, 0.75
+# Up to this size, a fit's time goes into starting jobs, and column blocks would save none of it.
+MAX_MLLIB_ROWS = 30_000
+MLLIB_TASK_ROWS = 15_000
 # MLlib boosts the deviance, which is twice the log loss: its gradients and losses are both doubled.
 DEVIANCE_FACTOR = 2
 
@@ -39,6 +47,23 @@ class Boosting:
 STUDY_BOOSTING = Boosting()
 
 
+class BinnedTreesModel(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """A pipeline stage that adds an ensemble's ``probability`` of a rise, and is saved with its trees."""
+
+    def __init__(self, ensemble: binned_trees.Ensemble | None = None) -> None:
+        super().__init__()
+        self.fitted = Param(self, "fitted", "the ensemble as JSON", TypeConverters.toString)
+        self.set(self.fitted, json.dumps(ensemble))
+
+    @property
+    def ensemble(self) -> binned_trees.Ensemble:
+        """The fitted trees."""
+        return binned_trees.Ensemble.from_json(self.getOrDefault(self.fitted))
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.withColumn("probability", binned_trees.probability(self.ensemble))
+
+
 def class_counts() -> list[Column]:
     """Aggregates for the number of rows and the number of rises."""
     return [F.count("*"), F.count_if(F.col(LABEL) == 1)]
@@ -59,9 +84,11 @@ def train_classifier(
     if rises in (0, rows):
         certain = f"SELECT *, {min(rises, 1)}D AS probability FROM __THIS__"
         return PipelineModel([SQLTransformer(statement=certain)])
+    if rows > MAX_MLLIB_ROWS:
+        return PipelineModel([BinnedTreesModel(binned_trees.fit(train, features, settings, rows))])
 
     # Rows are sampled by their place in a partition, so a fixed layout makes the fit repeatable.
-    tasks = math.ceil((rows / FIRST_TASK_ROWS) ** TASK_GROWTH)
+    tasks = math.ceil(rows / MLLIB_TASK_ROWS)
     laid_out = train.repartition(tasks, *KEY).sortWithinPartitions(*KEY)
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     vectors = materialize(assembler.transform(laid_out).select("features", LABEL))
@@ -93,12 +120,17 @@ def predict_direction(model: PipelineModel, df: DataFrame, suffix: str = "") ->
 
 def importances(model: PipelineModel, features: Sequence[str]) -> list[float]:
     """Each feature's share of the improvement that the model's splits achieve."""
+    if isinstance(last := model.stages[-1], BinnedTreesModel):
+        gains = last.ensemble.gains
+        return [gain / (sum(gains) or 1) for gain in gains]
     trees = _trees(model)
     return trees.featureImportances.toArray().tolist() if trees else [0.0] * len(features)
 
 
 def losses_by_tree(model: PipelineModel, df: DataFrame) -> list[float]:
     """The mean log loss on ``df`` after each tree, from a single pass."""
+    if isinstance(last := model.stages[-1], BinnedTreesModel):
+        return binned_trees.losses_by_tree(last.ensemble, df)
     assembler, trees = model.stages
     deviances = trees.evaluateEachIteration(assembler.transform(df))
     return [deviance / DEVIANCE_FACTOR for deviance in deviances]
