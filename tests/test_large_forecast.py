@@ -34,3 +34,11 @@ def test_loss_curves_end_at_the_final_predictions(spark, planted_dir, fits, pred
         assert curve.train_loss.iloc[-1] < curve.train_loss.iloc[0]
         final = brute_force.log_loss(predicted.vol_up, predicted[f"prob_{model.lower()}"])
         assert curve.test_loss.iloc[-1] == pytest.approx(final)
+
+
+def test_every_held_out_row_is_predicted(planted_dir, predicted):
+    table = to_pandas(defined("direction_features", planted_dir))
+    assert list(predicted.split) == list(table.split[table.split == "test"])
+    assert (predicted.pred_b == (predicted.prob_b > 0.5)).all()
+    auc_a, auc_b = aucs(predicted)
+    assert 0.7 < auc_a < auc_b - 0.05
