@@ -4,6 +4,7 @@ import pytest
 
 from tests import brute_force
 from tests.support import FEW_TREES, defined, to_pandas
+from tonevol.columns import FEATURES, NEWS_TONE
 from tonevol.operators import boosting
 from tonevol.plans import prediction
 
@@ -42,3 +43,10 @@ def test_every_held_out_row_is_predicted(planted_dir, predicted):
     assert (predicted.pred_b == (predicted.prob_b > 0.5)).all()
     auc_a, auc_b = aucs(predicted)
     assert 0.7 < auc_a < auc_b - 0.05
+
+
+def test_tone_is_the_most_important_sentiment_feature(spark, planted_dir, fits):
+    ranked = to_pandas(prediction.feature_importance(spark, planted_dir, **fits).orderBy("position"))
+    assert sorted(ranked.feature) == sorted(FEATURES)
+    assert ranked.importance.sum() == pytest.approx(1)
+    assert ranked.feature[ranked.is_sentiment].iloc[0] == NEWS_TONE
