@@ -50,3 +50,10 @@ def test_tone_is_the_most_important_sentiment_feature(spark, planted_dir, fits):
     assert sorted(ranked.feature) == sorted(FEATURES)
     assert ranked.importance.sum() == pytest.approx(1)
     assert ranked.feature[ranked.is_sentiment].iloc[0] == NEWS_TONE
+
+
+def test_regimes_share_the_predictions_of_one_fit(spark, planted_dir, fits, predicted):
+    stress, calm = prediction.model_auc_by_regime(spark, planted_dir, **fits).orderBy("regime").collect()
+    is_stress = predicted.vix > predicted.vix.median()
+    assert [stress.auc_a, stress.auc_b] == pytest.approx(aucs(predicted[is_stress]))
+    assert [calm.auc_a, calm.auc_b] == pytest.approx(aucs(predicted[~is_stress]))
