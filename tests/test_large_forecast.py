@@ -1,5 +1,6 @@
 """The jobs on the direction models keep their promises when those are trained in column blocks."""
 
+import numpy as np
 import pytest
 
 from tests import brute_force
@@ -57,3 +58,10 @@ def test_regimes_share_the_predictions_of_one_fit(spark, planted_dir, fits, pred
     is_stress = predicted.vix > predicted.vix.median()
     assert [stress.auc_a, stress.auc_b] == pytest.approx(aucs(predicted[is_stress]))
     assert [calm.auc_a, calm.auc_b] == pytest.approx(aucs(predicted[~is_stress]))
+
+
+def test_roc_curves_have_a_point_for_every_probability(spark, planted_dir, fits, predicted):
+    curves = to_pandas(prediction.model_roc_curves(spark, planted_dir, **fits).orderBy("point_no"))
+    for (model, curve), auc in zip(curves.groupby("model"), aucs(predicted), strict=True):
+        assert list(curve.threshold[1:]) == sorted(set(predicted[f"prob_{model.lower()}"]), reverse=True)
+        assert np.trapezoid(curve.tpr, curve.fpr) == pytest.approx(auc)
