@@ -65,3 +65,9 @@ def test_roc_curves_have_a_point_for_every_probability(spark, planted_dir, fits,
     for (model, curve), auc in zip(curves.groupby("model"), aucs(predicted), strict=True):
         assert list(curve.threshold[1:]) == sorted(set(predicted[f"prob_{model.lower()}"]), reverse=True)
         assert np.trapezoid(curve.tpr, curve.fpr) == pytest.approx(auc)
+
+
+def test_the_comparison_agrees_with_the_predictions(spark, planted_dir, fits, predicted, tmp_path):
+    result = prediction.sentiment_predictive_value(spark, planted_dir, tmp_path, **fits).first()
+    assert [result.auc_a, result.auc_b] == pytest.approx(aucs(predicted))
+    assert 0 < result.ci_low < result.auc_gain < result.ci_high
