@@ -4,10 +4,10 @@ import numpy as np
 import pytest
 
 from tests import brute_force
-from tests.support import FEW_TREES, defined, to_pandas
+from tests.support import FEW_TREES, copy_without, defined, store, to_pandas
 from tonevol.columns import FEATURES, NEWS_TONE
 from tonevol.operators import boosting
-from tonevol.plans import prediction
+from tonevol.plans import prediction, study
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +46,15 @@ def test_every_held_out_row_is_predicted(planted_dir, predicted):
     assert 0.7 < auc_a < auc_b - 0.05
 
 
+def test_a_release_shows_one_gain_in_all_its_tables(spark, planted_dir, fits, predicted, tmp_path):
+    inbox = copy_without(planted_dir, tmp_path)
+    store(inbox, "crisis_periods", [])
+    index = to_pandas(study.publish_study_report(spark, inbox, tmp_path / "release", **fits))
+    auc_a, auc_b = aucs(predicted)
+    assert len(index) == 29
+    assert list(index.auc_gain.dropna()) == pytest.approx([auc_b - auc_a] * 3, abs=1e-9)
+
+
 def test_tone_is_the_most_important_sentiment_feature(spark, planted_dir, fits):
     ranked = to_pandas(prediction.feature_importance(spark, planted_dir, **fits).orderBy("position"))
     assert sorted(ranked.feature) == sorted(FEATURES)
