@@ -61,6 +61,12 @@ def test_the_summary_judges_the_same_models(spark, planted_dir, fits, predicted,
     assert [third.auc_a, third.auc_b] == pytest.approx(aucs(predicted))
 
 
+def test_the_study_trains_on_the_panel_that_it_built(spark, tiny_dir, fits, tmp_path):
+    (third,) = study.study_from_raw_sources(spark, tiny_dir, tmp_path, **fits).orderBy("hypothesis").tail(1)
+    delivered = to_pandas(spark.read.parquet(f"{tmp_path}/direction_predictions.parquet"))
+    assert [third.n, third.auc_a, third.auc_b] == pytest.approx([len(delivered), *aucs(delivered)])
+
+
 def test_tone_is_the_most_important_sentiment_feature(spark, planted_dir, fits):
     ranked = to_pandas(prediction.feature_importance(spark, planted_dir, **fits).orderBy("position"))
     assert sorted(ranked.feature) == sorted(FEATURES)
