@@ -1,6 +1,7 @@
 """The jobs on the direction models keep their promises when those are trained in column blocks."""
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tests import brute_force
@@ -8,6 +9,7 @@ from tests.support import FEW_TREES, copy_without, defined, store, to_pandas
 from tonevol.columns import FEATURES, NEWS_TONE
 from tonevol.operators import boosting
 from tonevol.plans import prediction, study
+from tonevol.streaming import jobs
 
 
 @pytest.fixture(scope="module")
@@ -92,3 +94,16 @@ def test_the_comparison_agrees_with_the_predictions(spark, planted_dir, fits, pr
     result = prediction.sentiment_predictive_value(spark, planted_dir, tmp_path, **fits).first()
     assert [result.auc_a, result.auc_b] == pytest.approx(aucs(predicted))
     assert 0 < result.ci_low < result.auc_gain < result.ci_high
+
+
+def test_a_resumed_stream_scores_with_the_saved_model(spark, planted_dir, fits, predicted, tmp_path):
+    inbox, output = tmp_path / "inbox", tmp_path / "output"
+    rows = pq.read_table(f"{planted_dir}/saved_panel.parquet").to_pylist()
+    store(inbox, "saved_panel", rows)
+    first = jobs.stream_direction_scores(spark, inbox, output, **fits).count()
+    store(inbox, "saved_panel", [{**row, "row_id": -1 - row["row_id"]} for row in rows])
+    scores = to_pandas(jobs.stream_direction_scores(spark, inbox, output))
+    paired = scores.merge(to_pandas(defined("finite_panel", inbox))).merge(predicted, on=list(FEATURES))
+    assert len(scores) == scores.row_id.nunique() == 2 * first
+    assert (paired.row_id < 0).any()
+    assert (paired.prob == paired.prob_b).all()
