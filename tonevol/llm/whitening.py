@@ -112,6 +112,19 @@ def _dense(values: np.ndarray) -> DenseMatrix:
     return DenseMatrix(*values.shape, values.ravel(order="F"))
 
 
+def _product(left: BlockMatrix, right: BlockMatrix) -> BlockMatrix:
+    """Multiply, and free the lists of blocks that MLlib caches for both factors to plan the product."""
+    product = left.multiply(right)
+    factors = [matrix._java_matrix_wrapper._java_model.blocks() for matrix in (left, right)]
+    ids = {blocks.id() for blocks in factors}
+    cached = factors[0].context().getPersistentRDDs().valuesIterator()
+    while cached.hasNext():
+        rdd = cached.next()
+        if rdd.dependencies().nonEmpty() and rdd.dependencies().head().rdd().id() in ids:
+            rdd.unpersist(False)
+    return product
+
+
 class RowBlocks:
     """A table's centred ``vector`` values as numbered blocks of rows, with the ``label`` of each row.
 
@@ -140,7 +153,7 @@ class RowBlocks:
         """A square of blocks that add up to AᵀA. Each covers the rows that lie in one pair of lanes."""
         # A product gets as many tasks as its more finely partitioned factor has.
         right = self._laid_out(self._table.repartition(self.lanes**2, "block"), self.lanes)
-        return self._laid_out(self._table, 1).transpose().multiply(right)
+        return _product(self._laid_out(self._table, 1).transpose(), right)
 
     def scatter(self) -> np.ndarray:
         """AᵀA, for at least one row."""
@@ -154,7 +167,7 @@ class RowBlocks:
             places = self._context.range(lanes, numSlices=lanes**2)
             copies = places.map(lambda at: ((at, at), _dense(matrix)))
             diagonal = BlockMatrix(copies, width, columns, lanes * width, lanes * columns)
-            blocks = self._laid_out(self._table, 1).multiply(diagonal).blocks
+            blocks = _product(self._laid_out(self._table, 1), diagonal).blocks
             products = blocks.map(lambda block: (block[0][0], block[1].toArray().ravel().tolist()))
         results = self._table.sparkSession.createDataFrame(
             products, "block long, results array<double>", verifySchema=False
