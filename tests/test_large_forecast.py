@@ -69,6 +69,15 @@ def test_the_study_trains_on_the_panel_that_it_built(spark, tiny_dir, fits, tmp_
     assert [third.n, third.auc_a, third.auc_b] == pytest.approx([len(delivered), *aucs(delivered)])
 
 
+def test_folds_that_train_side_by_side_each_find_the_effect(spark, planted_dir, fits):
+    folds = prediction.walk_forward_validation(spark, planted_dir, (2023, 2024), **fits).collect()
+    years = [date.year for date in to_pandas(defined("direction_features", planted_dir)).date]
+    assert len(folds) == 2
+    for fold in folds:
+        assert fold.n_train == sum(year < fold.test_year for year in years)
+        assert fold.auc_b > fold.auc_a > 0.5
+
+
 def test_tone_is_the_most_important_sentiment_feature(spark, planted_dir, fits):
     ranked = to_pandas(prediction.feature_importance(spark, planted_dir, **fits).orderBy("position"))
     assert sorted(ranked.feature) == sorted(FEATURES)
