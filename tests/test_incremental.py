@@ -8,9 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, day, defined, fail_once, frame
+from tonevol.columns import PANEL
+from tonevol.operators.panel import MARKET_COLUMNS
 from tonevol.operators.prices import price_features
 from tonevol.plans.incremental import PriceTable, RestatedBars, StoredPanel
 from tonevol.plans.inputs import RawFeeds, raw_feeds
+from tonevol.settings import STUDY_PERIOD, Period
+from tonevol.sources import catalog
 from tonevol.sources.catalog import ArrivalWindow
 from tonevol.sources.stored_tables import KeyedTable
 
@@ -147,3 +151,39 @@ def test_the_stored_panel_ignores_order_repeats_and_stops(spark, odd_dir, tmp_pa
     panel.merge("../early", early)
     assert files(tmp_path / "panel") == written
     assert_same_rows(panel.read(), defined("build_panel", odd_dir))
+
+
+def test_a_merge_stages_prices_alone_and_recovers_whole_rows(spark, odd_dir, tmp_path, monkeypatch):
+    panel = StoredPanel(spark, tmp_path)
+    panel.merge("early", RawFeeds(ArrivalWindow(spark, odd_dir, None, CUT)))
+    fail_once(monkeypatch, PriceTable, "_apply")
+    with pytest.raises(InterruptedError):
+        panel.merge("late", RawFeeds(ArrivalWindow(spark, odd_dir, CUT, None)))
+    staged = {name for file in files(tmp_path / "panel/staging") for name in pq.read_schema(file).names}
+    assert "close" in staged and staged.isdisjoint(MARKET_COLUMNS)
+    assert_same_rows(StoredPanel(spark, tmp_path).read(), defined("build_panel", odd_dir))
+    assert all(set(PANEL) < set(pq.read_schema(file).names) for file in files(tmp_path / "panel/rows"))
+
+
+def test_a_merge_over_a_shorter_period_leaves_earlier_days_alone(spark, tiny_dir, tmp_path):
+    panel, start = StoredPanel(spark, tmp_path), date(2020, 7, 10)
+    panel.merge("early", RawFeeds(ArrivalWindow(spark, tiny_dir, None, start)))
+    earlier = panel.read().where(F.col("date") < start).toArrow()
+    july = files(tmp_path / "panel/rows/month=202007")
+    shorter = Period(start, STUDY_PERIOD.end)
+    panel.merge("late", RawFeeds(ArrivalWindow(spark, tiny_dir, start, None), shorter))
+    assert july and not any(file.exists() for file in july)
+    assert_same_rows(panel.read().where(F.col("date") < start), earlier)
+
+
+def test_a_delivery_that_lies_in_one_file_is_dealt_to_all_cores(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(catalog, "SPREAD_BYTES_PER_CORE", 1)
+    fetched_at = "timestamp(if(id < 1000, '2020-06-01', '2022-06-01')) AS fetched_at"
+    pages = spark.range(8_000, numPartitions=8).selectExpr("id AS page_id", fetched_at)
+    pages.write.parquet(f"{tmp_path}/news_pages.parquet")
+    early, late = ArrivalWindow(spark, tmp_path, None, CUT), ArrivalWindow(spark, tmp_path, CUT, None)
+    dealt = early.spread("news_pages", early.read("news_pages")).select(F.spark_partition_id().alias("task"))
+    sizes = [size for _, size in dealt.groupBy("task").count().collect()]
+    assert (len(sizes), sum(sizes)) == (spark.sparkContext.defaultParallelism, 1_000)
+    bulk = late.read("news_pages")
+    assert late.spread("news_pages", bulk) is bulk

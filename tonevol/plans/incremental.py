@@ -3,7 +3,7 @@
 Every merge can be repeated, whether it finished or was stopped midway, with the same result.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date
 from functools import partial
 from itertools import pairwise
@@ -37,8 +37,8 @@ TRADING_DAYS_TABLE = {"ticker": "string", "date": "date", "days": "bigint"}
 class PriceTable(KeyedTable):
     """Stored rows with price features, and a small table of each ticker's trading days per month."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: Mapping[str, str] = PRICE_TABLE) -> None:
-        super().__init__(spark, folder, schema, KEY)
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder, PRICE_TABLE, KEY)
         self._days = KeyedTable(spark, f"{folder}/trading_days", TRADING_DAYS_TABLE, KEY)
 
     def receive(self, bars: DataFrame) -> DataFrame:
@@ -61,6 +61,33 @@ class PriceTable(KeyedTable):
         return self.read(months_of(prices.months_in_reach(months))).where(in_range)
 
 
+class PanelTable(PriceTable):
+    """Price rows that are stored with all other columns of the panel.
+
+    Most of those are the same for every ticker of a day. So an upsert caches, shuffles and stages
+    the price columns alone, and the rest is attached as the rows are written to the table.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, days_folder: str) -> None:
+        super().__init__(spark, folder)
+        self._whole_rows = KeyedTable(spark, folder, PANEL, KEY)
+        self._market = days_folder
+
+    def read_panel(self) -> DataFrame:
+        """The stored rows with the panel's columns."""
+        self._finish_interrupted_write()
+        return self._whole_rows.read()
+
+    def use_days(self, days: DataFrame) -> None:
+        """Save the market-wide columns that rows are written with from now on."""
+        self._finish_interrupted_write()
+        days.write.parquet(self._market, "overwrite")
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        panel = assemble_panel(rows, self._spark.read.parquet(self._market))
+        super()._write(panel.sortWithinPartitions("month", *KEY), mode)
+
+
 class MarketLedger:
     """The daily figures of everything delivered so far, from which the market-wide columns follow.
 
@@ -119,13 +146,13 @@ class StoredPanel:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
-        self._table = PriceTable(spark, f"{folder}/panel", PANEL | PRICE_TABLE)
+        self._table = PanelTable(spark, f"{folder}/panel", f"{folder}/market_days")
         self._ledger = MarketLedger(spark, f"{folder}/ledger")
         self._applied_days = Location(spark, f"{folder}/applied_days")
 
     def read(self) -> DataFrame:
         """The panel as it stands."""
-        return self._table.read().drop("bar_id")
+        return self._table.read_panel()
 
     def merge(self, delivery: str, feeds: RawFeeds) -> None:
         """Merge a delivery of any of the tables. Its name identifies it: texts count once per name."""
@@ -135,23 +162,30 @@ class StoredPanel:
         }
         days, repriced = concurrently(self._spark, halves).values()
         outdated = self._outdated_rows(days).join(repriced, list(KEY), "left_anti")
-        changed = repriced.unionByName(outdated.select(*PRICE_TABLE))
-        self._table.upsert(assemble_panel(changed, days))
+        self._table.use_days(days)
+        self._table.upsert(repriced.unionByName(outdated))
         days.write.parquet(self._applied_days.path, "overwrite")
 
     def _current_days(self, delivery: str, feeds: RawFeeds) -> DataFrame:
         self._ledger.record(delivery, feeds)
-        return materialize(self._ledger.days(feeds.period, feeds.options.max_fill_days))
+        days = self._ledger.days(feeds.period, feeds.options.max_fill_days)
+        if self._applied_days.exists():
+            # Days that were merged under another period keep their values.
+            days = days.unionByName(self._last_applied(days).where(~feeds.period.on_calendar()))
+        return materialize(days)
+
+    def _last_applied(self, days: DataFrame) -> DataFrame:
+        return self._spark.read.schema(days.schema).parquet(self._applied_days.path)
 
     def _repriced_rows(self, feeds: RawFeeds) -> DataFrame:
         if not feeds.available("price_bars"):
-            return self._table.read(months=[]).select(*PRICE_TABLE)
+            return self._table.read(months=[])
         return materialize(self._table.receive(feeds.bars()))
 
     def _outdated_rows(self, days: DataFrame) -> DataFrame:
         """The stored rows of the days whose market-wide values changed since the last finished merge."""
         if self._applied_days.exists():
-            days = days.subtract(self._spark.read.schema(days.schema).parquet(self._applied_days.path))
+            days = days.subtract(self._last_applied(days))
         dates = days.select("date")
         return self._table.read(months_of(dates)).join(F.broadcast(dates), "date", "left_semi")
 

@@ -11,6 +11,8 @@ from tonevol.sources.storage import Location
 
 # Below this many stored bytes per core, a table has too few row groups to keep the cores busy.
 SPREAD_BYTES_PER_CORE = 16 * 1024 * 1024
+# What one task of a scan reads at most, by Spark's default.
+SPLIT_BYTES = 128 * 1024 * 1024
 
 
 class Catalog:
@@ -95,6 +97,18 @@ class ArrivalWindow(Catalog):
     def read_as_stored(self, name: str) -> DataFrame:
         return self._arrived(super().read_as_stored(name))
 
+    def spread(self, name: str, rows: DataFrame) -> DataFrame:
+        """Also deal out a minor part of a large table, unless it fills a split for every core.
+
+        Rows fetched together tend to be stored together, where few tasks of the scan would find them.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        if self.is_smaller_than(name, cores * SPREAD_BYTES_PER_CORE):
+            return super().spread(name, rows)
+        share = rows.count() / max(super().read_as_stored(name).count(), 1)
+        is_minor = 0 < share < 0.5 and self.is_smaller_than(name, int(cores * SPLIT_BYTES / share))
+        return rows.repartition(cores) if is_minor else rows
+
     def _arrived(self, table: DataFrame) -> DataFrame:
         if "fetched_at" in table.columns and self.start:
             table = table.where(F.col("fetched_at") >= datetime.combine(self.start, time(), UTC))
