@@ -60,9 +60,10 @@ def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Give every row a ``shard`` and a ``slot``, in place of any columns of those names.
 
     Slots follow the order of the input, stored or not, so each shard keeps the curriculum and no two
-    rows tie. Repeated rows and copies of a text share a shard, and a long text is never split.
+    rows tie. Repeated rows and copies of a text share a shard, and so do most of the lightly edited
+    versions that near-duplicate removal leaves. A long text is never split.
     """
-    links, size = sharding.links_between_copies(docs), sharding.stored_size(F.col("text"))
+    links, size = sharding.links_between_similar_texts(docs), sharding.stored_size(F.col("text"))
     sharded = sharding.shard_documents(docs.drop("shard", "slot"), links, SHARDS, size, keep_order=True)
     return sharded.select("document.*", "shard", "slot")
 

@@ -100,5 +100,19 @@ def test_sharding_gives_every_odd_row_a_place_of_its_own(spark, odd_corpus, odd_
     assert list(places.slot) == list(places.groupby("shard").cumcount())
 
 
+def test_edited_versions_that_outlive_near_dedup_share_a_shard(spark, odd_corpus):
+    # Made-up texts of 100 words, in pairs whose last three words differ.
+    word = "concat('w', id div 2, '-', n, if(n > 97, string(id % 2), ''))"
+    text = f"array_join(transform(sequence(1, 100), n -> {word}), ' ') AS text"
+    docs = spark.range(600).selectExpr("id AS doc_id", text)
+    kept = saved(corpus_pipeline.drop_near_duplicates(spark, docs, odd_corpus))
+    sharded = to_pandas(corpus_pipeline.assign_shards(spark, kept, odd_corpus))
+    pairs = sharded.groupby(sharded.doc_id // 2).shard.agg(["size", "nunique"]).query("size == 2")
+    assert len(pairs) > 200
+    assert (pairs["nunique"] == 1).mean() > 0.8
+    loads = sharded.text.str.len().groupby(sharded.shard).sum()
+    assert list(loads) == pytest.approx([loads.mean()] * 8, rel=0.05)
+
+
 def test_no_documents_give_no_shards(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).isEmpty()

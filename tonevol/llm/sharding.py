@@ -20,11 +20,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonevol.llm.partitioning import Workspace, addressed, hash_slice, ranked, running_sum, salted_join, saved
+from tonevol.operators.frames import evaluated_once
 
 logger = logging.getLogger(__name__)
 
 SLACK = 0.02
 MAX_ITERATIONS = 30
+SHINGLE_WORDS = 5
 # The share of a shard beyond which the many rows of one id no longer move as one document.
 CROWDED_SHARE = 0.5
 # Slots that follow the stored order are numbered in slices of this many rows of a file.
@@ -52,14 +54,35 @@ def stored_size(text: Column) -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 1
 
 
-def links_between_copies(documents: DataFrame) -> DataFrame:
-    """Link each document to the one with the smallest id among those with its text; null is empty."""
-    digest = F.unhex(F.sha2(F.coalesce(F.col("text").cast("string"), F.lit("")), 256)).alias("digest")
-    digests = saved(documents.select(F.col("doc_id").cast("long"), digest))
+def _text() -> Column:
+    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+
+
+def _links_by_digest(documents: DataFrame, digest: Column) -> DataFrame:
+    digests = saved(documents.select(F.col("doc_id").cast("long"), digest.alias("digest")))
     groups = digests.groupBy("digest").agg(F.min("doc_id").alias("neighbour"), F.count("*").alias("copies"))
     return salted_join(digests, groups.where("copies > 1"), "digest", "doc_id").select("doc_id", "neighbour")
 
 
+def links_between_copies(documents: DataFrame) -> DataFrame:
+    """Link each document to the one with the smallest id among those with its text; null is empty."""
+    return _links_by_digest(documents, F.unhex(F.sha2(_text(), 256)))
+
+
+def links_between_similar_texts(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """Link each document to the one with the smallest id among those with its min-hash sketch.
+
+    The sketch is the lowest and the highest hash of a whole text's word shingles. Copies always share
+    it, and other texts with a chance of about their Jaccard similarity squared (Broder, 1997). A text
+    shorter than a shingle is its own only shingle; null is empty.
+    """
+    words = documents.select("doc_id", evaluated_once(F.split(_text(), r"\s+")).alias("words"))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - shingle_words + 1, F.lit(1)))
+    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice("words", start, shingle_words)))
+    hashed = words.select("doc_id", evaluated_once(hashes).alias("hashes"))
+    return _links_by_digest(hashed, F.xxhash64(F.array_min("hashes"), F.array_max("hashes")))
+
+
 def _queued(nodes: DataFrame, *by: str) -> DataFrame:
     """Line each group's nodes up by their hashes, and add the size up to each one's ``middle``."""
     draw = F.xxhash64("doc_id")
