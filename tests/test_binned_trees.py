@@ -89,3 +89,9 @@ def test_constant_features_give_the_share_of_rises(rows):
     assert boosting.importances(model, ["vix"]) == [0]
     (only,) = set(probabilities(model, flat))
     assert only == pytest.approx(rows.agg(F.avg("vol_up")).first()[0], abs=0.01)
+
+
+def test_models_grown_together_equal_those_grown_alone(rows):
+    feature_sets = [["volume_change", "vix"], NAMES]
+    alone = [binned_trees.fit(rows, features, FEW_TREES, SIZE) for features in feature_sets]
+    assert binned_trees.fit_together(rows, feature_sets, FEW_TREES, SIZE) == alone

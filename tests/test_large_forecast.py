@@ -7,10 +7,12 @@ import pytest
 from tests import brute_force
 from tests.support import FEW_TREES, copy_without, defined, store, to_pandas
 from tonevol.columns import FEATURES, NEWS_TONE
-from tonevol.operators import boosting
+from tonevol.operators import binned_trees, boosting
 from tonevol.plans import prediction, study
 from tonevol.streaming import jobs
 
+ONE_TREE = boosting.Boosting(trees=1)
+
 
 @pytest.fixture(scope="module")
 def fits(tmp_path_factory):
@@ -27,6 +29,20 @@ def predicted(spark, planted_dir, fits):
     return rows.merge(to_pandas(defined("direction_features", planted_dir)), how="left")
 
 
+@pytest.fixture
+def passes(monkeypatch):
+    """Gains an entry for every pass over the blocks of training rows, however few those are."""
+    made, histograms = [], binned_trees._TrainingRows.histograms
+
+    def counted(*arguments):
+        made.append(arguments)
+        return histograms(*arguments)
+
+    monkeypatch.setattr(boosting, "MAX_MLLIB_ROWS", 0)
+    monkeypatch.setattr(binned_trees._TrainingRows, "histograms", counted)
+    return made
+
+
 def aucs(rows):
     return [brute_force.auc(rows.vol_up, rows[name]) for name in ("prob_a", "prob_b")]
 
@@ -116,3 +132,8 @@ def test_a_resumed_stream_scores_with_the_saved_model(spark, planted_dir, fits,
     assert len(scores) == scores.row_id.nunique() == 2 * first
     assert (paired.row_id < 0).any()
     assert (paired.prob == paired.prob_b).all()
+
+
+def test_both_models_of_a_fold_share_their_passes(spark, planted_dir, passes, tmp_path):
+    prediction.walk_forward_validation(spark, planted_dir, (2023, 2024), ONE_TREE, tmp_path)
+    assert len(passes) == 2 * ONE_TREE.depth

@@ -3,22 +3,25 @@
 The executors hold every row, at a byte per feature. For each level of a tree, one job without a
 shuffle adds up the rows' residuals by node, feature and bin, and the driver picks the splits from
 these histograms. Rows are drawn by a hash of their key and residuals are added as whole numbers,
-so a model does not depend on how its rows are ordered or partitioned.
+so a model does not depend on how its rows are ordered or partitioned. Models of the same rows grow
+in step, and share the blocks and the jobs.
 """
 
+import gc
 import json
 import math
 import pickle
 import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import closing
 from functools import partial
+from itertools import islice
 from typing import TYPE_CHECKING, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel, cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tonevol.columns import KEY
@@ -40,18 +43,23 @@ MIN_TASK_ROWS, MAX_TASK_ROWS = 500_000, 5_000_000
 # The cached log odds catch up with the trees this often, and are checkpointed after a multiple of that.
 TREES_PER_UPDATE, TREES_PER_CHECKPOINT = 5, 50
 # A row weighs ROW_TICKS plus its residual in ticks. Over a block, one double holds both sums exactly.
-BLOCK_ROWS, TICKS_PER_UNIT, ROW_TICKS = 2**15, 2**20, 2**37
+BLOCK_ROWS, TICKS_PER_UNIT, ROW_TICKS = 64_000, 2**20, 2**37
+# Every level waits for the fullest task, so rows are dealt out in pieces much smaller than a block.
+PIECE_ROWS = 2_000
+# Loading NumPy, pandas or Arrow leaves a worker with more objects than this, and a task with far fewer.
+MAX_SCANNED_OBJECTS = 5_000
 # The log loss curves by at most this, so a mean residual divided by it never overshoots.
 MAX_CURVATURE = 0.25
 # As in MLlib, which fits its first tree to targets of half the size.
 FIRST_TREE_GAIN = 0.25
 HASH_RANGE = 2**32
 
-# Some rows' ``bins``, as a line per feature, and their ``labels``, key ``hashes`` and log ``odds``.
+# Some rows' ``bins``, as a line per feature, their ``labels``, key ``hashes`` and each model's log ``odds``.
 Block = dict[str, np.ndarray]
 # For each level and each of its nodes, the feature that it tests and the last bin that goes left.
 Levels = list[list[tuple[int, int]]]
 NO_SPLIT = (0, BINS - 1)
+Lines = Sequence[np.ndarray] | np.ndarray
 
 
 class Tree(NamedTuple):
@@ -76,6 +84,11 @@ class Ensemble(NamedTuple):
         return Ensemble(*figures, [Tree(*tree) for tree in trees])
 
 
+# A model's lines of bins, its recent trees, the levels of its next tree and the nodes wanted below them.
+# Plain tuples, as a class would be pickled with each job and rebuilt in each task.
+_Request = tuple[list[int], list[tuple[Levels, list[float]]], Levels, list[int]]
+
+
 def _edges(values: np.ndarray) -> list[float]:
     """Points between neighbouring values that cut them into bins of about equal size."""
     distinct, counts = np.unique(values, return_counts=True)
@@ -93,21 +106,27 @@ def _binned(columns: Iterable[pa.Array | pa.ChunkedArray], edges: list[list[floa
     return np.array([np.searchsorted(*pair) for pair in zip(edges, values, strict=True)], np.uint8)
 
 
-def _nodes(levels: Levels, bins: np.ndarray) -> np.ndarray:
-    """The node that each row reaches below these levels, counted from the left."""
-    nodes = np.zeros(bins.shape[1], np.min_scalar_type(2 ** len(levels)))
-    for splits in levels:
-        goes_right = np.zeros(len(nodes), bool)
-        for node, (feature, cut) in enumerate(splits):
-            goes_right |= (nodes == node) & (bins[feature] > cut)
-        nodes += nodes + goes_right.view(np.uint8)
-    return nodes
-
-
-def _added(odds: np.ndarray, trees: Iterable[Tree], bins: np.ndarray) -> np.ndarray:
+def _nodes(levels: Levels, bins: Lines, level: int = 0, node: int = 0) -> np.ndarray:
+    """The node that each row reaches below these levels, counted from the left, if it starts at ``node``."""
+    if level == len(levels):
+        return np.min_scalar_type(2**level).type(node)
+    feature, cut = levels[level][node]
+    goes_right = (bins[feature] > cut).view(np.uint8)
+    left = _nodes(levels, bins, level + 1, 2 * node)
+    if level + 1 == len(levels):
+        return left + goes_right
+    # Choosing by arithmetic is many times faster than ``np.where``, which branches for every row.
+    reached = _nodes(levels, bins, level + 1, 2 * node + 1)
+    reached -= left
+    reached *= goes_right
+    reached += left
+    return reached
+
+
+def _added(odds: np.ndarray, trees: Iterable[Tree], bins: Lines) -> np.ndarray:
     """The log odds after further trees."""
     for levels, leaves in trees:
-        odds = odds + np.array(leaves, odds.dtype).take(_nodes(levels, bins))
+        odds = odds + np.array(leaves, odds.dtype).take(_nodes(levels, bins), mode="wrap")
     return odds
 
 
@@ -131,36 +150,50 @@ def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 def _pack(edges: list[list[float]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in _in_blocks(batches):
         hashes, labels, *columns = rows.columns
-        block = {
-            "bins": _binned(columns, edges),
-            "labels": labels.to_numpy().astype(np.uint8),
-            "hashes": hashes.to_numpy().astype(np.uint32),
-            "odds": np.zeros(len(rows), np.float32),
-        }
-        yield pa.record_batch({"block": [pickle.dumps(block)]})
-
-
-def _updated(trees: Sequence[Tree], block: Block) -> Block:
-    return {**block, "odds": _added(block["odds"], trees, block["bins"])}
-
-
-def _histograms(
-    recent: Sequence[Tree], draw: Sequence[int], levels: Levels, wanted: Sequence[int], block: Block
-) -> np.ndarray:
-    """The drawn rows' count and residual ticks, by node, feature and bin, in one ``wanted`` node per parent."""
-    factor, offset, highest = draw
-    nodes = _nodes(levels, block["bins"])
-    is_drawn = block["hashes"] * factor + offset <= highest
-    rows = np.flatnonzero(is_drawn & np.any([nodes == node for node in wanted], axis=0))
-    bins = block["bins"].take(rows, axis=1)
-    odds = _added(block["odds"].take(rows), recent, bins)
-    residuals = block["labels"].take(rows) - _probability(odds)
-    weights = np.rint(residuals * TICKS_PER_UNIT).astype(float) + ROW_TICKS
-
-    # Features are counted two at a time, in a grid whose margins are their histograms.
+        bins = _binned(columns, edges)
+        parts = bins, labels.to_numpy().astype(np.uint8), hashes.to_numpy().astype(np.uint32)
+        cuts = range(PIECE_ROWS, len(rows), PIECE_ROWS)
+        pieces = zip(*(np.split(part, cuts, axis=-1) for part in parts))
+        yield pa.record_batch({"piece": [pickle.dumps(piece) for piece in pieces]})
+
+
+def _joined(models: int, rows: Iterator[Row]) -> Iterator[Block]:
+    """A task's pieces as blocks, with even odds for each model."""
+    pieces = (pickle.loads(row.piece) for row in rows)
+    while some := list(islice(pieces, BLOCK_ROWS // PIECE_ROWS)):
+        bins, labels, hashes = (np.concatenate(parts, axis=-1) for parts in zip(*some))
+        odds = np.zeros((models, len(labels)), np.float32)
+        yield {"bins": bins, "labels": labels, "hashes": hashes, "odds": odds}
+
+
+def _updated(requests: Sequence[_Request], block: Block) -> Block:
+    odds = [
+        _added(own, recent, [block["bins"][line] for line in lines])
+        for own, (lines, recent, _, _) in zip(block["odds"], requests)
+    ]
+    return {**block, "odds": np.array(odds)}
+
+
+def _model_histograms(request: _Request, odds: np.ndarray, is_drawn: np.ndarray, block: Block) -> np.ndarray:
+    """The drawn rows' count and residual ticks, by node, feature and bin, in one wanted node per parent."""
+    lines, recent, levels, wanted = request
+    bins, labels = [block["bins"][line] for line in lines], block["labels"]
     size = len(wanted) * BINS**2
     cell_type = np.min_scalar_type(size)
-    grids = (nodes.take(rows) // 2).astype(cell_type) * BINS**2
+    grids = 0
+    # At the root most rows count, and weighing the others with zero is cheaper than picking them out.
+    if levels:
+        nodes = _nodes(levels, bins)
+        rows = np.flatnonzero(is_drawn & np.any([nodes == node for node in wanted], axis=0))
+        nodes, labels, odds, *bins = (part.take(rows, mode="wrap") for part in (nodes, labels, odds, *bins))
+        grids = (nodes // 2).astype(cell_type) * BINS**2
+    residuals = labels - _probability(_added(odds, recent, bins))
+    weights = np.rint(residuals * TICKS_PER_UNIT).astype(float)
+    weights += ROW_TICKS
+    if not levels:
+        weights *= is_drawn
+
+    # Features are counted two at a time, in a grid whose margins are their histograms.
     sums = np.empty((len(wanted), len(bins), BINS))
     for first in range(0, len(bins), 2):
         second = min(first + 1, len(bins) - 1)
@@ -171,37 +204,86 @@ def _histograms(
     return np.array([counts, sums - counts * ROW_TICKS], np.int64)
 
 
+def _settle_worker() -> None:
+    """Spare a Python process that runs thousands of short tasks some bookkeeping that outlasts them."""
+    # A full garbage collection follows every task, and would scan all loaded libraries each time.
+    if len(gc.get_objects()) > MAX_SCANNED_OBJECTS:
+        gc.collect()
+        gc.freeze()
+    # Once glibc has freed a buffer this large, it keeps smaller ones for reuse instead of unmapping them.
+    np.empty(2**24, np.uint8)
+
+
+def _histograms(
+    draw: Sequence[int], requests: Sequence[_Request], _partition: int, blocks: Iterator[Block]
+) -> list[np.ndarray]:
+    """The total of a task's histograms, with the features of one model after those of another."""
+    _settle_worker()
+    factor, offset, highest = draw
+    total = 0
+    for block in blocks:
+        is_drawn = block["hashes"] * factor + offset <= highest
+        counted = [_model_histograms(*own, is_drawn, block) for own in zip(requests, block["odds"])]
+        total += np.concatenate(counted, axis=2)
+    return [total]
+
+
+class _PickledOnce:
+    """A function that many jobs ship, without walking through its code again for each."""
+
+    def __init__(self, function: Callable) -> None:
+        self._function = function
+        self._pickled = cloudpickle.dumps(function)
+
+    def __call__(self, *arguments: object) -> object:
+        return self._function(*arguments)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
 class _TrainingRows:
-    """The blocks on the executors, and the recent trees that their log odds do not include yet."""
+    """The blocks on the executors, and the recent trees that their log odds do not include yet.
+
+    Each model has its own ``lines`` of the blocks' bins and its own list of ``trees``.
+    """
 
-    def __init__(self, spark: SparkSession, blocks: RDD) -> None:
+    def __init__(self, spark: SparkSession, blocks: RDD, lines: list[list[int]]) -> None:
         application_folder(spark)
         self._spark = spark
         self._cached = [blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)]
         self._own_checkpoints: list[Location] = []
         self._included = 0
-        self.trees: list[Tree] = []
-
-    def histograms(self, draw: Sequence[int], levels: Levels, wanted: Sequence[int]) -> np.ndarray:
-        """The histograms of all blocks together, of the residuals that ``trees`` leave."""
-        if len(self.trees) - self._included == TREES_PER_UPDATE:
-            self._catch_up()
-        blocks, recent = self._cached[-1], self.trees[self._included :]
-        total = blocks.map(partial(_histograms, recent, draw, levels, wanted)).sum()
+        self._lines = lines
+        self._count = _PickledOnce(_histograms)
+        self.trees: list[list[Tree]] = [[] for _ in lines]
+
+    def histograms(self, growing: Sequence["_GrowingTree"]) -> list[np.ndarray]:
+        """Each growing tree's histograms over all blocks, of the residuals that ``trees`` leave."""
+        if len(self.trees[0]) - self._included == TREES_PER_UPDATE:
+            self._catch_up(self._requests(growing))
+        blocks, count = self._cached[-1], partial(self._count, growing[0].draw, self._requests(growing))
+        total = sum(blocks.mapPartitionsWithIndex(count).collect())
         if len(self._cached) > 1:
             if blocks.isCheckpointed():
                 self._own_checkpoints.append(Location(self._spark, blocks.getCheckpointFile()))
             self._release(keep=1)
-        return total
+        return np.split(total, np.cumsum([len(lines) for lines in self._lines])[:-1], axis=2)
 
     def close(self) -> None:
         """Free the cache and the checkpoints that this fit made."""
         self._release(keep=0)
 
-    def _catch_up(self) -> None:
-        blocks = self._cached[-1].map(partial(_updated, self.trees[self._included :]))
+    def _requests(self, growing: Sequence["_GrowingTree"]) -> list[_Request]:
+        return [
+            (lines, [tuple(tree) for tree in trees[self._included :]], newest.levels, newest.wanted)
+            for lines, trees, newest in zip(self._lines, self.trees, growing, strict=True)
+        ]
+
+    def _catch_up(self, requests: Sequence[_Request]) -> None:
+        blocks = self._cached[-1].map(partial(_updated, requests))
         self._cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))
-        self._included = len(self.trees)
+        self._included = len(self.trees[0])
         if self._included % TREES_PER_CHECKPOINT == 0:
             blocks.checkpoint()
 
@@ -223,57 +305,92 @@ def _split_gains(left: np.ndarray, right: np.ndarray, min_leaf_rows: int) -> np.
     return gains * (np.minimum(left[0], right[0]) >= min_leaf_rows)
 
 
-def _next_tree(rows: _TrainingRows, width: int, settings: "Boosting") -> tuple[Tree, np.ndarray]:
-    """Grow a tree on a draw of the rows, with a draw of the features per node. Also gives their gains."""
-    random = np.random.default_rng([settings.seed % 2**64, len(rows.trees)])
-    factor, offset = random.integers(HASH_RANGE, size=2).tolist()
-    draw = factor | 1, offset, math.ceil(settings.row_share * HASH_RANGE) - 1
-    levels, feature_gains = [], np.zeros(width)
-    sums = rows.histograms(draw, levels, [0])
-    totals, is_open = sums[:, :, 0].sum(axis=2), np.ones(1, bool)
-    for _ in range(settings.depth):
-        nodes = np.arange(len(is_open))
-        if levels:
+class _GrowingTree:
+    """A model's tree with this ``number``, grown on a ``draw`` of the rows and of the features per node.
+
+    The rows depend on the seed and the number alone. ``gains`` are what each feature has achieved.
+    """
+
+    def __init__(self, number: int, width: int, settings: "Boosting") -> None:
+        self._settings = settings
+        self._rate = settings.learning_rate if number else 1
+        self._random = np.random.default_rng([settings.seed % 2**64, number])
+        factor, offset = self._random.integers(HASH_RANGE, size=2).tolist()
+        self.draw = factor | 1, offset, math.ceil(settings.row_share * HASH_RANGE) - 1
+        self.levels: Levels = []
+        self.wanted = [0]
+        self.gains = np.zeros(width)
+        self._is_open = np.ones(1, bool)
+        self._sums = self._totals = None
+
+    def deepen(self, counted: np.ndarray) -> None:
+        """Add a level, given the histograms of the ``wanted`` nodes."""
+        if self.levels:
             # Only the smaller of two siblings is counted; the other holds the rest of their parent.
-            smaller = nodes[::2] + totals[0].reshape(-1, 2).argmin(axis=1)
-            counted, sums = rows.histograms(draw, levels, smaller.tolist()), sums.repeat(2, axis=1)
-            sums[:, smaller] = counted
-            sums[:, smaller ^ 1] -= counted
-        left = sums.cumsum(axis=3)
+            smaller, self._sums = np.array(self.wanted), self._sums.repeat(2, axis=1)
+            self._sums[:, smaller] = counted
+            self._sums[:, smaller ^ 1] -= counted
+        else:
+            self._sums, self._totals = counted, counted[:, :, 0].sum(axis=2)
+        if self._settings.depth:
+            self._split()
+
+    def _split(self) -> None:
+        nodes, width = np.arange(len(self._is_open)), len(self.gains)
+        left = self._sums.cumsum(axis=3)
         right = left[..., -1:] - left
-        turns = np.array([random.permutation(width) for _ in nodes])
-        is_usable = is_open[:, None] & (turns < math.ceil(settings.feature_share * width))
-        gains = _split_gains(left, right, settings.min_leaf_rows) * is_usable[..., None]
+        turns = np.array([self._random.permutation(width) for _ in nodes])
+        is_usable = self._is_open[:, None] & (turns < math.ceil(self._settings.feature_share * width))
+        gains = _split_gains(left, right, self._settings.min_leaf_rows) * is_usable[..., None]
         features, cuts = np.divmod(gains.reshape(len(nodes), -1).argmax(axis=1), BINS)
-        feature_gains += np.bincount(features, gains[nodes, features, cuts], width)
+        self.gains += np.bincount(features, gains[nodes, features, cuts], width)
         is_split = gains[nodes, features, cuts] > 0
         features[~is_split], cuts[~is_split] = NO_SPLIT
-        levels.append(list(zip(features.tolist(), cuts.tolist())))
+        self.levels.append(list(zip(features.tolist(), cuts.tolist())))
         sides = [side[:, nodes, features, cuts] for side in (left, right)]
-        totals, is_open = np.stack(sides, axis=2).reshape(2, -1), is_split.repeat(2)
-    rate = settings.learning_rate if rows.trees else 1
-    return Tree(levels, (rate * _mean_residuals(totals) / MAX_CURVATURE).tolist()), feature_gains
+        self._totals, self._is_open = np.stack(sides, axis=2).reshape(2, -1), is_split.repeat(2)
+        self.wanted = (2 * nodes + self._totals[0].reshape(-1, 2).argmin(axis=1)).tolist()
 
+    def finished(self) -> Tree:
+        """The tree whose leaves lie below the levels so far."""
+        return Tree(self.levels, (self._rate * _mean_residuals(self._totals) / MAX_CURVATURE).tolist())
 
-def fit(train: DataFrame, features: Sequence[str], settings: "Boosting", size: int) -> Ensemble:
-    """Boost trees on all ``size`` rows of a table. The first tree is not shrunk by the learning rate."""
+
+def fit_together(
+    train: DataFrame, feature_sets: Sequence[Sequence[str]], settings: "Boosting", size: int
+) -> list[Ensemble]:
+    """The model that ``fit`` gives for each set of features, from as many jobs as one of them takes."""
     if not (0 < settings.row_share <= 1 and 0 < settings.feature_share <= 1):
         raise ValueError("the shares of rows and features must be above 0 and at most 1")
     spark = train.sparkSession
-    hashed = train.select(F.xxhash64(F.lit(settings.seed), *KEY).alias("_hash"), LABEL, *features)
+    names = list(dict.fromkeys(name for features in feature_sets for name in features))
+    lines = [[names.index(name) for name in features] for features in feature_sets]
+    hashed = train.select(F.xxhash64(F.lit(settings.seed), *KEY).alias("_hash"), LABEL, *names)
     marks = hashed.where(F.shiftrightunsigned("_hash", 32) < HASH_RANGE * EDGE_ROWS / size)
-    edges = [_edges(column.to_numpy()) for column in marks.select(*features).toArrow().columns]
+    edges = [_edges(column.to_numpy()) for column in marks.select(*names).toArrow().columns]
 
-    worthwhile = min(math.ceil(size / MIN_TASK_ROWS), spark.sparkContext.defaultParallelism)
+    worthwhile = min(math.ceil(size * len(lines) / MIN_TASK_ROWS), spark.sparkContext.defaultParallelism)
     tasks = max(worthwhile, math.ceil(size / MAX_TASK_ROWS))
-    packed = hashed.mapInArrow(partial(_pack, edges), "block binary").repartition(tasks)
-    gains = np.zeros(len(features))
-    with closing(_TrainingRows(spark, packed.rdd.map(lambda row: pickle.loads(row.block)))) as rows:
-        for _ in range(settings.trees):
-            tree, gained = _next_tree(rows, len(features), settings)
-            gains += gained if rows.trees else FIRST_TREE_GAIN * gained
-            rows.trees.append(tree)
-    return Ensemble(list(features), edges, gains.tolist(), rows.trees)
+    pieces = hashed.mapInArrow(partial(_pack, edges), "piece binary").repartition(tasks)
+    gains = [np.zeros(len(own)) for own in lines]
+    with closing(_TrainingRows(spark, pieces.rdd.mapPartitions(partial(_joined, len(lines))), lines)) as rows:
+        for number in range(settings.trees):
+            growing = [_GrowingTree(number, len(own), settings) for own in lines]
+            for _ in range(max(settings.depth, 1)):
+                for tree, counted in zip(growing, rows.histograms(growing)):
+                    tree.deepen(counted)
+            for tree, trees, gained in zip(growing, rows.trees, gains):
+                gained += tree.gains if number else FIRST_TREE_GAIN * tree.gains
+                trees.append(tree.finished())
+    return [
+        Ensemble(list(features), [edges[line] for line in own], gained.tolist(), trees)
+        for features, own, gained, trees in zip(feature_sets, lines, gains, rows.trees)
+    ]
+
+
+def fit(train: DataFrame, features: Sequence[str], settings: "Boosting", size: int) -> Ensemble:
+    """Boost trees on all ``size`` rows of a table. The first tree is not shrunk by the learning rate."""
+    return fit_together(train, [features], settings, size)[0]
 
 
 def probability(ensemble: Ensemble) -> Column:

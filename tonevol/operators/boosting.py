@@ -8,6 +8,7 @@ import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from tonevol.columns import KEY
 from tonevol.operators import binned_trees
 from tonevol.operators.direction import LABEL
-from tonevol.runtime import materialize
+from tonevol.runtime import concurrently, materialize
 from tonevol.settings import SEED
 
 # Up to this size, a fit's time goes into starting jobs, and column blocks would save none of it.
@@ -105,6 +106,21 @@ def train_classifier(
     return PipelineModel([assembler, trees.fit(vectors)])
 
 
+def train_classifiers(
+    train: DataFrame,
+    feature_sets: Sequence[Sequence[str]],
+    settings: Boosting = STUDY_BOOSTING,
+    counts: Sequence[int] | None = None,
+) -> list[PipelineModel]:
+    """The ``train_classifier`` of each set of features. On a large table they share every pass."""
+    rows, rises = counts = counts or train.agg(*class_counts()).first()
+    if rows > MAX_MLLIB_ROWS and 0 < rises < rows and len(feature_sets) > 1:
+        ensembles = binned_trees.fit_together(train, feature_sets, settings, rows)
+        return [PipelineModel([BinnedTreesModel(ensemble)]) for ensemble in ensembles]
+    fits = [partial(train_classifier, train, features, settings, counts) for features in feature_sets]
+    return list(concurrently(train.sparkSession, dict(enumerate(fits))).values())
+
+
 def _trees(model: PipelineModel) -> GBTClassificationModel | None:
     last = model.stages[-1]
     return last if isinstance(last, GBTClassificationModel) else None

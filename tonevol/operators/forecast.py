@@ -38,16 +38,19 @@ class DirectionForecast:
     """The market-only model A and the full model B of a feature table that has a ``split``.
 
     ``fit`` gives the model of some train rows and features, and is called when a report first needs
-    that model. Predictions and their measures concern the test rows.
+    that model. If a report needs both, ``fit_together`` gives the same models from their two sets of
+    features in one call. Predictions and their measures concern the test rows.
     """
 
     def __init__(
         self,
         table: DataFrame,
         fit: Callable[[DataFrame, Sequence[str]], PipelineModel] = boosting.train_classifier,
+        fit_together: Callable[[DataFrame, Sequence[Sequence[str]]], list[PipelineModel]] | None = None,
     ) -> None:
         self._spark = table.sparkSession
         self._fit = fit
+        self._fit_together = fit_together
         self._fitted: dict[str, PipelineModel] = {}
         self._splits = {name: table.where(F.col("split") == name) for name in ("train", "test")}
         self.features = model_features(table)
@@ -64,6 +67,9 @@ class DirectionForecast:
         """Both models, trained side by side."""
         if self.features["A"] == self.features["B"]:
             return dict.fromkeys(self.features, self.model("B"))
+        if self._fit_together and not self._fitted:
+            both = self._fit_together(self._splits["train"], list(self.features.values()))
+            self._fitted.update(zip(self.features, both))
         return concurrently(self._spark, {name: partial(self.model, name) for name in "AB"})
 
     @cached_property

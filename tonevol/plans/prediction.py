@@ -179,7 +179,7 @@ def walk_forward_validation(
     def validate(test_year: int) -> DataFrame:
         known = rows.where(F.year("date") <= test_year)
         table = direction.time_split(known, cutoff=date(test_year - 1, 12, 31))
-        forecast = DirectionForecast(table, store.model)
+        forecast = DirectionForecast(table, store.model, store.models)
         summary = table.where(F.col("split") == "test").agg(
             F.lit(test_year).alias("test_year"),
             *forecast.sizes.columns(),

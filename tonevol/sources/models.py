@@ -3,6 +3,8 @@
 import hashlib
 import logging
 from collections.abc import Callable, Sequence
+from decimal import Decimal
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -11,15 +13,17 @@ from pyspark.sql import functions as F
 from tonevol.columns import KEY
 from tonevol.operators import boosting
 from tonevol.operators.direction import LABEL
-from tonevol.runtime import application_folder
+from tonevol.runtime import application_folder, concurrently
 from tonevol.sources.storage import Location
 
 logger = logging.getLogger(__name__)
 
+COMPLETE_MARK = "_COMPLETE"
+
 
 def load_or_train(location: Location, train: Callable[[], PipelineModel]) -> PipelineModel:
     """Load the model saved here, after training and saving it if no earlier attempt finished."""
-    complete = location / "_COMPLETE"
+    complete = location / COMPLETE_MARK
     if complete.exists():
         logger.info("reusing the model in %s", location.path)
     else:
@@ -45,10 +49,26 @@ class ModelStore:
 
     def model(self, train: DataFrame, features: Sequence[str]) -> PipelineModel:
         """The model of exactly these rows and features."""
-        row_hash = F.xxhash64(*KEY, *features, LABEL).cast("decimal(28,0)")
-        *counts, checksum = train.agg(*boosting.class_counts(), F.sum(row_hash)).first()
+        return self.models(train, [features])[0]
+
+    def models(self, train: DataFrame, feature_sets: Sequence[Sequence[str]]) -> list[PipelineModel]:
+        """The ``model`` of each set of features. Those that are not saved yet are trained together."""
+        hashes = [F.xxhash64(*KEY, *features, LABEL).cast("decimal(28,0)") for features in feature_sets]
+        rows, rises, *checksums = train.agg(*boosting.class_counts(), *map(F.sum, hashes)).first()
+        counts = [rows, rises]
+        names = [self._name(counts, *pair) for pair in zip(checksums, feature_sets)]
+        missing = {
+            name: features
+            for name, features in zip(names, feature_sets)
+            if not (self._folder / name / COMPLETE_MARK).exists()
+        }
+        logger.info("%d of %d models have to be trained on %d rows", len(missing), len(names), rows)
+        fitted = boosting.train_classifiers(train, list(missing.values()), self._settings, counts)
+        new = dict(zip(missing, fitted))
+        loads = {name: partial(load_or_train, self._folder / name, partial(new.get, name)) for name in names}
+        loaded = concurrently(train.sparkSession, loads)
+        return [loaded[name] for name in names]
+
+    def _name(self, counts: list[int], checksum: Decimal | None, features: Sequence[str]) -> str:
         identity = repr((counts, checksum, list(features), self._settings))
-        location = self._folder / hashlib.sha256(identity.encode()).hexdigest()[:32]
-        return load_or_train(
-            location, lambda: boosting.train_classifier(train, features, self._settings, counts)
-        )
+        return hashlib.sha256(identity.encode()).hexdigest()[:32]
