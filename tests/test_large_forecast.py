@@ -137,3 +137,12 @@ def test_a_resumed_stream_scores_with_the_saved_model(spark, planted_dir, fits,
 def test_both_models_of_a_fold_share_their_passes(spark, planted_dir, passes, tmp_path):
     prediction.walk_forward_validation(spark, planted_dir, (2023, 2024), ONE_TREE, tmp_path)
     assert len(passes) == 2 * ONE_TREE.depth
+
+
+def test_predictions_train_only_missing_models_and_those_together(spark, planted_dir, passes, tmp_path):
+    together = prediction.direction_predictions(spark, planted_dir, ONE_TREE, tmp_path / "together")
+    assert len(passes) == ONE_TREE.depth
+    prediction.feature_importance(spark, planted_dir, ONE_TREE, tmp_path / "apart")
+    apart = prediction.direction_predictions(spark, planted_dir, ONE_TREE, tmp_path / "apart")
+    assert [len(growing) for _, growing in passes[:: ONE_TREE.depth]] == [2, 1, 1]
+    assert sorted(apart.collect()) == sorted(together.collect())

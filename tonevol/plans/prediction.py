@@ -90,8 +90,8 @@ def logistic_direction_baseline(spark: SparkSession, data_dir: str) -> DataFrame
 def _forecast(
     spark: SparkSession, data_dir: str, boosting: Boosting, model_dir: str | None
 ) -> DirectionForecast:
-    table = direction_features(spark, data_dir)
-    return DirectionForecast(table, ModelStore(spark, boosting, model_dir).model)
+    store = ModelStore(spark, boosting, model_dir)
+    return DirectionForecast(direction_features(spark, data_dir), store.model, store.models)
 
 
 def direction_predictions(
