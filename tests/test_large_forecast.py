@@ -158,3 +158,8 @@ def hypotheses_only(monkeypatch):
 def test_a_release_trains_in_shared_passes(spark, tiny_dir, passes, hypotheses_only, tmp_path):
     study.publish_study_report(spark, tiny_dir, tmp_path, boosting=ONE_TREE, model_dir=tmp_path / "models")
     assert len(passes) == ONE_TREE.depth
+
+
+def test_the_summary_trains_in_shared_passes(spark, tiny_dir, passes, hypotheses_only, tmp_path):
+    study.study_results_summary(spark, tiny_dir, tmp_path, boosting=ONE_TREE, model_dir=tmp_path / "models")
+    assert len(passes) == ONE_TREE.depth
