@@ -168,3 +168,8 @@ def test_the_summary_trains_in_shared_passes(spark, tiny_dir, passes, hypotheses
 def test_a_built_panel_is_trained_on_in_shared_passes(spark, tiny_dir, passes, hypotheses_only, tmp_path):
     study.study_from_raw_sources(spark, tiny_dir, tmp_path, boosting=ONE_TREE, model_dir=tmp_path / "models")
     assert len(passes) == ONE_TREE.depth
+
+
+def test_the_comparison_trains_in_shared_passes(spark, planted_dir, passes, tmp_path):
+    prediction.sentiment_predictive_value(spark, planted_dir, tmp_path, ONE_TREE, tmp_path / "models")
+    assert len(passes) == ONE_TREE.depth
