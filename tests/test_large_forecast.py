@@ -173,3 +173,8 @@ def test_a_built_panel_is_trained_on_in_shared_passes(spark, tiny_dir, passes, h
 def test_the_comparison_trains_in_shared_passes(spark, planted_dir, passes, tmp_path):
     prediction.sentiment_predictive_value(spark, planted_dir, tmp_path, ONE_TREE, tmp_path / "models")
     assert len(passes) == ONE_TREE.depth
+
+
+def test_the_regime_report_trains_in_shared_passes(spark, planted_dir, passes, tmp_path):
+    prediction.model_auc_by_regime(spark, planted_dir, ONE_TREE, tmp_path)
+    assert len(passes) == ONE_TREE.depth
