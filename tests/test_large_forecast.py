@@ -178,3 +178,8 @@ def test_the_comparison_trains_in_shared_passes(spark, planted_dir, passes, tmp_
 def test_the_regime_report_trains_in_shared_passes(spark, planted_dir, passes, tmp_path):
     prediction.model_auc_by_regime(spark, planted_dir, ONE_TREE, tmp_path)
     assert len(passes) == ONE_TREE.depth
+
+
+def test_the_curve_report_trains_in_shared_passes(spark, planted_dir, passes, tmp_path):
+    prediction.model_roc_curves(spark, planted_dir, ONE_TREE, tmp_path)
+    assert len(passes) == ONE_TREE.depth
