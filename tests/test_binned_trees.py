@@ -1,5 +1,6 @@
 """Boosted trees on tables that are large enough to be trained in column blocks."""
 
+import gc
 from dataclasses import replace
 from pathlib import Path
 from urllib.parse import urlparse
@@ -95,3 +96,12 @@ def test_models_grown_together_equal_those_grown_alone(rows):
     feature_sets = [["volume_change", "vix"], NAMES]
     alone = [binned_trees.fit(rows, features, FEW_TREES, SIZE) for features in feature_sets]
     assert binned_trees.fit_together(rows, feature_sets, FEW_TREES, SIZE) == alone
+
+
+def test_a_task_leaves_the_garbage_collector_little_to_scan():
+    assert len(gc.get_objects()) > binned_trees.MAX_SCANNED_OBJECTS
+    try:
+        binned_trees._histograms((1, 0, 0), [], 0, iter([]))
+        assert len(gc.get_objects()) < binned_trees.MAX_SCANNED_OBJECTS
+    finally:
+        gc.unfreeze()
