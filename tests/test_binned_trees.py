@@ -105,3 +105,17 @@ def test_a_task_leaves_the_garbage_collector_little_to_scan():
         assert len(gc.get_objects()) < binned_trees.MAX_SCANNED_OBJECTS
     finally:
         gc.unfreeze()
+
+
+def test_every_task_of_a_fit_holds_about_as_many_rows(rows, monkeypatch):
+    sizes, training_rows = [], binned_trees._TrainingRows
+
+    def measured(spark, blocks, *others):
+        sizes.extend(blocks.map(lambda block: len(block["labels"])).glom().map(sum).collect())
+        return training_rows(spark, blocks, *others)
+
+    monkeypatch.setattr(binned_trees, "_TrainingRows", measured)
+    monkeypatch.setattr(binned_trees, "MAX_TASK_ROWS", SIZE // 4)
+    binned_trees.fit(rows, NAMES, Boosting(trees=1), SIZE)
+    assert sum(sizes) == SIZE
+    assert max(sizes) < 1.2 * SIZE / 4
