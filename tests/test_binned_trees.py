@@ -119,3 +119,14 @@ def test_every_task_of_a_fit_holds_about_as_many_rows(rows, monkeypatch):
     binned_trees.fit(rows, NAMES, Boosting(trees=1), SIZE)
     assert sum(sizes) == SIZE
     assert max(sizes) < 1.2 * SIZE / 4
+
+
+@pytest.mark.parametrize("depth", [0, 4, 6])
+def test_features_stored_in_runs_give_the_same_models(rows, monkeypatch, depth):
+    panel = rows.withColumn("mood", F.expr("if(id % 97 = 0, cos(id), sin(id div 100))"))
+    labelled = panel.withColumn("vol_up", F.expr("if(mood > cos(id * sqrt(5)), vol_up, 0)"))
+    arguments = labelled, [["mood"], ["mood", *NAMES]], replace(FEW_TREES, depth=depth), SIZE
+    in_runs = binned_trees.fit_together(*arguments)
+    monkeypatch.setattr(binned_trees, "MAX_CHANGE_SHARE", 0)
+    assert binned_trees.fit_together(*arguments) == in_runs
+    assert (in_runs[1].gains[0] > 0) == (depth > 0)

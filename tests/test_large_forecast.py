@@ -1,5 +1,7 @@
 """The jobs on the direction models keep their promises when those are trained in column blocks."""
 
+import pickle
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -183,3 +185,26 @@ def test_the_regime_report_trains_in_shared_passes(spark, planted_dir, passes, t
 def test_the_curve_report_trains_in_shared_passes(spark, planted_dir, passes, tmp_path):
     prediction.model_roc_curves(spark, planted_dir, ONE_TREE, tmp_path)
     assert len(passes) == ONE_TREE.depth
+
+
+@pytest.fixture
+def feature_bytes(monkeypatch):
+    """Gains an entry for every fit: the bytes per row and feature that each of its passes reads."""
+    sizes, training_rows = [], binned_trees._TrainingRows
+
+    def measured(spark, blocks, *others):
+        held = blocks.collect()
+        features = [block[name] for block in held for name in block.keys() - {"labels", "hashes", "odds"}]
+        rows = sum(len(block["labels"]) for block in held)
+        sizes.append(len(pickle.dumps(features)) / rows / len(FEATURES))
+        return training_rows(spark, blocks, *others)
+
+    monkeypatch.setattr(boosting, "MAX_MLLIB_ROWS", 0)
+    monkeypatch.setattr(binned_trees, "_TrainingRows", measured)
+    return sizes
+
+
+def test_importances_are_trained_on_market_features_in_runs(spark, data_dir, feature_bytes, tmp_path):
+    ranked = to_pandas(prediction.feature_importance(spark, data_dir, ONE_TREE, tmp_path))
+    assert ranked.importance.sum() == pytest.approx(1)
+    assert max(feature_bytes) < 0.9

@@ -1,10 +1,13 @@
 """Gradient boosting of the log loss (Friedman 2001) over cached column blocks of binned rows.
 
-The executors hold every row, at a byte per feature. For each level of a tree, one job without a
-shuffle adds up the rows' residuals by node, feature and bin, and the driver picks the splits from
-these histograms. Rows are drawn by a hash of their key and residuals are added as whole numbers,
-so a model does not depend on how its rows are ordered or partitioned. Models of the same rows grow
-in step, and share the blocks and the jobs.
+The executors hold every row. For each level of a tree, one job without a shuffle adds up the rows'
+residuals by node, feature and bin, and the driver picks the splits from these histograms. Rows are
+drawn by a hash of their key and residuals are added as whole numbers, so a model does not depend on
+how its rows are ordered, partitioned or laid out. Models of the same rows grow in step, and share
+the blocks and the jobs.
+
+Market-wide features are alike for the tickers of a day. Rows are sorted by such features, which are
+then stored and counted once per run of rows that agree in all of them.
 """
 
 import gc
@@ -12,10 +15,10 @@ import json
 import math
 import pickle
 import sys
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import closing
-from functools import partial
-from itertools import islice
+from functools import partial, reduce
+from itertools import chain, islice
 from typing import TYPE_CHECKING, NamedTuple
 
 import numpy as np
@@ -35,15 +38,23 @@ if TYPE_CHECKING:
 # Task code travels with the plan, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BINS = 32
+BIN_BITS = 5
+BINS = 2**BIN_BITS
 # The edges of the bins are quantiles of about this many rows. All rows are then binned and trained on.
 EDGE_ROWS = 50_000
 # Tasks hold this many rows: enough to pay for their start, and few enough to be cached in one piece.
 MIN_TASK_ROWS, MAX_TASK_ROWS = 500_000, 5_000_000
 # The cached log odds catch up with the trees this often, and are checkpointed after a multiple of that.
 TREES_PER_UPDATE, TREES_PER_CHECKPOINT = 5, 50
-# A row weighs ROW_TICKS plus its residual in ticks. Over a block, one double holds both sums exactly.
-BLOCK_ROWS, TICKS_PER_UNIT, ROW_TICKS = 64_000, 2**20, 2**37
+# A task sorts up to SORTED_ROWS at a time, and cuts them into blocks.
+BLOCK_ROWS, SORTED_ROWS = 64_000, 1_024_000
+# A row weighs ROW_TICKS plus its residual in ticks. Over this many blocks, 64 bits hold both sums exactly.
+BLOCKS_PER_SUM, TICKS_PER_UNIT, ROW_TICKS = 32, 2**20, 2**42
+# Features are counted several at a time, in grids whose margins are their histograms. Over all nodes of
+# a level, such a grid stays within this many cells, which fit a processor's cache.
+MAX_GRID_FEATURES, MAX_GRID_CELLS = 3, 2**17
+# A feature is stored in runs if its bin changes at less than this share of the rows, taken by date.
+MAX_CHANGE_SHARE = 0.25
 # Every level waits for the fullest task, so rows are dealt out in pieces much smaller than a block.
 PIECE_ROWS = 2_000
 # Loading NumPy, pandas or Arrow leaves a worker with more objects than this, and a task with far fewer.
@@ -54,12 +65,15 @@ MAX_CURVATURE = 0.25
 FIRST_TREE_GAIN = 0.25
 HASH_RANGE = 2**32
 
-# Some rows' ``bins``, as a line per feature, their ``labels``, key ``hashes`` and each model's log ``odds``.
-Block = dict[str, np.ndarray]
+Lines = Mapping[int, np.ndarray] | np.ndarray
+# Some rows' ``labels``, key ``hashes``, each model's log ``odds``, the ``lengths`` of their runs, and for
+# each grid a line of ``cells`` with an entry per row or per run.
+Block = dict[str, Lines]
+# For each feature, its grid and its axis there, from a cell's lowest bits on. Grids below 0 are in runs.
+Places = list[tuple[int, int]]
 # For each level and each of its nodes, the feature that it tests and the last bin that goes left.
 Levels = list[list[tuple[int, int]]]
 NO_SPLIT = (0, BINS - 1)
-Lines = Sequence[np.ndarray] | np.ndarray
 
 
 class Tree(NamedTuple):
@@ -84,9 +98,9 @@ class Ensemble(NamedTuple):
         return Ensemble(*figures, [Tree(*tree) for tree in trees])
 
 
-# A model's lines of bins, its recent trees, the levels of its next tree and the nodes wanted below them.
+# A model's places, its recent trees, the levels of its next tree and the nodes wanted below them.
 # Plain tuples, as a class would be pickled with each job and rebuilt in each task.
-_Request = tuple[list[int], list[tuple[Levels, list[float]]], Levels, list[int]]
+_Request = tuple[Places, list[tuple[Levels, list[float]]], Levels, list[int]]
 
 
 def _edges(values: np.ndarray) -> list[float]:
@@ -157,51 +171,120 @@ def _pack(edges: list[list[float]], batches: Iterator[pa.RecordBatch]) -> Iterat
         yield pa.record_batch({"piece": [pickle.dumps(piece) for piece in pieces]})
 
 
-def _joined(models: int, rows: Iterator[Row]) -> Iterator[Block]:
+def _places(by_date: pa.Table, edges: list[list[float]], depth: int) -> Places:
+    """Where the features of some rows in date order are best kept. Any choice gives the same sums."""
+    nodes = 2 ** max(depth - 2, 0)
+    fitting = [count for count in range(1, MAX_GRID_FEATURES + 1) if nodes * BINS**count <= MAX_GRID_CELLS]
+    places, per_row = [], 0
+    for column, own in zip(by_date.columns, edges, strict=True):
+        bins = np.searchsorted(own, column.to_numpy())
+        if np.count_nonzero(np.diff(bins)) < MAX_CHANGE_SHARE * len(bins):
+            places.append((-1 - len(places), 0))
+        else:
+            places.append(divmod(per_row, max(fitting, default=1)))
+            per_row += 1
+    return places
+
+
+def _laid_out(bins: np.ndarray, places: Places) -> Block:
+    """The ``cells`` and ``lengths`` of rows with these bins."""
+    steady = bins[[grid < 0 for grid, _ in places]]
+    starts = np.flatnonzero(np.append(True, np.diff(steady).any(axis=0)))
+    cells = {}
+    for line, (grid, axis) in zip(bins, places):
+        kept = line[starts] if grid < 0 else line
+        cells[grid] = cells.get(grid, 0) | kept.astype(np.uint16) << BIN_BITS * axis
+    return {"cells": cells, "lengths": np.diff(starts, append=bins.shape[1])}
+
+
+def _joined(places: Places, models: int, rows: Iterator[Row]) -> Iterator[Block]:
     """A task's pieces as blocks, with even odds for each model."""
     pieces = (pickle.loads(row.piece) for row in rows)
-    while some := list(islice(pieces, BLOCK_ROWS // PIECE_ROWS)):
+    while some := list(islice(pieces, SORTED_ROWS // PIECE_ROWS)):
         bins, labels, hashes = (np.concatenate(parts, axis=-1) for parts in zip(*some))
-        odds = np.zeros((models, len(labels)), np.float32)
-        yield {"bins": bins, "labels": labels, "hashes": hashes, "odds": odds}
+        order = np.lexsort([labels, *bins[[grid < 0 for grid, _ in places]]])
+        for own in np.split(order, range(BLOCK_ROWS, len(order), BLOCK_ROWS)):
+            features, odds = _laid_out(bins.take(own, axis=1), places), np.zeros((models, len(own)), "f4")
+            yield {**features, "labels": labels[own], "hashes": hashes[own], "odds": odds}
+
+
+def _picked(block: Block, grids: Iterable[int], rows: np.ndarray) -> Block:
+    """The labels, runs and cells in these grids of a block's ascending ``rows``."""
+    lengths = np.searchsorted(rows, block["lengths"].cumsum())
+    lengths[1:] -= lengths[:-1]
+    runs = np.flatnonzero(lengths)
+    cells = {grid: block["cells"][grid].take(runs if grid < 0 else rows, mode="wrap") for grid in grids}
+    return {"cells": cells, "lengths": lengths[runs], "labels": block["labels"].take(rows, mode="wrap")}
+
+
+def _tested_bins(levels: Levels, places: Places, block: Block) -> Lines:
+    """Every row's bins of the features that these levels test."""
+    bins = {}
+    for feature in {feature for level in levels for feature, _ in level}:
+        grid, axis = places[feature]
+        line = (block["cells"][grid] >> BIN_BITS * axis).astype(np.uint8)
+        line &= BINS - 1
+        bins[feature] = line.repeat(block["lengths"]) if grid < 0 else line
+    return bins
+
+
+def _current_odds(request: _Request, odds: np.ndarray, block: Block) -> np.ndarray:
+    """The log odds after a model's recent trees."""
+    places, recent, _, _ = request
+    tested = [level for levels, _ in recent for level in levels]
+    return _added(odds, recent, _tested_bins(tested, places, block))
 
 
 def _updated(requests: Sequence[_Request], block: Block) -> Block:
-    odds = [
-        _added(own, recent, [block["bins"][line] for line in lines])
-        for own, (lines, recent, _, _) in zip(block["odds"], requests)
-    ]
-    return {**block, "odds": np.array(odds)}
+    return {**block, "odds": np.array([_current_odds(*own, block) for own in zip(requests, block["odds"])])}
+
+
+def _empty_grids(request: _Request, layout: Places) -> Lines:
+    """Each grid that a model has features in, with a line of cells per wanted node."""
+    places, _, _, wanted = request
+    last_axes = dict(layout)
+    return {grid: np.zeros((len(wanted), BINS ** (last_axes[grid] + 1)), np.int64) for grid in dict(places)}
 
 
-def _model_histograms(request: _Request, odds: np.ndarray, is_drawn: np.ndarray, block: Block) -> np.ndarray:
-    """The drawn rows' count and residual ticks, by node, feature and bin, in one wanted node per parent."""
-    lines, recent, levels, wanted = request
-    bins, labels = [block["bins"][line] for line in lines], block["labels"]
-    size = len(wanted) * BINS**2
-    cell_type = np.min_scalar_type(size)
-    grids = 0
+def _scatter(sums: np.ndarray, lines: np.ndarray | None, cells: np.ndarray, amounts: np.ndarray) -> None:
+    """Add each amount to its cell in its line of ``sums``, by default the first."""
+    spots = cells if lines is None else lines * sums.shape[1] + cells
+    np.add.at(sums.reshape(-1), spots.astype(np.intp, copy=False).ravel(), amounts.ravel())
+
+
+def _count(request: _Request, grids: Lines, odds: np.ndarray, is_drawn: np.ndarray, block: Block) -> None:
+    """Add the weights of a block's drawn rows to a model's grids, in one wanted node per parent."""
+    places, _, levels, wanted = request
     # At the root most rows count, and weighing the others with zero is cheaper than picking them out.
     if levels:
-        nodes = _nodes(levels, bins)
-        rows = np.flatnonzero(is_drawn & np.any([nodes == node for node in wanted], axis=0))
-        nodes, labels, odds, *bins = (part.take(rows, mode="wrap") for part in (nodes, labels, odds, *bins))
-        grids = (nodes // 2).astype(cell_type) * BINS**2
-    residuals = labels - _probability(_added(odds, recent, bins))
-    weights = np.rint(residuals * TICKS_PER_UNIT).astype(float)
-    weights += ROW_TICKS
+        nodes = _nodes(levels, _tested_bins(levels, places, block))
+        rows = np.flatnonzero(is_drawn & reduce(np.logical_or, [nodes == node for node in wanted]))
+        block, odds = _picked(block, grids, rows), odds.take(rows, mode="wrap")
+    residuals = block["labels"] - _probability(_current_odds(request, odds, block))
+    weights = np.add(np.rint(residuals * TICKS_PER_UNIT).astype(np.int32), ROW_TICKS, dtype=np.int64)
     if not levels:
         weights *= is_drawn
 
-    # Features are counted two at a time, in a grid whose margins are their histograms.
-    sums = np.empty((len(wanted), len(bins), BINS))
-    for first in range(0, len(bins), 2):
-        second = min(first + 1, len(bins) - 1)
-        cells = grids + bins[first].astype(cell_type) * BINS + bins[second]
-        grid = np.bincount(cells, weights, size).reshape(-1, BINS, BINS)
-        sums[:, first], sums[:, second] = grid.sum(axis=2), grid.sum(axis=1)
-    counts = np.rint(sums / ROW_TICKS)
-    return np.array([counts, sums - counts * ROW_TICKS], np.int64)
+    lengths, parents = block["lengths"], None
+    if len(wanted) == 1:
+        by_run = np.add.reduceat(weights, lengths.cumsum() - lengths)
+    else:
+        parents = (nodes.take(rows, mode="wrap") // 2).astype(np.uint32)
+        by_run = np.zeros((len(wanted), len(lengths)), np.int64)
+        _scatter(by_run, parents, np.arange(len(lengths), dtype=np.uint32).repeat(lengths), weights)
+    run_parents = np.arange(len(wanted))[:, None]
+    for grid, sums in grids.items():
+        lines, amounts = (run_parents, by_run) if grid < 0 else (parents, weights)
+        _scatter(sums, lines, block["cells"][grid], amounts)
+
+
+def _margins(request: _Request, grids: Lines) -> np.ndarray:
+    """The rows' count and residual ticks in a model's grids, by node, feature and bin."""
+    places, _, _, wanted = request
+    along = [grids[grid].reshape(len(wanted), -1, BINS, BINS**axis) for grid, axis in places]
+    sums = np.stack([np.einsum("nabc->nb", grid) for grid in along], axis=1)
+    counts = (sums + ROW_TICKS // 2) // ROW_TICKS
+    return np.array([counts, sums - counts * ROW_TICKS])
 
 
 def _settle_worker() -> None:
@@ -215,16 +298,19 @@ def _settle_worker() -> None:
 
 
 def _histograms(
-    draw: Sequence[int], requests: Sequence[_Request], _partition: int, blocks: Iterator[Block]
+    draw: Sequence[int], requests: Sequence[_Request], layout: Places, blocks: Iterator[Block]
 ) -> list[np.ndarray]:
     """The total of a task's histograms, with the features of one model after those of another."""
     _settle_worker()
     factor, offset, highest = draw
     total = 0
-    for block in blocks:
-        is_drawn = block["hashes"] * factor + offset <= highest
-        counted = [_model_histograms(*own, is_drawn, block) for own in zip(requests, block["odds"])]
-        total += np.concatenate(counted, axis=2)
+    for first in blocks:
+        grids = [_empty_grids(request, layout) for request in requests]
+        for block in chain([first], islice(blocks, BLOCKS_PER_SUM - 1)):
+            is_drawn = block["hashes"] * factor + offset <= highest
+            for own in zip(requests, grids, block["odds"]):
+                _count(*own, is_drawn, block)
+        total += np.concatenate(list(map(_margins, requests, grids)), axis=2)
     return [total]
 
 
@@ -245,16 +331,17 @@ class _PickledOnce:
 class _TrainingRows:
     """The blocks on the executors, and the recent trees that their log odds do not include yet.
 
-    Each model has its own ``lines`` of the blocks' bins and its own list of ``trees``.
+    Each model has its own ``lines`` of the blocks' ``layout`` and its own list of ``trees``.
     """
 
-    def __init__(self, spark: SparkSession, blocks: RDD, lines: list[list[int]]) -> None:
+    def __init__(self, spark: SparkSession, blocks: RDD, lines: list[list[int]], layout: Places) -> None:
         application_folder(spark)
         self._spark = spark
         self._cached = [blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)]
         self._own_checkpoints: list[Location] = []
         self._included = 0
-        self._lines = lines
+        self._layout = layout
+        self._places = [[layout[line] for line in own] for own in lines]
         self._count = _PickledOnce(_histograms)
         self.trees: list[list[Tree]] = [[] for _ in lines]
 
@@ -262,13 +349,14 @@ class _TrainingRows:
         """Each growing tree's histograms over all blocks, of the residuals that ``trees`` leave."""
         if len(self.trees[0]) - self._included == TREES_PER_UPDATE:
             self._catch_up(self._requests(growing))
-        blocks, count = self._cached[-1], partial(self._count, growing[0].draw, self._requests(growing))
-        total = sum(blocks.mapPartitionsWithIndex(count).collect())
+        blocks = self._cached[-1]
+        count = partial(self._count, growing[0].draw, self._requests(growing), self._layout)
+        total = sum(self._spark.sparkContext.runJob(blocks, count))
         if len(self._cached) > 1:
             if blocks.isCheckpointed():
                 self._own_checkpoints.append(Location(self._spark, blocks.getCheckpointFile()))
             self._release(keep=1)
-        return np.split(total, np.cumsum([len(lines) for lines in self._lines])[:-1], axis=2)
+        return np.split(total, np.cumsum([len(places) for places in self._places])[:-1], axis=2)
 
     def close(self) -> None:
         """Free the cache and the checkpoints that this fit made."""
@@ -276,8 +364,8 @@ class _TrainingRows:
 
     def _requests(self, growing: Sequence["_GrowingTree"]) -> list[_Request]:
         return [
-            (lines, [tuple(tree) for tree in trees[self._included :]], newest.levels, newest.wanted)
-            for lines, trees, newest in zip(self._lines, self.trees, growing, strict=True)
+            (places, [tuple(tree) for tree in trees[self._included :]], newest.levels, newest.wanted)
+            for places, trees, newest in zip(self._places, self.trees, growing, strict=True)
         ]
 
     def _catch_up(self, requests: Sequence[_Request]) -> None:
@@ -365,15 +453,19 @@ def fit_together(
     spark = train.sparkSession
     names = list(dict.fromkeys(name for features in feature_sets for name in features))
     lines = [[names.index(name) for name in features] for features in feature_sets]
-    hashed = train.select(F.xxhash64(F.lit(settings.seed), *KEY).alias("_hash"), LABEL, *names)
-    marks = hashed.where(F.shiftrightunsigned("_hash", 32) < HASH_RANGE * EDGE_ROWS / size)
-    edges = [_edges(column.to_numpy()) for column in marks.select(*names).toArrow().columns]
+    key_hash = F.xxhash64(F.lit(settings.seed), *KEY)
+    hashed = train.select(key_hash.alias("_hash"), LABEL, *names)
+    marks = train.where(F.shiftrightunsigned(key_hash, 32) < HASH_RANGE * EDGE_ROWS / size)
+    by_date = marks.select("date", *names).toArrow().sort_by("date").drop_columns("date")
+    edges = [_edges(column.to_numpy()) for column in by_date.columns]
+    layout = _places(by_date, edges, settings.depth)
 
     worthwhile = min(math.ceil(size * len(lines) / MIN_TASK_ROWS), spark.sparkContext.defaultParallelism)
     tasks = max(worthwhile, math.ceil(size / MAX_TASK_ROWS))
     pieces = hashed.mapInArrow(partial(_pack, edges), "piece binary").repartition(tasks)
+    blocks = pieces.rdd.mapPartitions(partial(_joined, layout, len(lines)))
     gains = [np.zeros(len(own)) for own in lines]
-    with closing(_TrainingRows(spark, pieces.rdd.mapPartitions(partial(_joined, len(lines))), lines)) as rows:
+    with closing(_TrainingRows(spark, blocks, lines, layout)) as rows:
         for number in range(settings.trees):
             growing = [_GrowingTree(number, len(own), settings) for own in lines]
             for _ in range(max(settings.depth, 1)):
