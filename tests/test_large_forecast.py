@@ -208,3 +208,8 @@ def test_importances_are_trained_on_market_features_in_runs(spark, data_dir, fea
     ranked = to_pandas(prediction.feature_importance(spark, data_dir, ONE_TREE, tmp_path))
     assert ranked.importance.sum() == pytest.approx(1)
     assert max(feature_bytes) < 0.9
+
+
+def test_regime_models_are_trained_on_market_features_in_runs(spark, data_dir, feature_bytes, tmp_path):
+    assert prediction.model_auc_by_regime(spark, data_dir, ONE_TREE, tmp_path).count() == 2
+    assert max(feature_bytes) < 0.9
