@@ -213,3 +213,9 @@ def test_importances_are_trained_on_market_features_in_runs(spark, data_dir, fea
 def test_regime_models_are_trained_on_market_features_in_runs(spark, data_dir, feature_bytes, tmp_path):
     assert prediction.model_auc_by_regime(spark, data_dir, ONE_TREE, tmp_path).count() == 2
     assert max(feature_bytes) < 0.9
+
+
+def test_curve_models_are_trained_on_market_features_in_runs(spark, data_dir, feature_bytes, tmp_path):
+    curves = prediction.model_roc_curves(spark, data_dir, ONE_TREE, tmp_path)
+    assert curves.where("fpr = 1 AND tpr = 1").count() == 2
+    assert max(feature_bytes) < 0.9
