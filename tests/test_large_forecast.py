@@ -219,3 +219,9 @@ def test_curve_models_are_trained_on_market_features_in_runs(spark, data_dir, fe
     curves = prediction.model_roc_curves(spark, data_dir, ONE_TREE, tmp_path)
     assert curves.where("fpr = 1 AND tpr = 1").count() == 2
     assert max(feature_bytes) < 0.9
+
+
+def test_compared_models_are_trained_on_market_features_in_runs(spark, data_dir, feature_bytes, tmp_path):
+    result = prediction.sentiment_predictive_value(spark, data_dir, tmp_path, ONE_TREE, tmp_path / "models")
+    assert result.first().auc_b > 0.5
+    assert max(feature_bytes) < 0.9
