@@ -130,3 +130,21 @@ def test_features_stored_in_runs_give_the_same_models(rows, monkeypatch, depth):
     monkeypatch.setattr(binned_trees, "MAX_CHANGE_SHARE", 0)
     assert binned_trees.fit_together(*arguments) == in_runs
     assert (in_runs[1].gains[0] > 0) == (depth > 0)
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_sums_stay_exact_in_the_fullest_task(label):
+    layout, size, sign = [(-1, 0), (0, 0)], binned_trees.BLOCK_ROWS, 2 * label - 1
+    block = {
+        **binned_trees._laid_out(np.zeros((2, size), np.uint8), layout),
+        "labels": np.full(size, label, np.uint8),
+        "hashes": np.zeros(size, np.uint32),
+        "odds": np.full((1, size), -99 * sign, np.float32),
+    }
+    blocks = [block] * (binned_trees.MAX_TASK_ROWS // size + 1)
+    try:
+        counts, ticks = binned_trees._histograms((1, 0, 0), [(layout, [], [], [0])], layout, iter(blocks))[0]
+    finally:
+        gc.unfreeze()
+    assert counts[0, :, 0].tolist() == [size * len(blocks)] * 2
+    assert (ticks == sign * counts * binned_trees.TICKS_PER_UNIT).all()
