@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import brute_force
-from tests.support import FEW_TREES, copy_without, defined, store, to_pandas
+from tests.support import FEW_TREES, assert_same_rows, copy_without, defined, store, to_pandas
 from tonevol.columns import FEATURES, NEWS_TONE
 from tonevol.operators import binned_trees, boosting
 from tonevol.plans import prediction, study
@@ -225,3 +225,17 @@ def test_compared_models_are_trained_on_market_features_in_runs(spark, data_dir,
     result = prediction.sentiment_predictive_value(spark, data_dir, tmp_path, ONE_TREE, tmp_path / "models")
     assert result.first().auc_b > 0.5
     assert max(feature_bytes) < 0.9
+
+
+def test_a_large_study_trains_first_and_counts_values_once(spark, tiny_dir, passes, monkeypatch, tmp_path):
+    passes_so_far, distributions = [], study.summaries.variable_distributions
+
+    def counted(*arguments):
+        passes_so_far.append(len(passes))
+        return distributions(*arguments)
+
+    monkeypatch.setattr(study.summaries, "variable_distributions", counted)
+    study.study_results_summary(spark, tiny_dir, tmp_path, boosting=ONE_TREE, model_dir=tmp_path / "models")
+    assert passes_so_far == [ONE_TREE.depth]
+    for name in ("iqr_outliers", "describe_columns"):
+        assert_same_rows(pq.read_table(tmp_path / f"{name}.parquet"), defined(name, tiny_dir))

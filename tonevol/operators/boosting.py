@@ -70,6 +70,11 @@ def class_counts() -> list[Column]:
     return [F.count("*"), F.count_if(F.col(LABEL) == 1)]
 
 
+def trains_in_blocks(rows: int) -> bool:
+    """Whether a fit on this many rows goes to ``binned_trees``."""
+    return rows > MAX_MLLIB_ROWS
+
+
 def train_classifier(
     train: DataFrame,
     features: Sequence[str],
@@ -85,7 +90,7 @@ def train_classifier(
     if rises in (0, rows):
         certain = f"SELECT *, {min(rises, 1)}D AS probability FROM __THIS__"
         return PipelineModel([SQLTransformer(statement=certain)])
-    if rows > MAX_MLLIB_ROWS:
+    if trains_in_blocks(rows):
         return PipelineModel([BinnedTreesModel(binned_trees.fit(train, features, settings, rows))])
 
     # Rows are sampled by their place in a partition, so a fixed layout makes the fit repeatable.
@@ -114,7 +119,7 @@ def train_classifiers(
 ) -> list[PipelineModel]:
     """The ``train_classifier`` of each set of features. On a large table they share every pass."""
     rows, rises = counts = counts or train.agg(*class_counts()).first()
-    if rows > MAX_MLLIB_ROWS and 0 < rises < rows and len(feature_sets) > 1:
+    if trains_in_blocks(rows) and 0 < rises < rows and len(feature_sets) > 1:
         ensembles = binned_trees.fit_together(train, feature_sets, settings, rows)
         return [PipelineModel([BinnedTreesModel(ensemble)]) for ensemble in ensembles]
     fits = [partial(train_classifier, train, features, settings, counts) for features in feature_sets]

@@ -53,9 +53,18 @@ def _fenced(counts: DataFrame, reach: float) -> DataFrame:
     return distributions.fence_figures(placed, ["variable"], reach)
 
 
-def iqr_outliers(panel: DataFrame, reach: float = OUTLIER_REACH) -> DataFrame:
-    """Per key variable, the values beyond the fences, also as a percentage of all panel rows."""
-    counts = variable_distributions(panel, KEY_VARIABLES)
+def _distributions_of(panel: DataFrame, variables: tuple[str, ...], known: DataFrame | None) -> DataFrame:
+    if known is None:
+        return variable_distributions(panel, variables)
+    return known.where(F.col("variable").isin(*variables))
+
+
+def iqr_outliers(panel: DataFrame, reach: float = OUTLIER_REACH, known: DataFrame | None = None) -> DataFrame:
+    """Per key variable, the values beyond the fences, also as a percentage of all panel rows.
+
+    ``known`` are ``variable_distributions`` that include these variables, if the caller has them.
+    """
+    counts = _distributions_of(panel, KEY_VARIABLES, known)
     # Every clean row has a volatility, so its values count the rows.
     rows = counts.where(F.col("variable") == "volatility_21d").agg(F.sum("n")).scalar()
     outliers = _fenced(counts, reach).select(
@@ -71,9 +80,12 @@ def iqr_outliers(panel: DataFrame, reach: float = OUTLIER_REACH) -> DataFrame:
     return complete.fillna(0, ["outlier_n", "outlier_pct"])
 
 
-def describe_columns(panel: DataFrame) -> DataFrame:
-    """Count, mean, deviation, extremes and exact quartiles of the described variables."""
-    described = distributions.describe(variable_distributions(panel, DESCRIBED), ["variable"])
+def describe_columns(panel: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Count, mean, deviation, extremes and exact quartiles of the described variables.
+
+    ``known`` are ``variable_distributions`` that include these variables, if the caller has them.
+    """
+    described = distributions.describe(_distributions_of(panel, DESCRIBED, known), ["variable"])
     return with_every_label(described, "variable", present(panel, DESCRIBED)).fillna(0, ["n"])
 
 

@@ -1,5 +1,6 @@
 """The whole study in one run: all its tables, and a verdict on each of its three hypotheses."""
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
@@ -7,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonevol.operators import cleaning, direction, hypotheses, market_model, profiling, roc, summaries
-from tonevol.operators.boosting import STUDY_BOOSTING, Boosting
+from tonevol.operators.boosting import STUDY_BOOSTING, Boosting, trains_in_blocks
 from tonevol.operators.forecast import DirectionForecast
 from tonevol.operators.frames import union_blocks, with_every_label
 from tonevol.operators.panel import assemble_panel, market_days
@@ -21,6 +22,8 @@ from tonevol.sources.catalog import Catalog
 from tonevol.sources.models import ModelStore
 from tonevol.sources.panel_files import write_report, write_table, write_tables
 
+logger = logging.getLogger(__name__)
+
 Tables = Mapping[str, DataFrame]
 
 # Each hypothesis' statement and the method that tests it.
@@ -47,12 +50,13 @@ _INDEX_SCHEMA = "table_name string, n_rows bigint, n_tickers bigint, curve_point
 
 def _descriptive_tables(delivered: DataFrame, panel: DataFrame, benchmark: str) -> Tables:
     pairs = market_model.join_market(panel, benchmark)
+    counts = summaries.variable_distributions(panel, (*summaries.DESCRIBED, *summaries.KEY_VARIABLES))
     return {
         "missing_profile": profiling.missing_profile(delivered),
         "constant_profile": profiling.constant_profile(delivered, profiling.measures(delivered)),
         "cleaning_audit": cleaning.cleaning_audit(delivered),
-        "iqr_outliers": summaries.iqr_outliers(panel),
-        "describe_columns": summaries.describe_columns(panel),
+        "iqr_outliers": summaries.iqr_outliers(panel, known=counts),
+        "describe_columns": summaries.describe_columns(panel, known=counts),
         "ticker_stats": summaries.ticker_stats(panel),
         "correlation_matrix": summaries.correlation_matrix(panel),
         "volatility_correlations": summaries.volatility_correlations(panel),
@@ -79,9 +83,20 @@ def _figure_tables(periods: DataFrame, panel: DataFrame, days: DataFrame) -> Tab
     }
 
 
-def _forecast_tables(panel: DataFrame, store: ModelStore) -> Tables:
+def _forecast(panel: DataFrame, store: ModelStore) -> DirectionForecast:
+    """The panel's forecast. A large one is trained at once, before other tables take the cores.
+
+    Each level of each tree would queue behind their long tasks, and the training rows would be cached
+    wherever a core happened to be free instead of evenly.
+    """
     table = direction.split_by_date(direction.feature_table(panel))
     forecast = DirectionForecast(table, store.model, store.models)
+    if trains_in_blocks(forecast.sizes.train):
+        logger.info("trained %d models ahead of the study's tables", len(forecast.models))
+    return forecast
+
+
+def _forecast_tables(forecast: DirectionForecast) -> Tables:
     return {
         "sentiment_predictive_value": forecast.comparison(),
         "direction_predictions": forecast.predictions.drop("vix"),
@@ -153,13 +168,14 @@ def _run_study(
 ) -> Tables:
     """Write the study's tables and verdicts, and any ``figures`` of its panel and days. Returns them."""
     panel = write_table(cleaned_panel(spark, data_dir), folder, "clean_panel")
+    forecast = _forecast(panel, store)
 
     def deliver(chapter: Callable[[], Tables]) -> Tables:
         return write_tables(spark, chapter(), folder)
 
     with cached(hypotheses.sentiment_days(panel)) as days:
         chapters = [
-            partial(_forecast_tables, panel, store),
+            partial(_forecast_tables, forecast),
             partial(_descriptive_tables, delivered_panel(spark, data_dir), panel, benchmark),
             partial(_tone_tables, days),
             *([partial(figures, panel, days)] if figures else []),
