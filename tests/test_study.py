@@ -20,7 +20,8 @@ from tests.support import (
 from tonevol import definitions
 from tonevol.columns import BAR, HIGH_TONE, LOW_TONE
 from tonevol.operators.cleaning import REQUIRED_COLUMNS
-from tonevol.plans import study
+from tonevol.plans import inputs, study
+from tonevol.sources.storage import Location
 
 DELIVERED = (
     "clean_panel",
@@ -118,3 +119,15 @@ def test_a_release_replaces_the_last_and_lists_what_it_holds(spark, empty_dir, p
     assert gains == pytest.approx([gains[0]] * 3, abs=1e-9)
     figures = rf"auc_a=.*auc_b=.*auc_gain={gains[0]:.4f}, ci_low=.*ci_high="
     assert re.search(figures, read_text(release / "verdicts"))
+
+
+def test_a_text_panel_is_parsed_once_and_keeps_its_order(spark, tmp_path):
+    # Made-up rows; the first one of each date must win.
+    lines = [f"SPY,{day(n % 5)},0.2,{n}" for n in range(50)]
+    (tmp_path / "saved_panel.csv").write_text("\n".join([",".join(REQUIRED_COLUMNS), *lines]))
+    with inputs.delivered_and_cleaned(spark, tmp_path) as (delivered, cleaned):
+        files = {*delivered.inputFiles(), *cleaned.inputFiles()}
+        assert {file.rsplit(".")[-1] for file in files} == {"parquet"}
+        assert_same_rows(delivered, records(inputs.delivered_panel(spark, tmp_path)))
+        assert_same_rows(cleaned, records(inputs.cleaned_panel(spark, tmp_path)))
+    assert not any(Location(spark, file).exists() for file in files)

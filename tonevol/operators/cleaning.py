@@ -23,6 +23,11 @@ def _has_volatility() -> Column:
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in VOLATILITIES))
 
 
+def with_row_id(panel: DataFrame) -> DataFrame:
+    """The panel with a ``row_id``. If it has none, the ids ascend in the order of its rows."""
+    return panel if "row_id" in panel.columns else panel.withColumn("row_id", F.monotonically_increasing_id())
+
+
 def clean_panel(
     panel: DataFrame,
     max_rows_per_ticker: int = MAX_ROWS_PER_TICKER,
@@ -40,8 +45,7 @@ def clean_panel(
     lacking = set(REQUIRED_COLUMNS) - set(panel.columns)
     if lacking:
         raise ValueError(f"the panel lacks the columns {sorted(lacking)}")
-    if "row_id" not in panel.columns:
-        panel = panel.withColumn("row_id", F.monotonically_increasing_id())
+    panel = with_row_id(panel)
     if largest is None:
         largest = _largest(panel.groupBy("ticker").agg(F.count("*").alias("rows_in")))
     rows = nullify_non_finite(panel)

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Collection, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -13,12 +14,13 @@ from tonevol.operators import cleaning, daily_tone, direction, prices, tone
 from tonevol.operators.frames import select_present, union_blocks
 from tonevol.operators.panel import NO_FEED
 from tonevol.operators.series import null_series
-from tonevol.runtime import concurrently
+from tonevol.runtime import concurrently, scratch_folder
 from tonevol.settings import STUDY_PERIOD, Period
 from tonevol.sources import market, news, word_lists
 from tonevol.sources.catalog import Catalog
-from tonevol.sources.panel_files import declared_columns, read_panel, stored_schema
+from tonevol.sources.panel_files import declared_columns, read_panel, stored_schema, write_table
 from tonevol.sources.posts import FEEDS, first_usable_feed, normalize_feed
+from tonevol.sources.storage import Location
 
 logger = logging.getLogger(__name__)
 
@@ -201,6 +203,25 @@ def delivered_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_panel(spark, *Catalog(spark, data_dir).locate(PANEL_TABLE))
 
 
+@contextmanager
+def delivered_and_cleaned(spark: SparkSession, data_dir: str) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The folder's panel before and after cleaning, for a job that reads it several times meanwhile.
+
+    Text is parsed only once, into a Parquet copy whose row ids keep the order of the delivery.
+    """
+    panel = delivered_panel(spark, data_dir)
+    _, fmt = Catalog(spark, data_dir).locate(PANEL_TABLE)
+    if fmt == "parquet":
+        yield panel, cleaning.clean_panel(panel)
+        return
+    scratch = Location(spark, scratch_folder(spark, "parsed"))
+    try:
+        parsed = write_table(cleaning.with_row_id(panel), scratch.path, PANEL_TABLE)
+        yield parsed.select(*panel.columns), cleaning.clean_panel(parsed)
+    finally:
+        scratch.remove()
+
+
 def streamed_panel(spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
     """The folder's panel as a stream, with the columns that ``delivered_panel`` has."""
     catalog = Catalog(spark, data_dir)

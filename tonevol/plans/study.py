@@ -13,7 +13,7 @@ from tonevol.operators.forecast import DirectionForecast
 from tonevol.operators.frames import union_blocks, with_every_label
 from tonevol.operators.panel import assemble_panel, market_days
 from tonevol.plans.build import build_panel
-from tonevol.plans.inputs import RawFeeds, cleaned_panel, delivered_panel
+from tonevol.plans.inputs import RawFeeds, delivered_and_cleaned
 from tonevol.plans.market_risk import ABNORMAL_COLUMNS
 from tonevol.plans.tone_effects import amplification_tables, asymmetry_tables
 from tonevol.runtime import cached, concurrently, output_folder
@@ -167,20 +167,21 @@ def _run_study(
     figures: Callable[[DataFrame, DataFrame], Tables] | None = None,
 ) -> Tables:
     """Write the study's tables and verdicts, and any ``figures`` of its panel and days. Returns them."""
-    panel = write_table(cleaned_panel(spark, data_dir), folder, "clean_panel")
-    forecast = _forecast(panel, store)
 
     def deliver(chapter: Callable[[], Tables]) -> Tables:
         return write_tables(spark, chapter(), folder)
 
-    with cached(hypotheses.sentiment_days(panel)) as days:
-        chapters = [
-            partial(_forecast_tables, forecast),
-            partial(_descriptive_tables, delivered_panel(spark, data_dir), panel, benchmark),
-            partial(_tone_tables, days),
-            *([partial(figures, panel, days)] if figures else []),
-        ]
-        written = concurrently(spark, {chapter: partial(deliver, chapter) for chapter in chapters})
+    with delivered_and_cleaned(spark, data_dir) as (delivered, cleaned):
+        panel = write_table(cleaned, folder, "clean_panel")
+        forecast = _forecast(panel, store)
+        with cached(hypotheses.sentiment_days(panel)) as days:
+            chapters = [
+                partial(_forecast_tables, forecast),
+                partial(_descriptive_tables, delivered, panel, benchmark),
+                partial(_tone_tables, days),
+                *([partial(figures, panel, days)] if figures else []),
+            ]
+            written = concurrently(spark, {chapter: partial(deliver, chapter) for chapter in chapters})
     stored = {name: table for chapter in written.values() for name, table in chapter.items()}
     summary = write_table(results_summary(stored, benchmark), folder, "study_results_summary")
     write_report(verdict_lines(summary), folder, "verdicts")
