@@ -148,3 +148,22 @@ def test_sums_stay_exact_in_the_fullest_task(label):
         gc.unfreeze()
     assert counts[0, :, 0].tolist() == [size * len(blocks)] * 2
     assert (ticks == sign * counts * binned_trees.TICKS_PER_UNIT).all()
+
+
+@pytest.mark.parametrize("depth", [1, 3, 4])
+def test_training_looks_up_finished_trees_and_gets_the_same_models(rows, monkeypatch, depth):
+    panel = rows.withColumn("mood", F.expr("sin(id div 100)"))
+    labelled = panel.withColumn("vol_up", F.expr("if(mood > cos(id * sqrt(5)), vol_up, 0)"))
+    arguments = labelled, [["mood"], ["returns"], ["mood", *NAMES]], Boosting(trees=7, depth=depth), SIZE
+    walk = binned_trees._nodes
+
+    def unfinished_only(levels, *others):
+        if len(levels) == depth:
+            raise AssertionError("a finished tree was walked")
+        return walk(levels, *others)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(binned_trees, "_nodes", unfinished_only)
+        looked_up = binned_trees.fit_together(*arguments)
+    monkeypatch.setattr(binned_trees, "MAX_TABLE_LEAVES", 0)
+    assert binned_trees.fit_together(*arguments) == looked_up

@@ -8,13 +8,18 @@ the blocks and the jobs.
 
 Market-wide features are alike for the tickers of a day. Rows are sorted by such features, which are
 then stored and counted once per run of rows that agree in all of them.
+
+Finished trees are not walked node by node. Tables give the leaves that a row's bins leave within
+reach, for several trees at once, and the row's leaf is the one they share (Lucchese et al. 2015).
 """
 
 import gc
 import json
 import math
+import operator
 import pickle
 import sys
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import closing
 from functools import partial, reduce
@@ -55,6 +60,10 @@ BLOCKS_PER_SUM, TICKS_PER_UNIT, ROW_TICKS = 32, 2**20, 2**42
 MAX_GRID_FEATURES, MAX_GRID_CELLS = 3, 2**17
 # A feature is stored in runs if its bin changes at less than this share of the rows, taken by date.
 MAX_CHANGE_SHARE = 0.25
+# A table entry has a bit for each leaf of a tree. Trees with more leaves than this are walked.
+MAX_TABLE_LEAVES = 16
+# A de Bruijn sequence: its product with each of 16 single bits has other values in the top four bits.
+DE_BRUIJN = 0x09AF
 # Every level waits for the fullest task, so rows are dealt out in pieces much smaller than a block.
 PIECE_ROWS = 2_000
 # Loading NumPy, pandas or Arrow leaves a worker with more objects than this, and a task with far fewer.
@@ -101,6 +110,8 @@ class Ensemble(NamedTuple):
 # A model's places, its recent trees, the levels of its next tree and the nodes wanted below them.
 # Plain tuples, as a class would be pickled with each job and rebuilt in each task.
 _Request = tuple[Places, list[tuple[Levels, list[float]]], Levels, list[int]]
+# Takes the log odds of a block's rows, and the block, to their log odds after some more trees.
+_Adder = Callable[[np.ndarray, Block], np.ndarray]
 
 
 def _edges(values: np.ndarray) -> list[float]:
@@ -217,6 +228,11 @@ def _picked(block: Block, grids: Iterable[int], rows: np.ndarray) -> Block:
     return {"cells": cells, "lengths": lengths[runs], "labels": block["labels"].take(rows, mode="wrap")}
 
 
+def _widened(block: Block) -> Block:
+    """The block with cells of the type that NumPy would otherwise convert them to for every lookup."""
+    return {**block, "cells": {grid: line.astype(np.intp) for grid, line in block["cells"].items()}}
+
+
 def _tested_bins(levels: Levels, places: Places, block: Block) -> Lines:
     """Every row's bins of the features that these levels test."""
     bins = {}
@@ -228,31 +244,95 @@ def _tested_bins(levels: Levels, places: Places, block: Block) -> Lines:
     return bins
 
 
-def _current_odds(request: _Request, odds: np.ndarray, block: Block) -> np.ndarray:
-    """The log odds after a model's recent trees."""
-    places, recent, _, _ = request
-    tested = [level for levels, _ in recent for level in levels]
-    return _added(odds, recent, _tested_bins(tested, places, block))
+def _grid_sizes(layout: Places) -> dict[int, int]:
+    return {grid: BINS ** (last_axis + 1) for grid, last_axis in dict(layout).items()}
+
+
+def _leaf_tables(trees: Sequence[Tree], places: Places, layout: Places) -> Lines:
+    """By tested grid, cell and tree, a bit for each leaf that a row in this cell may reach."""
+    leaves = len(trees[0][1])
+    # NumPy copies entries fastest if their size is a power of two.
+    every, width = 2**leaves - 1, 2 ** (len(trees) - 1).bit_length()
+    untested = partial(np.full, fill_value=every, dtype=np.uint16)
+    by_bin = defaultdict(partial(untested, (BINS, width)))
+    for number, (levels, _) in enumerate(trees):
+        for level in levels:
+            half = leaves // len(level) // 2
+            for node, (feature, cut) in enumerate(level):
+                left = (2**half - 1) << 2 * half * node
+                by_bin[feature][: cut + 1, number] &= every ^ (left << half)
+                by_bin[feature][cut + 1 :, number] &= every ^ left
+    sizes, tested = _grid_sizes(layout), {places[feature][0] for feature in by_bin}
+    tables = {grid: untested((sizes[grid], width)) for grid in tested}
+    for feature, reachable in by_bin.items():
+        grid, axis = places[feature]
+        pattern = np.tile(reachable, BINS**axis).ravel()
+        tables[grid].reshape(-1, len(pattern))[:] &= pattern
+    return tables
+
+
+def _slots(leaf_bits: np.ndarray) -> np.ndarray:
+    """Replace each leaf's bit by a number below ``MAX_TABLE_LEAVES`` that no other leaf has."""
+    leaf_bits *= DE_BRUIJN
+    leaf_bits >>= 12
+    return leaf_bits
+
+
+def _looked_up(tables: Lines, by_slot: np.ndarray, odds: np.ndarray, block: Block) -> np.ndarray:
+    by_row, by_run = [], []
+    for grid, table in tables.items():
+        (by_run if grid < 0 else by_row).append(table.take(block["cells"][grid], axis=0, mode="wrap"))
+    if by_run:
+        by_row.append(reduce(operator.iand, by_run).repeat(block["lengths"], axis=0))
+    slots, odds = _slots(reduce(operator.iand, by_row)), odds.copy()
+    for leaves, reached in zip(by_slot.astype(odds.dtype), slots.T):
+        odds += leaves.take(reached, mode="wrap")
+    return odds
+
+
+def _walked(trees: Sequence[Tree], places: Places, odds: np.ndarray, block: Block) -> np.ndarray:
+    tested = [level for levels, _ in trees for level in levels]
+    return _added(odds, trees, _tested_bins(tested, places, block))
 
 
-def _updated(requests: Sequence[_Request], block: Block) -> Block:
-    return {**block, "odds": np.array([_current_odds(*own, block) for own in zip(requests, block["odds"])])}
+def _adder(trees: Sequence[Tree], places: Places, layout: Places) -> _Adder:
+    """What adds these trees of one depth to log odds, one tree after the other."""
+    if trees and 1 < len(trees[0][1]) <= MAX_TABLE_LEAVES:
+        leaves = np.array([values for _, values in trees])
+        by_slot = np.zeros((len(trees), MAX_TABLE_LEAVES))
+        by_slot[:, _slots(1 << np.arange(leaves.shape[1], dtype=np.uint16))] = leaves
+        return partial(_looked_up, _leaf_tables(trees, places, layout), by_slot)
+    return partial(_walked, trees, places)
+
+
+def _recent_adders(requests: Sequence[_Request], layout: Places) -> list[_Adder]:
+    return [_adder(recent, places, layout) for places, recent, _, _ in requests]
+
+
+def _updated(requests: Sequence[_Request], layout: Places, blocks: Iterator[Block]) -> Iterator[Block]:
+    """A task's blocks, with each model's recent trees added to its log odds."""
+    _settle_worker()
+    adders = _recent_adders(requests, layout)
+    for block in blocks:
+        wide = _widened(block)
+        yield {**block, "odds": np.array([add(odds, wide) for add, odds in zip(adders, block["odds"])])}
 
 
 def _empty_grids(request: _Request, layout: Places) -> Lines:
     """Each grid that a model has features in, with a line of cells per wanted node."""
-    places, _, _, wanted = request
-    last_axes = dict(layout)
-    return {grid: np.zeros((len(wanted), BINS ** (last_axes[grid] + 1)), np.int64) for grid in dict(places)}
+    (places, _, _, wanted), sizes = request, _grid_sizes(layout)
+    return {grid: np.zeros((len(wanted), sizes[grid]), np.int64) for grid in dict(places)}
 
 
 def _scatter(sums: np.ndarray, lines: np.ndarray | None, cells: np.ndarray, amounts: np.ndarray) -> None:
     """Add each amount to its cell in its line of ``sums``, by default the first."""
     spots = cells if lines is None else lines * sums.shape[1] + cells
-    np.add.at(sums.reshape(-1), spots.astype(np.intp, copy=False).ravel(), amounts.ravel())
+    np.add.at(sums.reshape(-1), spots.ravel(), amounts.ravel())
 
 
-def _count(request: _Request, grids: Lines, odds: np.ndarray, is_drawn: np.ndarray, block: Block) -> None:
+def _count(
+    request: _Request, add: _Adder, grids: Lines, odds: np.ndarray, is_drawn: np.ndarray, block: Block
+) -> None:
     """Add the weights of a block's drawn rows to a model's grids, in one wanted node per parent."""
     places, _, levels, wanted = request
     # At the root most rows count, and weighing the others with zero is cheaper than picking them out.
@@ -260,19 +340,20 @@ def _count(request: _Request, grids: Lines, odds: np.ndarray, is_drawn: np.ndarr
         nodes = _nodes(levels, _tested_bins(levels, places, block))
         rows = np.flatnonzero(is_drawn & reduce(np.logical_or, [nodes == node for node in wanted]))
         block, odds = _picked(block, grids, rows), odds.take(rows, mode="wrap")
-    residuals = block["labels"] - _probability(_current_odds(request, odds, block))
+    block = _widened(block)
+    residuals = block["labels"] - _probability(add(odds, block))
     weights = np.add(np.rint(residuals * TICKS_PER_UNIT).astype(np.int32), ROW_TICKS, dtype=np.int64)
     if not levels:
         weights *= is_drawn
 
-    lengths, parents = block["lengths"], None
+    lengths, parents, run_parents = block["lengths"], None, None
     if len(wanted) == 1:
         by_run = np.add.reduceat(weights, lengths.cumsum() - lengths)
     else:
-        parents = (nodes.take(rows, mode="wrap") // 2).astype(np.uint32)
+        parents = (nodes.take(rows, mode="wrap") // 2).astype(np.intp)
+        run_parents = np.arange(len(wanted))[:, None]
         by_run = np.zeros((len(wanted), len(lengths)), np.int64)
-        _scatter(by_run, parents, np.arange(len(lengths), dtype=np.uint32).repeat(lengths), weights)
-    run_parents = np.arange(len(wanted))[:, None]
+        _scatter(by_run, parents, np.arange(len(lengths)).repeat(lengths), weights)
     for grid, sums in grids.items():
         lines, amounts = (run_parents, by_run) if grid < 0 else (parents, weights)
         _scatter(sums, lines, block["cells"][grid], amounts)
@@ -303,12 +384,12 @@ def _histograms(
     """The total of a task's histograms, with the features of one model after those of another."""
     _settle_worker()
     factor, offset, highest = draw
-    total = 0
+    adders, total = _recent_adders(requests, layout), 0
     for first in blocks:
         grids = [_empty_grids(request, layout) for request in requests]
         for block in chain([first], islice(blocks, BLOCKS_PER_SUM - 1)):
             is_drawn = block["hashes"] * factor + offset <= highest
-            for own in zip(requests, grids, block["odds"]):
+            for own in zip(requests, adders, grids, block["odds"]):
                 _count(*own, is_drawn, block)
         total += np.concatenate(list(map(_margins, requests, grids)), axis=2)
     return [total]
@@ -342,7 +423,7 @@ class _TrainingRows:
         self._included = 0
         self._layout = layout
         self._places = [[layout[line] for line in own] for own in lines]
-        self._count = _PickledOnce(_histograms)
+        self._count, self._update = _PickledOnce(_histograms), _PickledOnce(_updated)
         self.trees: list[list[Tree]] = [[] for _ in lines]
 
     def histograms(self, growing: Sequence["_GrowingTree"]) -> list[np.ndarray]:
@@ -369,7 +450,7 @@ class _TrainingRows:
         ]
 
     def _catch_up(self, requests: Sequence[_Request]) -> None:
-        blocks = self._cached[-1].map(partial(_updated, requests))
+        blocks = self._cached[-1].mapPartitions(partial(self._update, requests, self._layout))
         self._cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))
         self._included = len(self.trees[0])
         if self._included % TREES_PER_CHECKPOINT == 0:
