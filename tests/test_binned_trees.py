@@ -167,3 +167,14 @@ def test_training_looks_up_finished_trees_and_gets_the_same_models(rows, monkeyp
         looked_up = binned_trees.fit_together(*arguments)
     monkeypatch.setattr(binned_trees, "MAX_TABLE_LEAVES", 0)
     assert binned_trees.fit_together(*arguments) == looked_up
+
+
+@pytest.mark.parametrize("depth", [0, 2, 4, 5])
+def test_scores_equal_a_walk_through_every_tree(rows, monkeypatch, depth):
+    ensemble = binned_trees.fit(rows, NAMES, Boosting(trees=3, depth=depth), SIZE)
+    ensemble = ensemble._replace(trees=ensemble.trees * 7)
+    bins = binned_trees._binned(rows.select(*NAMES).toArrow().columns, ensemble.edges)
+    walked = binned_trees._probability(binned_trees._added(np.zeros(SIZE), ensemble.trees, bins))
+    if depth in (2, 4):
+        monkeypatch.setattr(binned_trees, "_nodes", None)
+    np.testing.assert_array_equal(rows.select(binned_trees.probability(ensemble)).toArrow()[0], walked)

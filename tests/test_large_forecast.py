@@ -9,7 +9,7 @@ import pytest
 from tests import brute_force
 from tests.support import FEW_TREES, assert_same_rows, copy_without, defined, store, to_pandas
 from tonevol.columns import FEATURES, NEWS_TONE
-from tonevol.operators import binned_trees, boosting
+from tonevol.operators import binned_trees, boosting, forecast
 from tonevol.plans import prediction, study
 from tonevol.streaming import jobs
 
@@ -239,3 +239,9 @@ def test_a_large_study_trains_first_and_counts_values_once(spark, tiny_dir, pass
     assert passes_so_far == [ONE_TREE.depth]
     for name in ("iqr_outliers", "describe_columns"):
         assert_same_rows(pq.read_table(tmp_path / f"{name}.parquet"), defined(name, tiny_dir))
+
+
+def test_roc_curves_take_no_pass_to_count_the_splits(spark, planted_dir, fits, monkeypatch):
+    monkeypatch.setattr(forecast, "split_sizes", None)
+    curves = prediction.model_roc_curves(spark, planted_dir, **fits)
+    assert curves.where("fpr = 1 AND tpr = 1").count() == 2

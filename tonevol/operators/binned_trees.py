@@ -62,6 +62,8 @@ MAX_GRID_FEATURES, MAX_GRID_CELLS = 3, 2**17
 MAX_CHANGE_SHARE = 0.25
 # A table entry has a bit for each leaf of a tree. Trees with more leaves than this are walked.
 MAX_TABLE_LEAVES = 16
+# A fitted model's trees are looked up this many at a time.
+TREES_PER_TABLE = 16
 # A de Bruijn sequence: its product with each of 16 single bits has other values in the top four bits.
 DE_BRUIJN = 0x09AF
 # Every level waits for the fullest task, so rows are dealt out in pieces much smaller than a block.
@@ -568,11 +570,16 @@ def fit(train: DataFrame, features: Sequence[str], settings: "Boosting", size: i
 
 def probability(ensemble: Ensemble) -> Column:
     """The probability of label 1, from the columns of the ensemble's features."""
+    places = [(feature, 0) for feature in range(len(ensemble.features))]
+    edges, starts = ensemble.edges, range(0, len(ensemble.trees), TREES_PER_TABLE)
+    adders = [_adder(ensemble.trees[start : start + TREES_PER_TABLE], places, places) for start in starts]
 
     @F.arrow_udf("double")
     def scored(*columns: pa.Array) -> pa.Array:
-        bins = _binned(columns, ensemble.edges)
-        return pa.array(_probability(_added(np.zeros(bins.shape[1]), ensemble.trees, bins)))
+        block, odds = {"cells": _binned(columns, edges).astype(np.intp)}, np.zeros(len(columns[0]))
+        for add in adders:
+            odds = add(odds, block)
+        return pa.array(_probability(odds))
 
     return scored(*ensemble.features)
 

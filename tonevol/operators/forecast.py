@@ -12,7 +12,7 @@ from tonevol.columns import KEY
 from tonevol.functions.labels import market_regime
 from tonevol.operators import boosting
 from tonevol.operators.bootstrap import bootstrap_auc_difference
-from tonevol.operators.direction import LABEL, majority_accuracy, model_features, split_sizes
+from tonevol.operators.direction import LABEL, SplitSizes, majority_accuracy, model_features, split_sizes
 from tonevol.operators.distributions import exact_median
 from tonevol.operators.frames import attach, melt, select_present
 from tonevol.operators.roc import roc_auc, roc_curve
@@ -49,12 +49,17 @@ class DirectionForecast:
         fit_together: Callable[[DataFrame, Sequence[Sequence[str]]], list[PipelineModel]] | None = None,
     ) -> None:
         self._spark = table.sparkSession
+        self._table = table
         self._fit = fit
         self._fit_together = fit_together
         self._fitted: dict[str, PipelineModel] = {}
         self._splits = {name: table.where(F.col("split") == name) for name in ("train", "test")}
         self.features = model_features(table)
-        self.sizes = split_sizes(table)
+
+    @cached_property
+    def sizes(self) -> SplitSizes:
+        """The sizes of both splits. They take a pass over the table, which most reports do without."""
+        return split_sizes(self._table)
 
     def model(self, name: str) -> PipelineModel:
         """Model 'A' or 'B'."""
