@@ -1,16 +1,19 @@
 """The jobs on the direction models keep their promises when those are trained in column blocks."""
 
 import pickle
+from decimal import Decimal
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import FEW_TREES, assert_same_rows, copy_without, defined, store, to_pandas
-from tonevol.columns import FEATURES, NEWS_TONE
+from tonevol.columns import FEATURES, KEY, NEWS_TONE
 from tonevol.operators import binned_trees, boosting, forecast
 from tonevol.plans import prediction, study
+from tonevol.sources.models import ModelStore
 from tonevol.streaming import jobs
 
 ONE_TREE = boosting.Boosting(trees=1)
@@ -245,3 +248,19 @@ def test_roc_curves_take_no_pass_to_count_the_splits(spark, planted_dir, fits, m
     monkeypatch.setattr(forecast, "split_sizes", None)
     curves = prediction.model_roc_curves(spark, planted_dir, **fits)
     assert curves.where("fpr = 1 AND tpr = 1").count() == 2
+
+
+def test_models_keep_their_names_without_sums_of_decimals(spark, planted_dir, passes, monkeypatch, tmp_path):
+    train = prediction.direction_features(spark, planted_dir).where("split = 'train'")
+    labels, hashes = zip(*train.select("vol_up", F.xxhash64(*KEY, *FEATURES, "vol_up")).collect())
+    name = ModelStore(spark, ONE_TREE)._name([len(labels), sum(labels)], Decimal(sum(hashes)), FEATURES)
+    schemas, first = [], type(train).first
+
+    def noted(df):
+        schemas.append(df.schema.simpleString())
+        return first(df)
+
+    monkeypatch.setattr(type(train), "first", noted)
+    prediction.sentiment_predictive_value(spark, planted_dir, tmp_path, ONE_TREE, tmp_path / "models")
+    assert (tmp_path / "models" / name).is_dir()
+    assert schemas and "decimal" not in "".join(schemas)

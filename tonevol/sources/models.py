@@ -7,7 +7,7 @@ from decimal import Decimal
 from functools import partial
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonevol.columns import KEY
@@ -19,6 +19,8 @@ from tonevol.sources.storage import Location
 logger = logging.getLogger(__name__)
 
 COMPLETE_MARK = "_COMPLETE"
+# A row's hash is added up in three parts of this many bits, whose sums fit 64 bits for a trillion rows.
+PART_BITS = 22
 
 
 def load_or_train(location: Location, train: Callable[[], PipelineModel]) -> PipelineModel:
@@ -33,6 +35,20 @@ def load_or_train(location: Location, train: Callable[[], PipelineModel]) -> Pip
     return PipelineModel.load(location.path)
 
 
+def _part_sums(column: str) -> Column:
+    """The sums of the parts of a column of hashes, lowest first. One sum of decimals is far slower."""
+    low, middle, high = (F.shiftright(column, part * PART_BITS) for part in range(3))
+    mask = 2**PART_BITS - 1
+    return F.array(F.sum(low.bitwiseAND(mask)), F.sum(middle.bitwiseAND(mask)), F.sum(high))
+
+
+def _checksum(part_sums: Sequence[int | None]) -> Decimal | None:
+    """The exact sum of the hashes, or None without rows."""
+    if None in part_sums:
+        return None
+    return Decimal(sum(total << part * PART_BITS for part, total in enumerate(part_sums)))
+
+
 class ModelStore:
     """Boosted-tree models, each saved under a digest of its training rows, features and settings.
 
@@ -53,10 +69,11 @@ class ModelStore:
 
     def models(self, train: DataFrame, feature_sets: Sequence[Sequence[str]]) -> list[PipelineModel]:
         """The ``model`` of each set of features. Those that are not saved yet are trained together."""
-        hashes = [F.xxhash64(*KEY, *features, LABEL).cast("decimal(28,0)") for features in feature_sets]
-        rows, rises, *checksums = train.agg(*boosting.class_counts(), *map(F.sum, hashes)).first()
+        hashes = {f"_hash_{i}": F.xxhash64(*KEY, *own, LABEL) for i, own in enumerate(feature_sets)}
+        totals = train.withColumns(hashes).agg(*boosting.class_counts(), *map(_part_sums, hashes))
+        rows, rises, *part_sums = totals.first()
         counts = [rows, rises]
-        names = [self._name(counts, *pair) for pair in zip(checksums, feature_sets)]
+        names = [self._name(counts, *pair) for pair in zip(map(_checksum, part_sums), feature_sets)]
         missing = {
             name: features
             for name, features in zip(names, feature_sets)
