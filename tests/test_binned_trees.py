@@ -178,3 +178,18 @@ def test_scores_equal_a_walk_through_every_tree(rows, monkeypatch, depth):
     if depth in (2, 4):
         monkeypatch.setattr(binned_trees, "_nodes", None)
     np.testing.assert_array_equal(rows.select(binned_trees.probability(ensemble)).toArrow()[0], walked)
+
+
+def test_more_tasks_than_cores_fill_whole_waves(spark, rows, monkeypatch):
+    tasks, training_rows = [], binned_trees._TrainingRows
+
+    def measured(spark, blocks, *others):
+        tasks.append(blocks.getNumPartitions())
+        return training_rows(spark, blocks, *others)
+
+    monkeypatch.setattr(binned_trees, "_TrainingRows", measured)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 3)
+    in_one_task = binned_trees.fit(rows, NAMES, Boosting(trees=1), SIZE)
+    monkeypatch.setattr(binned_trees, "MAX_TASK_ROWS", SIZE // 4)
+    assert binned_trees.fit(rows, NAMES, Boosting(trees=1), SIZE) == in_one_task
+    assert tasks == [1, 6]

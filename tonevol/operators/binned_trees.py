@@ -527,6 +527,14 @@ class _GrowingTree:
         return Tree(self.levels, (self._rate * _mean_residuals(self._totals) / MAX_CURVATURE).tolist())
 
 
+def _task_count(size: int, models: int, cores: int) -> int:
+    """How many tasks hold the rows. Beyond one per core they fill whole waves, as a level waits for all."""
+    needed = math.ceil(size / MAX_TASK_ROWS)
+    if needed > cores:
+        return math.ceil(needed / cores) * cores
+    return max(needed, min(math.ceil(size * models / MIN_TASK_ROWS), cores))
+
+
 def fit_together(
     train: DataFrame, feature_sets: Sequence[Sequence[str]], settings: "Boosting", size: int
 ) -> list[Ensemble]:
@@ -543,8 +551,7 @@ def fit_together(
     edges = [_edges(column.to_numpy()) for column in by_date.columns]
     layout = _places(by_date, edges, settings.depth)
 
-    worthwhile = min(math.ceil(size * len(lines) / MIN_TASK_ROWS), spark.sparkContext.defaultParallelism)
-    tasks = max(worthwhile, math.ceil(size / MAX_TASK_ROWS))
+    tasks = _task_count(size, len(lines), spark.sparkContext.defaultParallelism)
     pieces = hashed.mapInArrow(partial(_pack, edges), "piece binary").repartition(tasks)
     blocks = pieces.rdd.mapPartitions(partial(_joined, layout, len(lines)))
     gains = [np.zeros(len(own)) for own in lines]
